@@ -96,6 +96,7 @@ def match(cells: DataFrame, choices: DataFrame) -> DataFrame:
     wanted = (
         choices.withColumnRenamed("genres", "selected")
         .withColumn("wanted_genre", F.explode_outer(F.array_distinct("selected")))
+        .where(F.col("wanted_genre").isNotNull() | (F.size("selected") == 0))
         .withColumn("wanted_decade", F.explode(decades))
         .withColumn("before", F.filter("selected", lambda name: name < F.col("wanted_genre")))
     )
