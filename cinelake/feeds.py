@@ -15,15 +15,15 @@ STORE_ID = "_id"
 class Feed:
     """How one feed numbers its pages and under which keys it keeps each field.
 
-    Paths are JSON paths without the leading ``$``: ``records_path`` leads from a page's body
-    to its records, and ``rating_path`` from the value under ``rating_key`` to the number.
+    A page's body holds its records under ``records_key``, or is a bare array of them. The JSON
+    path ``rating_path`` leads from the value under ``rating_key`` to the number.
     """
 
     source: str
     media_type: str
     route: str
     first_page: int
-    records_path: str
+    records_key: str | None
     required_keys: tuple[str, ...]
     title_key: str
     date_key: str
@@ -39,14 +39,14 @@ MOVIES = Feed(
     media_type="movie",
     route="movies",
     first_page=1,
-    records_path=".results",
+    records_key="results",
     required_keys=(),
     title_key="title",
     date_key="release_date",
     genres_key="genre_ids",
     summary_key="overview",
     rating_key="vote_average",
-    rating_path="",
+    rating_path="$",
     rejects_bad_rating=True,
 )
 SHOWS = Feed(
@@ -54,19 +54,42 @@ SHOWS = Feed(
     media_type="tvshow",
     route="tv_shows",
     first_page=0,
-    records_path="",
+    records_key=None,
     required_keys=("id", "name", "premiered"),
     title_key="name",
     date_key="premiered",
     genres_key="genres",
     summary_key="summary",
     rating_key="rating",
-    rating_path=".average",
+    rating_path="$.average",
     rejects_bad_rating=False,
 )
 FEEDS = (MOVIES, SHOWS)
 SOURCES = [feed.source for feed in FEEDS]
 
+# The movie feed's published genre ids, for a catalogue that brings no lookup table of its own.
+MOVIE_GENRES = {
+    12: "Adventure",
+    14: "Fantasy",
+    16: "Animation",
+    18: "Drama",
+    27: "Horror",
+    28: "Action",
+    35: "Comedy",
+    36: "History",
+    37: "Western",
+    53: "Thriller",
+    80: "Crime",
+    99: "Documentary",
+    878: "Science Fiction",
+    9648: "Mystery",
+    10402: "Music",
+    10749: "Romance",
+    10751: "Family",
+    10752: "War",
+    10770: "TV Movie",
+}
+
 
 def per_feed(build: Callable[[Feed], Column | str | int | bool]) -> Column:
     """``build(feed)`` for the feed that a row's ``source`` names; null for any other source."""

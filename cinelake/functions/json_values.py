@@ -20,16 +20,14 @@ def record_type(keys: Sequence[str] | None = None) -> str:
     return "struct<" + ",".join(f"`{key}`:variant" for key in dict.fromkeys(keys)) + ">"
 
 
-def parse_json(text: Column, data_type: str, path: str = "") -> Column:
-    """The value at ``path`` as ``data_type``; null if it is no such value or ``text`` no JSON."""
-    # Spark ignores what follows a complete value. Nested in another, trailing text is an error.
-    nested = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(nested, f"$[0].value{path}", data_type)
-
-
 def parse_record(text: Column, keys: Sequence[str] | None = None) -> Column:
     """A JSON object as a record; null for anything else."""
-    return parse_json(text, record_type(keys))
+    return _parse(text, "", record_type(keys))
+
+
+def parse_records(text: Column, keys: Sequence[str] | None, under: str | None = None) -> Column:
+    """A JSON array, bare or ``under`` a key of an object, else null. Non-objects in it are null."""
+    return _parse(text, f".{under}" if under else "", f"array<{record_type(keys)}>")
 
 
 def edit_record(record: Column, put: Mapping[str, Column], drop: Sequence[str] = ()) -> Column:
@@ -70,3 +68,9 @@ def member_count(value: Column) -> Column:
         F.array_size(value.try_cast("array<variant>")),
         F.array_size(F.map_keys(value.try_cast(record_type()))),
     )
+
+
+def _parse(text: Column, path: str, data_type: str) -> Column:
+    # Spark ignores what follows a complete value. Nested in another, trailing text is an error.
+    nested = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
+    return F.try_variant_get(nested, f"$[0].value{path}", data_type)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 # Unicode white space, as ``str.strip`` knows it; none lies above the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# The second branch takes an unclosed '<' with all that follows, so that a text with many of
-# them is scanned once and not once for each.
-_TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
+# A tag is <[^>]+>. The second branch captures an unclosed '<' with all that follows, to be put
+# back, so that a text with many of them is scanned once and not once for each.
+_TAG_OR_UNCLOSED_TAIL = r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)"
 _NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 
@@ -20,7 +20,7 @@ def strip(text: Column) -> Column:
 
 def strip_html(html: Column) -> Column:
     """Delete tags and outer white space; null if nothing is left. Entities stay as they are."""
-    return F.nullif(strip(F.regexp_replace(html, _TAG_OR_UNCLOSED_TAIL, "$1")), F.lit(""))
+    return F.nullif(strip(F.regexp_replace(html, _TAG_OR_UNCLOSED_TAIL, "$1$2")), F.lit(""))
 
 
 def is_digits(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.jobs.export import export_sheet
 from cinelake.ml import metrics, tuning
 from cinelake.ml.bundle import find_bundle, load_bundle, save_bundle
-from cinelake.ml.classifier import Classifier, NoExamples, Settings, fit, fit_by_epoch
+from cinelake.ml.classifier import Classifier, NoExamples, Settings, fit, training_set
 from cinelake.ml.examples import TEST, TRAIN, example_text, hold_out, sheet_examples, with_split
 from cinelake.operators.frames import union_all
 from cinelake.operators.genres import GenreLookup
@@ -53,10 +53,12 @@ def train(sheet: DataFrame, model_dir: str, output: str, trials: int = tuning.TR
 
 def validate_epochs(examples: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The hold-out scores of every label after each epoch of one training run."""
-    training, test = hold_out(examples)
+    known, test = hold_out(examples)
+    with training_set(known, settings.max_len) as training:
+        classifiers = training.fit_by_epoch(settings)
     scored = [
         classifier.predict(test).withColumn("epoch", F.lit(epoch))
-        for epoch, classifier in enumerate(fit_by_epoch(training, settings), start=1)
+        for epoch, classifier in enumerate(classifiers, start=1)
     ]
     scores = metrics.class_scores(metrics.confusion_counts(union_all(scored), ["epoch"]), ["epoch"])
     return scores.select("epoch", "label", "support", *metrics.SCORES)

@@ -16,7 +16,7 @@ from cinelake.operators.distributions import (
 )
 from cinelake.operators.frames import union_all
 from cinelake.operators.genres import GenreLookup
-from cinelake.session import concurrently
+from cinelake.session import concurrently, materialize
 from cinelake.sources.tables import save
 
 REPORT_BINS = 20
@@ -52,8 +52,12 @@ def dashboard(titles: DataFrame, filters: catalog.Filters) -> dict[str, DataFram
 def write_dashboard(
     media: DataFrame, lookup: GenreLookup, output: str, filters: catalog.Filters = catalog.Filters()
 ) -> dict[str, DataFrame]:
-    """Store each table of ``dashboard`` in a folder of its name below ``output``."""
-    tables = dashboard(catalog.analysis_view(media, lookup), filters)
+    """Store each table of ``dashboard`` in a folder of its name below ``output``.
+
+    Dates and genre names are resolved once; each panel then reads its two or three columns.
+    """
+    titles = catalog.analysis_view(media, lookup).drop("source", "release_date", "runtime")
+    tables = dashboard(materialize(titles), filters)
     writes = [partial(save, rows, f"{output}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, concurrently(media.sparkSession, writes)))
 

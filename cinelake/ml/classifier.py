@@ -1,19 +1,23 @@
 """A softmax classifier over the words of a text, fitted and applied with MLlib."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    IndexToString,
+    RegexTokenizer,
+    StringIndexerModel,
+)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.session import cached
+from cinelake.sources.parquet import spread
 
 PASSES_PER_EPOCH = 2
 # The weights, one per word and label, go to every task in every pass. These bound them.
@@ -23,7 +27,8 @@ MAX_WEIGHTS = 2**23
 MIN_WORD_SHARE = 0.002
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
-_WORDS, _FEATURES, _CLASS, _CHOICE = "_words", "_features", "_class", "_choice"
+_START = "<s>"
+_TEXT, _WORDS, _FEATURES, _CLASS, _CHOICE = "_text", "_words", "_features", "_class", "_choice"
 
 
 class NoExamples(ValueError):
@@ -49,40 +54,38 @@ class Classifier:
 
     def predict(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add the best-scoring label as ``predicted``, to a table or a stream."""
-        worded = rows.withColumn(_WORDS, _words(F.col(text), self.settings.max_len))
+        worded = _cut(_with_words(rows, text), self.settings.max_len)
         return self.model.transform(worded).select(*rows.columns, "predicted")
 
 
-def fit(examples: DataFrame, settings: Settings = Settings()) -> Classifier:
-    """Learn ``label`` from ``text``."""
-    with _training_set(examples, settings) as training:
-        return training.classifier([training.descend(settings.epochs * PASSES_PER_EPOCH)])
-
-
-def fit_by_epoch(examples: DataFrame, settings: Settings = Settings()) -> list[Classifier]:
-    """The classifier as it stands after each epoch; every epoch goes on from the last weights."""
-    with _training_set(examples, settings) as training:
-        stages = [training.descend(PASSES_PER_EPOCH)]
-        while len(stages) < settings.epochs:
-            stages.append(training.descend(PASSES_PER_EPOCH, start=stages[-1]))
-        return [training.classifier(stages[: epoch + 1]) for epoch in range(len(stages))]
-
-
 @dataclass(frozen=True)
-class _TrainingSet:
-    rows: DataFrame
+class TrainingSet:
+    """Examples as cached word vectors, on which any number of models can be fitted."""
+
+    vectors: DataFrame
     vocabulary: CountVectorizerModel
     labels: list[str]
-    settings: Settings
+    max_len: int
 
-    def descend(
-        self, passes: int, start: LogisticRegressionModel | None = None
+    def fit(self, settings: Settings) -> Classifier:
+        passes = settings.epochs * PASSES_PER_EPOCH
+        return self._classifier(settings, [self._descend(settings, passes)])
+
+    def fit_by_epoch(self, settings: Settings) -> list[Classifier]:
+        """The classifier as it stands after each epoch, which goes on from the last one's weights."""
+        epochs = [self._descend(settings, PASSES_PER_EPOCH)]
+        while len(epochs) < settings.epochs:
+            epochs.append(self._descend(settings, PASSES_PER_EPOCH, start=epochs[-1]))
+        return [self._classifier(settings, epochs[: done + 1]) for done in range(len(epochs))]
+
+    def _descend(
+        self, settings: Settings, passes: int, start: LogisticRegressionModel | None = None
     ) -> LogisticRegressionModel:
         regression = LogisticRegression(
             family="multinomial",
             maxIter=passes,
             tol=0.0,
-            regParam=self.settings.regularization,
+            regParam=settings.regularization,
             featuresCol=_FEATURES,
             labelCol=_CLASS,
             predictionCol=_CHOICE,
@@ -92,18 +95,29 @@ class _TrainingSet:
         if start is not None:
             # Only the JVM side of the estimator offers a warm start.
             regression._java_obj.setInitialModel(start._java_obj)
-        return regression.fit(self.rows)
-
-    def classifier(self, stages: list[LogisticRegressionModel]) -> Classifier:
+        return regression.fit(self._vectors_at(settings.max_len))
+
+    def _vectors_at(self, max_len: int) -> DataFrame:
+        """The vectors for a shorter ``max_len``; only texts that exceed it are counted again."""
+        if max_len > self.max_len:
+            raise ValueError(f"This training set holds only {self.max_len} words of each text")
+        if max_len == self.max_len:
+            return self.vectors
+        too_long = F.size(_WORDS) > max_len + 1
+        shortened = _cut(self.vectors.where(too_long).drop(_FEATURES), max_len)
+        return self.vectors.where(~too_long).unionByName(self.vocabulary.transform(shortened))
+
+    def _classifier(self, settings: Settings, fits: list[LogisticRegressionModel]) -> Classifier:
         names = IndexToString(inputCol=_CHOICE, outputCol="predicted", labels=self.labels)
-        losses = [loss for stage in stages for loss in stage.summary.objectiveHistory[1:]]
-        return Classifier(PipelineModel([self.vocabulary, stages[-1], names]), self.settings, losses)
+        losses = [loss for fitted in fits for loss in fitted.summary.objectiveHistory[1:]]
+        return Classifier(PipelineModel([self.vocabulary, fits[-1], names]), settings, losses)
 
 
 @contextmanager
-def _training_set(examples: DataFrame, settings: Settings) -> Iterator[_TrainingSet]:
-    words = _words(F.col("text"), settings.max_len).alias(_WORDS)
-    with cached(examples.select(words, "label")) as worded:
+def training_set(examples: DataFrame, max_len: int) -> Iterator[TrainingSet]:
+    """Learn the labels and the vocabulary of ``text`` and ``label``, for a ``with`` block."""
+    texts = spread(examples.select("text", "label"), ["text"])
+    with cached(_cut(_with_words(texts, "text"), max_len).select(_WORDS, "label")) as worded:
         labels = sorted(row.label for row in worded.select("label").distinct().head(MAX_LABELS + 1))
         if not labels:
             raise NoExamples("A classifier needs at least one example")
@@ -117,10 +131,22 @@ def _training_set(examples: DataFrame, settings: Settings) -> Iterator[_Training
             vocabSize=MAX_WEIGHTS // len(labels),
         ).fit(worded)
         classes = StringIndexerModel.from_labels(labels, "label", _CLASS)
-        yield _TrainingSet(classes.transform(vocabulary.transform(worded)), vocabulary, labels, settings)
+        with cached(classes.transform(vocabulary.transform(worded)).drop("label")) as vectors:
+            yield TrainingSet(vectors, vocabulary, labels, max_len)
+
+
+def fit(examples: DataFrame, settings: Settings = Settings()) -> Classifier:
+    """Learn ``label`` from ``text``."""
+    with training_set(examples, settings.max_len) as training:
+        return training.fit(settings)
+
+
+def _with_words(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text's lower-case words behind a start marker, which even an empty text has."""
+    words = RegexTokenizer(inputCol=_TEXT, outputCol=_WORDS, pattern=_WORD, gaps=False)
+    worded = words.transform(rows.withColumn(_TEXT, F.coalesce(text, F.lit(""))))
+    return worded.withColumn(_WORDS, F.array_prepend(_WORDS, _START))
 
 
-def _words(text: Column, max_len: int) -> Column:
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    # Every text also gets the empty word, so the vocabulary is never without one.
-    return F.array_append(F.slice(found, 1, max_len), "")
+def _cut(worded: DataFrame, max_len: int) -> DataFrame:
+    return worded.withColumn(_WORDS, F.slice(_WORDS, 1, max_len + 1))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cinelake.ml.classifier import Settings, fit
+from cinelake.ml.classifier import Settings, training_set
 from cinelake.ml.examples import SEED, hold_out
 from cinelake.ml.metrics import accuracy
 from cinelake.session import concurrently
@@ -32,12 +32,14 @@ def search(examples: DataFrame, trials: int = TRIALS, seed: int = SEED) -> list[
     if trials < 1:
         raise ValueError("A search needs at least one trial")
     fitting, validation = hold_out(examples, seed=seed + 1)
+    candidates = draw_settings(trials, seed)
+    with training_set(fitting, max(settings.max_len for settings in candidates)) as training:
 
-    def run(number: int, settings: Settings) -> Trial:
-        return Trial(number, settings, accuracy(fit(fitting, settings).predict(validation)))
+        def run(number: int, settings: Settings) -> Trial:
+            return Trial(number, settings, accuracy(training.fit(settings).predict(validation)))
 
-    runs = [partial(run, *numbered) for numbered in enumerate(draw_settings(trials, seed))]
-    return concurrently(examples.sparkSession, runs, PARALLEL_TRIALS)
+        runs = [partial(run, *numbered) for numbered in enumerate(candidates)]
+        return concurrently(examples.sparkSession, runs, PARALLEL_TRIALS)
 
 
 def best_trial(trials: list[Trial]) -> Trial:

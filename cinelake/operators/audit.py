@@ -59,24 +59,25 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level keys each feed sends, with which JSON types, how often and since when."""
-    layout = F.transform_values(F.col("record"), lambda _, value: json_type(value))
-    # A title's messages mostly share one layout, so they are pooled before keys become rows.
+    layout = F.to_json(F.transform_values("record", lambda _, value: json_type(value)))
+    entries = F.explode(F.from_json("layout", "map<string,string>")).alias("field", "json_type")
+    sent = [F.col("sent_at").alias(name) for name in ("first_sent_at", "last_sent_at")]
+    totals = [
+        F.sum("messages").alias("messages"),
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"),
+    ]
+    # A title's messages share a few layouts, so they are pooled before their keys become rows.
     return (
-        accepted_once(messages, "sent_at", F.to_json(layout).alias("layout"), keys=None)
+        accepted_once(messages, layout.alias("layout"), F.lit(1).alias("messages"), *sent, keys=None)
         .groupBy(*TITLE_KEY, "layout")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("sent_at").alias("first"),
-            F.max("sent_at").alias("last"),
-        )
-        .select("*", F.explode(F.from_json("layout", "map<string,string>")).alias("field", "json_type"))
+        .agg(*totals)
+        .repartition(*TITLE_KEY)
+        .select("*", entries)
+        .groupBy(*TITLE_KEY, "field", "json_type")
+        .agg(*totals)
         .groupBy("source", "field", "json_type")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.count_distinct("id").alias("titles"),
-            F.min("first").alias("first_sent_at"),
-            F.max("last").alias("last_sent_at"),
-        )
+        .agg(totals[0], F.count("*").alias("titles"), *totals[1:])
     )
 
 

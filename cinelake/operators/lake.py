@@ -22,6 +22,8 @@ from cinelake.operators.frames import compute_once, last_per_key
 from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, message_key, version
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
 
+# The id comes first: sorts compare a prefix of the first key before they look at the rows.
+_BY_TITLE = ["id", "source"]
 _OLDER_FIELDS_TYPE = f"map<string,{VERSION_TYPE}>"
 LAKE_SCHEMA = (
     f"source string, id bigint, doc string, version {VERSION_TYPE}, "
@@ -35,52 +37,59 @@ def stored_docs(docs: DataFrame) -> DataFrame:
     return _lake_rows(docs.withColumn("version", before_all_messages))
 
 
-def decode_docs(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
-    """Decode messages whole. An accepted one trades its bytes for a ``doc`` and its ``shape``.
-
-    The shape is the list of its keys. A stray ``_id`` belongs to another store and is dropped.
-    """
-    record = F.col("record")
-    as_sent = F.col("msg_value").cast("string")
-    doc = F.when(record[STORE_ID].isNull(), as_sent).otherwise(edit_record(record, {}, [STORE_ID]))
-    columns = {
-        "doc": F.when(is_accepted(), doc),
-        "shape": F.to_json(F.map_keys(record)),
-        "msg_value": F.when(~is_accepted(), F.col("msg_value")),
-    }
-    return decode(messages, None, fallback).withColumns(columns).drop("record")
-
-
-def message_docs(decoded: DataFrame) -> DataFrame:
-    """Lake rows for those accepted messages of ``decode_docs`` that can still supply a field.
+def condense(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
+    """Decode messages, and keep the rejected ones and those that can still supply a field.
 
     Of a title's messages with the same keys, only the newest can. Most messages are full
     records, so this leaves a few rows per title, however hot, before anything is shuffled.
     """
-    accepted = decoded.where(is_accepted()).select(
-        *TITLE_KEY, "shape", "doc", version().alias("version")
+    record = F.col("record")
+    shape = F.when(is_accepted(), F.to_json(F.map_keys(record)))
+    without_store_id = F.when(
+        is_accepted() & record[STORE_ID].isNotNull(), edit_record(record, {}, [STORE_ID])
+    )
+    shaped = decode(messages, None, fallback).withColumns(
+        {
+            "shape": F.coalesce(shape, F.concat_ws(":", *MESSAGE_KEY)),
+            "msg_value": F.coalesce(without_store_id.cast("binary"), "msg_value"),
+        }
     )
-    return _lake_rows(last_per_key(accepted, ["id", "source", "shape"], F.col("version")))
+    return last_per_key(shaped.drop("record", "route"), [*_BY_TITLE, "shape"], version()).drop("shape")
+
+
+def message_docs(condensed: DataFrame) -> DataFrame:
+    """Lake rows for the accepted messages of ``condense``."""
+    columns = {"doc": F.col("msg_value").cast("string"), "version": version()}
+    return _lake_rows(condensed.where(is_accepted()).withColumns(columns))
 
 
 def merge_docs(rows: DataFrame) -> DataFrame:
     """Reduce lake rows to one per title. A title's only row passes without being parsed."""
-    counted = rows.withColumn("rivals", F.count("*").over(Window.partitionBy("id", "source")) - 1)
-    newest = F.array_max("fields.version")
+    contested = rows.withColumn("contested", F.count("*").over(Window.partitionBy(*_BY_TITLE)) > 1)
+    is_field = F.col("field").isNotNull()
+    parts = _fields(contested, F.when(F.col("contested"), F.col("doc"))).select(
+        *TITLE_KEY,
+        "field",
+        "value",
+        "version",
+        F.when(~is_field, F.struct("doc", "older_fields")).alias("whole"),
+    )
     older = F.filter("fields", lambda field: field["version"] < F.col("version"))
-    merged = (
-        _winning_fields(counted.where(F.col("rivals") > 0))
-        .groupBy("id", "source")
-        .agg(F.collect_list(F.struct("field", "value", "version")).alias("fields"))
-        .withColumn("version", newest)
-        .select(
-            *TITLE_KEY,
-            F.to_json(F.map_from_arrays("fields.field", "fields.value")).alias("doc"),
-            "version",
-            F.map_from_arrays(older["field"], older["version"]).alias("older_fields"),
+    rebuilt = F.struct(
+        F.to_json(F.map_from_arrays("fields.field", "fields.value")).alias("doc"),
+        F.map_from_arrays(older["field"], older["version"]).alias("older_fields"),
+    )
+    return (
+        last_per_key(parts, [*_BY_TITLE, "field"], F.col("version"))
+        .groupBy(*_BY_TITLE)
+        .agg(
+            F.collect_list(F.when(is_field, F.struct("field", "value", "version"))).alias("fields"),
+            F.first("whole", ignorenulls=True).alias("whole"),
+            F.max("version").alias("version"),
         )
+        .withColumn("merged", F.when(F.size("fields") > 0, rebuilt).otherwise(F.col("whole")))
+        .select(*TITLE_KEY, "merged.doc", "version", "merged.older_fields")
     )
-    return counted.where(F.col("rivals") == 0).drop("rivals").unionByName(merged)
 
 
 def field_lineage(messages: DataFrame) -> DataFrame:
@@ -90,9 +99,10 @@ def field_lineage(messages: DataFrame) -> DataFrame:
         F.col("version")[name].cast(messages.schema[name].dataType).alias(name)
         for name in MESSAGE_KEY
     ]
-    docs = message_docs(decode_docs(messages)).repartition(*TITLE_KEY)
+    docs = message_docs(condense(messages)).repartition(*_BY_TITLE)
+    fields = _fields(docs, F.col("doc")).select(*TITLE_KEY, "field", "value", "version")
     return (
-        _winning_fields(docs)
+        last_per_key(fields, [*_BY_TITLE, "field"], F.col("version"))
         .withColumn("json_type", json_type(value))
         .select(
             *TITLE_KEY,
@@ -142,9 +152,11 @@ def _lake_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*TITLE_KEY, "doc", "version", no_older_fields)
 
 
-def _winning_fields(rows: DataFrame) -> DataFrame:
+def _fields(rows: DataFrame, doc: Column) -> DataFrame:
+    """One row per ``field`` and ``value`` of ``doc``, at the version that supplied it.
+
+    A row without a readable ``doc`` stays one row, with a null field.
+    """
     supplied_by = F.coalesce(F.try_element_at("older_fields", F.col("field")), "version")
-    fields = rows.select("*", F.explode(parse_record(F.col("doc"))).alias("field", "value")).select(
-        *TITLE_KEY, "field", "value", supplied_by.alias("version")
-    )
-    return last_per_key(fields, ["id", "source", "field"], F.col("version"))
+    exploded = rows.select("*", F.explode_outer(parse_record(doc)).alias("field", "value"))
+    return exploded.withColumn("version", supplied_by)

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.feeds import FEEDS, MOVIES, SHOWS, SOURCE_STAMP, SOURCES, TIME_STAMP, Feed, per_feed
 from cinelake.functions.dates import format_instant
-from cinelake.functions.json_values import (
-    as_integer,
-    as_text,
-    edit_record,
-    parse_json,
-    record_type,
-)
+from cinelake.functions.json_values import as_integer, as_text, edit_record, parse_records
 from cinelake.functions.text import to_number
 from cinelake.operators.frames import compute_once
 from cinelake.operators.messages import message_key
@@ -183,7 +177,7 @@ def _succeeded() -> Column:
 
 
 def _records(feed: Feed, keys: Sequence[str] | None) -> Column:
-    return parse_json(F.col("body"), f"array<{record_type(keys)}>", feed.records_path)
+    return parse_records(F.col("body"), keys, feed.records_key)
 
 
 def _is_readable() -> Column:

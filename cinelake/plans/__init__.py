@@ -4,3 +4,5 @@ A query that has to write something, such as a stream or a training run, works i
 scratch folder and returns what it stored there. The ``*_sql`` modules state the same results
 in DuckDB's SQL; the tests compare the two.
 """
+
+AREAS = ("feeds", "topic", "streams", "media", "sheets", "dashboard", "classifier")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.feeds import MOVIES, SHOWS, Feed
 from cinelake.session import configure
-from cinelake.sources.parquet import read_parquet, stream_parquet
+from cinelake.sources.parquet import read_parquet, spread, stream_parquet
 
 TABLES = {
     "feed_pages": schemas.FEED_PAGES,
@@ -23,6 +23,13 @@ TABLES = {
     "filter_choices": schemas.FILTER_CHOICES,
     "pages": schemas.WEB_PAGES,
 }
+# The tables whose rows take far longer to parse than to read, with their keys.
+JSON_TABLES = {
+    "feed_pages": schemas.PAGE_KEY,
+    "raw_messages": schemas.MESSAGE_KEY,
+    "lake_movies": ["id"],
+    "lake_shows": ["id"],
+}
 COLLECTIONS = {MOVIES: "lake_movies", SHOWS: "lake_shows"}
 
 
@@ -31,11 +38,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(configure(spark), table_path(data_dir, name), TABLES[name])
+    rows = read_parquet(configure(spark), table_path(data_dir, name), TABLES[name])
+    return spread(rows, JSON_TABLES[name]) if name in JSON_TABLES else rows
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(configure(spark), table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    rows = stream_parquet(configure(spark), path, TABLES[name])
+    if name not in JSON_TABLES:
+        return rows
+    return spread(rows, JSON_TABLES[name], backlog=read_parquet(spark, path, TABLES[name]))
 
 
 def load_collection(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plain Parquet input, as a batch or as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources.files import Location
@@ -42,3 +44,14 @@ def stream_parquet(
         # The file source takes only folders and patterns; this pattern matches the one file.
         return reader.parquet(f"{location.path[:-1]}[{location.path[-1]}]")
     return reader.parquet(location.path)
+
+
+def spread(scan: DataFrame, keys: Sequence[str], backlog: DataFrame | None = None) -> DataFrame:
+    """Deal a scan's rows out to all cores if its files would leave most of them idle.
+
+    This is for rows that are dear to process. A large input is returned as it is. A stream is
+    judged by its ``backlog``, the same files read as a batch.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = (scan if backlog is None else backlog).rdd.getNumPartitions()
+    return scan.repartition(cores, *keys) if tasks * 4 <= cores else scan

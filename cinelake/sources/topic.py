@@ -42,7 +42,8 @@ class Topic:
 
     def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest offset or where a checkpoint left off."""
-        self.folder.make_folder()
+        if not self.folder.exists():
+            self.folder.make_folder()
         return stream_parquet(self.spark, self.folder.path, TOPIC_SCHEMA, files_per_batch)
 
     def append(self, messages: DataFrame) -> None:
@@ -86,6 +87,7 @@ def subscribe_kafka(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": str(offsets_per_batch),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())

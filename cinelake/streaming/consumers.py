@@ -5,13 +5,11 @@ their writes are keyed, so a redelivered message or a replayed batch changes not
 state that lets a late message count is in the tables and not in the stream.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.feeds import MOVIES, Feed
-from cinelake.operators.lake import decode_docs, message_docs
+from cinelake.feeds import MOVIES
+from cinelake.operators.lake import condense, message_docs
 from cinelake.operators.messages import acknowledgements, decode, is_accepted
 from cinelake.operators.normalize import is_rejected, normalize, verdicts
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
@@ -25,21 +23,27 @@ CONSUMER_BUDGET = 55.0
 
 def ingest(messages: DataFrame, warehouse: Warehouse, budget: float | None = CONSUMER_BUDGET) -> bool:
     """Merge the accepted messages into the lake, and put the others in quarantine."""
-    return drain_batches(messages, _loader(warehouse), warehouse.checkpoint("ingest"), budget)
+
+    def handle(batch: DataFrame) -> None:
+        with cached(condense(batch)) as condensed:
+            _load(condensed, warehouse)
+
+    return drain_batches(messages, handle, warehouse.checkpoint("ingest"), budget)
 
 
 def ingest_and_acknowledge(
     messages: DataFrame, warehouse: Warehouse, budget: float | None = CONSUMER_BUDGET
 ) -> bool:
     """Like ``ingest``, but every non-show is a movie, and each stored message is confirmed."""
-    topic = warehouse.acks
 
-    def acknowledge(decoded: DataFrame) -> None:
-        confirmed = topic.read_between("msg_offset", decoded.select("msg_offset"))
-        topic.append(acknowledgements(decoded).join(confirmed, MESSAGE_KEY, "left_anti"))
+    def handle(batch: DataFrame) -> None:
+        with cached(condense(batch, fallback=MOVIES)) as condensed:
+            _load(condensed, warehouse)
+        acks = acknowledgements(decode(batch, fallback=MOVIES))
+        sent = warehouse.acks.read_between("msg_offset", batch.select("msg_offset"))
+        warehouse.acks.append(acks.join(sent, MESSAGE_KEY, "left_anti"))
 
-    load = _loader(warehouse, acknowledge, fallback=MOVIES)
-    return drain_batches(messages, load, warehouse.checkpoint("ingest_and_acknowledge"), budget)
+    return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)
 
 
 def ingest_and_refresh(
@@ -51,14 +55,14 @@ def ingest_and_refresh(
     back once it is mended. Otherwise the table would depend on where batches happen to end.
     """
 
-    def refresh(decoded: DataFrame) -> None:
-        touched = decoded.where(is_accepted()).select(*TITLE_KEY).distinct()
-        with cached(normalize(warehouse.lake.lookup(touched))) as titles:
-            warehouse.media.upsert(titles, delete_where=is_rejected())
-            warehouse.rejected_records.upsert(verdicts(titles), delete_where=~is_rejected())
+    def handle(batch: DataFrame) -> None:
+        with cached(condense(batch)) as condensed:
+            _load(condensed, warehouse)
+            with cached(normalize(warehouse.lake.lookup(condensed))) as titles:
+                warehouse.media.upsert(titles, delete_where=is_rejected())
+                warehouse.rejected_records.upsert(verdicts(titles), delete_where=~is_rejected())
 
-    load = _loader(warehouse, refresh)
-    return drain_batches(messages, load, warehouse.checkpoint("ingest_and_refresh"), budget)
+    return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_refresh"), budget)
 
 
 def route(
@@ -77,16 +81,6 @@ def route(
     return read_appended(warehouse.spark, path, routed.schema.toDDL())
 
 
-def _loader(
-    warehouse: Warehouse,
-    after_load: Callable[[DataFrame], None] | None = None,
-    fallback: Feed | None = None,
-) -> Callable[[DataFrame], None]:
-    def load(batch: DataFrame) -> None:
-        with cached(decode_docs(batch, fallback)) as decoded:
-            warehouse.lake.upsert(message_docs(decoded))
-            warehouse.rejected_messages.upsert(decoded.where(~is_accepted()))
-            if after_load:
-                after_load(decoded)
-
-    return load
+def _load(condensed: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.lake.upsert(message_docs(condensed))
+    warehouse.rejected_messages.upsert(condensed.where(~is_accepted()))

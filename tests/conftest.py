@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from cinelake.session import configure
+from tests.odd_dataset import odd_tables, write_dataset
 
 # Every example runs Spark jobs, so there are few of them and each holds many rows.
 settings.register_profile(
@@ -39,6 +40,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets() -> str:
-    """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The middle one of the sample datasets sf0.001, sf0.01 and sf0.1 in ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

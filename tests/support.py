@@ -70,6 +70,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
     found, wanted = rows_of(result), _ordered(expected)
