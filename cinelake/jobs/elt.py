@@ -2,14 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from cinelake.operators import normalize
 from cinelake.operators.lake import replay_messages
+from cinelake.operators.normalize import (
+    compare,
+    is_changed,
+    is_rejected,
+    normalize,
+    upsert_counts,
+    verdicts,
+)
 from cinelake.operators.pages import page_messages, pages_due
 from cinelake.schemas import MESSAGE_KEY
-from cinelake.session import concurrently
+from cinelake.session import cached, concurrently
 from cinelake.sources.topic import Topic
 from cinelake.streaming.consumers import ingest
 from cinelake.streaming.producer import published_pages
@@ -33,10 +41,9 @@ def publish(pages: DataFrame, topic: Topic) -> None:
     topic.append(page_messages(pages_due(pages, published_pages(topic, pages))))
 
 
-def quarantine_records(warehouse: Warehouse) -> None:
-    """Store the lake's documents that cannot be normalized, each with its reason."""
-    verdicts = normalize.verdicts(normalize.normalize(warehouse.lake.read()))
-    warehouse.rejected_records.replace(verdicts.where(normalize.is_rejected()))
+def quarantine_records(normalized: DataFrame, warehouse: Warehouse) -> None:
+    """Store the rejected documents of a whole normalized lake, each with its reason."""
+    warehouse.rejected_records.replace(verdicts(normalized.where(is_rejected())))
 
 
 def refresh(warehouse: Warehouse) -> UpsertCounts:
@@ -44,14 +51,19 @@ def refresh(warehouse: Warehouse) -> UpsertCounts:
 
     Nothing is deleted: a title whose document is rejected keeps its stored row.
     """
-    tally = Observation()
-    compared = normalize.compare(normalize.normalize(warehouse.lake.read()), warehouse.media.read())
-    changed = compared.observe(tally, *normalize.upsert_counts()).where(normalize.is_changed())
-    concurrently(
-        warehouse.spark,
-        [lambda: warehouse.media.upsert(changed), lambda: quarantine_records(warehouse)],
-    )
-    counts = UpsertCounts(**tally.get)
+    lake = warehouse.lake.read()
+    compared = compare(normalize(lake), warehouse.media.read())
+    with cached(compared.where(is_changed() | is_rejected()).drop("stored")) as affected:
+        rejected, inserted, _, modified = affected.agg(*upsert_counts()).first()
+        documents, *_ = concurrently(
+            warehouse.spark,
+            [
+                lake.count,
+                partial(quarantine_records, affected, warehouse),
+                partial(warehouse.media.upsert, affected.where(is_changed())),
+            ],
+        )
+    counts = UpsertCounts(rejected, inserted, documents - rejected - inserted, modified)
     log.info("Refreshed the media table: %s", counts)
     return counts
 

@@ -13,14 +13,14 @@ from pyspark.sql import SparkSession
 
 from cinelake.ml.classifier import Classifier, Settings
 from cinelake.sources.files import Location
-from cinelake.sources.tables import next_version, version_names
+from cinelake.sources.tables import FULL, next_version, version_names
 
 MANIFEST = "manifest.json"
 
 
 def save_bundle(spark: SparkSession, classifier: Classifier, model_dir: str) -> None:
     root = Location(spark, model_dir)
-    bundle = root.child(f"{next_version(root)}-bundle")
+    bundle = root.child(f"{next_version(root)}-{FULL}")
     classifier.model.save(bundle.path)
     manifest = {
         "settings": asdict(classifier.settings),

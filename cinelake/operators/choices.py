@@ -17,6 +17,8 @@ from cinelake.operators.distributions import RATING_BINS, rating_histogram
 
 MAX_RATING_BANDS = 10_000
 _ANY_DECADE = -1
+# Years outside this span share the first or the last key, so a choice has at most 14 of them.
+_DECADE_YEARS = (1900, 2030)
 
 
 def kpis(titles: DataFrame, choices: DataFrame, max_bands: int = MAX_RATING_BANDS) -> DataFrame:
@@ -88,11 +90,8 @@ def match(cells: DataFrame, choices: DataFrame) -> DataFrame:
     ``cells`` needs ``genres``, ``release_year`` and ``rating``. A choice without genres, or
     without one of its year bounds, is filed under a wildcard key that every row also tries.
     """
-    first_year = F.greatest("year_from", F.lit(catalog.ALL_YEARS[0]))
-    last_year = F.least("year_to", F.lit(catalog.ALL_YEARS[1]))
-    decades = F.when(
-        F.col("year_from").isNull() | F.col("year_to").isNull(), F.lit([_ANY_DECADE])
-    ).when(first_year <= last_year, F.sequence(_decade(first_year), _decade(last_year)))
+    first_year, last_year = F.col("year_from"), F.col("year_to")
+    decades = F.coalesce(F.sequence(_decade(first_year), _decade(last_year)), F.lit([_ANY_DECADE]))
     wanted = (
         choices.withColumnRenamed("genres", "selected")
         .withColumn("wanted_genre", F.explode_outer(F.array_distinct("selected")))
@@ -105,7 +104,7 @@ def match(cells: DataFrame, choices: DataFrame) -> DataFrame:
     offered = cells.withColumn("genre_key", F.explode(own_genres)).withColumn(
         "decade_key", F.explode(own_decades)
     )
-    in_years = F.col("release_year").between(F.col("year_from"), F.col("year_to"))
+    in_years = F.col("release_year").between(first_year, last_year)
     passes = [
         F.col("genre_key").eqNullSafe(F.col("wanted_genre")),
         F.col("decade_key") == F.col("wanted_decade"),
@@ -141,4 +140,5 @@ def _genre_set() -> Column:
 
 
 def _decade(year: Column) -> Column:
-    return F.floor(year / 10).cast("int")
+    first, last = _DECADE_YEARS
+    return F.floor(F.when(year < first, first).when(year > last, last).otherwise(year) / 10)

@@ -35,11 +35,10 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's entries; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of a folder's entries that match a glob; none if it is missing."""
+        entries = self._system.globStatus(self.child(pattern)._path) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

@@ -35,7 +35,8 @@ class SheetExport(Table):
 
     def _load(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(f"{STORE_ID} string, {schemas.TITLE_SHEET}")
-        rows = reader.options(**DIALECT, multiLine=True).csv(folder)
+        # Left at its default, the last option makes the parser swallow a NUL beside a quote.
+        rows = reader.options(**DIALECT, multiLine=True, charToEscapeQuoteEscaping='"').csv(folder)
         return rows.withColumnRenamed(STORE_ID, "store_id")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -25,7 +25,7 @@ DIGITS = 8
 
 def version_names(root: Location) -> list[str]:
     """The numbered folders under ``root``, finished or not, oldest first."""
-    return [name for name in root.names() if name[:DIGITS].isdigit() and "." not in name]
+    return root.names("[0-9]" * DIGITS + f"-{{{FULL},{CHANGES},{FOLDED}}}")
 
 
 def next_version(root: Location) -> str:
@@ -130,8 +130,10 @@ class KeyedTable(Table):
         if changes is None:
             return self._visible(base)
         changed = changes.select(*self.keys)
-        merged = self._merge(base.join(changed, self.keys, "left_semi").unionByName(changes))
-        return self._visible(base.join(changed, self.keys, "left_anti").unionByName(merged))
+        if self._custom_merge:
+            changes = changes.unionByName(base.join(changed, self.keys, "left_semi"))
+        unchanged = base.join(changed, self.keys, "left_anti")
+        return self._visible(unchanged.unionByName(self._merge(changes)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``; no other key is merged."""

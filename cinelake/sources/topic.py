@@ -1,5 +1,8 @@
 """Topics: a folder of compressed messages, and the bridges to and from Kafka."""
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +12,7 @@ from cinelake.sources.files import Location
 from cinelake.sources.parquet import read_appended, stream_parquet
 
 TOPIC_SCHEMA = schemas.MESSAGES.replace("msg_partition int", "msg_partition bigint")
+MAX_RANGES = 32
 
 # A send counts only when all replicas have it, and is tried three more times.
 KAFKA_PRODUCER = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
@@ -30,15 +34,22 @@ class Topic:
         """All messages, from the earliest offset."""
         return read_appended(self.spark, self.folder.path, TOPIC_SCHEMA)
 
-    def read_between(self, column: str, values: DataFrame) -> DataFrame:
-        """The messages whose ``column`` lies in the range of the one column of ``values``.
+    def read_near(self, addresses: DataFrame) -> DataFrame:
+        """At least the messages at ``addresses``, which has partitions and maybe their offsets.
 
-        The range reaches the scan, which then skips the older part of a long topic.
+        The addresses are summed up as a few ranges. These reach the scan, which then skips the
+        older part of a long topic.
         """
         if not self.folder.exists():
             return self.read()
-        low, high = values.toDF(column).agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(low, high))
+        ranges = addresses.groupBy(F.pmod("msg_partition", F.lit(MAX_RANGES))).agg(
+            *[F.array(F.min(name), F.max(name)).alias(name) for name in addresses.columns]
+        )
+        tests = [
+            reduce(and_, [F.col(name).between(*bounds[name]) for name in addresses.columns])
+            for bounds in ranges.collect()
+        ]
+        return self.read().where(reduce(or_, tests, F.lit(False)))
 
     def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest offset or where a checkpoint left off."""

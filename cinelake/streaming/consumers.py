@@ -12,7 +12,7 @@ from cinelake.feeds import MOVIES
 from cinelake.operators.lake import condense, message_docs
 from cinelake.operators.messages import acknowledgements, decode, is_accepted
 from cinelake.operators.normalize import is_rejected, normalize, verdicts
-from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
+from cinelake.schemas import MESSAGE_KEY
 from cinelake.session import cached
 from cinelake.sources.parquet import read_appended
 from cinelake.streaming.runner import drain, drain_batches, first_deliveries
@@ -40,7 +40,7 @@ def ingest_and_acknowledge(
         with cached(condense(batch, fallback=MOVIES)) as condensed:
             _load(condensed, warehouse)
         acks = acknowledgements(decode(batch, fallback=MOVIES))
-        sent = warehouse.acks.read_between("msg_offset", batch.select("msg_offset"))
+        sent = warehouse.acks.read_near(batch.select(*MESSAGE_KEY))
         warehouse.acks.append(acks.join(sent, MESSAGE_KEY, "left_anti"))
 
     return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)

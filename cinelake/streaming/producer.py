@@ -1,6 +1,7 @@
 """Following both feeds as their pages land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cinelake.operators.frames import union_all
 from cinelake.operators.pages import page_messages, pages_of
@@ -14,7 +15,7 @@ PRODUCER_BUDGET = 30.0
 
 def published_pages(topic: Topic, pages: DataFrame) -> DataFrame:
     """The keys of the pages on ``topic``, as far as they can be among ``pages``."""
-    return pages_of(topic.read_between("msg_partition", pages.select("crawl_id")))
+    return pages_of(topic.read_near(pages.select(F.col("crawl_id").alias("msg_partition"))))
 
 
 def follow_feeds(

@@ -61,8 +61,8 @@ def test_the_validation_draw_is_independent_of_the_test_draw(examples):
 
 
 def test_tokens_equal_those_of_another_implementation(spark, examples):
-    odd = [" ", "", "<|endoftext|>", "word " * 400, "it's  \n\n \U0001f3ac x  ", "a" * 5_000]
-    examples = examples.union(frame(spark, [("odd", text, "Ａ") for text in odd], EXAMPLES))
+    odd = [" ", "", "<|endoftext|>", "word " * 400, "it's  \n\n \U0001f3ac\u00a0x  ", "a" * 5_000]
+    examples = examples.union(frame(spark, [("odd", text, "\uff21") for text in odd], EXAMPLES))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     rows = examples.collect()

@@ -22,7 +22,7 @@ def values_on(topic: Topic) -> list[dict]:
 
 
 def test_records_are_published_whole_stamped_and_compressed(spark, tmp_path):
-    movie = {"id": 2**40, "title": None, "regions": ["å"], "extra": {"depth": [1.5, None]}}
+    movie = {"id": 2**40, "title": None, "regions": ["\u00e5"], "extra": {"depth": [1.5, None]}}
     topic = Topic(spark, tmp_path / "topic")
     elt.publish(frame(spark, [page(1, [movie], fetched=0.5)], FEED_PAGES), topic)
     stamps = {"_source": "tmdb", "_extracted_at": "2025-09-01T00:00:00.5+00:00"}
@@ -100,7 +100,7 @@ def test_the_daily_run_survives_a_failed_write_and_takes_up_new_pages(spark, tmp
 
 
 def test_a_replayed_lake_fills_a_new_consumer_without_loss(spark, tmp_path):
-    doc = {"id": 5, "_source": "tvmaze", "summary": " <p> ", "network": {"_id": None}, "n": 1.25}
+    doc = {"id": 5, "_source": "tvmaze", "summary": " <p>\u2028", "network": {"_id": None}, "n": 1.25}
     lake = frame(spark, [("tvmaze", 5, json.dumps({"_id": "x", **doc})), ("tmdb", 5, "[]")], LAKE)
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):

@@ -22,7 +22,7 @@ def check(spark, function, cases: dict, data_type="string"):
     assert dict(zip(cases, apply(spark, function, cases, data_type))) == cases
 
 
-@given(st.lists(st.text("<>a/ \n\t  \x1f\U0001f3ac$\\", max_size=12), min_size=100))
+@given(st.lists(st.text("<>a/ \n\t\u00a0\u2003\x1f\U0001f3ac$\\", max_size=12), min_size=100))
 def test_strip_html_equals_the_plain_pattern(spark, texts):
     expected = [re.sub(r"<[^>]+>", "", html).strip() or None for html in texts]
     assert apply(spark, text.strip_html, texts) == expected
@@ -36,7 +36,7 @@ def test_strip_html_is_not_quadratic_in_unclosed_brackets(spark):
 
 
 def test_numbers_in_text(spark):
-    rejected = dict.fromkeys(["", "7,5", "NaN", "Infinity", "7f", "0x1p3", "٣", None])
+    rejected = dict.fromkeys(["", "7,5", "NaN", "Infinity", "7f", "0x1p3", "\u0663", None])
     check(spark, text.to_number, {"7.5": 7.5, " -.5 ": -0.5, "1e1": 10.0, "8.": 8.0, **rejected})
     check(spark, text.to_integer, {"45": 45, "+3 ": 3, "45.7": None, "9" * 20: None, **rejected})
 
@@ -75,7 +75,7 @@ def test_absent_null_and_typed_json_values(spark):
 
 
 def test_editing_a_record_keeps_everything_else(spark):
-    kept = {"n": None, "big": 2**70, "deep": {"_id": [1, None, {"x": "é\n\U0001f3ac"}]}, "": 0.1}
+    kept = {"n": None, "big": 2**70, "deep": {"_id": [1, None, {"x": "\u00e9\n\U0001f3ac"}]}, "": 0.1}
 
     def edit(doc):
         return json_values.edit_record(json_values.parse_record(doc), {"id": F.lit(5)}, ["_id"])

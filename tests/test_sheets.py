@@ -15,7 +15,7 @@ from cinelake.sources.dumps import read_media_dump, write_media_dump
 from cinelake.sources.sheets import HEADER, SheetExport, parse_sheet_files, read_sheet_files
 from tests.support import assert_rows, frame, rows_of
 
-AWKWARD = st.text('a ,"\\\n\r\t#\x00﻿ é\U0001f3ac', max_size=6) | st.sampled_from(
+AWKWARD = st.text('a ,"\\\n\r\t#\x00\ufeff\u2028\u00e9\U0001f3ac', max_size=6) | st.sampled_from(
     ["NA", "None", "null", '""', "\\N"]
 )
 
@@ -89,7 +89,7 @@ def test_any_column_order_and_record_length(spark, header, records, ending, ends
 
 def test_files_on_disk_with_a_byte_order_mark_a_stray_quote_or_a_huge_cell(spark, tmp_path):
     long = 'a "quoted", line\n' * 50_000
-    texts = ['﻿id,title\n1,5" disk\n2,x', "", "id,title\r\n", 'title,id\n"' + long.replace('"', '""') + '",3']
+    texts = ['\ufeffid,title\n1,5" disk\n2,x', "", "id,title\r\n", 'title,id\n"' + long.replace('"', '""') + '",3']
     for n, text in enumerate(texts):
         (tmp_path / f"{n}.csv").write_bytes(text.encode())
     assert_rows(read_sheet_files(spark, tmp_path).select("id", "title"), [("1", '5" disk'), ("2", "x"), ("3", long)])
