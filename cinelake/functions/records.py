@@ -30,9 +30,10 @@ def genres_of(record: Column) -> Column:
 
 def rating_of(record: Column) -> Column:
     """The rating if it is a number or numeric text, else null."""
-    return to_number(
-        per_feed(lambda feed: F.try_variant_get(record[feed.rating_key], feed.rating_path, "string"))
+    text = per_feed(
+        lambda feed: F.try_variant_get(record[feed.rating_key], feed.rating_path, "string")
     )
+    return to_number(text)
 
 
 def runtime_of(record: Column) -> Column:

@@ -89,8 +89,8 @@ def fill_genres(media: DataFrame, lookup: GenreLookup, output: str) -> DataFrame
     ones show how far the proposals can be trusted.
     """
     label = F.get(F.array_remove("genres", ""), 0).alias("label")
-    titles = with_split(lookup.for_analysis(media).select("id", example_text().alias("text"), label))
-    titles = titles.withColumn("split", F.nvl2("label", "split", F.lit(FILL)))
+    texts = lookup.for_analysis(media).select("id", example_text().alias("text"), label)
+    titles = with_split(texts).withColumn("split", F.nvl2("label", "split", F.lit(FILL)))
     try:
         scored = fit(titles.where(F.col("split") == TRAIN)).predict(titles)
     except NoExamples:

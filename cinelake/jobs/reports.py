@@ -1,13 +1,13 @@
 """The data behind the dashboard and the story report. Drawing it is left to any BI tool."""
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.genre_text import report_genres
 from cinelake.operators import catalog
+from cinelake.operators.catalog import Filters
 from cinelake.operators.distributions import (
     rating_density,
     rating_histogram,
@@ -22,58 +22,57 @@ from cinelake.sources.tables import save
 REPORT_BINS = 20
 
 
-def dashboard(titles: DataFrame, filters: catalog.Filters) -> dict[str, DataFrame]:
-    """Everything that the dashboard shows. The choices it offers ignore the filters."""
-    shown = filters.apply(titles)
-    tally = rating_tally(shown)
-    kpis = catalog.kpis(shown)
-    best = catalog.top_titles(shown.select("id", "title", "type", "rating"))
+def panels(shown: DataFrame) -> DataFrame:
+    """The dashboard's charts as one long table of ``panel``, ``item``, count and mean rating."""
+    best = catalog.top_titles(shown.select("id", "rating"))
     genres = catalog.genre_panels(catalog.genre_totals(shown))
-    panels = _stack(
-        "panel",
-        {
-            "total": (kpis.withColumn("item", F.lit("all")), "item"),
-            "year": (catalog.totals_by(shown, "release_year"), "release_year"),
-            "type": (catalog.totals_by(shown, "type"), "type"),
-            "rating_bin": (rating_histogram(tally), "bin"),
-            "top_title": (best.withColumns({"titles": F.lit(1), "avg_rating": F.col("rating")}), "id"),
-        },
-    ).union(genres.select(F.concat(F.lit("top_genre_"), "panel"), "genre", "titles", "avg_rating"))
-    return {
-        "panels": panels,
-        "kpis": kpis,
-        "top_titles": best,
-        "rating_density": rating_density(tally).drop("titles"),
-        "slider_ranges": catalog.slider_ranges(titles),
-        "genre_options": catalog.genre_totals(titles).select("genre").orderBy("genre"),
-    }
+    parts = [
+        _items(catalog.kpis(shown), "total", F.lit("all")),
+        _items(catalog.totals_by(shown, "release_year"), "year", F.col("release_year")),
+        _items(catalog.totals_by(shown, "type"), "type", F.col("type")),
+        _items(rating_histogram(rating_tally(shown)), "rating_bin", F.col("bin")),
+        _items(catalog.totals_by(best, "id"), "top_title", F.col("id")),
+        _items(genres, F.concat(F.lit("top_genre_"), "panel"), F.col("genre")),
+    ]
+    return union_all(parts).withColumnRenamed("part", "panel")
 
 
 def write_dashboard(
-    media: DataFrame, lookup: GenreLookup, output: str, filters: catalog.Filters = catalog.Filters()
+    media: DataFrame, lookup: GenreLookup, output: str, filters: Filters = Filters()
 ) -> dict[str, DataFrame]:
-    """Store each table of ``dashboard`` in a folder of its name below ``output``.
+    """Store all that the dashboard shows, each table in a folder of its name below ``output``.
 
-    Dates and genre names are resolved once; each panel then reads its two or three columns.
+    The slider ranges and the genres on offer ignore the filters. Dates and genre names are
+    resolved once; each table then reads only its two or three columns.
     """
-    titles = catalog.analysis_view(media, lookup).drop("source", "release_date", "runtime")
-    tables = dashboard(materialize(titles), filters)
-    writes = [partial(save, rows, f"{output}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(media.sparkSession, writes)))
+    view = catalog.analysis_view(media, lookup)
+    titles = materialize(view.drop("source", "release_date", "runtime"))
+    shown = filters.apply(titles)
+    builders = {
+        "panels": lambda: panels(shown),
+        "kpis": lambda: catalog.kpis(shown),
+        "top_titles": lambda: catalog.top_titles(shown.select("id", "title", "type", "rating")),
+        "rating_density": lambda: rating_density(rating_tally(shown)).drop("titles"),
+        "slider_ranges": lambda: catalog.slider_ranges(titles),
+        "genre_options": lambda: catalog.genre_options(titles),
+    }
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, save(builders[name](), f"{output}/{name}")
+
+    return dict(concurrently(media.sparkSession, [partial(write, name) for name in builders]))
 
 
 def story(sheet: DataFrame) -> DataFrame:
     """Release years, ratings, types and genres of a flat title sheet, without any filter."""
-    genres = sheet.withColumn("genres", report_genres(F.col("genres")))
-    return _stack(
-        "section",
-        {
-            "year_bin": (year_histogram(catalog.with_release_year(sheet)), "bin_year"),
-            "rating_bin": (rating_histogram(rating_tally(sheet), REPORT_BINS), "bin"),
-            "type": (catalog.totals_by(sheet, "type"), "type"),
-            "genre": (catalog.genre_totals(genres), "genre"),
-        },
-    )
+    listed = sheet.withColumn("genres", report_genres(F.col("genres")))
+    parts = [
+        _items(year_histogram(catalog.with_release_year(sheet)), "year_bin", F.col("bin_year")),
+        _items(rating_histogram(rating_tally(sheet), REPORT_BINS), "rating_bin", F.col("bin")),
+        _items(catalog.totals_by(sheet, "type"), "type", F.col("type")),
+        _items(catalog.genre_totals(listed), "genre", F.col("genre")),
+    ]
+    return union_all(parts).withColumnRenamed("part", "section")
 
 
 def write_story(sheet: DataFrame, output: str) -> DataFrame:
@@ -91,16 +90,9 @@ def write_analytics_table(media: DataFrame, lookup: GenreLookup, output: str) ->
 
 def write_cube(media: DataFrame, lookup: GenreLookup, output: str) -> DataFrame:
     """Store the dated titles' figures for every combination of type, year and genre."""
-    return save(catalog.cube(catalog.Filters().apply(catalog.analysis_view(media, lookup))), output)
-
-
-def _stack(label: str, parts: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Put named results, each given with the column that holds its items, into one long table."""
-    return union_all(
-        [
-            rows.select(
-                F.lit(name).alias(label), F.col(item).cast("string").alias("item"), "titles", "avg_rating"
-            )
-            for name, (rows, item) in parts.items()
-        ]
-    )
+    return save(catalog.cube(Filters().apply(catalog.analysis_view(media, lookup))), output)
+
+
+def _items(figures: DataFrame, part: Column | str, item: Column) -> DataFrame:
+    labels = F.lit(part).alias("part"), item.cast("string").alias("item")
+    return figures.select(*labels, "titles", "avg_rating")

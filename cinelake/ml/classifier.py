@@ -72,7 +72,7 @@ class TrainingSet:
         return self._classifier(settings, [self._descend(settings, passes)])
 
     def fit_by_epoch(self, settings: Settings) -> list[Classifier]:
-        """The classifier as it stands after each epoch, which goes on from the last one's weights."""
+        """The classifier after each epoch. An epoch goes on from the last one's weights."""
         epochs = [self._descend(settings, PASSES_PER_EPOCH)]
         while len(epochs) < settings.epochs:
             epochs.append(self._descend(settings, PASSES_PER_EPOCH, start=epochs[-1]))

@@ -37,8 +37,9 @@ def epoch_accuracy(counts: DataFrame) -> DataFrame:
 def final_confusion(counts: DataFrame) -> DataFrame:
     """The counts of each run's last epoch, with their ``share`` of the label's examples."""
     of_label = F.sum("examples").over(Window.partitionBy("run_id", "label"))
+    newest_first = Window.partitionBy("run_id").orderBy(F.desc("epoch"))
     return (
-        counts.withColumn("age", F.rank().over(Window.partitionBy("run_id").orderBy(F.desc("epoch"))))
+        counts.withColumn("age", F.rank().over(newest_first))
         .where(F.col("age") == 1)
         .withColumn("share", F.col("examples") / of_label)
         .select("run_id", "label", "predicted", "epoch", "examples", "share")

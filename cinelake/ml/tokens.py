@@ -31,9 +31,10 @@ def encode_examples(
     used = F.size("tokens") + 2
     after_text = F.array_repeat(marker, max_len - used + 1)
     mask = F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), max_len - used))
+    tokens = _subword_ids(examples.sparkSession, F.col("text"), ranks, max_len - 2)
     return (
         examples.join(label_index(examples), "label")
-        .withColumn("tokens", _subword_ids(examples.sparkSession, F.col("text"), ranks, max_len - 2))
+        .withColumn("tokens", tokens)
         .select(
             "id",
             F.concat(F.array(marker), "tokens", after_text).alias("input_ids"),

@@ -1,14 +1,16 @@
 """Random search for the settings with the best validation accuracy."""
 
+import json
 import random
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.ml.classifier import Settings, training_set
 from cinelake.ml.examples import SEED, hold_out
 from cinelake.ml.metrics import accuracy
+from cinelake.operators.frames import from_values
 from cinelake.session import concurrently
 
 TRIALS = 3
@@ -47,6 +49,18 @@ def best_trial(trials: list[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.accuracy, -trial.number))
 
 
+def trial_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
+    """One row per trial, with ``max_len`` in a column of its own and the other settings as JSON."""
+    rows = []
+    for trial in trials:
+        settings = asdict(trial.settings)
+        max_len = settings.pop("max_len")
+        is_best = trial == best_trial(trials)
+        rows.append((trial.number, max_len, json.dumps(settings), trial.accuracy, is_best))
+    schema = "trial int, max_len int, settings string, accuracy double, is_best boolean"
+    return from_values(spark, rows, schema)
+
+
 def draw_settings(count: int, seed: int = SEED) -> list[Settings]:
     draw = random.Random(seed)
     return [

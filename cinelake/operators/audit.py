@@ -35,7 +35,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
             F.max(offset).alias("highest"),
         )
     )
-    # Of the messages with one value all but the first are resends. Digests are shuffled, not values.
+    # Of the messages with one value, all but the first are resends. Only digests are shuffled.
     originals = (
         messages.where(F.col("msg_value").isNotNull())
         .groupBy(F.unhex(F.sha2("msg_value", 256)))
@@ -61,7 +61,11 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level keys each feed sends, with which JSON types, how often and since when."""
     layout = F.to_json(F.transform_values("record", lambda _, value: json_type(value)))
     entries = F.explode(F.from_json("layout", "map<string,string>")).alias("field", "json_type")
-    sent = [F.col("sent_at").alias(name) for name in ("first_sent_at", "last_sent_at")]
+    one_message = [
+        F.lit(1).alias("messages"),
+        F.col("sent_at").alias("first_sent_at"),
+        F.col("sent_at").alias("last_sent_at"),
+    ]
     totals = [
         F.sum("messages").alias("messages"),
         F.min("first_sent_at").alias("first_sent_at"),
@@ -69,7 +73,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     ]
     # A title's messages share a few layouts, so they are pooled before their keys become rows.
     return (
-        accepted_once(messages, layout.alias("layout"), F.lit(1).alias("messages"), *sent, keys=None)
+        accepted_once(messages, layout.alias("layout"), *one_message, keys=None)
         .groupBy(*TITLE_KEY, "layout")
         .agg(*totals)
         .repartition(*TITLE_KEY)

@@ -22,9 +22,7 @@ ALL_YEARS = (1, 9999)
 # Means are ranked at this precision, so that the order of summing cannot break a tie.
 RANK_DECIMALS = 6
 
-ANALYSIS_COLUMNS = [
-    "id", "title", "type", "source", "release_date", "release_year", "genres", "rating", "runtime",
-]
+ANALYSIS_COLUMNS = "id title type source release_date release_year genres rating runtime".split()
 
 
 @dataclass(frozen=True)
@@ -141,8 +139,9 @@ def cube(titles: DataFrame) -> DataFrame:
         F.when(F.col("genre").isNotNull(), "genre"),
     )
     finest = ["genre", "type", "release_year"]
+    levels = [["genre"], ["genre", "type"], ["genre", "release_year"], finest]
     return (
-        cells.groupingSets([["genre"], ["genre", "type"], ["genre", "release_year"], finest], *finest)
+        cells.groupingSets(levels, *finest)
         .agg(
             F.when(parts == "", "all").otherwise(parts).alias("level"),
             F.sum("titles").alias("titles"),

@@ -54,8 +54,8 @@ def top_titles(titles: DataFrame, choices: DataFrame, k: int = catalog.TOP) -> D
     """
     columns = ["id", "title", "rating", "genres", "release_year"]
     entries = titles.select(*columns, F.explode_outer(F.array_distinct("genres")).alias("genre"))
-    contenders = catalog.top_titles(entries, k, ["release_year", "genre"]).select(*columns).distinct()
-    ranked = catalog.top_titles(match(contenders, choices), k, ["choice_id"])
+    contenders = catalog.top_titles(entries, k, ["release_year", "genre"]).select(*columns)
+    ranked = catalog.top_titles(match(contenders.distinct(), choices), k, ["choice_id"])
     return ranked.select("choice_id", "rank", "id", "title", "rating")
 
 
@@ -80,7 +80,8 @@ def top_genres(titles: DataFrame, choices: DataFrame, k: int = catalog.TOP) -> D
 def rating_histograms(titles: DataFrame, choices: DataFrame, bins: int = RATING_BINS) -> DataFrame:
     """The rating histogram of every choice that matches a title, each over its own range."""
     cells = titles.groupBy(_genre_set(), "release_year", "rating").agg(F.count("*").alias("titles"))
-    tally = match(cells, choices).groupBy("choice_id", "rating").agg(F.sum("titles").alias("titles"))
+    matched = match(cells, choices)
+    tally = matched.groupBy("choice_id", "rating").agg(F.sum("titles").alias("titles"))
     return rating_histogram(tally, bins, ["choice_id"])
 
 

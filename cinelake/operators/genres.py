@@ -52,7 +52,7 @@ class GenreLookup:
         return named.withColumn("genres", F.coalesce("genres", F.lit([UNKNOWN])))
 
     def clean_text(self, sheet: DataFrame) -> DataFrame:
-        """Bring ``genres`` held as text into the export's form. Malformed lists stay as they are."""
+        """Bring ``genres`` held as text into the export's form. A malformed list is left alone."""
         listed = compute_once(sheet, "items", genre_text.bracketed_list(F.col("genres")))
         cleaned = F.coalesce(
             join_genres(F.col("items")), F.nullif("genres", F.lit("")), F.lit(UNKNOWN)
@@ -114,11 +114,10 @@ def genre_lists(payloads: DataFrame) -> DataFrame:
     record = F.col("record")
     listed = F.transform(
         record["genres"].try_cast(f"array<{record_type(['id', 'name'])}>"),
-        lambda entry: F.struct(as_integer(entry["id"]).alias("genre_id"), entry["name"].alias("name")),
+        lambda entry: _entry(as_integer(entry["id"]), entry["name"]),
     )
     mapped = F.transform(
-        F.json_object_keys("body"),
-        lambda key: F.struct(to_integer(key).alias("genre_id"), record[key].alias("name")),
+        F.json_object_keys("body"), lambda key: _entry(to_integer(key), record[key])
     )
     entries = F.when(F.col("kind") == "api", listed).when(F.col("kind") == "file", mapped)
     pairs = (
@@ -164,6 +163,10 @@ def text_readings(sheet: DataFrame) -> DataFrame:
     )
 
 
+def _entry(genre_id: Column, name: Column) -> Column:
+    return F.struct(genre_id.alias("genre_id"), name.alias("name"))
+
+
 def _as_id(code: Column) -> Column:
     return code.try_cast("bigint")
 

@@ -41,7 +41,9 @@ def condense(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
     """Decode messages, and keep the rejected ones and those that can still supply a field.
 
     Of a title's messages with the same keys, only the newest can. Most messages are full
-    records, so this leaves a few rows per title, however hot, before anything is shuffled.
+    records, so this leaves a few rows per title, however hot, before anything is shuffled. A
+    rejected message has its address for a shape, so only its copies go. A stray ``_id`` belongs
+    to another store and is removed.
     """
     record = F.col("record")
     shape = F.when(is_accepted(), F.to_json(F.map_keys(record)))
@@ -54,7 +56,8 @@ def condense(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
             "msg_value": F.coalesce(without_store_id.cast("binary"), "msg_value"),
         }
     )
-    return last_per_key(shaped.drop("record", "route"), [*_BY_TITLE, "shape"], version()).drop("shape")
+    newest = last_per_key(shaped.drop("record", "route"), [*_BY_TITLE, "shape"], version())
+    return newest.drop("shape")
 
 
 def message_docs(condensed: DataFrame) -> DataFrame:

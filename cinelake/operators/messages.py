@@ -32,16 +32,14 @@ def decode(
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     record = F.col("record")
     claimed = as_text(record[SOURCE_STAMP])
+    source = F.when(claimed.isin(SOURCES), claimed).otherwise(fallback.source if fallback else None)
+    identity = F.struct(source.alias("source"), as_integer(record["id"]).alias("id"))
     reason = (
         F.when(record.isNull(), "undecodable")
         .when(F.col("source").isNull(), "unknown_source")
         .when(F.col("id").isNull(), "no_id")
     )
     route = F.when(is_accepted(), per_feed(lambda feed: feed.route)).otherwise(QUARANTINE)
-    identity = F.struct(
-        F.when(claimed.isin(SOURCES), claimed).otherwise(fallback and fallback.source).alias("source"),
-        as_integer(record["id"]).alias("id"),
-    )
     parsed = compute_once(messages, "record", parse_record(text, wanted))
     return (
         compute_once(parsed, "identity", identity)

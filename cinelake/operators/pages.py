@@ -142,7 +142,8 @@ def page_messages(pages: DataFrame) -> DataFrame:
     )
     raw_id = F.col("record")["id"]
     # VARIANT prints the decimal 7.0 as 7, which would make a valid id out of an invalid one.
-    is_fraction = F.schema_of_variant(raw_id).startswith("DECIMAL") & raw_id.try_cast("bigint").isNotNull()
+    is_decimal = F.schema_of_variant(raw_id).startswith("DECIMAL")
+    is_fraction = is_decimal & raw_id.try_cast("bigint").isNotNull()
     put = {
         "id": F.when(is_fraction, raw_id.try_cast("double").cast("variant")).otherwise(raw_id),
         SOURCE_STAMP: F.col("source"),

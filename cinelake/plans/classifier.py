@@ -1,7 +1,5 @@
 """Queries that prepare examples, train and apply the genre classifier, and score past runs."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +51,9 @@ def validate_each_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_classifier(spark: SparkSession, data_dir: str, trials: int = tuning.TRIALS) -> DataFrame:
     """Search for settings, save a model with the best, and list the trials."""
-    results = model.tune(_training_examples(spark, data_dir), scratch_folder(spark, "model"), trials)
-    rows = [
-        (
-            trial.number,
-            trial.settings.max_len,
-            json.dumps({"epochs": trial.settings.epochs, "regularization": trial.settings.regularization}),
-            trial.accuracy,
-            trial is tuning.best_trial(results),
-        )
-        for trial in results
-    ]
-    schema = "trial int, max_len int, settings string, accuracy double, is_best boolean"
-    return from_values(spark, rows, schema)
+    model_dir = scratch_folder(spark, "model")
+    results = model.tune(_training_examples(spark, data_dir), model_dir, trials)
+    return tuning.trial_table(spark, results)
 
 
 def train_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +77,8 @@ def stream_predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a main genre for the titles that have none."""
     lookup = GenreLookup(load(spark, data_dir, "genre_names"))
-    return model.fill_genres(load(spark, data_dir, "media"), lookup, scratch_folder(spark, "genres"))
+    media, output = load(spark, data_dir, "media"), scratch_folder(spark, "genres")
+    return model.fill_genres(media, lookup, output)
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ tallies AS (
     FROM (SELECT run_id, epoch, label, count(*) AS support,
               count(*) FILTER (predicted = label) AS correct
           FROM scored GROUP BY ALL)
-    LEFT JOIN (SELECT run_id, epoch, predicted AS label, count(*) AS chosen FROM scored GROUP BY ALL)
+    LEFT JOIN (SELECT run_id, epoch, predicted AS label, count(*) AS chosen
+               FROM scored GROUP BY ALL)
     USING (run_id, epoch, label)),
 scores AS (
     SELECT run_id, epoch, kind, label, if(chosen = 0, 0, correct / chosen) AS p,

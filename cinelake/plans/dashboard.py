@@ -100,7 +100,8 @@ def rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-rated titles."""
-    return catalog.top_titles(_dated(spark, data_dir)).select("rank", "id", "title", "type", "rating")
+    best = catalog.top_titles(_dated(spark, data_dir))
+    return best.select("rank", "id", "title", "type", "rating")
 
 
 def top_genres_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ histograms AS (
         lo + (hi - lo) * (bin + 1) / 15 AS upper_edge, count(rating) AS titles,
         avg(rating) AS avg_rating
     FROM (SELECT *, unnest(range(15))::INT AS bin FROM ranges)
-    LEFT JOIN (SELECT choice_id, rating, least(14, floor((rating - lo) / (hi - lo) * 15))::INT AS bin
+    LEFT JOIN (SELECT choice_id, rating,
+                   least(14, floor((rating - lo) / (hi - lo) * 15))::INT AS bin
                FROM {rows} JOIN ranges USING (choice_id)) USING (choice_id, bin)
     GROUP BY choice_id, bin, lo, hi)"""
 
@@ -188,7 +189,8 @@ SELECT choice_id, 'count' AS panel,
 FROM totals QUALIFY rank <= 5
 UNION ALL
 SELECT choice_id, 'rating',
-    row_number() OVER (PARTITION BY choice_id ORDER BY round(avg_rating, 6) DESC, genre)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY choice_id ORDER BY round(avg_rating, 6) DESC, genre)::INT AS rank,
     genre, titles, avg_rating
 FROM totals WHERE genre <> '' QUALIFY rank <= 5
 """

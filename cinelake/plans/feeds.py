@@ -46,7 +46,8 @@ def stream_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds onto one topic, and sum that topic up by title."""
     warehouse = scratch_warehouse(spark)
     landed = stream(spark, data_dir, "feed_pages")
-    follow_feeds([landed.where(F.col("source") == name) for name in SOURCES], warehouse, budget=None)
+    feeds = [landed.where(F.col("source") == name) for name in SOURCES]
+    follow_feeds(feeds, warehouse, budget=None)
     return (
         decode(warehouse.topic.read())
         .groupBy("source", "id")

@@ -49,8 +49,8 @@ entries AS (
               generate_subscripts(rec -> '$.genres[*]', 1) AS pos
           FROM bodies WHERE kind = 'api')
     UNION ALL
-    SELECT payload_id, pos, if(regexp_full_match(key, '[+-]?[0-9]+'), try_cast(key AS BIGINT), NULL),
-        name
+    SELECT payload_id, pos,
+        if(regexp_full_match(key, '[+-]?[0-9]+'), try_cast(key AS BIGINT), NULL), name
     FROM (SELECT payload_id, unnest(json_keys(rec)) AS key, unnest(rec -> '$.*') AS name,
               generate_subscripts(json_keys(rec), 1) AS pos
           FROM bodies WHERE kind = 'file'))

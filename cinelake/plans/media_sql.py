@@ -17,7 +17,8 @@ from cinelake.plans.shared_sql import (
 
 _NORMALIZED = f"{LAKE}, {normalized('lake')}"
 _ACCEPTED = f"SELECT {NINE_FIELDS} FROM normalized WHERE reason IS NULL"
-_UPSERTED = f"{_ACCEPTED} UNION ALL SELECT {NINE_FIELDS} FROM media ANTI JOIN ({_ACCEPTED}) USING (id)"
+_UPSERTED = f"""{_ACCEPTED}
+UNION ALL SELECT {NINE_FIELDS} FROM media ANTI JOIN ({_ACCEPTED}) USING (id)"""
 _DIFFERENCES = ", ".join(
     f"if(n.{name} IS DISTINCT FROM m.{name}, '{name}', NULL)" for name in NINE_FIELDS.split(", ")
 )

@@ -53,7 +53,8 @@ def json_kind(value: str) -> str:
 
 
 def json_object(text: str) -> str:
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def feed_field(movie_path: str, show_path: str) -> str:
@@ -73,8 +74,8 @@ def movie_genres(codes: str) -> str:
 
 def genre_names(elements: str) -> str:
     return f"""coalesce(CASE source WHEN 'tmdb' THEN {movie_genres(elements)}
-        ELSE list_transform(list_filter({elements}, lambda g: g IS NOT NULL), lambda g: {strip("g")})
-        END, [])"""
+        ELSE list_transform(list_filter({elements}, lambda g: g IS NOT NULL),
+            lambda g: {strip("g")}) END, [])"""
 
 
 def list_items(text: str, integers: bool = True) -> str:
@@ -120,7 +121,8 @@ MESSAGES = f"""decoded AS MATERIALIZED (
               {json_object("try(decode(msg_value))")} AS rec
           FROM (SELECT DISTINCT * FROM raw_messages))),
 accepted AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY extracted_at NULLS FIRST, msg_partition, msg_offset) AS seq
+    SELECT *,
+        row_number() OVER (ORDER BY extracted_at NULLS FIRST, msg_partition, msg_offset) AS seq
     FROM decoded WHERE source IN ('tmdb', 'tvmaze') AND id IS NOT NULL)"""
 
 PAGES = f"""landed AS MATERIALIZED (
@@ -148,7 +150,7 @@ published AS (
 
 
 def merged(versions: str) -> str:
-    """``winners`` per field and ``merged`` records, from ``source``, ``id``, ``rec`` and ``seq``."""
+    """Fields' ``winners`` and ``merged`` records, of ``source``, ``id``, ``rec`` and ``seq``."""
     return f"""winners AS (
     SELECT * EXCLUDE (rec)
     FROM (SELECT *, unnest(json_keys(rec)) AS field, unnest(rec -> '$.*') AS value FROM {versions})
@@ -178,7 +180,8 @@ def normalized(records: str) -> str:
     FROM (SELECT *, {RATING} AS score,
               CASE WHEN {json_kind("rec -> '$.runtime'")} = 'number'
                       OR regexp_full_match(rec ->> '$.runtime', '\s*[+-]?\d+\s*')
-                  THEN try_cast(trunc(try_cast(rec ->> '$.runtime' AS DOUBLE)) AS INT) END AS minutes
+                  THEN try_cast(trunc(try_cast(rec ->> '$.runtime' AS DOUBLE)) AS INT)
+              END AS minutes
           FROM {records}))"""
 
 

@@ -48,7 +48,8 @@ FROM (SELECT genres, count(*) AS titles FROM title_sheet WHERE genres IS NOT NUL
 CLEAN_SHEET_GENRES = f"""WITH {LOOKUP}
 SELECT id, raw_genres,
     CASE WHEN coalesce(raw_genres, '') = '' THEN 'Unknown' WHEN items IS NULL THEN raw_genres
-        ELSE coalesce(array_to_string(if(source = 'tmdb', {movie_genres("items")}, items), ', '), '')
+        ELSE coalesce(
+            array_to_string(if(source = 'tmdb', {movie_genres("items")}, items), ', '), '')
     END AS genres
 FROM (SELECT id, source, genres AS raw_genres, {list_items(strip("genres"))} AS items
       FROM title_sheet), lookup

@@ -20,7 +20,8 @@ GROUP BY ALL
 
 TITLE_RATING_HISTORY = f"""WITH {MESSAGES},
 rated AS (
-    SELECT *, rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY source, id ORDER BY seq) AS starts
+    SELECT *,
+        rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY source, id ORDER BY seq) AS starts
     FROM (SELECT source, id, seq, extracted_at, {RATING} AS rating FROM accepted)
     WHERE rating IS NOT NULL AND extracted_at IS NOT NULL)
 SELECT source, id, version, min(rating) AS rating, min(extracted_at) AS valid_from,

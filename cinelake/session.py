@@ -66,7 +66,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int = 8) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int = 8
+) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

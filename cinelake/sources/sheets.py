@@ -46,10 +46,8 @@ class SheetExport(Table):
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files whose headers may differ; ``file_id`` is each file's path."""
-    files = spark.read.text(str(path), wholetext=True)
-    return parse_sheet_files(
-        files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
-    )
+    files = spark.read.text(str(path), wholetext=True).select("_metadata.file_path", "value")
+    return parse_sheet_files(files.toDF("file_id", "csv_text"))
 
 
 def parse_sheet_files(files: DataFrame) -> DataFrame:

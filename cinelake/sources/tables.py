@@ -3,7 +3,8 @@
 Every write goes to a new numbered folder, and counts once Spark has marked it ``_SUCCESS``::
 
     media/00000004-full/       all rows at that time
-    media/00000005-changes/    rows upserted since
+    media/00000021-folded/     the upserts of folders 5 to 20, merged
+    media/00000022-changes/    one upsert
 
 A job that dies leaves an unmarked folder, which readers pass over. A table has one writer at a
 time. Folders of earlier runs are never removed here; ``superseded`` lists those that may go.
@@ -127,18 +128,14 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         base, changes = self._parts()
-        if changes is None:
-            return self._visible(base)
-        changed = changes.select(*self.keys)
-        if self._custom_merge:
-            changes = changes.unionByName(base.join(changed, self.keys, "left_semi"))
-        unchanged = base.join(changed, self.keys, "left_anti")
-        return self._visible(unchanged.unionByName(self._merge(changes)))
+        return self._visible(base if changes is None else self._overlay(base, changes))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``; no other key is merged."""
-        stored = self._all_rows().join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._visible(self._merge(stored) if len(self._current()) > 1 else stored)
+        base, changes = self._parts()
+        stored = base if changes is None else base.unionByName(changes)
+        found = stored.join(wanted.select(*self.keys), self.keys, "left_semi")
+        return self._visible(found if changes is None else self._merge(found))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Merge ``rows`` into the table; those that meet ``delete_where`` remove their key."""
@@ -146,30 +143,45 @@ class KeyedTable(Table):
             raise ValueError("A table with a merge of its own takes no deletes")
         changes = self._versioned(rows, int(next_version(self.root)), delete_where)
         if not self.exists():
-            self.replace(self._visible(self._merge(self._all_rows().unionByName(changes))))
+            self._rewrite(self._versioned(self._initial, 0), changes)
             return
         self._commit(changes.write.format("parquet"), CHANGES)
         full_size, *change_sizes = [self.root.child(name).size() for name in self._current()]
         if sum(change_sizes) > self.compact_share * full_size:
             self.compact()
         elif len(change_sizes) > self.max_change_sets:
-            self._commit(self._merge(self._parts()[1]).write.format("parquet"), FOLDED)
+            _, pending = self._parts()
+            self._commit(self._merge(pending).write.format("parquet"), FOLDED)
 
     def compact(self) -> None:
         """Store the current rows as one full version."""
-        if len(self._current()) != 1:
-            self.replace(self._visible(self._merge(self._all_rows())))
+        base, changes = self._parts()
+        if changes is not None:
+            self._rewrite(base, changes)
+        elif not self.exists():
+            self.replace(self._visible(base))
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the full version, and those upserted since, if any."""
         folders = [f"{self.root.path}/{name}" for name in self._current()]
         base = self._versioned(self._load(folders[0]) if folders else self._initial, 0)
         if len(folders) < 2:
             return base, None
         return base, self.spark.read.schema(base.schema).parquet(*folders[1:])
 
-    def _all_rows(self) -> DataFrame:
-        base, changes = self._parts()
-        return base if changes is None else base.unionByName(changes)
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply ``changes``. While Spark can broadcast their keys, ``base`` is not shuffled."""
+        changed = changes.select(*self.keys)
+        if self._custom_merge:
+            changes = changes.unionByName(base.join(changed, self.keys, "left_semi"))
+        return base.join(changed, self.keys, "left_anti").unionByName(self._merge(changes))
+
+    def _rewrite(self, base: DataFrame, changes: DataFrame) -> None:
+        if self._custom_merge:
+            # With this many changes, one shuffle of everything is cheaper than the joins.
+            self.replace(self._visible(self._merge(base.unionByName(changes))))
+        else:
+            self.replace(self._visible(self._overlay(base, changes)))
 
     def _versioned(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         return rows.select(

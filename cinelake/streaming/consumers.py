@@ -21,7 +21,9 @@ from cinelake.warehouse import Warehouse
 CONSUMER_BUDGET = 55.0
 
 
-def ingest(messages: DataFrame, warehouse: Warehouse, budget: float | None = CONSUMER_BUDGET) -> bool:
+def ingest(
+    messages: DataFrame, warehouse: Warehouse, budget: float | None = CONSUMER_BUDGET
+) -> bool:
     """Merge the accepted messages into the lake, and put the others in quarantine."""
 
     def handle(batch: DataFrame) -> None:

@@ -61,7 +61,8 @@ def new_titles(
     def record(batch: DataFrame) -> None:
         table.upsert(first_sent(batch).join(media.select("id"), "id", "left_anti"))
 
-    table = KeyedTable(warehouse.spark, warehouse.path("new_titles"), NEW_TITLES, ["id"], first_sent)
+    path = warehouse.path("new_titles")
+    table = KeyedTable(warehouse.spark, path, NEW_TITLES, ["id"], first_sent)
     sightings = (
         decode(messages, records.TITLE_KEYS)
         .where(is_accepted())
@@ -90,7 +91,9 @@ def genre_ratings(
     def update(batch: DataFrame) -> None:
         titles.upsert(_latest(batch))
         current = titles.read().select(
-            "source", F.zeroifnull("rating.value").alias("rating"), F.col("genres.value").alias("genres")
+            "source",
+            F.zeroifnull("rating.value").alias("rating"),
+            F.col("genres.value").alias("genres"),
         )
         figures.replace(genre_totals(lookup.for_analysis(current)).where(F.col("genre") != ""))
 
@@ -132,8 +135,8 @@ def producer_runs(
             sightings = read_appended(spark, log, batch.schema.toDDL())
             runs.replace(extend_bursts(runs.read(), sightings, since.get["micros"], max_pause))
 
-    accepted = decode(messages).where(is_accepted())
-    stream = accepted.select(*MESSAGE_KEY, *TITLE_KEY, F.unix_micros("sent_at").alias("sent_micros"))
+    sent = F.unix_micros("sent_at").alias("sent_micros")
+    stream = decode(messages).where(is_accepted()).select(*MESSAGE_KEY, *TITLE_KEY, sent)
     drain_batches(stream, update, warehouse.checkpoint("producer_runs"), budget)
     return runs.read()
 

@@ -18,7 +18,7 @@ def score_synopses(
     spark = synopses.sparkSession
     classifier = load_bundle(spark, model_dir)
     requests = first_deliveries(synopses, ["request_id"], redelivery_window)
-    scored = classifier.predict(requests, "synopsis").select("request_id", "received_at", "predicted")
+    scored = classifier.predict(requests, "synopsis").drop("synopsis")
     path = f"{output}/predictions"
     drain(scored.writeStream.format("parquet").option("path", path), f"{output}/checkpoint", budget)
     return read_appended(spark, path, scored.schema.toDDL())

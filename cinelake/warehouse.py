@@ -57,7 +57,8 @@ class Warehouse:
     @cached_property
     def media(self) -> KeyedTable:
         """The unified table: nine typed fields per title."""
-        return KeyedTable(self.spark, self.path("media"), MEDIA, ["id"], initial=self._initial_media)
+        path = self.path("media")
+        return KeyedTable(self.spark, path, MEDIA, ["id"], initial=self._initial_media)
 
     @cached_property
     def rejected_messages(self) -> KeyedTable:

@@ -1,4 +1,7 @@
-"""A small dataset of awkward rows. All of it, the corrupt values too, is made up for the tests."""
+"""A small dataset of awkward rows. All of it, the corrupt values too, is made up for the tests.
+
+The value lists differ in length, so cycling through them side by side mixes their cases.
+"""
 
 import itertools
 import json
@@ -9,18 +12,55 @@ from tests.support import at, land, message, page, record
 
 BIG = 2**63 - 1
 ABSENT = object()
+NBSP, CLAPPER = "\N{NO-BREAK SPACE}", "\N{CLAPPER BOARD}"
+# It sorts before the clapper by code point, but after it in UTF-16.
+WIDE_A = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 
 RATINGS = [7.25, 7, "6.5", " 8 ", "1e1", 0, None, ABSENT, "", "7,5", "NaN", "7f", True, [7], {}]
 RUNTIMES = [ABSENT, 45, 45.7, -3.9, "45", None, 2**31 - 1, 2**31, 1e30, "45.7", "", False, {"m": 1}]
-TITLES = ["Plain", "", None, ABSENT, " NA ", "\u6620\u753b \U0001f3ac", 'a "b", c\\', 1917]
-DATES = ["2020-02-29", "1999-01-01", "2023-02-29", "2017-3-4", "2019", "", None, ABSENT, "2020-01-01\n"]
-SUMMARIES = ["<p>A &amp; <b>b</b></p>", "a < b > c", "\u00a0<p> </p>\u2003", "<> <x", None, ABSENT, "x\r\ny"]
+TITLES = ["Plain", "", None, ABSENT, " NA ", WIDE_A + CLAPPER, 'a "b", c\\', 1917]
+REAL_DATES = ["2020-02-29", "1999-01-01"]
+DATES = [*REAL_DATES, "2023-02-29", "2017-3-4", "2019", "", None, ABSENT, "2020-01-01\n"]
+SUMMARIES = ["<p>A &amp; <b>b</b>", "a < b > c", f"{NBSP}<p> </p>", "<> <x", None, ABSENT, "x\r\ny"]
 GENRE_IDS = [[21, 34], [21, 21, 999], ["021", None, -1, "Drama", ""], [], None, ABSENT, "21", ["x"]]
-GENRE_NAMES = [["Drama", " Drama\u00a0"], ["", None, "21", "drama"], [], None, ["\U0001f3ac", "\uff21"]]
+GENRE_CODES = [
+    ["21", "34"],
+    ["21", "021", "999", "0999"],
+    [None, "-1", "", "34 ", "9" * 30],
+    [],
+    None,
+    ["x"],
+]
+GENRE_NAMES = [["Drama", f" Drama{NBSP}"], ["", None, "21", "drama"], [], None, [CLAPPER, WIDE_A]]
 GENRE_TEXTS = [
-    None, "", " ", "Drama", " Drama ,War", ", Drama", "Drama, ", "[]", "[ ]", "[Drama]", "['Drama'",
-    "['Drama', ' War']", ' ["a, b", "it\'s"] ', "[21, 999, -1]", "['21', 34]", "['']", "['a' 'b']",
-    "['it\\'s']", "Unknown", "\u00a0War\u2003",
+    *[None, "", " ", "Drama", " Drama ,War", ", Drama", "Drama, ", "Unknown", f"{NBSP}War\t"],
+    *["[]", "[ ]", "[Drama]", "['Drama'", "['']", "['a' 'b']", "['it\\'s']"],
+    *["['Drama', ' War']", ' ["a, b", "it\'s"] ', "[21, 999, -1]", "['21', 34]"],
+]
+UNDECODABLE = [
+    None,
+    b"",
+    b"null",
+    b"42",
+    b'[{"id": 1, "_source": "tmdb"}]',
+    b'{"id": 1, "_source": "tm',
+    b'{"id": 1, "_source": "tmdb", "x": "\xe9"}',
+    b'{"id": 1, "_source": "tmdb"} trailing',
+    b'{"id": 1, "_source": "tmdb"}{"id": 2}',
+    b"{'id': 1, '_source': 'tmdb'}",
+]
+PAYLOADS = [
+    ("api", '{"genres": [{"id": 21, "name": "A"}, {"id": 21, "name": " B"}]}'),
+    ("api", '{"genres": [{"id": 21, "name": "A"}, {"id": 5, "name": null}]}'),
+    ("api", '{"genres": [{"id": 21, "name": "A"}, {"id": "5", "name": "B"}]}'),
+    ("api", '{"genres": [{"id": 21, "name": "A"}, null]}'),
+    ("api", '{"genres": [{"id": 21}]}'),
+    ("api", '{"21": "A"}'),
+    ("api", None),
+    ("file", '{"21": "A", "-3": null, "021": "C", "4": "D", "4": "E"}'),
+    ("file", '{"21": "A", "1.5": "B"}'),
+    ("file", '["A"]'),
+    ("other", '{"21": "A"}'),
 ]
 
 
@@ -31,10 +71,36 @@ def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def odd_tables() -> dict[str, list[tuple]]:
+    unreadable = [(100, "[1]"), (101, '{"title": "cut'), (7, "null")]
+    mislabelled = [(102, '{"id": 5, "_source": 1}')]
+    movies = [(n, json.dumps(record(n, _id="m", **movie(n)))) for n in range(8, 100)]
+    html = SUMMARIES + ["<<a>b>", "<a\nb>c<", ""]
+    return {
+        "feed_pages": odd_pages(),
+        "raw_messages": odd_messages(),
+        "lake_movies": movies + unreadable + mislabelled,
+        "lake_shows": [(n, json.dumps(record(n, "tvmaze", 1e6, **show(n)))) for n in range(8, 100)],
+        "media": odd_media(),
+        "title_sheet": odd_sheet(),
+        "sheet_files": [(1, "id,title\r\nx,y")],
+        "synopses": [(1, at(0), None), (2, at(1), "a b"), (2, at(1), "a b"), (3, at(2), "")],
+        "eval_log": odd_eval_log(),
+        "genre_names": [(21, "Drama"), (34, "Comedy"), (-1, "Negative")],
+        "genre_payloads": [(n, *payload) for n, payload in enumerate(PAYLOADS)],
+        "filter_choices": odd_choices(),
+        "pages": [(n, None, pick_text(html, n)) for n in range(9)],
+    }
+
+
 def pick(values: list, index: int):
     return values[index % len(values)]
 
 
+def pick_text(values: list, index: int) -> str | None:
+    return pick([value for value in values if value is None or isinstance(value, str)], index)
+
+
 def present(**fields) -> dict:
     return {key: value for key, value in fields.items() if value is not ABSENT}
 
@@ -64,47 +130,57 @@ def show(n: int) -> dict:
 
 
 def odd_messages() -> list[tuple]:
+    """Movie 7 has a third of the good messages. Stamps and sending times tie and go backwards."""
     rows = []
     for n in range(150):
         source, fields = pick([("tmdb", movie(n)), ("tvmaze", show(n)), ("tmdb", movie(n // 3))], n)
         raw_id = 7 if n % 3 == 2 else pick([*range(20), -4, BIG, 3_000_000_000], n // 2)
         stamp = pick([n * 7 % 40 * 9000.5, 86_400, None, n], n // 2)
         value = record(raw_id, source, stamp, **fields, **present(_id=pick(["x", ABSENT], n // 5)))
-        rows.append(message(n + n // 25 * 70, value, n % 2, sent=n * 37 % 50 * 150 + n // 60 * 80_000))
-    broken = [
-        None, b"", b"null", b"42", b'[{"id": 1, "_source": "tmdb"}]', b'{"id": 1, "_source": "tm',
-        b'{"id": 1, "_source": "tmdb", "x": "\xe9"}', b'{"id": 1, "_source": "tmdb"} trailing',
-        b'{"id": 1, "_source": "tmdb"}{"id": 2}', b"{'id': 1, '_source': 'tmdb'}", b"{}",
-        record("5"), record(5.0), record(None), record(True), record(BIG + 1), {"ID": 5, "_source": "tmdb"},
-        record(5, "TMDB"), record(5, "tvmaze "), record(5, None), {"id": 6},
-        record(5, stamp=None, _extracted_at="2025"), record(5, stamp=None, _extracted_at=None),
-        record(5, stamp=None, _extracted_at="2025-09-02T01:00:00+02:00", vote_average=1),
+        offset_with_gaps = n + n // 25 * 70
+        sent = n * 37 % 50 * 150 + n // 60 * 80_000
+        rows.append(message(offset_with_gaps, value, n % 2, sent))
+    doubtful = [
+        *UNDECODABLE,
+        *[{}, {"id": 6}, {"ID": 5, "_source": "tmdb"}],
+        *[record(raw_id) for raw_id in ("5", 5.0, None, True, BIG + 1)],
+        *[record(5, source) for source in ("TMDB", "tvmaze ", None)],
+        *[
+            record(5, stamp=None, _extracted_at=stamp, vote_average=1)
+            for stamp in ("2025", None, "2025-09-02T01:00:00+02:00")
+        ],
     ]
-    rows += [message(60 + n, value, 2, sent=200_000 + n * 301) for n, value in enumerate(broken)]
+    rows += [message(60 + n, value, 2, sent=200_000 + n * 301) for n, value in enumerate(doubtful)]
     resent = [message(900 + n, row[-1], 3, sent=n) for n, row in enumerate(rows[::12])]
     return rows + resent + rows[::7]
 
 
 def odd_pages() -> list[tuple]:
+    """Crawls that stop for each reason, most of them with good pages behind the stop."""
+
     def movies(first: int) -> list[dict]:
         return [{"id": n % 9, **movie(n)} for n in range(first, first + 12)]
 
     def shows(first: int) -> list[dict]:
         return [{"id": n % 9, **show(n)} for n in range(first, first + 12)]
 
-    unusual = [{}, {"id": None}, {"id": "3"}, {"id": 3.0}, {"id": BIG, "_source": "other", "_id": 1}]
-    stoppers = [
-        (None, None), (movies(0), 503), (movies(0), None), ("<html>", 200), (None, 200), ([], 200),
-        ('{"results": [{"id": 1}', 200), ('{"results": [{"id": 1}, null]}', 200), ("[{}]", 200),
-        ('{"results": {}}', 200),
-    ]
+    odd_ids = [{}, {"id": None}, {"id": "3"}, {"id": 3.0}, {"id": BIG, "_source": "x", "_id": 1}]
     rows = [
-        page(0, movies(0)), page(1, movies(3), status=399), page(2, unusual), page(4, movies(9)),
-        page(0, shows(0), "tvmaze"), page(1, [{"id": 1}], "tvmaze"), page(2, shows(5), "tvmaze"),
-        page(1, shows(7), "tvmaze", crawl=2), page(0, '{"results": []}', "tvmaze", crawl=3),
-        page(0, shows(20), "tvmaze", crawl=2**40, fetched=0.25), page(1, "[{}]", "other"),
+        page(0, movies(0)),
+        page(1, movies(3), status=399),
+        page(2, odd_ids),
+        page(4, movies(9)),
+        page(0, shows(0), "tvmaze"),
+        page(1, [{"id": 1}], "tvmaze"),
+        page(2, shows(5), "tvmaze"),
+        page(1, shows(7), "tvmaze", crawl=2),
+        page(0, '{"results": []}', "tvmaze", crawl=3),
+        page(0, shows(20), "tvmaze", crawl=2**40, fetched=0.25),
+        page(1, "[{}]", "other"),
     ]
-    for crawl, (body, status) in enumerate(stoppers, start=10):
+    failed = [(None, None), (movies(0), 503), (movies(0), None)]
+    useless = [None, [], "<html>", "[{}]", '{"results": {}}', '{"results": [{}', [{"id": 1}, None]]
+    for crawl, (body, status) in enumerate(failed + [(body, 200) for body in useless], start=10):
         rows += [
             page(1, movies(crawl * 5), crawl=crawl, fetched=crawl % 3),
             page(2, body, crawl=crawl, status=status),
@@ -113,51 +189,39 @@ def odd_pages() -> list[tuple]:
     return rows + rows[::4]
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    def text(values: list, n: int) -> str | None:
-        return pick([value for value in values if value is None or isinstance(value, str)], n)
-
-    def title_fields(n: int, genres) -> tuple:
-        source, kind = pick([("tmdb", "movie"), ("tvmaze", "tvshow")], n)
-        rating = pick([0.0, 10.0, 6.5, 0.3, 7.25, 6.4999, 10.0], n)
-        described = text(TITLES, n), kind, text(DATES[:2] + DATES, n // 2), genres
-        return f"{source}_{n // 2}", *described, rating, text(SUMMARIES, n), n % 3, source
-
-    codes = [["21", "34"], ["21", "021", "999", "0999"], [None, "-1", "", "34 ", "9" * 30], [], None, ["x"]]
-    media = [(*title_fields(n, pick(pick([codes, GENRE_NAMES], n), n // 2)), f"s{n}") for n in range(140)]
-    sheet = [title_fields(n, pick(GENRE_TEXTS, n // 2)) for n in range(80)]
-    unreadable = [(100, "[1]"), (101, '{"title": "cut'), (7, "null"), (102, '{"id": 5, "_source": 1}')]
-    scored = [
+def nine_fields(n: int, genres) -> tuple:
+    source, kind = pick([("tmdb", "movie"), ("tvmaze", "tvshow")], n)
+    date = pick_text(REAL_DATES + DATES + ["1895-12-28", "2041-06-01"], n // 2)
+    rating = pick([0.0, 10.0, 6.5, 0.3, 7.25, 6.4999, 10.0], n)
+    title, summary = pick_text(TITLES, n), pick_text(SUMMARIES, n)
+    return f"{source}_{n // 2}", title, kind, date, genres, rating, summary, n % 3, source
+
+
+def odd_media() -> list[tuple]:
+    lists = [pick(pick([GENRE_CODES, GENRE_NAMES], n), n // 2) for n in range(140)]
+    return [(*nine_fields(n, genres), f"s{n}") for n, genres in enumerate(lists)]
+
+
+def odd_sheet() -> list[tuple]:
+    rows = [nine_fields(n, pick(GENRE_TEXTS, n // 2)) for n in range(80)]
+    nearly_empty = [("bare", *[None] * 3, genres, *[None] * 4) for genres in (None, "[21]")]
+    return rows + rows[::9] + nearly_empty
+
+
+def odd_eval_log() -> list[tuple]:
+    rows = [
         (run, epoch, n, pick(["A", "B", "a", None, ""], n), pick(guesses, n * epoch))
         for run, guesses in enumerate([["A", "B"], ["A", None, "C"], ["C"]])
         for epoch in (1, 2, 3)
         for n in range(20 // epoch)
     ]
-    settings = itertools.product(
-        [0.0, 0.3, 6.45, 6.5, 10.5],
-        [[], ["Drama"], ["Comedy", "Drama", "Drama", "999"], [""], ["Opera"], [None], [None, "Drama"]],
-        [(None, None), (2000, None), (1999, 1999), (2020, 1999), (-(2**31), 2**31 - 1)],
-    )
-    payloads = [
-        ("api", '{"genres": [{"id": 21, "name": "A"}, {"id": 5, "name": null}, {"id": 21, "name": " B"}]}'),
-        ("api", '{"genres": [{"id": 21, "name": "A"}, {"id": "5", "name": "B"}]}'),
-        ("api", '{"genres": [{"id": 21, "name": "A"}, null]}'),
-        ("api", '{"genres": [{"id": 21}]}'), ("api", '{"21": "A"}'), ("api", None),
-        ("file", '{"21": "A", "-3": null, "021": "C"}'), ("file", '{"21": "A", "1.5": "B"}'),
-        ("file", '["A"]'), ("other", '{"21": "A"}'),
-    ]
-    return {
-        "feed_pages": odd_pages(),
-        "raw_messages": odd_messages(),
-        "lake_movies": [(n, json.dumps(record(n, _id="m", **movie(n)))) for n in range(8, 100)] + unreadable,
-        "lake_shows": [(n, json.dumps(record(n, "tvmaze", 1e6, **show(n)))) for n in range(8, 100)],
-        "media": media,
-        "title_sheet": sheet + sheet[::9] + [("bare",) + (None,) * 8, ("lone", *[None] * 3, "[21]", *[None] * 4)],
-        "sheet_files": [(1, "id,title\r\nx,y")],
-        "synopses": [(1, at(0), None), (2, at(1), "a b"), (2, at(1), "a b"), (3, at(2), "")],
-        "eval_log": scored + scored[::5] + [(0, 4, 1, None, "A"), (9, 1, 1, None, None)],
-        "genre_names": [(21, "Drama"), (34, "Comedy"), (-1, "Negative")],
-        "genre_payloads": [(n, *payload) for n, payload in enumerate(payloads)],
-        "filter_choices": [(n, low, names, *years) for n, (low, names, years) in enumerate(settings)],
-        "pages": [(n, None, text(SUMMARIES + ["<<a>b>", "<a\nb>c<", ""], n)) for n in range(9)],
-    }
+    unlabelled = [(0, 4, 1, None, "A"), (9, 1, 1, None, None)]
+    return rows + rows[::5] + unlabelled
+
+
+def odd_choices() -> list[tuple]:
+    ratings = [0.0, 0.3, 6.45, 6.5, 10.5]
+    names = [[], ["Drama"], ["Comedy", "Drama", "Drama", "999"], [""], ["Opera"], [None, "Drama"]]
+    years = [(None, None), (2000, None), (1999, 1999), (2020, 1999), (2031, 2**31 - 1), (-5, 1899)]
+    settings = itertools.product(ratings, names, years)
+    return [(n, rating, genres, *span) for n, (rating, genres, span) in enumerate(settings)]

@@ -34,7 +34,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def land(folder: Path, rows: Iterable[tuple], schema: str) -> None:
     """Add one Parquet file to ``folder``."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(
+        arrow_table(rows, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    )
 
 
 def record(raw_id, source="tmdb", stamp: float | None = 0, **fields) -> dict:
@@ -81,12 +83,13 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_close, found_row, wanted_row))
         assert same, f"found {found_row}\nwanted {wanted_row}"
-    assert len(found) == len(wanted), f"surplus {found[len(wanted):][:3]}, lacking {wanted[len(found):][:3]}"
+    surplus, lacking = found[len(wanted) :], wanted[len(found) :]
+    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
 
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
 
 

@@ -71,31 +71,50 @@ def test_tokens_equal_those_of_another_implementation(spark, examples):
     for row in rows:
         ids = [50256, *tokenizer.encode(row.text, add_special_tokens=False).ids[:254], 50256]
         padding = 256 - len(ids)
-        expected.append((row.id, ids + [50256] * padding, [1] * len(ids) + [0] * padding, labels.index(row.label)))
+        expected.append(
+            (
+                row.id,
+                ids + [50256] * padding,
+                [1] * len(ids) + [0] * padding,
+                labels.index(row.label),
+            ),
+        )
     assert_rows(encode_examples(examples), expected)
 
 
-def test_the_training_job_beats_the_commonest_label_on_unseen_rows(spark, sample_dir, examples, tmp_path):
-    scored = model.train(load(spark, sample_dir, "title_sheet"), tmp_path / "model", tmp_path, trials=2)
+def test_the_training_job_beats_the_commonest_label_on_unseen_rows(
+    spark, sample_dir, examples, tmp_path
+):
+    scored = model.train(
+        load(spark, sample_dir, "title_sheet"), tmp_path / "model", tmp_path, trials=2
+    )
     assert_rows(scored.select("id", "label"), rows_of(examples.select("id", "label")))
     tested = [(row.label, row.predicted) for row in scored.where("split = 'test'").collect()]
     assert 0.16 <= len(tested) / scored.count() <= 0.24
     assert_beats_the_commonest_label(tested)
     report = spark.read.parquet(str(tmp_path / "report" / "*"))
-    assert_rows(report.where("kind = 'class'").select("label", "support"), Counter(label for label, _ in tested).items())
+    assert_rows(
+        report.where("kind = 'class'").select("label", "support"),
+        Counter(label for label, _ in tested).items(),
+    )
 
 
 def test_tuning_saves_the_best_trials_settings(spark, examples, tmp_path):
     trials = model.tune(examples, tmp_path, trials=3)
     assert len({trial.settings for trial in trials}) == 3
     assert load_bundle(spark, tmp_path).settings == best_trial(trials).settings
-    assert best_trial([Trial(n, Settings(), score) for n, score in enumerate([0.1, 0.7, 0.7])]).number == 1
+
+
+def test_the_earliest_of_equally_good_trials_is_the_best():
+    trials = [Trial(n, Settings(), score) for n, score in enumerate([0.1, 0.7, 0.7])]
+    assert best_trial(trials).number == 1
 
 
 def test_the_trial_table_marks_one_best_trial(spark, sample_dir, examples):
     trials = plans.tune_classifier(spark, sample_dir, trials=2).collect()
     [best] = [trial for trial in trials if trial.is_best]
-    commonest = max(row[1] for row in examples.groupBy("label").count().collect()) / examples.count()
+    sizes = Counter(row.label for row in examples.collect())
+    commonest = max(sizes.values()) / sizes.total()
     assert [trial.trial for trial in trials] == [0, 1]
     assert best.accuracy == max(trial.accuracy for trial in trials) >= commonest + MARGIN
 
@@ -144,7 +163,9 @@ def test_a_restarted_stream_scores_each_request_once(spark, tiny_model, tmp_path
     first = (1, at(9_000_000), "saddle")
     for batch in ([first, first], [first, (2, at(0), "grave")]):
         land(tmp_path / "in", batch, SYNOPSES)
-        scored = score_synopses(stream_parquet(spark, tmp_path / "in", SYNOPSES), tiny_model, tmp_path)
+        scored = score_synopses(
+            stream_parquet(spark, tmp_path / "in", SYNOPSES), tiny_model, tmp_path
+        )
     assert_rows(scored, [(1, at(9_000_000), "Western"), (2, at(0), "Horror")])
 
 
@@ -170,11 +191,15 @@ def test_a_complete_bundle_is_neither_retrained_nor_rewritten(spark, odd_dir, tm
 def test_a_failed_export_stops_the_run_before_training(spark, odd_dir, tmp_path):
     (tmp_path / "export").write_text("a file where the export's folder should be")
     with pytest.raises(Exception, match="export"):
-        model.ensure_model(load(spark, odd_dir, "media"), load(spark, odd_dir, "genre_names"), tmp_path)
+        model.ensure_model(
+            load(spark, odd_dir, "media"), load(spark, odd_dir, "genre_names"), tmp_path
+        )
     assert find_bundle(spark, tmp_path) is None
 
 
-@pytest.mark.parametrize("rows", [[("a", "only text", "Drama")], [("a", "", "Drama")] * 2 + [("b", " ", "War")]])
+@pytest.mark.parametrize(
+    "rows", [[("a", "only text", "Drama")], [("a", "", "Drama")] * 2 + [("b", " ", "War")]]
+)
 def test_one_label_or_no_words_still_give_a_model(spark, rows):
     examples = frame(spark, rows, EXAMPLES)
     assert {row.predicted for row in fit(examples).predict(examples).collect()} == {"Drama"}
@@ -186,12 +211,15 @@ def test_no_examples_is_a_clear_error(spark):
 
 
 def test_proposals_are_stored_for_exactly_the_titles_without_a_genre(spark, sample_dir, tmp_path):
-    media, lookup = load(spark, sample_dir, "media"), GenreLookup(load(spark, sample_dir, "genre_names"))
+    media = load(spark, sample_dir, "media")
+    lookup = GenreLookup(load(spark, sample_dir, "genre_names"))
     rows = model.fill_genres(media, lookup, tmp_path).collect()
     assert len(rows) == media.count()
     assert all((row.label is None) == (row.split == "fill") for row in rows)
     assert {row.predicted for row in rows} <= {row.label for row in rows if row.split == "train"}
-    assert_beats_the_commonest_label([(row.label, row.predicted) for row in rows if row.split == "test"])
+    assert_beats_the_commonest_label(
+        [(row.label, row.predicted) for row in rows if row.split == "test"]
+    )
     proposed = [(row.id, row.predicted) for row in rows if row.label is None]
     assert_rows(spark.read.parquet(str(tmp_path / "*")), proposed)
 

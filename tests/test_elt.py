@@ -5,6 +5,7 @@ import pytest
 
 from cinelake.jobs import elt
 from cinelake.jobs.elt import UpsertCounts
+from cinelake.operators.pages import page_messages
 from cinelake.schemas import FEED_PAGES, MEDIA
 from cinelake.sources.tables import KeyedTable
 from cinelake.sources.topic import Topic, from_kafka_records, to_kafka_records
@@ -35,7 +36,8 @@ def test_records_are_published_whole_stamped_and_compressed(spark, tmp_path):
 def test_a_late_page_releases_those_behind_it_and_none_is_published_twice(spark, tmp_path):
     topic = Topic(spark, tmp_path / "topic")
     pages = [page(number, [{"id": number}]) for number in (1, 3, 4)]
-    for landed, expected in [(pages, [1]), (pages, [1]), (pages * 2 + [page(2, [{"id": 2}])], [1, 2, 3, 4])]:
+    completed = pages * 2 + [page(2, [{"id": 2}])]
+    for landed, expected in [(pages, [1]), (pages, [1]), (completed, [1, 2, 3, 4])]:
         elt.publish(frame(spark, landed, FEED_PAGES), topic)
         assert [value["id"] for value in values_on(topic)] == expected
 
@@ -43,7 +45,7 @@ def test_a_late_page_releases_those_behind_it_and_none_is_published_twice(spark,
 def test_a_retry_completes_a_publish_of_which_only_some_files_arrived(spark, tmp_path):
     pages = frame(spark, [page(number, [{"id": number}] * 2) for number in range(1, 5)], FEED_PAGES)
     topic = Topic(spark, tmp_path / "topic")
-    topic.append(elt.page_messages(pages.where("page = 3")))
+    topic.append(page_messages(pages.where("page = 3")))
     elt.publish(pages, topic)
     assert [value["id"] for value in values_on(topic)] == [1, 1, 2, 2, 3, 3, 4, 4]
 
@@ -68,7 +70,9 @@ def test_refresh_counts_what_it_does_and_a_second_run_changes_nothing(spark, tmp
 def test_refresh_creates_a_missing_media_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, frame(spark, [("tvmaze", 1, json.dumps(SHOW))], LAKE))
     assert elt.refresh(warehouse) == UpsertCounts(inserted=1)
-    assert_rows(warehouse.media.read(), [("tvmaze_1", "Show", "tvshow", None, [], 8.0, None, 0, "tvmaze")])
+    assert_rows(
+        warehouse.media.read(), [("tvmaze_1", "Show", "tvshow", None, [], 8.0, None, 0, "tvmaze")]
+    )
 
 
 def test_refreshing_an_empty_warehouse_does_nothing(spark, tmp_path):
@@ -76,8 +80,13 @@ def test_refreshing_an_empty_warehouse_does_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("failing", ["lake", "messages", "media"])
-def test_the_daily_run_survives_a_failed_write_and_takes_up_new_pages(spark, tmp_path, monkeypatch, failing):
-    pages = [page(1, [{"id": 1, "title": "First", "vote_average": 5}, {"id": "x"}]), page(0, [SHOW], "tvmaze")]
+def test_the_daily_run_survives_a_failed_write_and_takes_up_new_pages(
+    spark, tmp_path, monkeypatch, failing
+):
+    pages = [
+        page(1, [{"id": 1, "title": "First", "vote_average": 5}, {"id": "x"}]),
+        page(0, [SHOW], "tvmaze"),
+    ]
     upsert = KeyedTable.upsert
 
     def broken(table, *args, **kwargs):
@@ -100,7 +109,13 @@ def test_the_daily_run_survives_a_failed_write_and_takes_up_new_pages(spark, tmp
 
 
 def test_a_replayed_lake_fills_a_new_consumer_without_loss(spark, tmp_path):
-    doc = {"id": 5, "_source": "tvmaze", "summary": " <p>\u2028", "network": {"_id": None}, "n": 1.25}
+    doc = {
+        "id": 5,
+        "_source": "tvmaze",
+        "summary": " <p>\u2028",
+        "network": {"_id": None},
+        "n": 1.25,
+    }
     lake = frame(spark, [("tvmaze", 5, json.dumps({"_id": "x", **doc})), ("tmdb", 5, "[]")], LAKE)
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
@@ -111,7 +126,11 @@ def test_a_replayed_lake_fills_a_new_consumer_without_loss(spark, tmp_path):
 
 
 def test_kafka_records_keep_their_key_and_value(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka_records(frame(spark, [(b"tmdb:1", b"{}", "raw_data", 2, 9, at(0))], schema))
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
+    received = frame(spark, [(b"tmdb:1", b"{}", "raw_data", 2, 9, at(0))], schema)
+    messages = from_kafka_records(received)
     assert rows_of(messages) == [(9, 2, "raw_data", at(0), "tmdb:1", b"{}")]
-    assert to_kafka_records(messages).first().asDict() == {"topic": "raw_data", "key": "tmdb:1", "value": b"{}"}
+    sent = to_kafka_records(messages).first()
+    assert sent.asDict() == {"topic": "raw_data", "key": "tmdb:1", "value": b"{}"}

@@ -1,5 +1,7 @@
 """The approximate queries stay within their stated error of a brute-force count."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -39,18 +41,20 @@ def test_distinct_titles(spark, data_dir):
         data_dir,
         """SELECT source, day, count(*) FILTER (sent_at::DATE = day),
             count(DISTINCT id) FILTER (sent_at::DATE = day), count(DISTINCT id)
-        FROM accepted JOIN (SELECT DISTINCT source, sent_at::DATE AS day FROM accepted) USING (source)
+        FROM accepted
+        JOIN (SELECT DISTINCT source, sent_at::DATE AS day FROM accepted) USING (source)
         WHERE sent_at::DATE <= day GROUP BY source, day ORDER BY source, day""",
     )
-    for found, wanted in zip(sorted(topic.approx_distinct_titles(spark, data_dir).collect()), exact, strict=True):
+    estimates = sorted(topic.approx_distinct_titles(spark, data_dir).collect())
+    for found, wanted in zip(estimates, exact, strict=True):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=3)
 
 
 def test_hot_titles(spark, data_dir):
-    exact = dict(accepted(data_dir, "SELECT (source, id), count(*) FROM accepted GROUP BY source, id"))
+    exact = dict(accepted(data_dir, "SELECT (source, id), count(*) FROM accepted GROUP BY ALL"))
     total = sum(exact.values())
-    found = {(row.source, row.id): row.messages for row in topic.approx_hot_titles(spark, data_dir).collect()}
+    found = {row[:2]: row.messages for row in topic.approx_hot_titles(spark, data_dir).collect()}
     assert found.keys() >= {title for title, count in exact.items() if count >= total / 100}
     for title, estimate in found.items():
         assert exact[title] >= total / 200
@@ -80,7 +84,7 @@ def test_publish_lag(spark, data_dir):
         )
     )
     found = topic.approx_publish_lag(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(source, p) for source in sorted(lags) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == sorted(product(lags, (50, 90, 99)))
     for row in found:
         assert row.messages == len(lags[row.source])
         assert_percentile(row.lag_micros, lags[row.source], row.percent, 0.001)
@@ -91,11 +95,12 @@ def test_rating_quantiles(spark, data_dir):
         sql_rows(
             data_dir,
             f"""WITH {TITLES} SELECT genre, list(rating)
-            FROM (SELECT unnest(names) AS genre, rating FROM titles) WHERE genre <> '' GROUP BY genre""",
+            FROM (SELECT unnest(names) AS genre, rating FROM titles)
+            WHERE genre <> '' GROUP BY genre""",
         )
     )
     found = dashboard.approx_rating_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(g, p) for g in sorted(ratings) for p in (5, 25, 50, 75, 95)]
+    assert sorted(row[:2] for row in found) == sorted(product(ratings, (5, 25, 50, 75, 95)))
     for row in found:
         assert row.titles == len(ratings[row.genre])
         assert_percentile(row.rating, ratings[row.genre], row.percent, 0.01)

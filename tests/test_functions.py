@@ -50,10 +50,17 @@ def test_only_real_dates_in_the_exact_format(spark):
 def test_instants_are_read_and_written_in_utc(spark):
     # In the session's zone, this clock time is skipped by daylight saving.
     instant = datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc)
-    spellings = ["2025-03-09T02:30:00+00:00", "2025-03-09T04:30:00.000+02:00", "2025-03-09 02:30:00"]
+    spellings = [
+        "2025-03-09T02:30:00+00:00",
+        "2025-03-09T04:30:00.000+02:00",
+        "2025-03-09 02:30:00",
+    ]
     unreadable = ["2025", "now", "2025-13-09T02:30:00Z", "", None]
     check(spark, dates.parse_instant, dict.fromkeys(spellings, instant) | dict.fromkeys(unreadable))
-    written = {instant: spellings[0], instant.replace(microsecond=7): "2025-03-09T02:30:00.000007+00:00"}
+    written = {
+        instant: spellings[0],
+        instant.replace(microsecond=7): "2025-03-09T02:30:00.000007+00:00",
+    }
     check(spark, dates.format_instant, written, "timestamp")
     check(spark, dates.utc_day, {instant: date(2025, 3, 9)}, "timestamp")
 
@@ -75,7 +82,12 @@ def test_absent_null_and_typed_json_values(spark):
 
 
 def test_editing_a_record_keeps_everything_else(spark):
-    kept = {"n": None, "big": 2**70, "deep": {"_id": [1, None, {"x": "\u00e9\n\U0001f3ac"}]}, "": 0.1}
+    kept = {
+        "n": None,
+        "big": 2**70,
+        "deep": {"_id": [1, None, {"x": "\u00e9\n\U0001f3ac"}]},
+        "": 0.1,
+    }
 
     def edit(doc):
         return json_values.edit_record(json_values.parse_record(doc), {"id": F.lit(5)}, ["_id"])
@@ -102,7 +114,9 @@ def test_the_three_readings_of_genre_text(spark, written, dashboard, report, tra
     assert found == [[dashboard, report, training]]
 
 
-@given(st.lists(st.lists(st.text("a,'\"\\[] ", max_size=5) | st.integers(), max_size=4), min_size=50))
+@given(
+    st.lists(st.lists(st.text("a,'\"\\[] ", max_size=5) | st.integers(), max_size=4), min_size=50)
+)
 def test_lists_printed_by_python_are_read_back(spark, lists):
     printed = [repr(items) for items in lists]
     expected = [[str(item) for item in ast.literal_eval(line)] for line in printed]

@@ -10,7 +10,9 @@ from tests.support import frame, message, record
 
 VALUES = st.sampled_from([None, 1, "x", [1, None], {"a": 1}, {"b": None}])
 UPDATES = st.tuples(
-    st.integers(1, 4), st.sampled_from([None, 0, 1, 1.5]), st.dictionaries(st.sampled_from("abAc"), VALUES)
+    st.integers(1, 4),
+    st.sampled_from([None, 0, 1, 1.5]),
+    st.dictionaries(st.sampled_from("abAc"), VALUES),
 )
 
 
@@ -39,12 +41,17 @@ def test_stored_documents_lose_to_any_message_and_stay_as_they_are_without_one(s
 
 @given(st.lists(UPDATES, min_size=25, max_size=40), st.randoms(use_true_random=False))
 def test_any_order_and_any_batches_equal_applying_updates_in_order(spark, updates, shuffler):
-    sent = [(n % 3, n, record(raw_id, stamp=stamp, **fields)) for n, (raw_id, stamp, fields) in enumerate(updates)]
+    sent = [
+        (n % 3, n, record(raw_id, stamp=stamp, **fields))
+        for n, (raw_id, stamp, fields) in enumerate(updates)
+    ]
     expected = {}
     for _, _, value in sorted(sent, key=lambda m: (m[2].get("_extracted_at", ""), m[0], m[1])):
         expected.setdefault(value["id"], {}).update(value)
 
-    deliveries = [message(offset, value, partition) for partition, offset, value in sent + sent[::4]]
+    deliveries = [
+        message(offset, value, partition) for partition, offset, value in sent + sent[::4]
+    ]
     shuffler.shuffle(deliveries)
     lake = lake_rows(spark, [])
     for batch in range(3):

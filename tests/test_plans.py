@@ -57,7 +57,12 @@ def test_row_by_row_queries_do_not_shuffle(spark, sample_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [feeds.scan_show_pages, topic.daily_catalog_backfill, media.unify_media, media.lake_to_top_genres],
+    [
+        feeds.scan_show_pages,
+        topic.daily_catalog_backfill,
+        media.unify_media,
+        media.lake_to_top_genres,
+    ],
 )
 def test_json_is_parsed_once_per_row(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1

@@ -44,7 +44,9 @@ def test_filters_narrow_the_panels_but_not_the_choices_on_offer(spark, lookup, t
 
 def test_the_dashboard_of_a_missing_table_shows_only_the_total(spark, lookup, tmp_path):
     missing = read_table(spark, tmp_path / "media", MEDIA, ["id"])
-    assert_rows(reports.write_dashboard(missing, lookup, tmp_path)["panels"], [("total", "all", 0, 0.0)])
+    assert_rows(
+        reports.write_dashboard(missing, lookup, tmp_path)["panels"], [("total", "all", 0, 0.0)]
+    )
 
 
 def test_the_analytics_table_is_replaced_and_takes_the_same_filters(spark, lookup, tmp_path):

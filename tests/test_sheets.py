@@ -15,6 +15,7 @@ from cinelake.sources.dumps import read_media_dump, write_media_dump
 from cinelake.sources.sheets import HEADER, SheetExport, parse_sheet_files, read_sheet_files
 from tests.support import assert_rows, frame, rows_of
 
+NUMERIC_CELLS = [("rating", r"-?\d+(\.\d+)?", float), ("runtime", r"-?\d+", int)]
 AWKWARD = st.text('a ,"\\\n\r\t#\x00\ufeff\u2028\u00e9\U0001f3ac', max_size=6) | st.sampled_from(
     ["NA", "None", "null", '""', "\\N"]
 )
@@ -35,7 +36,7 @@ def read_with_python(file_id, text: str) -> list[tuple]:
     rows = []
     for record in csv.DictReader(io.StringIO(text, newline="")):
         cells = {name: record.get(name) or None for name in HEADER}
-        for name, pattern, parse in [("rating", r"-?\d+(\.\d+)?", float), ("runtime", r"-?\d+", int)]:
+        for name, pattern, parse in NUMERIC_CELLS:
             cells[name] = parse(cells[name]) if re.fullmatch(pattern, cells[name] or "") else None
         rows.append((file_id, *cells.values()))
     return rows
@@ -57,7 +58,9 @@ def test_the_export_reads_back_unchanged(spark, tmp_path_factory, texts):
 
 def test_an_export_replaces_the_last_one_and_an_empty_one_writes_nothing(spark, tmp_path):
     def export(texts):
-        return export_sheet(frame(spark, titled(texts), STORED_MEDIA), lookup(spark), tmp_path / "csv")
+        return export_sheet(
+            frame(spark, titled(texts), STORED_MEDIA), lookup(spark), tmp_path / "csv"
+        )
 
     assert export([]).count() == 0
     assert not (tmp_path / "csv").exists()
@@ -68,7 +71,10 @@ def test_an_export_replaces_the_last_one_and_an_empty_one_writes_nothing(spark,
 
 def test_sample_files_parse_as_with_pythons_csv_module(spark, sample_dir):
     files = load(spark, sample_dir, "sheet_files").collect()
-    assert_rows(scan_training_csv(spark, sample_dir), [row for file in files for row in read_with_python(*file)])
+    assert_rows(
+        scan_training_csv(spark, sample_dir),
+        [row for file in files for row in read_with_python(*file)],
+    )
 
 
 @given(
@@ -84,15 +90,25 @@ def test_any_column_order_and_record_length(spark, header, records, ending, ends
         return written.getvalue().removesuffix("\r\n")
 
     text = ending.join(map(line, [header, *records])) + ending * ends_with_break
-    assert_rows(parse_sheet_files(frame(spark, [(1, text)], SHEET_FILES)), read_with_python(1, text))
+    assert_rows(
+        parse_sheet_files(frame(spark, [(1, text)], SHEET_FILES)), read_with_python(1, text)
+    )
 
 
 def test_files_on_disk_with_a_byte_order_mark_a_stray_quote_or_a_huge_cell(spark, tmp_path):
     long = 'a "quoted", line\n' * 50_000
-    texts = ['\ufeffid,title\n1,5" disk\n2,x', "", "id,title\r\n", 'title,id\n"' + long.replace('"', '""') + '",3']
+    texts = [
+        '\ufeffid,title\n1,5" disk\n2,x',
+        "",
+        "id,title\r\n",
+        'title,id\n"' + long.replace('"', '""') + '",3',
+    ]
     for n, text in enumerate(texts):
         (tmp_path / f"{n}.csv").write_bytes(text.encode())
-    assert_rows(read_sheet_files(spark, tmp_path).select("id", "title"), [("1", '5" disk'), ("2", "x"), ("3", long)])
+    assert_rows(
+        read_sheet_files(spark, tmp_path).select("id", "title"),
+        [("1", '5" disk'), ("2", "x"), ("3", long)],
+    )
 
 
 def test_a_dump_reads_back_unchanged_and_a_missing_one_is_empty(spark, odd_dir, tmp_path):

@@ -18,6 +18,17 @@ from cinelake.warehouse import Warehouse
 from tests.odd_dataset import odd_tables, write_dataset
 from tests.support import assert_rows, at, land, message, record, sql_rows
 
+TOPIC_STREAMS = [
+    "ingest_topic",
+    "ingest_with_acks",
+    "stream_media_upsert",
+    "route_messages",
+    "stream_genre_ratings",
+    "stream_ingest_counts",
+    "stream_new_titles",
+    "stream_producer_runs",
+]
+
 
 def lose_last_commit(warehouse_root: Path) -> None:
     """Leave the checkpoint as after a crash between a batch's writes and its commit."""
@@ -27,38 +38,21 @@ def lose_last_commit(warehouse_root: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "plans, query, sql, table",
-    [
-        pytest.param(plans, getattr(plans, name), getattr(sql, name.upper()), table, id=name)
-        for plans, sql, table, names in [
-            (feeds, feeds_sql, "feed_pages", ["stream_fan_in"]),
-            (
-                streams,
-                streams_sql,
-                "raw_messages",
-                [
-                    "ingest_topic",
-                    "ingest_with_acks",
-                    "stream_media_upsert",
-                    "route_messages",
-                    "stream_genre_ratings",
-                    "stream_ingest_counts",
-                    "stream_new_titles",
-                    "stream_producer_runs",
-                ],
-            ),
-        ]
-        for name in names
-    ],
-)
-def test_shuffled_input_restarts_and_a_replayed_batch(spark, tmp_path, monkeypatch, plans, query, sql, table):
+@pytest.mark.parametrize("name", ["stream_fan_in", *TOPIC_STREAMS])
+def test_shuffled_input_restarts_and_a_replayed_batch(spark, tmp_path, monkeypatch, name):
+    if name in TOPIC_STREAMS:
+        plans, statements, table = streams, streams_sql, "raw_messages"
+    else:
+        plans, statements, table = feeds, feeds_sql, "feed_pages"
+    query, sql = getattr(plans, name), getattr(statements, name.upper())
     tables = odd_tables()
     arrivals = tables[table]
     random.Random(1).shuffle(arrivals)
     data_dir = write_dataset(tmp_path / "data", tables | {table: arrivals[0::3]})
     root = tmp_path / "warehouse"
-    monkeypatch.setattr(plans, "scratch_warehouse", lambda spark, *initial: Warehouse(spark, root, *initial))
+    monkeypatch.setattr(
+        plans, "scratch_warehouse", lambda spark, *initial: Warehouse(spark, root, *initial)
+    )
 
     query(spark, data_dir)
     land(Path(table_path(data_dir, table)), arrivals[1::3], TABLES[table])
@@ -89,7 +83,8 @@ def test_a_time_budget_ends_between_batches_and_the_next_run_resumes(spark, tmp_
 
 def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_path):
     for n in range(3):
-        land(tmp_path / "topic", [message(n, record(1, stamp=-n, **{f"f{n}": n, "last": n}))], MESSAGES)
+        ever_older = record(1, stamp=-n, **{f"f{n}": n, "last": n})
+        land(tmp_path / "topic", [message(n, ever_older)], MESSAGES)
     outcomes = []
     while True not in outcomes:
         stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, files_per_batch=1)
@@ -102,7 +97,8 @@ def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_pat
 
 def test_a_message_is_acknowledged_only_after_it_is_stored(spark, tmp_path, monkeypatch):
     land(tmp_path / "topic", [message(0, {"id": 4})], MESSAGES)
-    stream, warehouse = stream_parquet(spark, tmp_path / "topic", MESSAGES), Warehouse(spark, tmp_path)
+    stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
+    warehouse = Warehouse(spark, tmp_path)
 
     def broken(*_):
         raise OSError("the disk is full")
@@ -131,10 +127,12 @@ def test_routing_keeps_the_bytes_and_a_bounded_state_still_takes_late_rows(spark
 
 def test_a_late_message_unites_two_producer_runs_and_leaves_older_ones(spark, tmp_path):
     def runs_after(*sent):
-        land(tmp_path / "topic", [message(int(time), record(1), sent=time) for time in sent], MESSAGES)
+        messages = [message(int(second), record(1), sent=second) for second in sent]
+        land(tmp_path / "topic", messages, MESSAGES)
         stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
         return monitors.producer_runs(stream, Warehouse(spark, tmp_path)).drop("source")
 
     old = (at(0), at(300), 2, 1)
-    assert_rows(runs_after(0, 300, 600.5, 1200), [old, (at(600.5), at(600.5), 1, 1), (at(1200), at(1200), 1, 1)])
+    lone = [(at(second), at(second), 1, 1) for second in (600.5, 1200)]
+    assert_rows(runs_after(0, 300, 600.5, 1200), [old, *lone])
     assert_rows(runs_after(900), [old, (at(600.5), at(1200), 3, 1)])

@@ -14,7 +14,8 @@ def rows(spark):
 
 
 def test_an_unwritten_table_is_empty_and_typed(spark, tmp_path):
-    for empty in (Table(spark, tmp_path / "t", SCHEMA).read(), read_table(spark, tmp_path / "t", SCHEMA, ["id"])):
+    path = tmp_path / "missing"
+    for empty in (Table(spark, path, SCHEMA).read(), read_table(spark, path, SCHEMA, ["id"])):
         assert empty.dtypes == [("id", "bigint"), ("value", "string")]
         assert empty.count() == 0
 
@@ -45,7 +46,9 @@ def test_upserts_and_deletes_equal_a_dictionary(spark, tmp_path, rows, compact_s
     table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], initial=rows(*expected.items()))
     table.compact_share, table.max_change_sets = compact_share, 2
     for changes in [{2: "a", 3: None}, {1: "gone"}, {2: "b"}, {3: "gone", 4: "c"}, {}, {3: "back"}]:
-        table.upsert(rows(*changes.items(), *changes.items()), delete_where=F.col("value") == "gone")
+        table.upsert(
+            rows(*changes.items(), *changes.items()), delete_where=F.col("value") == "gone"
+        )
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert_rows(read_table(spark, tmp_path, SCHEMA, ["id"]), expected.items())
     assert_rows(table.lookup(rows((1, ""), (2, ""), (7, ""))), [(2, "b")])
@@ -59,4 +62,6 @@ def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path, rows):
     stored = table.folder()
     table.upsert(rows((5, "changed")))
     assert table.folder() == stored
-    assert_rows(table.read().agg(F.count("*"), F.count_if(F.col("value") == "changed")), [(20_000, 1)])
+    assert_rows(
+        table.read().agg(F.count("*"), F.count_if(F.col("value") == "changed")), [(20_000, 1)]
+    )
