@@ -16,8 +16,8 @@ from cinelake.operators.normalize import (
     verdicts,
 )
 from cinelake.operators.pages import page_messages, pages_due
-from cinelake.schemas import MESSAGE_KEY
-from cinelake.session import cached, concurrently
+from cinelake.schemas import MESSAGE_KEY, PAGE_KEY
+from cinelake.session import cached, concurrently, materialize
 from cinelake.sources.topic import Topic
 from cinelake.streaming.consumers import ingest
 from cinelake.streaming.producer import published_pages
@@ -38,7 +38,12 @@ class UpsertCounts:
 
 def publish(pages: DataFrame, topic: Topic) -> None:
     """Publish each crawl's pages up to its stop. A page already on the topic is passed over."""
-    topic.append(page_messages(pages_due(pages, published_pages(topic, pages))))
+    published = published_pages(topic, pages)
+    if topic.folder.exists():
+        # Stored, the new keys have a known size. If they are few, no old page is shuffled.
+        new = materialize(pages.select(*PAGE_KEY).distinct().join(published, PAGE_KEY, "left_anti"))
+        pages = pages.join(new, PAGE_KEY, "left_semi")
+    topic.send(page_messages(pages_due(pages, published)))
 
 
 def quarantine_records(normalized: DataFrame, warehouse: Warehouse) -> None:
@@ -77,4 +82,4 @@ def run_daily(pages: DataFrame, warehouse: Warehouse) -> UpsertCounts:
 
 def replay(lake: DataFrame, topic: Topic) -> None:
     """Publish every document of the lake to a topic of its own, to fill a new consumer."""
-    topic.append(replay_messages(lake).join(topic.read(), MESSAGE_KEY, "left_anti"))
+    topic.send(replay_messages(lake).join(topic.read(), MESSAGE_KEY, "left_anti"))

@@ -123,14 +123,15 @@ def crawl_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def pages_due(pages: DataFrame, published: DataFrame) -> DataFrame:
-    """The pages before their crawl's stop that are not among the ``published`` page keys.
+def pages_due(pending: DataFrame, published: DataFrame) -> DataFrame:
+    """Those ``pending`` pages that lie before their crawl's stop.
 
-    A published page is known to be good, so only the others are parsed.
+    ``published`` has the keys of the crawls' other pages, which are known to be good.
     """
-    pending = page_outcomes(pages.join(published, PAGE_KEY, "left_anti"))
-    stops = stop_pages(pending.unionByName(published, allowMissingColumns=True))
-    return pages.join(pending.join(stops, CRAWL_KEY).where(_before_stop()), PAGE_KEY, "left_semi")
+    outcomes = page_outcomes(pending)
+    stops = stop_pages(outcomes.unionByName(published, allowMissingColumns=True))
+    due = outcomes.join(stops, CRAWL_KEY).where(_before_stop())
+    return pending.join(due, PAGE_KEY, "left_semi")
 
 
 def page_messages(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from cinelake.feeds import MOVIES, SHOWS
 from cinelake.operators.genres import GenreLookup
 from cinelake.operators.lake import describe_docs
 from cinelake.plans.scratch import scratch_warehouse
-from cinelake.schemas import MESSAGE_KEY
 from cinelake.sources.dataset import load, load_lake, stream
 from cinelake.streaming import consumers, monitors
 
@@ -42,8 +41,10 @@ def stream_media_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's route: movies, shows, or the quarantine with a reason."""
-    routed = consumers.route(_messages(spark, data_dir), scratch_warehouse(spark))
-    return routed.select(*MESSAGE_KEY, "route", "reason", "id")
+    warehouse = scratch_warehouse(spark)
+    consumers.route(_messages(spark, data_dir), warehouse, budget=None)
+    partition = F.col("msg_partition").cast("int")
+    return warehouse.routed.read().select(partition, "msg_offset", "route", "reason", "id")
 
 
 def stream_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

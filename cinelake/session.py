@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where an aggregation on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached result have few partitions, so that it is written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Stream state grows with the topic, so it is kept on disk and saved incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

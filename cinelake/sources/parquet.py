@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.sources.files import Location
 
@@ -18,27 +19,32 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(str(path))
 
 
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A folder that a job appends to; no rows before the first append."""
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``read_parquet``, but a missing folder gives no rows."""
     if not Location(spark, path).exists():
         return no_rows(spark, schema)
     return read_parquet(spark, path, schema)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder of Parquet files, or a single file, from the oldest file on.
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader whose micro-batches are bounded, so that a backlog is committed step by step.
 
-    Micro-batches are bounded, by default in proportion to the cluster's cores, so that a
-    backlog is committed step by step.
+    By default the bound is in proportion to the cluster's cores.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder of Parquet files, or a single file, from the oldest file on."""
+    reader = file_stream(spark, schema, files_per_batch)
     location = Location(spark, path)
     if location.is_file():
         # The file source takes only folders and patterns; this pattern matches the one file.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.frames import last_per_key
 from cinelake.sources.files import Location
-from cinelake.sources.parquet import no_rows, read_appended, read_parquet
+from cinelake.sources.parquet import no_rows, read_if_exists, read_parquet
 
 FULL, CHANGES, FOLDED = "full", "changes", "folded"
 VERSION, DELETED = "_version", "_deleted"
@@ -210,4 +210,4 @@ def read_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str])
     """Read a table that this module wrote, or plain Parquet. A missing one is empty."""
     if version_names(Location(spark, path)):
         return KeyedTable(spark, path, schema, keys).read()
-    return read_appended(spark, path, schema)
+    return read_if_exists(spark, path, schema)

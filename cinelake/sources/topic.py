@@ -1,15 +1,12 @@
 """Topics: a folder of compressed messages, and the bridges to and from Kafka."""
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake import schemas
-from cinelake.sources.files import Location
-from cinelake.sources.parquet import read_appended, stream_parquet
+from cinelake.sources.appends import AppendTable
+from cinelake.sources.parquet import stream_parquet
 
 TOPIC_SCHEMA = schemas.MESSAGES.replace("msg_partition int", "msg_partition bigint")
 MAX_RANGES = 32
@@ -18,7 +15,7 @@ MAX_RANGES = 32
 KAFKA_PRODUCER = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
 
 
-class Topic:
+class Topic(AppendTable):
     """A folder that stands for a topic: gzip-compressed files of UTF-8 JSON messages.
 
     The producer gives each message its partition and offset, and derives them from where the
@@ -26,38 +23,16 @@ class Topic:
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str = "raw_data"):
-        self.spark = spark
-        self.folder = Location(spark, path)
+        super().__init__(spark, path, TOPIC_SCHEMA, schemas.MESSAGE_KEY)
         self.name = name
 
-    def read(self) -> DataFrame:
-        """All messages, from the earliest offset."""
-        return read_appended(self.spark, self.folder.path, TOPIC_SCHEMA)
-
-    def read_near(self, addresses: DataFrame) -> DataFrame:
-        """At least the messages at ``addresses``, which has partitions and maybe their offsets.
-
-        The addresses are summed up as a few ranges. These reach the scan, which then skips the
-        older part of a long topic.
-        """
-        if not self.folder.exists():
-            return self.read()
-        ranges = addresses.groupBy(F.pmod("msg_partition", F.lit(MAX_RANGES))).agg(
-            *[F.array(F.min(name), F.max(name)).alias(name) for name in addresses.columns]
-        )
-        tests = [
-            reduce(and_, [F.col(name).between(*bounds[name]) for name in addresses.columns])
-            for bounds in ranges.collect()
-        ]
-        return self.read().where(reduce(or_, tests, F.lit(False)))
-
     def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest offset or where a checkpoint left off."""
         if not self.folder.exists():
             self.folder.make_folder()
         return stream_parquet(self.spark, self.folder.path, TOPIC_SCHEMA, files_per_batch)
 
-    def append(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame) -> None:
         """Add messages. The messages of one task appear together or not at all."""
         envelopes = messages.select(
             F.col("msg_offset").cast("bigint"),
@@ -67,8 +42,7 @@ class Topic:
             "msg_key",
             F.col("msg_value").cast("binary"),
         )
-        writer = envelopes.write.mode("append").option("maxRecordsPerFile", 0)
-        writer.parquet(self.folder.path, compression="gzip")
+        self.append(envelopes, compression="gzip", maxRecordsPerFile=0)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

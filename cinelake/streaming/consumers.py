@@ -14,8 +14,7 @@ from cinelake.operators.messages import acknowledgements, decode, is_accepted
 from cinelake.operators.normalize import is_rejected, normalize, verdicts
 from cinelake.schemas import MESSAGE_KEY
 from cinelake.session import cached
-from cinelake.sources.parquet import read_appended
-from cinelake.streaming.runner import drain, drain_batches, first_deliveries
+from cinelake.streaming.runner import drain_batches
 from cinelake.warehouse import Warehouse
 
 CONSUMER_BUDGET = 55.0
@@ -43,7 +42,7 @@ def ingest_and_acknowledge(
             _load(condensed, warehouse)
         acks = acknowledgements(decode(batch, fallback=MOVIES))
         sent = warehouse.acks.read_near(batch.select(*MESSAGE_KEY))
-        warehouse.acks.append(acks.join(sent, MESSAGE_KEY, "left_anti"))
+        warehouse.acks.send(acks.join(sent, MESSAGE_KEY, "left_anti"))
 
     return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)
 
@@ -68,19 +67,16 @@ def ingest_and_refresh(
 
 
 def route(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    budget: float | None = None,
-    redelivery_window: str | None = None,
-) -> DataFrame:
-    """File each message, with its original bytes, under its route; return all filed so far."""
-    routed = decode(first_deliveries(messages, MESSAGE_KEY, redelivery_window)).select(
-        *messages.columns, "reason", F.when(is_accepted(), F.col("id")).alias("id"), "route"
-    )
-    path = warehouse.path("routed")
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", path)
-    drain(writer, warehouse.checkpoint("route"), budget)
-    return read_appended(warehouse.spark, path, routed.schema.toDDL())
+    messages: DataFrame, warehouse: Warehouse, budget: float | None = CONSUMER_BUDGET
+) -> bool:
+    """File each message once, with its original bytes, in the folder of its route."""
+    routed = warehouse.routed
+
+    def handle(batch: DataFrame) -> None:
+        decoded = decode(routed.unseen(batch)).withColumn("id", F.when(is_accepted(), F.col("id")))
+        routed.append(decoded.select(*batch.columns, "reason", "id", "route"))
+
+    return drain_batches(messages, handle, warehouse.checkpoint("route"), budget)
 
 
 def _load(condensed: DataFrame, warehouse: Warehouse) -> None:

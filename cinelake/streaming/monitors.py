@@ -16,12 +16,17 @@ from cinelake.operators.frames import first_per_key
 from cinelake.operators.genres import GenreLookup
 from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, sending_order, version
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
-from cinelake.sources.parquet import read_appended
+from cinelake.sources.parquet import read_if_exists
 from cinelake.sources.tables import KeyedTable, Table
-from cinelake.streaming.runner import drain_batches, first_deliveries
+from cinelake.streaming.runner import drain_batches
 from cinelake.warehouse import Warehouse
 
-HOURLY_TRAFFIC = "hour_start timestamp, route string, messages bigint, bytes bigint"
+BLOCK_BITS = 10
+
+BLOCK_TRAFFIC = (
+    "hour_start timestamp, route string, msg_partition bigint, block bigint, "
+    "messages bigint, bytes bigint"
+)
 NEW_TITLES = "id string, title string, sent_at timestamp, msg_partition bigint, msg_offset bigint"
 GENRE_RATINGS = "genre string, titles bigint, avg_rating double"
 TITLE_RATINGS = (
@@ -34,20 +39,34 @@ def hourly_traffic(
     messages: DataFrame,
     warehouse: Warehouse,
     budget: float | None = None,
-    redelivery_window: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
-    """Messages and bytes per route and hour of sending. An hour stays open for late rows."""
-    totals = (
-        decode(messages)
-        .select(*MESSAGE_KEY, "sent_at", "route", F.octet_length("msg_value").alias("bytes"))
-        .transform(first_deliveries, MESSAGE_KEY, redelivery_window)
-        .groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"), "route")
-        .agg(F.count("*").alias("messages"), F.zeroifnull(F.sum("bytes")).alias("bytes"))
+    """Messages and bytes per route and hour of sending.
+
+    The stream's state is the set of messages in each small block of offsets. Sets ignore copies,
+    and unlike ``dropDuplicates`` they do so before the shuffle. By default an hour stays open for
+    good. With ``max_lateness``, such as '30 days', older hours are closed and leave the state.
+    """
+    sized = decode(messages).withColumn("bytes", F.zeroifnull(F.octet_length("msg_value")))
+    if max_lateness:
+        sized = sized.withWatermark("sent_at", max_lateness)
+    block = F.shiftright("msg_offset", BLOCK_BITS).alias("block")
+    blocks = (
+        sized.groupBy(F.window("sent_at", "1 hour"), "route", "msg_partition", block)
+        .agg(F.collect_set(F.struct("msg_offset", "bytes")).alias("seen"))
+        .withColumns(
+            {
+                "hour_start": F.col("window.start"),
+                "messages": F.size("seen"),
+                "bytes": F.aggregate("seen.bytes", F.lit(0).cast("bigint"), lambda a, b: a + b),
+            }
+        )
     )
-    path = warehouse.path("hourly_traffic")
-    table = KeyedTable(warehouse.spark, path, HOURLY_TRAFFIC, ["hour_start", "route"])
-    drain_batches(totals, table.upsert, warehouse.checkpoint("hourly_traffic"), budget)
-    return table.read()
+    keys = ["hour_start", "route", "msg_partition", "block"]
+    table = KeyedTable(warehouse.spark, warehouse.path("hourly_traffic"), BLOCK_TRAFFIC, keys)
+    drain_batches(blocks, table.upsert, warehouse.checkpoint("hourly_traffic"), budget)
+    totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
+    return table.read().groupBy("hour_start", "route").agg(*totals)
 
 
 def new_titles(
@@ -132,7 +151,7 @@ def producer_runs(
         since = Observation()
         batch.observe(since, F.min("sent_micros").alias("micros")).write.mode("append").parquet(log)
         if since.get["micros"] is not None:
-            sightings = read_appended(spark, log, batch.schema.toDDL())
+            sightings = read_if_exists(spark, log, batch.schema.toDDL())
             runs.replace(extend_bursts(runs.read(), sightings, since.get["micros"], max_pause))
 
     sent = F.unix_micros("sent_at").alias("sent_micros")

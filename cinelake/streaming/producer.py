@@ -29,6 +29,6 @@ def follow_feeds(
 
     def publish(pages: DataFrame) -> None:
         fresh = pages.join(published_pages(topic, pages), PAGE_KEY, "left_anti")
-        topic.append(page_messages(fresh))
+        topic.send(page_messages(fresh))
 
     return drain_batches(union_all(feeds), publish, warehouse.checkpoint("follow_feeds"), budget)

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 
 from cinelake.ml.bundle import load_bundle
-from cinelake.sources.parquet import read_appended
-from cinelake.streaming.runner import drain, first_deliveries
+from cinelake.sources.appends import AppendTable
+from cinelake.streaming.runner import drain_batches
+
+PREDICTIONS = "request_id bigint, received_at timestamp, predicted string"
 
 
 def score_synopses(
-    synopses: DataFrame,
-    model_dir: str,
-    output: str,
-    budget: float | None = None,
-    redelivery_window: str | None = None,
+    synopses: DataFrame, model_dir: str, output: str, budget: float | None = None
 ) -> DataFrame:
     """Append one prediction per request to ``output/predictions``; return all made so far."""
     spark = synopses.sparkSession
     classifier = load_bundle(spark, model_dir)
-    requests = first_deliveries(synopses, ["request_id"], redelivery_window)
-    scored = classifier.predict(requests, "synopsis").drop("synopsis")
-    path = f"{output}/predictions"
-    drain(scored.writeStream.format("parquet").option("path", path), f"{output}/checkpoint", budget)
-    return read_appended(spark, path, scored.schema.toDDL())
+    table = AppendTable(spark, f"{output}/predictions", PREDICTIONS, ["request_id"])
+
+    def score(batch: DataFrame) -> None:
+        table.append(classifier.predict(table.unseen(batch), "synopsis").drop("synopsis"))
+
+    drain_batches(synopses, score, f"{output}/checkpoint", budget)
+    return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators.lake import LAKE_SCHEMA, merge_docs, stored_docs
 from cinelake.schemas import MEDIA, MESSAGE_KEY, TITLE_KEY
 from cinelake.session import configure
+from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable
 from cinelake.sources.topic import TOPIC_SCHEMA, Topic
 
@@ -46,6 +47,12 @@ class Warehouse:
         """One confirmation for each message that the acknowledging consumer has loaded."""
         return Topic(self.spark, self.path("topics/processed_data"), "processed_data")
 
+    @cached_property
+    def routed(self) -> AppendTable:
+        """Every message as it came, in a folder for movies, one for shows and one for rejects."""
+        schema = f"{TOPIC_SCHEMA}, reason string, id bigint, route string"
+        return AppendTable(self.spark, self.path("routed"), schema, MESSAGE_KEY, ["route"])
+
     @cached_property
     def lake(self) -> KeyedTable:
         """One raw document per title, with a folder for each feed."""

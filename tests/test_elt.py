@@ -45,7 +45,7 @@ def test_a_late_page_releases_those_behind_it_and_none_is_published_twice(spark,
 def test_a_retry_completes_a_publish_of_which_only_some_files_arrived(spark, tmp_path):
     pages = frame(spark, [page(number, [{"id": number}] * 2) for number in range(1, 5)], FEED_PAGES)
     topic = Topic(spark, tmp_path / "topic")
-    topic.append(page_messages(pages.where("page = 3")))
+    topic.send(page_messages(pages.where("page = 3")))
     elt.publish(pages, topic)
     assert [value["id"] for value in values_on(topic)] == [1, 1, 2, 2, 3, 3, 4, 4]
 

@@ -113,18 +113,25 @@ def test_a_message_is_acknowledged_only_after_it_is_stored(spark, tmp_path, monk
     ]
 
 
-def test_routing_keeps_the_bytes_and_a_bounded_state_still_takes_late_rows(spark, tmp_path):
+def test_each_route_has_a_folder_and_the_quarantine_keeps_the_bytes(spark, tmp_path):
     # Made up for the test: a value that is not UTF-8.
-    corrupt = message(0, b"\xff\x00{", sent=9_000_000)
-    for batch in ([corrupt], [corrupt, message(1, record(3, "tvmaze"), sent=0)]):
-        land(tmp_path / "topic", batch, MESSAGES)
-        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
-        routed = consumers.route(stream, Warehouse(spark, tmp_path), redelivery_window="1 day")
-    assert_rows(routed.select("msg_offset", "route"), [(0, "quarantine"), (1, "tv_shows")])
-    assert routed.where("route = 'quarantine'").first().msg_value == b"\xff\x00{"
+    corrupt = b"\xff\x00{"
+    land(tmp_path / "topic", [message(0, corrupt), message(1, record(3, "tvmaze"))], MESSAGES)
+    warehouse = Warehouse(spark, tmp_path)
+    consumers.route(stream_parquet(spark, tmp_path / "topic", MESSAGES), warehouse)
+    assert warehouse.routed.read().where("route = 'quarantine'").first().msg_value == corrupt
     assert (tmp_path / "routed" / "route=tv_shows").is_dir()
 
 
+def test_a_limit_on_lateness_closes_only_the_hours_beyond_it(spark, tmp_path):
+    day = 86_400
+    for days in ([9], [8, 1]):
+        land(tmp_path / "topic", [message(n, b"abc", sent=n * day) for n in days], MESSAGES)
+        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
+        hours = monitors.hourly_traffic(stream, Warehouse(spark, tmp_path), max_lateness="2 days")
+    assert_rows(hours, [(at(n * day), "quarantine", 1, 3) for n in (8, 9)])
+
+
 def test_a_late_message_unites_two_producer_runs_and_leaves_older_ones(spark, tmp_path):
     def runs_after(*sent):
         messages = [message(int(second), record(1), sent=second) for second in sent]
