@@ -40,7 +40,10 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] =
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of ``summary``, which has one row per group, or one in all."""
     if by:
-        return rows.join(summary, list(by))
+        # A null-safe join also keeps Catalyst from filtering only one of two uses of ``rows``.
+        keys = {name: f"_{name}" for name in by}
+        same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+        return rows.join(summary.withColumnsRenamed(keys), same_group).drop(*keys.values())
     packed = summary.select(F.struct(*summary.columns)).scalar()
     return rows.select("*", F.inline(F.array(packed)))
 

@@ -60,7 +60,8 @@ def accepted_once(
     Copies are dropped after decoding, so that only these few columns are shuffled.
     """
     accepted = decode(messages, keys).where(is_accepted())
-    return accepted.select(*MESSAGE_KEY, *TITLE_KEY, *columns).distinct()
+    narrow = compute_once(accepted, "narrow", F.struct(*MESSAGE_KEY, *TITLE_KEY, *columns))
+    return narrow.select("narrow.*").distinct()
 
 
 def version() -> Column:

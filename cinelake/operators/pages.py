@@ -14,7 +14,7 @@ from cinelake.feeds import FEEDS, MOVIES, SHOWS, SOURCE_STAMP, SOURCES, TIME_STA
 from cinelake.functions.dates import format_instant
 from cinelake.functions.json_values import as_integer, as_text, edit_record, parse_records
 from cinelake.functions.text import to_number
-from cinelake.operators.frames import compute_once
+from cinelake.operators.frames import compute_once, with_summary
 from cinelake.operators.messages import message_key
 from cinelake.schemas import PAGE_KEY
 
@@ -24,6 +24,8 @@ REQUIRED_KEYS = [key for feed in FEEDS for key in feed.required_keys]
 # A message's partition is its crawl. From the top, its offset holds the page number, one bit
 # for the feed and the place among the page's kept records, so offsets follow the crawl's order.
 _PAGE_SHIFT, _FEED_SHIFT = 32, 31
+# Page numbers have 32 bits, so this bounds both a crawl's blocks and a block's pages by 65,536.
+_BLOCK_BITS = 16
 
 
 def page_records(pages: DataFrame, feed: Feed, keys: Sequence[str] | None = None) -> DataFrame:
@@ -80,41 +82,46 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def stop_pages(outcomes: DataFrame) -> DataFrame:
-    """The ``stop_page`` of each crawl and feed, and the ``reason``.
+def with_stop(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add to each page its crawl's ``stop_page`` and the ``reason``, as ``outcomes`` give them.
 
-    It is the lowest page that is due, being the first or following a good one, and is not good
-    itself. Two aggregations find that, so even a very long crawl is never sorted.
+    The stop is the lowest page that is due, being the first or following a good one, and is not
+    good itself. Two aggregations find it, and it is joined back to each block of pages, so even
+    a very long crawl never meets in one task.
     """
     first_page = per_feed(lambda feed: feed.first_page).cast("bigint")
-    page = F.col("page").cast("bigint")
+    page, landed = F.col("page").cast("bigint"), F.col("landed")
     follower = F.when(F.col("problem").isNull() & (page >= first_page), page + 1)
     mentions = F.array(
         F.struct(page.alias("number"), F.lit(True).alias("landed")),
         F.struct(first_page.alias("number"), F.lit(False).alias("landed")),
         F.struct(follower.alias("number"), F.lit(False).alias("landed")),
     )
-    reason = F.when(F.max("landed"), F.max(F.when(F.col("landed"), F.col("problem"))))
-    return (
+    problem = F.when(F.bool_or(landed), F.max(F.when(landed, F.col("problem"))))
+    stopping = F.when(F.col("due") & F.col("reason").isNotNull(), F.col("number"))
+    stops = (
         outcomes.select(*CRAWL_KEY, "problem", F.inline(mentions))
         .where(F.col("number").isNotNull())
         .groupBy(*CRAWL_KEY, "number")
-        .agg(F.bool_or(~F.col("landed")).alias("due"), reason.otherwise("missing").alias("reason"))
-        .where(F.col("due") & F.col("reason").isNotNull())
+        .agg(F.bool_or(~landed).alias("due"), problem.otherwise("missing").alias("reason"))
         .groupBy(*CRAWL_KEY)
         .agg(
-            F.min("number").cast("int").alias("stop_page"),
-            F.min_by("reason", "number").alias("reason"),
+            F.min(stopping).cast("int").alias("stop_page"),
+            F.min_by("reason", stopping).alias("reason"),
+            F.collect_set(F.shiftright("number", _BLOCK_BITS)).alias("block"),
         )
+        .withColumn("block", F.explode("block"))
     )
+    in_blocks = pages.withColumn("block", F.shiftright(page, _BLOCK_BITS))
+    return with_summary(in_blocks, stops, [*CRAWL_KEY, "block"]).drop("block")
 
 
 def crawl_report(pages: DataFrame) -> DataFrame:
     """Where and why each crawl stopped, with the kept records before and after that page."""
-    outcomes = page_outcomes(pages)
     ignored = F.col("page") > F.col("stop_page")
+    outcomes = page_outcomes(pages)
     return (
-        outcomes.join(stop_pages(outcomes), CRAWL_KEY)
+        with_stop(outcomes, outcomes)
         .groupBy(*CRAWL_KEY, "stop_page", "reason")
         .agg(
             F.sum(F.when(_before_stop(), F.col("kept")).otherwise(0)).alias("records"),
@@ -124,19 +131,18 @@ def crawl_report(pages: DataFrame) -> DataFrame:
 
 
 def pages_due(pending: DataFrame, published: DataFrame) -> DataFrame:
-    """Those ``pending`` pages that lie before their crawl's stop.
+    """Those ``pending`` pages that lie before their crawl's stop, each once.
 
     ``published`` has the keys of the crawls' other pages, which are known to be good.
     """
-    outcomes = page_outcomes(pending)
-    stops = stop_pages(outcomes.unionByName(published, allowMissingColumns=True))
-    due = outcomes.join(stops, CRAWL_KEY).where(_before_stop())
-    return pending.join(due, PAGE_KEY, "left_semi")
+    outcomes = page_outcomes(pending).unionByName(published, allowMissingColumns=True)
+    due = with_stop(pending.select(*PAGE_KEY).distinct(), outcomes).where(_before_stop())
+    return pending.dropDuplicates(PAGE_KEY).join(due, PAGE_KEY, "left_semi")
 
 
 def page_messages(pages: DataFrame) -> DataFrame:
-    """One message per kept record: the whole record, stamped with its source and fetch time."""
-    records = _with_kept(pages.where(_succeeded()).dropDuplicates(PAGE_KEY)).select(
+    """Each kept record of distinct ``pages``, whole and stamped with source and fetch time."""
+    records = _with_kept(pages).select(
         *PAGE_KEY,
         format_instant(F.col("fetched_at")).alias("stamp"),
         F.posexplode("kept").alias("pos", "record"),

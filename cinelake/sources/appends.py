@@ -1,5 +1,6 @@
 """Tables that only grow, such as topics and the outputs of streams."""
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
@@ -62,4 +63,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, **options) -> None:
         writer = rows.write.mode("append").options(**options).partitionBy(*self.partition_by)
+        # By default all appends stage their files in one folder, and a commit takes along
+        # whatever a killed job has left there. An attempt id of its own prevents that.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.folder.path)

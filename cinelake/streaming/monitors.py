@@ -16,7 +16,7 @@ from cinelake.operators.frames import first_per_key
 from cinelake.operators.genres import GenreLookup
 from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, sending_order, version
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
-from cinelake.sources.parquet import read_if_exists
+from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable, Table
 from cinelake.streaming.runner import drain_batches
 from cinelake.warehouse import Warehouse
@@ -28,6 +28,7 @@ BLOCK_TRAFFIC = (
     "messages bigint, bytes bigint"
 )
 NEW_TITLES = "id string, title string, sent_at timestamp, msg_partition bigint, msg_offset bigint"
+SIGHTINGS = "msg_partition bigint, msg_offset bigint, source string, id bigint, sent_micros bigint"
 GENRE_RATINGS = "genre string, titles bigint, avg_rating double"
 TITLE_RATINGS = (
     f"source string, id bigint, rating struct<version:{VERSION_TYPE},value:double>, "
@@ -144,15 +145,14 @@ def producer_runs(
     title and time of every message are logged, and a batch reopens the runs that it can reach.
     """
     spark = warehouse.spark
-    log = warehouse.path("sightings")
+    log = AppendTable(spark, warehouse.path("sightings"), SIGHTINGS, MESSAGE_KEY)
     runs = Table(spark, warehouse.path("producer_runs"), BURST_SCHEMA)
 
     def update(batch: DataFrame) -> None:
         since = Observation()
-        batch.observe(since, F.min("sent_micros").alias("micros")).write.mode("append").parquet(log)
+        log.append(batch.observe(since, F.min("sent_micros").alias("micros")))
         if since.get["micros"] is not None:
-            sightings = read_if_exists(spark, log, batch.schema.toDDL())
-            runs.replace(extend_bursts(runs.read(), sightings, since.get["micros"], max_pause))
+            runs.replace(extend_bursts(runs.read(), log.read(), since.get["micros"], max_pause))
 
     sent = F.unix_micros("sent_at").alias("sent_micros")
     stream = decode(messages).where(is_accepted()).select(*MESSAGE_KEY, *TITLE_KEY, sent)

@@ -28,7 +28,8 @@ def follow_feeds(
     topic = warehouse.topic
 
     def publish(pages: DataFrame) -> None:
-        fresh = pages.join(published_pages(topic, pages), PAGE_KEY, "left_anti")
+        published = published_pages(topic, pages)
+        fresh = pages.dropDuplicates(PAGE_KEY).join(published, PAGE_KEY, "left_anti")
         topic.send(page_messages(fresh))
 
     return drain_batches(union_all(feeds), publish, warehouse.checkpoint("follow_feeds"), budget)

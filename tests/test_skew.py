@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cinelake.operators import catalog, choices, history, ordering
+from cinelake.operators import catalog, choices, history, ordering, pages
 from cinelake.operators.genres import GenreLookup
 from cinelake.plans import dashboard_sql, topic_sql
 from cinelake.sources.dataset import load
@@ -74,3 +74,14 @@ def test_more_minimum_ratings_than_bands(spark, odd_dir):
     titles = catalog.analysis_view(load(spark, odd_dir, "media"), lookup)
     found = choices.kpis(titles, load(spark, odd_dir, "filter_choices"), max_bands=2)
     assert_rows(found, sql_rows(odd_dir, dashboard_sql.KPIS_PER_FILTER_CHOICE))
+
+
+def test_a_crawl_that_spans_several_blocks_of_pages(spark):
+    landed = spark.range(1, 140_000).where("id <> 70000").select(
+        F.lit(1).alias("crawl_id"),
+        F.lit("tmdb").alias("source"),
+        F.col("id").cast("int").alias("page"),
+        F.lit(200).alias("status"),
+        F.format_string('{"results": [{"id": %d}]}', "id").alias("body"),
+    )
+    assert_rows(pages.crawl_report(landed), [(1, "tmdb", 70_000, "missing", 69_999, 69_999)])

@@ -2,8 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable, Table, read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, land
 
 SCHEMA = "id bigint, value string"
 
@@ -65,3 +66,18 @@ def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path, rows):
     assert_rows(
         table.read().agg(F.count("*"), F.count_if(F.col("value") == "changed")), [(20_000, 1)]
     )
+
+
+def test_only_unseen_keys_are_appended_and_each_once(spark, tmp_path, rows):
+    table = AppendTable(spark, tmp_path / "table", SCHEMA, ["id"])
+    for ids in ([1, 1, -(2**63)], [], [33, 1, 2**63 - 1], [-(2**63), 65, 33]):
+        table.append(table.unseen(rows(*[(key, "x") for key in ids])))
+    assert_rows(table.read().select("id"), zip([-(2**63), 1, 33, 65, 2**63 - 1]))
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path, rows):
+    # What a job leaves that is killed after a task has finished but before its own commit.
+    land(tmp_path / "_temporary" / "0" / "task_202509010000_0001_m_000000", [(1, "x")], SCHEMA)
+    table = AppendTable(spark, tmp_path, SCHEMA, ["id"])
+    table.append(table.unseen(rows((1, "x"))))
+    assert_rows(table.read(), [(1, "x")])
