@@ -27,10 +27,11 @@ class Location:
         return folder
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        """Whether anything is there. As in Spark's readers, the path may be a glob."""
+        return bool(self._system.globStatus(self._path))
 
     def is_file(self) -> bool:
-        return self.exists() and self._system.getFileStatus(self._path).isFile()
+        return self._system.isFile(self._path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -87,13 +87,13 @@ class Table:
 
     def _commit(self, writer: DataFrameWriter, kind: str) -> None:
         # What this write supersedes stays until the next one, for readers that are under way.
-        expired = self._written_here and self._written_here.intersection(self.superseded())
+        expired = self._written_here.intersection(self.superseded())
         name = f"{next_version(self.root)}-{kind}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(self.root.child(name).path)
         for own in expired:
             self.root.child(own).remove()
-        self._written_here = self._written_here - expired | {name}
+        self._written_here = (self._written_here - expired) | {name}
 
 
 class KeyedTable(Table):
@@ -199,11 +199,11 @@ class KeyedTable(Table):
         return rows.where(~F.col(DELETED)).select(*self._empty.columns)
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as stored."""
-    table = Table(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
+    table = Table(rows.sparkSession, path, rows.schema.toDDL())
     table.replace(rows)
-    return table.read().select(*rows.columns)
+    return table.read()
 
 
 def read_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:

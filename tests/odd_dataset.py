@@ -147,7 +147,7 @@ def odd_messages() -> list[tuple]:
         *[record(5, source) for source in ("TMDB", "tvmaze ", None)],
         *[
             record(5, stamp=None, _extracted_at=stamp, vote_average=1)
-            for stamp in ("2025", None, "2025-09-02T01:00:00+02:00")
+            for stamp in ("2025", None, "2025-09-02T01:00:00+02:00", "0001-01-01T00:00:00Z")
         ],
     ]
     rows += [message(60 + n, value, 2, sent=200_000 + n * 301) for n, value in enumerate(doubtful)]
@@ -191,7 +191,7 @@ def odd_pages() -> list[tuple]:
 
 def nine_fields(n: int, genres) -> tuple:
     source, kind = pick([("tmdb", "movie"), ("tvmaze", "tvshow")], n)
-    date = pick_text(REAL_DATES + DATES + ["1895-12-28", "2041-06-01"], n // 2)
+    date = pick_text(REAL_DATES + DATES + ["1499-12-28", "2041-06-01"], n // 2)
     rating = pick([0.0, 10.0, 6.5, 0.3, 7.25, 6.4999, 10.0], n)
     title, summary = pick_text(TITLES, n), pick_text(SUMMARIES, n)
     return f"{source}_{n // 2}", title, kind, date, genres, rating, summary, n % 3, source

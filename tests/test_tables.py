@@ -81,3 +81,9 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path, row
     table = AppendTable(spark, tmp_path, SCHEMA, ["id"])
     table.append(table.unseen(rows((1, "x"))))
     assert_rows(table.read(), [(1, "x")])
+
+
+def test_plain_parquet_is_read_from_a_folder_a_file_or_a_glob(spark, tmp_path):
+    land(tmp_path, [(1, "x")], SCHEMA)
+    for path in (tmp_path, tmp_path / "part-0.parquet", tmp_path / "part-*"):
+        assert_rows(read_table(spark, path, SCHEMA, ["id"]), [(1, "x")])
