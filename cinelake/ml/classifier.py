@@ -1,5 +1,6 @@
 """A softmax classifier over the words of a text, fitted and applied with MLlib."""
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from cinelake.sources.parquet import spread
 
 PASSES_PER_EPOCH = 2
 # The weights, one per word and label, go to every task in every pass. These bound them.
-MAX_LABELS = 4_096
+MAX_LABELS = 256
 MAX_WEIGHTS = 2**23
 # Rarer words are mostly names, which the model would only learn by heart.
 MIN_WORD_SHARE = 0.002
@@ -108,21 +109,30 @@ class TrainingSet:
         return self.vectors.where(~too_long).unionByName(self.vocabulary.transform(shortened))
 
     def _classifier(self, settings: Settings, fits: list[LogisticRegressionModel]) -> Classifier:
+        if fits[-1].numClasses > len(self.labels):
+            # A class's probability is divided by its threshold, so the pooled one cannot win.
+            fits[-1].setThresholds([1.0] * len(self.labels) + [sys.float_info.max])
         names = IndexToString(inputCol=_CHOICE, outputCol="predicted", labels=self.labels)
         losses = [loss for fitted in fits for loss in fitted.summary.objectiveHistory[1:]]
         return Classifier(PipelineModel([self.vocabulary, fits[-1], names]), settings, losses)
 
 
 @contextmanager
-def training_set(examples: DataFrame, max_len: int) -> Iterator[TrainingSet]:
-    """Learn the labels and the vocabulary of ``text`` and ``label``, for a ``with`` block."""
+def training_set(
+    examples: DataFrame, max_len: int, max_labels: int = MAX_LABELS
+) -> Iterator[TrainingSet]:
+    """Learn the labels and the vocabulary of ``text`` and ``label``, for a ``with`` block.
+
+    Dirty genre text makes no end of labels. Those beyond the ``max_labels`` commonest are learned
+    as one further class, which is never predicted.
+    """
     texts = spread(examples.select("text", "label"), ["text"])
     with cached(_cut(_with_words(texts, "text"), max_len).select(_WORDS, "label")) as worded:
-        labels = sorted(row.label for row in worded.select("label").distinct().head(MAX_LABELS + 1))
-        if not labels:
+        by_size = worded.groupBy("label").count().orderBy(F.desc("count"), "label")
+        commonest = [row.label for row in by_size.head(max_labels + 1)]
+        if not commonest:
             raise NoExamples("A classifier needs at least one example")
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"More than {MAX_LABELS} distinct labels; these cannot all be genres")
+        labels = sorted(commonest[:max_labels])
         vocabulary = CountVectorizer(
             inputCol=_WORDS,
             outputCol=_FEATURES,
@@ -130,7 +140,8 @@ def training_set(examples: DataFrame, max_len: int) -> Iterator[TrainingSet]:
             minDF=MIN_WORD_SHARE,
             vocabSize=MAX_WEIGHTS // len(labels),
         ).fit(worded)
-        classes = StringIndexerModel.from_labels(labels, "label", _CLASS)
+        others = "keep" if len(commonest) > max_labels else "error"
+        classes = StringIndexerModel.from_labels(labels, "label", _CLASS, handleInvalid=others)
         with cached(classes.transform(vocabulary.transform(worded)).drop("label")) as vectors:
             yield TrainingSet(vectors, vocabulary, labels, max_len)
 

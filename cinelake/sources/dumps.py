@@ -1,10 +1,8 @@
-"""JSON-lines dumps of the media collection, as a document store writes and reads them."""
+"""JSON-lines dumps of the media collection, as a document store writes them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake import schemas
-from cinelake.feeds import STORE_ID
 from cinelake.sources.files import Location
 from cinelake.sources.parquet import no_rows
 
@@ -14,9 +12,3 @@ def read_media_dump(spark: SparkSession, path: str) -> DataFrame:
     if not Location(spark, path).exists():
         return no_rows(spark, schemas.MEDIA)
     return spark.read.schema(schemas.MEDIA).json(str(path))
-
-
-def write_media_dump(media: DataFrame, path: str) -> None:
-    """Write one document per line, nulls included, to a folder that does not exist yet."""
-    documents = media.select(F.col("store_id").alias(STORE_ID), *schemas.MEDIA_FIELDS)
-    documents.write.json(str(path), ignoreNullFields=False)

@@ -1,20 +1,28 @@
 """Feed pages that a fetcher has saved as plain files, one response each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.sources.parquet import file_stream
 
 _FILES = "value string, crawl_id bigint, source string"
 
 
-def read_page_files(spark: SparkSession, path: str, follow: bool = False) -> DataFrame:
-    """Read ``crawl_id=7/source=tmdb/12.json`` and its like as feed pages, or ``follow`` them.
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``crawl_id=7/source=tmdb/12.json`` and its like as feed pages.
 
     A file's time of change is the time of fetching. A response whose HTTP status was not 200 is
     saved with that status in its name, as in ``13.429.json``.
     """
-    reader = file_stream(spark, _FILES) if follow else spark.read.schema(_FILES)
+    return _pages(spark.read.schema(_FILES), path)
+
+
+def stream_page_files(spark: SparkSession, path: str, budget: float | None = None) -> DataFrame:
+    return _pages(file_stream(spark, _FILES, budget), path)
+
+
+def _pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     files = reader.text(str(path), wholetext=True, pathGlobFilter="*.json")
     name = F.split("_metadata.file_name", r"\.")
     pages = files.select(

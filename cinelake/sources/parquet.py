@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.sources.files import Location
 
-BATCH_BYTES_PER_CORE = 512 * 2**20
+# About a quarter of the compressed input that one core can merge into the lake in a second.
+BYTES_PER_CORE_SECOND = 128 * 2**10
+UNHURRIED_SECONDS = 3_600
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -26,25 +28,26 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
-def file_stream(
-    spark: SparkSession, schema: str, files_per_batch: int | None = None
-) -> DataStreamReader:
-    """A reader whose micro-batches are bounded, so that a backlog is committed step by step.
+def batch_limit(spark: SparkSession, budget: float | None, per_core_second: int) -> int:
+    """How much input a micro-batch may take, so that several fit into ``budget`` seconds.
 
-    By default the bound is in proportion to the cluster's cores.
+    A stream stops only between batches. Without a budget they are large, but still bounded, so
+    that a backlog is committed step by step.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    seconds = UNHURRIED_SECONDS if budget is None else budget
+    return max(1, int(spark.sparkContext.defaultParallelism * seconds * per_core_second))
+
+
+def file_stream(spark: SparkSession, schema: str, budget: float | None = None) -> DataStreamReader:
+    limit = batch_limit(spark, budget, BYTES_PER_CORE_SECOND)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, budget: float | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, or a single file, from the oldest file on."""
-    reader = file_stream(spark, schema, files_per_batch)
+    """Follow a Parquet folder or file from the oldest on, in batches sized for ``budget``."""
+    reader = file_stream(spark, schema, budget)
     location = Location(spark, path)
     if location.is_file():
         # The file source takes only folders and patterns; this pattern matches the one file.

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake import schemas
 from cinelake.sources.appends import AppendTable
-from cinelake.sources.parquet import stream_parquet
+from cinelake.sources.parquet import batch_limit, stream_parquet
 
 TOPIC_SCHEMA = schemas.MESSAGES.replace("msg_partition int", "msg_partition bigint")
-MAX_RANGES = 32
+MESSAGES_PER_CORE_SECOND = 1_500
 
 # A send counts only when all replicas have it, and is tried three more times.
 KAFKA_PRODUCER = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
@@ -26,11 +25,11 @@ class Topic(AppendTable):
         super().__init__(spark, path, TOPIC_SCHEMA, schemas.MESSAGE_KEY)
         self.name = name
 
-    def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
+    def subscribe(self, budget: float | None = None) -> DataFrame:
         """The messages as a stream, from the earliest offset or where a checkpoint left off."""
         if not self.folder.exists():
             self.folder.make_folder()
-        return stream_parquet(self.spark, self.folder.path, TOPIC_SCHEMA, files_per_batch)
+        return stream_parquet(self.spark, self.folder.path, TOPIC_SCHEMA, budget)
 
     def send(self, messages: DataFrame) -> None:
         """Add messages. The messages of one task appear together or not at all."""
@@ -65,7 +64,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def subscribe_kafka(
-    spark: SparkSession, servers: str, topic: str, offsets_per_batch: int = 50_000_000
+    spark: SparkSession, servers: str, topic: str, budget: float | None = None
 ) -> DataFrame:
     """Follow a Kafka topic from its earliest offset. Needs Spark's Kafka connector."""
     options = {
@@ -73,12 +72,12 @@ def subscribe_kafka(
         "subscribe": topic,
         "startingOffsets": "earliest",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
-        "maxOffsetsPerTrigger": str(offsets_per_batch),
+        "maxOffsetsPerTrigger": str(batch_limit(spark, budget, MESSAGES_PER_CORE_SECOND)),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def kafka_writer(messages: DataFrame, servers: str) -> DataStreamWriter:
-    """Forward a stream of messages to Kafka, at least once. Needs Spark's Kafka connector."""
+def send_to_kafka(messages: DataFrame, servers: str) -> None:
+    """Send a batch of messages, at least once. Needs Spark's Kafka connector."""
     options = {"kafka.bootstrap.servers": servers, **KAFKA_PRODUCER}
-    return to_kafka_records(messages).writeStream.format("kafka").options(**options)
+    to_kafka_records(messages).write.format("kafka").options(**options).save()

@@ -2,7 +2,8 @@
 
 Each takes a stream of messages and returns whether it caught up within its time budget. All
 their writes are keyed, so a redelivered message or a replayed batch changes nothing, and the
-state that lets a late message count is in the tables and not in the stream.
+state that lets a late message count is in the tables and not in the stream. Give the stream's
+source the same budget, so that its batches are small enough to stop in time.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from cinelake.operators.messages import acknowledgements, decode, is_accepted
 from cinelake.operators.normalize import is_rejected, normalize, verdicts
 from cinelake.schemas import MESSAGE_KEY
 from cinelake.session import cached
-from cinelake.streaming.runner import drain_batches
+from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 
 CONSUMER_BUDGET = 55.0
@@ -29,7 +30,7 @@ def ingest(
         with cached(condense(batch)) as condensed:
             _load(condensed, warehouse)
 
-    return drain_batches(messages, handle, warehouse.checkpoint("ingest"), budget)
+    return drain(messages, handle, warehouse.checkpoint("ingest"), budget)
 
 
 def ingest_and_acknowledge(
@@ -44,7 +45,7 @@ def ingest_and_acknowledge(
         sent = warehouse.acks.read_near(batch.select(*MESSAGE_KEY))
         warehouse.acks.send(acks.join(sent, MESSAGE_KEY, "left_anti"))
 
-    return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)
+    return drain(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)
 
 
 def ingest_and_refresh(
@@ -63,7 +64,7 @@ def ingest_and_refresh(
                 warehouse.media.upsert(titles, delete_where=is_rejected())
                 warehouse.rejected_records.upsert(verdicts(titles), delete_where=~is_rejected())
 
-    return drain_batches(messages, handle, warehouse.checkpoint("ingest_and_refresh"), budget)
+    return drain(messages, handle, warehouse.checkpoint("ingest_and_refresh"), budget)
 
 
 def route(
@@ -76,7 +77,7 @@ def route(
         decoded = decode(routed.unseen(batch)).withColumn("id", F.when(is_accepted(), F.col("id")))
         routed.append(decoded.select(*batch.columns, "reason", "id", "route"))
 
-    return drain_batches(messages, handle, warehouse.checkpoint("route"), budget)
+    return drain(messages, handle, warehouse.checkpoint("route"), budget)
 
 
 def _load(condensed: DataFrame, warehouse: Warehouse) -> None:

@@ -18,7 +18,7 @@ from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, sendi
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
 from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable, Table
-from cinelake.streaming.runner import drain_batches
+from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 
 BLOCK_BITS = 10
@@ -65,7 +65,7 @@ def hourly_traffic(
     )
     keys = ["hour_start", "route", "msg_partition", "block"]
     table = KeyedTable(warehouse.spark, warehouse.path("hourly_traffic"), BLOCK_TRAFFIC, keys)
-    drain_batches(blocks, table.upsert, warehouse.checkpoint("hourly_traffic"), budget)
+    drain(blocks, table.upsert, warehouse.checkpoint("hourly_traffic"), budget)
     totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
     return table.read().groupBy("hour_start", "route").agg(*totals)
 
@@ -93,7 +93,7 @@ def new_titles(
             *MESSAGE_KEY,
         )
     )
-    drain_batches(sightings, record, warehouse.checkpoint("new_titles"), budget)
+    drain(sightings, record, warehouse.checkpoint("new_titles"), budget)
     return table.read().select("id", F.col("sent_at").alias("first_sent_at"), "title")
 
 
@@ -129,7 +129,7 @@ def genre_ratings(
             F.when(has_genres, _versioned(records.genres_of(record))).alias("genres"),
         )
     )
-    drain_batches(changes, update, warehouse.checkpoint("genre_ratings"), budget)
+    drain(changes, update, warehouse.checkpoint("genre_ratings"), budget)
     return figures.read()
 
 
@@ -156,7 +156,7 @@ def producer_runs(
 
     sent = F.unix_micros("sent_at").alias("sent_micros")
     stream = decode(messages).where(is_accepted()).select(*MESSAGE_KEY, *TITLE_KEY, sent)
-    drain_batches(stream, update, warehouse.checkpoint("producer_runs"), budget)
+    drain(stream, update, warehouse.checkpoint("producer_runs"), budget)
     return runs.read()
 
 

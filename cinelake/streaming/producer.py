@@ -7,7 +7,7 @@ from cinelake.operators.frames import union_all
 from cinelake.operators.pages import page_messages, pages_of
 from cinelake.schemas import PAGE_KEY
 from cinelake.sources.topic import Topic
-from cinelake.streaming.runner import drain_batches
+from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 
 PRODUCER_BUDGET = 30.0
@@ -32,4 +32,4 @@ def follow_feeds(
         fresh = pages.dropDuplicates(PAGE_KEY).join(published, PAGE_KEY, "left_anti")
         topic.send(page_messages(fresh))
 
-    return drain_batches(union_all(feeds), publish, warehouse.checkpoint("follow_feeds"), budget)
+    return drain(union_all(feeds), publish, warehouse.checkpoint("follow_feeds"), budget)

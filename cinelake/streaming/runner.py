@@ -1,47 +1,58 @@
 """Running a stream as a scheduled task: up to the present, or for a limited time."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-POLL_SECONDS = 0.02
+POLL_SECONDS = 0.05
+# With this interval a query runs one batch and then sleeps, so stopping it interrupts nothing.
+# The ``once`` trigger would ignore the source's limit on the size of a batch.
+ONE_BATCH = "36500 days"
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, budget: float | None = None) -> bool:
-    """Process the input that is there now, and return whether all of it was processed.
-
-    After ``budget`` seconds the batch under way is finished and the stream stops, so every run
-    makes progress. The next run goes on from ``checkpoint``. A batch that fails raises here and
-    is not committed.
-    """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        if budget is None:
-            query.awaitTermination()
-            return True
-        if query.awaitTermination(max(budget, POLL_SECONDS)):
-            return True
-        committed = _last_batch(query)
-        while not query.awaitTermination(POLL_SECONDS):
-            if _last_batch(query) != committed:
-                return bool(query.awaitTermination(5 * POLL_SECONDS))
-        return True
-    finally:
-        query.stop()
-
-
-def drain_batches(
+def drain(
     stream: DataFrame,
     handle: Callable[[DataFrame], None],
     checkpoint: str,
     budget: float | None = None,
 ) -> bool:
-    """``drain`` into ``handle``, which must do no harm when it is given a batch again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return drain(writer, checkpoint, budget)
+    """Give a stream's batches to ``handle``, and return whether it is known to have caught up.
 
+    Once ``budget`` seconds have passed, no further batch is begun. None is cut short, so every
+    run makes progress, and the next goes on from ``checkpoint``. A batch that fails raises here
+    and is not committed, so ``handle`` must do no harm when it is given a batch again.
+    """
+    handled = []
 
-def _last_batch(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return progress["batchId"] if progress else None
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch)
+        handled.append(batch_id)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(run_batch)
+    if budget is None:
+        with _running(writer.trigger(availableNow=True)) as query:
+            query.awaitTermination()
+        return True
+
+    deadline = time.monotonic() + budget
+    while True:
+        handled.clear()
+        with _running(writer.trigger(processingTime=ONE_BATCH)) as query:
+            while query.lastProgress is None:
+                if query.awaitTermination(POLL_SECONDS):
+                    return False
+        if not handled or time.monotonic() >= deadline:
+            return not handled
+
+
+@contextmanager
+def _running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    query = writer.start()
+    try:
+        yield query
+    finally:
+        query.stop()

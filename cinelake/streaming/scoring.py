@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cinelake.ml.bundle import load_bundle
 from cinelake.sources.appends import AppendTable
-from cinelake.streaming.runner import drain_batches
+from cinelake.streaming.runner import drain
 
 PREDICTIONS = "request_id bigint, received_at timestamp, predicted string"
 
@@ -20,5 +20,5 @@ def score_synopses(
     def score(batch: DataFrame) -> None:
         table.append(classifier.predict(table.unseen(batch), "synopsis").drop("synopsis"))
 
-    drain_batches(synopses, score, f"{output}/checkpoint", budget)
+    drain(synopses, score, f"{output}/checkpoint", budget)
     return table.read()

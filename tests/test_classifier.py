@@ -205,6 +205,18 @@ def test_one_label_or_no_words_still_give_a_model(spark, rows):
     assert {row.predicted for row in fit(examples).predict(examples).collect()} == {"Drama"}
 
 
+def test_labels_beyond_the_commonest_are_learned_but_never_predicted(spark, tmp_path):
+    common = [("a", "ghost", "Horror"), ("b", "joke", "Comedy")] * 3
+    examples = frame(spark, common + [("c", "noise", f"junk {n}") for n in range(30)], EXAMPLES)
+    with training_set(examples, 256, max_labels=2) as training:
+        assert training.vectors.count() == 36
+        save_bundle(spark, training.fit(Settings()), tmp_path)
+    scored = load_bundle(spark, tmp_path).predict(examples)
+    predicted = dict(scored.select("text", "predicted").collect())
+    assert (predicted["ghost"], predicted["joke"]) == ("Horror", "Comedy")
+    assert predicted["noise"] in ("Horror", "Comedy")
+
+
 def test_no_examples_is_a_clear_error(spark):
     with pytest.raises(NoExamples):
         fit(frame(spark, [], EXAMPLES))

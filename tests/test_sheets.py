@@ -11,7 +11,7 @@ from cinelake.operators.genres import GenreLookup
 from cinelake.plans.sheets import scan_training_csv
 from cinelake.schemas import GENRE_NAMES, RAW_COLLECTION, SHEET_FILES, STORED_MEDIA
 from cinelake.sources.dataset import load
-from cinelake.sources.dumps import read_media_dump, write_media_dump
+from cinelake.sources.dumps import read_media_dump
 from cinelake.sources.sheets import HEADER, SheetExport, parse_sheet_files, read_sheet_files
 from tests.support import assert_rows, frame, rows_of
 
@@ -115,7 +115,8 @@ def test_a_dump_reads_back_unchanged_and_a_missing_one_is_empty(spark, odd_dir,
     media = load(spark, odd_dir, "media")
     missing = read_media_dump(spark, tmp_path / "dump")
     assert (missing.dtypes, missing.count()) == (media.drop("store_id").dtypes, 0)
-    write_media_dump(media, tmp_path / "dump")
+    documents = [row.asDict() for row in media.withColumnRenamed("store_id", "_id").collect()]
+    (tmp_path / "dump").write_text("\n".join(map(json.dumps, documents)))
     assert_rows(read_media_dump(spark, tmp_path / "dump"), rows_of(media.drop("store_id")))
 
 

@@ -13,7 +13,7 @@ from cinelake.sources.dataset import TABLES, table_path
 from cinelake.sources.parquet import stream_parquet
 from cinelake.sources.tables import KeyedTable
 from cinelake.streaming import consumers, monitors
-from cinelake.streaming.runner import drain_batches
+from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 from tests.odd_dataset import odd_tables, write_dataset
 from tests.support import assert_rows, at, land, message, record, sql_rows
@@ -72,8 +72,8 @@ def test_a_time_budget_ends_between_batches_and_the_next_run_resumes(spark, tmp_
         seen.append(batch.first().msg_offset)
 
     def run(budget):
-        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, files_per_batch=1)
-        return drain_batches(stream, slowly, str(tmp_path / "checkpoint"), budget)
+        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, budget=0)
+        return drain(stream, slowly, str(tmp_path / "checkpoint"), budget)
 
     assert run(budget=0) is False
     assert len(seen) == 1
@@ -87,7 +87,7 @@ def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_pat
         land(tmp_path / "topic", [message(n, ever_older)], MESSAGES)
     outcomes = []
     while True not in outcomes:
-        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, files_per_batch=1)
+        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, budget=0)
         outcomes.append(consumers.ingest(stream, Warehouse(spark, tmp_path), budget=0))
         assert len(outcomes) <= 4
     assert outcomes[:2] == [False, False]
@@ -95,6 +95,15 @@ def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_pat
     assert json.loads(doc) == record(1, f0=0, f1=1, f2=2, last=0)
 
 
+def test_a_stream_with_state_loses_nothing_when_its_budget_ends(spark, tmp_path):
+    for n in range(2):
+        land(tmp_path / "topic", [message(n, b"abc")], MESSAGES)
+    for seen in (1, 2):
+        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES, budget=0)
+        hours = monitors.hourly_traffic(stream, Warehouse(spark, tmp_path), budget=0)
+        assert_rows(hours, [(at(0), "quarantine", seen, 3 * seen)])
+
+
 def test_a_message_is_acknowledged_only_after_it_is_stored(spark, tmp_path, monkeypatch):
     land(tmp_path / "topic", [message(0, {"id": 4})], MESSAGES)
     stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
