@@ -40,7 +40,8 @@ def batch_limit(spark: SparkSession, budget: float | None, per_core_second: int)
 
 def file_stream(spark: SparkSession, schema: str, budget: float | None = None) -> DataStreamReader:
     limit = batch_limit(spark, budget, BYTES_PER_CORE_SECOND)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+    # By default Spark ignores a new file that is dated a week before the newest it has seen.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def stream_parquet(

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import json
+import os
 import random
 import time
 from pathlib import Path
@@ -81,6 +82,15 @@ def test_a_time_budget_ends_between_batches_and_the_next_run_resumes(spark, tmp_
     assert sorted(seen) == [0, 1, 2, 3]
 
 
+def test_a_file_that_lands_with_an_old_time_of_change_is_still_read(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for n, changed in enumerate([time.time(), time.time() - 90 * 86_400]):
+        land(tmp_path / "topic", [message(n, None)], MESSAGES)
+        os.utime(tmp_path / "topic" / f"part-{n}.parquet", (changed, changed))
+        consumers.route(stream_parquet(spark, tmp_path / "topic", MESSAGES), warehouse)
+    assert warehouse.routed.read().count() == 2
+
+
 def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_path):
     for n in range(3):
         ever_older = record(1, stamp=-n, **{f"f{n}": n, "last": n})
