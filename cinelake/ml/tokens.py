@@ -1,18 +1,16 @@
 """Examples as fixed-length subword ids, the form in which a transformer takes them."""
 
 import base64
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.ml.examples import label_index
+from cinelake.sources.vocabulary import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-MAX_VOCABULARY_BYTES = 64 * 2**20
 
 
 def encode_examples(
@@ -24,9 +22,7 @@ def encode_examples(
     folder that ``TOKENIZER_DIR`` names. The first id after its ranks marks the start and the end
     of a text and pads it. A text with too many tokens is cut so that the end marker still fits.
     """
-    ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
-    if len(ranks) > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"A vocabulary of {len(ranks)} bytes is too large to broadcast")
+    ranks = read_vocabulary(vocabulary, DEFAULT_VOCABULARY)
     marker = F.lit(len(ranks.split()) // 2)
     used = F.size("tokens") + 2
     after_text = F.array_repeat(marker, max_len - used + 1)

@@ -14,6 +14,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme and host of the file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def child(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -65,10 +70,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small new file; an existing one is an error."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
