@@ -1,23 +1,34 @@
 """Training the genre classifier, and scoring with a saved one."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.jobs.export import export_sheet
 from cinelake.ml import metrics, tuning
 from cinelake.ml.bundle import find_bundle, load_bundle, save_bundle
-from cinelake.ml.classifier import Classifier, NoExamples, Settings, fit, training_set
+from cinelake.ml.classifier import (
+    HASH_BITS,
+    Classifier,
+    NoExamples,
+    Settings,
+    fit,
+    training_set,
+    with_words,
+)
 from cinelake.ml.examples import TEST, TRAIN, example_text, hold_out, sheet_examples, with_split
-from cinelake.operators.frames import union_all
+from cinelake.operators.frames import from_values, union_all
 from cinelake.operators.genres import GenreLookup
+from cinelake.session import materialize
 from cinelake.sources.tables import save
 
 log = logging.getLogger(__name__)
 
 FILL = "fill"
+RETRAINING_DEFAULTS = Settings(max_len=256)
 
 
 @dataclass(frozen=True)
@@ -26,42 +37,92 @@ class ReadyModel:
     was_trained: bool
 
 
-def tune(examples: DataFrame, model_dir: str, trials: int = tuning.TRIALS) -> list[tuning.Trial]:
-    """Search for settings, fit all ``examples`` with the best, and save that model."""
-    results = tuning.search(examples, trials)
-    classifier = fit(examples, tuning.best_trial(results).settings)
+def tune(
+    examples: DataFrame,
+    model_dir: str,
+    trials: int = tuning.TRIALS,
+    max_lens: Sequence[int | None] = tuning.MAX_LENS,
+    hash_bits: int = HASH_BITS,
+) -> list[tuning.Trial]:
+    """Search for settings, fit all ``examples`` with the best, and save that model.
+
+    If the examples are so few that the search has none to fit, the default settings are used.
+    """
+    try:
+        results = tuning.search(examples, trials, max_lens, hash_bits)
+        settings = tuning.best_trial(results).settings
+    except NoExamples:
+        results, settings = [], Settings(hash_bits=hash_bits)
+    classifier = fit(examples, settings)
     for number, loss in enumerate(classifier.losses, start=1):
-        log.info("Pass %d with %s: training loss %.4f", number, classifier.settings, loss)
+        log.info("Pass %d with %s: training loss %.4f", number, settings, loss)
     save_bundle(examples.sparkSession, classifier, model_dir)
     return results
 
 
-def train(sheet: DataFrame, model_dir: str, output: str, trials: int = tuning.TRIALS) -> DataFrame:
+def train(
+    sheet: DataFrame,
+    model_dir: str,
+    output: str,
+    trials: int = tuning.TRIALS,
+    max_lens: Sequence[int | None] = tuning.MAX_LENS,
+    hash_bits: int = HASH_BITS,
+) -> DataFrame:
     """Tune and save a classifier on a flat title sheet, and test it on rows it has never seen.
 
     The model that is tested is the one read back from ``model_dir``. Its choice for every
-    example is stored as ``output/predictions`` and returned; ``output/report`` gets its scores.
+    example is stored as ``output/predictions`` and returned; ``output/report`` gets its scores
+    and ``output/losses`` the loss of each pass. Without a training row, nothing is saved or
+    predicted.
     """
-    examples = with_split(sheet_examples(sheet))
-    tune(examples.where(F.col("split") == TRAIN), model_dir, trials)
-    scored = load_bundle(sheet.sparkSession, model_dir).predict(examples)
-    predictions = save(scored.drop("text"), f"{output}/predictions")
-    tested = metrics.confusion_counts(predictions.where(F.col("split") == TEST))
-    save(metrics.classification_report(tested), f"{output}/report")
-    return predictions
+    spark, examples = sheet.sparkSession, with_split(sheet_examples(sheet))
+    try:
+        tune(examples.where(F.col("split") == TRAIN), model_dir, trials, max_lens, hash_bits)
+    except NoExamples:
+        return _unscored(examples).drop("text")
+    classifier = load_bundle(spark, model_dir)
+    save(loss_table(spark, classifier.losses), f"{output}/losses")
+    return _test(classifier, examples, output)
 
 
-def validate_epochs(examples: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The hold-out scores of every label after each epoch of one training run."""
+def retrain(
+    sheet: DataFrame, model_dir: str, output: str, settings: Settings = RETRAINING_DEFAULTS
+) -> DataFrame:
+    """Like ``train``, with the given settings in place of a search, and a report on each epoch.
+
+    ``output/epoch_losses`` gets the training loss and ``output/epoch_scores`` the hold-out scores
+    of every label. An earlier search's best settings are those of the bundle that it saved.
+    """
+    spark, examples = sheet.sparkSession, with_split(sheet_examples(sheet))
+    try:
+        classifiers, scores = fit_and_validate(examples, settings)
+    except NoExamples:
+        return _unscored(examples).drop("text")
+    save_bundle(spark, classifiers[-1], model_dir)
+    losses = [classifier.losses[-1] if classifier.losses else None for classifier in classifiers]
+    save(loss_table(spark, losses, "epoch"), f"{output}/epoch_losses")
+    save(scores, f"{output}/epoch_scores")
+    return _test(load_bundle(spark, model_dir), examples, output)
+
+
+def fit_and_validate(
+    examples: DataFrame, settings: Settings = Settings()
+) -> tuple[list[Classifier], DataFrame]:
+    """The classifier after each epoch of one training run, and every label's hold-out scores."""
     known, test = hold_out(examples)
-    with training_set(known, settings.max_len) as training:
+    with training_set(known, settings.hash_bits) as training:
         classifiers = training.fit_by_epoch(settings)
+    worded = materialize(with_words(test, "text", settings.hash_bits).drop("text"))
     scored = [
-        classifier.predict(test).withColumn("epoch", F.lit(epoch))
+        classifier.predict_from_words(worded).withColumn("epoch", F.lit(epoch))
         for epoch, classifier in enumerate(classifiers, start=1)
     ]
     scores = metrics.class_scores(metrics.confusion_counts(union_all(scored), ["epoch"]), ["epoch"])
-    return scores.select("epoch", "label", "support", *metrics.SCORES)
+    return classifiers, scores.select("epoch", "label", "support", *metrics.SCORES)
+
+
+def loss_table(spark: SparkSession, losses: Sequence[float], step: str = "pass_no") -> DataFrame:
+    return from_values(spark, list(enumerate(losses, start=1)), f"{step} int, loss double")
 
 
 def predict(synopses: DataFrame, model_dir: str, output: str) -> DataFrame:
@@ -71,18 +132,32 @@ def predict(synopses: DataFrame, model_dir: str, output: str) -> DataFrame:
     return save(scored.select("request_id", "predicted").distinct(), output)
 
 
-def ensure_model(media: DataFrame, genre_names: DataFrame, model_dir: str) -> ReadyModel:
-    """Load the model in ``model_dir``; without a complete one, export ``media`` and train first."""
-    spark = media.sparkSession
+def ensure_model(
+    media: DataFrame,
+    genre_names: DataFrame,
+    model_dir: str,
+    trials: int = tuning.TRIALS,
+    settings: Settings | None = None,
+) -> ReadyModel:
+    """Load the model in ``model_dir``; without a complete one, export ``media`` and train first.
+
+    Training reads the export. It searches for settings on whole texts unless ``settings`` are
+    given, and stores its predictions, losses and report in ``model_dir/training``.
+    """
+    spark, output = media.sparkSession, f"{model_dir}/training"
     missing = find_bundle(spark, model_dir) is None
     if missing:
         sheet = export_sheet(media, GenreLookup(genre_names), f"{model_dir}/export")
-        training, _ = hold_out(sheet_examples(sheet))
-        save_bundle(spark, fit(training), model_dir)
+        if settings is None:
+            train(sheet, model_dir, output, trials, tuning.WHOLE_TEXTS)
+        else:
+            retrain(sheet, model_dir, output, settings)
     return ReadyModel(load_bundle(spark, model_dir), was_trained=missing)
 
 
-def fill_genres(media: DataFrame, lookup: GenreLookup, output: str) -> DataFrame:
+def fill_genres(
+    media: DataFrame, lookup: GenreLookup, output: str, settings: Settings = Settings()
+) -> DataFrame:
     """Learn from the titles that have a genre, and store a proposal for each that has none.
 
     Returns the ``label``, ``split`` and ``predicted`` genre of all titles, so that the held-out
@@ -92,9 +167,21 @@ def fill_genres(media: DataFrame, lookup: GenreLookup, output: str) -> DataFrame
     texts = lookup.for_analysis(media).select("id", example_text().alias("text"), label)
     titles = with_split(texts).withColumn("split", F.nvl2("label", "split", F.lit(FILL)))
     try:
-        scored = fit(titles.where(F.col("split") == TRAIN)).predict(titles)
+        scored = fit(titles.where(F.col("split") == TRAIN), settings).predict(titles)
     except NoExamples:
-        scored = titles.withColumn("predicted", F.lit(None).cast("string"))
+        scored = _unscored(titles)
     proposals = scored.where(F.col("split") == FILL).select("id", F.col("predicted").alias("genre"))
     save(proposals, output)
     return scored.drop("text")
+
+
+def _test(classifier: Classifier, examples: DataFrame, output: str) -> DataFrame:
+    predictions = save(classifier.predict(examples).drop("text"), f"{output}/predictions")
+    tested = metrics.confusion_counts(predictions.where(F.col("split") == TEST))
+    save(metrics.classification_report(tested), f"{output}/report")
+    return predictions
+
+
+def _unscored(rows: DataFrame) -> DataFrame:
+    log.warning("There is no example to train on")
+    return rows.withColumn("predicted", F.lit(None).cast("string"))

@@ -1,6 +1,9 @@
-"""A softmax classifier over the words of a text, fitted and applied with MLlib."""
+"""A softmax classifier over the words of a text, fitted and applied with MLlib.
+
+Every word and every label is learned, however rare. Words are hashed, which bounds the model:
+it has one weight for each label and each hash value that occurs.
+"""
 
-import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,11 +24,9 @@ from cinelake.session import cached
 from cinelake.sources.parquet import spread
 
 PASSES_PER_EPOCH = 2
-# The weights, one per word and label, go to every task in every pass. These bound them.
-MAX_LABELS = 256
-MAX_WEIGHTS = 2**23
-# Rarer words are mostly names, which the model would only learn by heart.
-MIN_WORD_SHARE = 0.002
+HASH_BITS = 17
+# The weights go to every task in every pass. A model with more is refused, never cut down.
+MAX_WEIGHTS = 2**24
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 _START = "<s>"
@@ -36,13 +37,27 @@ class NoExamples(ValueError):
     """There is nothing to learn from."""
 
 
+class ModelTooLarge(ValueError):
+    """The labels and words need more than ``MAX_WEIGHTS`` weights."""
+
+
 @dataclass(frozen=True)
 class Settings:
-    """``max_len`` is the number of words of a text that count, in training and in scoring."""
+    """How a classifier is trained, and how it reads texts from then on.
+
+    With ``max_len``, only that many words of a text count; by default all do. Words are hashed
+    into ``2 ** hash_bits`` features.
+    """
 
-    max_len: int = 256
+    max_len: int | None = None
     epochs: int = 3
     regularization: float = 0.03
+    hash_bits: int = HASH_BITS
+
+    def __post_init__(self):
+        sizes = [self.epochs, self.hash_bits, 1 if self.max_len is None else self.max_len]
+        if min(sizes) < 1 or self.hash_bits > 24 or self.regularization < 0:
+            raise ValueError(f"Out of range: {self}")
 
 
 @dataclass(frozen=True)
@@ -55,18 +70,22 @@ class Classifier:
 
     def predict(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add the best-scoring label as ``predicted``, to a table or a stream."""
-        worded = _cut(_with_words(rows, text), self.settings.max_len)
-        return self.model.transform(worded).select(*rows.columns, "predicted")
+        scored = self.predict_from_words(with_words(rows, text, self.settings.hash_bits))
+        return scored.select(*rows.columns, "predicted")
+
+    def predict_from_words(self, worded: DataFrame) -> DataFrame:
+        """Like ``predict``, for rows that several models share after one ``with_words``."""
+        return self.model.transform(_cut(worded, self.settings.max_len)).drop(_WORDS, _FEATURES)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples as cached word vectors, on which any number of models can be fitted."""
+    """Examples as cached hashed words, on which any number of models can be fitted."""
 
-    vectors: DataFrame
+    worded: DataFrame
     vocabulary: CountVectorizerModel
     labels: list[str]
-    max_len: int
+    hash_bits: int
 
     def fit(self, settings: Settings) -> Classifier:
         passes = settings.epochs * PASSES_PER_EPOCH
@@ -82,6 +101,8 @@ class TrainingSet:
     def _descend(
         self, settings: Settings, passes: int, start: LogisticRegressionModel | None = None
     ) -> LogisticRegressionModel:
+        if settings.hash_bits != self.hash_bits:
+            raise ValueError(f"This training set was hashed to {self.hash_bits} bits")
         regression = LogisticRegression(
             family="multinomial",
             maxIter=passes,
@@ -96,68 +117,50 @@ class TrainingSet:
         if start is not None:
             # Only the JVM side of the estimator offers a warm start.
             regression._java_obj.setInitialModel(start._java_obj)
-        return regression.fit(self._vectors_at(settings.max_len))
-
-    def _vectors_at(self, max_len: int) -> DataFrame:
-        """The vectors for a shorter ``max_len``; only texts that exceed it are counted again."""
-        if max_len > self.max_len:
-            raise ValueError(f"This training set holds only {self.max_len} words of each text")
-        if max_len == self.max_len:
-            return self.vectors
-        too_long = F.size(_WORDS) > max_len + 1
-        shortened = _cut(self.vectors.where(too_long).drop(_FEATURES), max_len)
-        return self.vectors.where(~too_long).unionByName(self.vocabulary.transform(shortened))
+        return regression.fit(self.vocabulary.transform(_cut(self.worded, settings.max_len)))
 
     def _classifier(self, settings: Settings, fits: list[LogisticRegressionModel]) -> Classifier:
-        if fits[-1].numClasses > len(self.labels):
-            # A class's probability is divided by its threshold, so the pooled one cannot win.
-            fits[-1].setThresholds([1.0] * len(self.labels) + [sys.float_info.max])
         names = IndexToString(inputCol=_CHOICE, outputCol="predicted", labels=self.labels)
         losses = [loss for fitted in fits for loss in fitted.summary.objectiveHistory[1:]]
         return Classifier(PipelineModel([self.vocabulary, fits[-1], names]), settings, losses)
 
 
 @contextmanager
-def training_set(
-    examples: DataFrame, max_len: int, max_labels: int = MAX_LABELS
-) -> Iterator[TrainingSet]:
-    """Learn the labels and the vocabulary of ``text`` and ``label``, for a ``with`` block.
-
-    Dirty genre text makes no end of labels. Those beyond the ``max_labels`` commonest are learned
-    as one further class, which is never predicted.
-    """
+def training_set(examples: DataFrame, hash_bits: int = HASH_BITS) -> Iterator[TrainingSet]:
+    """Learn the labels and the features of ``text`` and ``label``, for a ``with`` block."""
     texts = spread(examples.select("text", "label"), ["text"])
-    with cached(_cut(_with_words(texts, "text"), max_len).select(_WORDS, "label")) as worded:
-        by_size = worded.groupBy("label").count().orderBy(F.desc("count"), "label")
-        commonest = [row.label for row in by_size.head(max_labels + 1)]
-        if not commonest:
+    with cached(with_words(texts, "text", hash_bits).drop("text")) as worded:
+        names = worded.select("label").distinct()
+        classes = names.count()
+        if not classes:
             raise NoExamples("A classifier needs at least one example")
-        labels = sorted(commonest[:max_labels])
         vocabulary = CountVectorizer(
-            inputCol=_WORDS,
-            outputCol=_FEATURES,
-            binary=True,
-            minDF=MIN_WORD_SHARE,
-            vocabSize=MAX_WEIGHTS // len(labels),
+            inputCol=_WORDS, outputCol=_FEATURES, binary=True, vocabSize=2**hash_bits + 1
         ).fit(worded)
-        others = "keep" if len(commonest) > max_labels else "error"
-        classes = StringIndexerModel.from_labels(labels, "label", _CLASS, handleInvalid=others)
-        with cached(classes.transform(vocabulary.transform(worded)).drop("label")) as vectors:
-            yield TrainingSet(vectors, vocabulary, labels, max_len)
+        features = vocabulary.transform(worded).schema[_FEATURES].metadata["ml_attr"]["num_attrs"]
+        if classes * features > MAX_WEIGHTS:
+            raise ModelTooLarge(
+                f"{classes} labels and {features} features need more than {MAX_WEIGHTS} weights;"
+                " clean the labels or lower hash_bits"
+            )
+        labels = sorted(row.label for row in names.collect())
+        numbered = StringIndexerModel.from_labels(labels, "label", _CLASS).transform(worded)
+        yield TrainingSet(numbered, vocabulary, labels, hash_bits)
 
 
 def fit(examples: DataFrame, settings: Settings = Settings()) -> Classifier:
     """Learn ``label`` from ``text``."""
-    with training_set(examples, settings.max_len) as training:
+    with training_set(examples, settings.hash_bits) as training:
         return training.fit(settings)
 
 
-def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    """Add a text's lower-case words behind a start marker, which even an empty text has."""
+def with_words(rows: DataFrame, text: str = "text", hash_bits: int = HASH_BITS) -> DataFrame:
+    """Add a text's hashed lower-case words behind a start marker, which even an empty text has."""
     words = RegexTokenizer(inputCol=_TEXT, outputCol=_WORDS, pattern=_WORD, gaps=False)
-    worded = words.transform(rows.withColumn(_TEXT, F.coalesce(text, F.lit(""))))
-    return worded.withColumn(_WORDS, F.array_prepend(_WORDS, _START))
+    worded = words.transform(rows.withColumn(_TEXT, F.coalesce(text, F.lit("")))).drop(_TEXT)
+    hashes = F.transform(_WORDS, lambda word: F.pmod(F.hash(word), F.lit(2**hash_bits)))
+    return worded.withColumn(_WORDS, F.array_prepend(hashes.cast("array<string>"), _START))
 
 
-def _cut(worded: DataFrame, max_len: int) -> DataFrame:
-    return worded.withColumn(_WORDS, F.slice(_WORDS, 1, max_len + 1))
+def _cut(worded: DataFrame, max_len: int | None) -> DataFrame:
+    return worded if max_len is None else worded.withColumn(_WORDS, F.slice(_WORDS, 1, max_len + 1))

@@ -2,22 +2,24 @@
 
 import json
 import random
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.ml.classifier import Settings, training_set
+from cinelake.ml.classifier import HASH_BITS, Settings, training_set, with_words
 from cinelake.ml.examples import SEED, hold_out
 from cinelake.ml.metrics import accuracy
 from cinelake.operators.frames import from_values
-from cinelake.session import concurrently
+from cinelake.session import cached, concurrently
 
 TRIALS = 3
 PARALLEL_TRIALS = 4
 
 # The search space.
 MAX_LENS = (128, 256, 512)
+WHOLE_TEXTS = (None,)
 EPOCHS = (2, 3, 4, 5)
 LOG10_REGULARIZATION = (-3.0, -0.5)
 
@@ -29,16 +31,24 @@ class Trial:
     accuracy: float
 
 
-def search(examples: DataFrame, trials: int = TRIALS, seed: int = SEED) -> list[Trial]:
+def search(
+    examples: DataFrame,
+    trials: int = TRIALS,
+    max_lens: Sequence[int | None] = MAX_LENS,
+    hash_bits: int = HASH_BITS,
+    seed: int = SEED,
+) -> list[Trial]:
     """Try ``trials`` random settings on one split of ``examples`` into fitting and validation."""
     if trials < 1:
         raise ValueError("A search needs at least one trial")
     fitting, validation = hold_out(examples, seed=seed + 1)
-    candidates = draw_settings(trials, seed)
-    with training_set(fitting, max(settings.max_len for settings in candidates)) as training:
+    candidates = draw_settings(trials, max_lens, hash_bits, seed)
+    worded = with_words(validation.select("text", "label"), "text", hash_bits).drop("text")
+    with training_set(fitting, hash_bits) as training, cached(worded):
 
         def run(number: int, settings: Settings) -> Trial:
-            return Trial(number, settings, accuracy(training.fit(settings).predict(validation)))
+            scored = training.fit(settings).predict_from_words(worded)
+            return Trial(number, settings, accuracy(scored))
 
         runs = [partial(run, *numbered) for numbered in enumerate(candidates)]
         return concurrently(examples.sparkSession, runs, PARALLEL_TRIALS)
@@ -61,13 +71,16 @@ def trial_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     return from_values(spark, rows, schema)
 
 
-def draw_settings(count: int, seed: int = SEED) -> list[Settings]:
+def draw_settings(
+    count: int, max_lens: Sequence[int | None], hash_bits: int, seed: int
+) -> list[Settings]:
     draw = random.Random(seed)
     return [
         Settings(
-            max_len=draw.choice(MAX_LENS),
+            max_len=draw.choice(max_lens),
             epochs=draw.choice(EPOCHS),
             regularization=10 ** draw.uniform(*LOG10_REGULARIZATION),
+            hash_bits=hash_bits,
         )
         for _ in range(count)
     ]

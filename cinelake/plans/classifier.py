@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from cinelake.jobs import model
 from cinelake.ml import examples, metrics, tuning
-from cinelake.ml.bundle import save_bundle
-from cinelake.ml.classifier import fit
+from cinelake.ml.bundle import find_bundle, load_bundle, save_bundle
+from cinelake.ml.classifier import Settings, fit
 from cinelake.ml.tokens import encode_examples
-from cinelake.operators.frames import from_values
+from cinelake.operators.frames import union_all
 from cinelake.operators.genres import GenreLookup
 from cinelake.session import scratch_folder
 from cinelake.sources.dataset import load, stream
 from cinelake.streaming.scoring import score_synopses
 
 RUN_EPOCH = ["run_id", "epoch"]
+EXAMPLE_SETTINGS = Settings(max_len=512, epochs=5)
+# Only the opening of a submitted synopsis counts.
+REQUEST_SETTINGS = Settings(max_len=256)
 
 
 def prepare_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +43,13 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the default settings, and list the training loss after each pass."""
-    losses = fit(_training_examples(spark, data_dir)).losses
-    return from_values(spark, list(enumerate(losses, start=1)), "pass_no int, loss double")
+    return model.loss_table(spark, fit(_training_examples(spark, data_dir)).losses)
 
 
 def validate_each_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train for three epochs, and score the hold-out per genre after each."""
-    return model.validate_epochs(prepare_training_examples(spark, data_dir))
+    _, scores = model.fit_and_validate(prepare_training_examples(spark, data_dir))
+    return scores
 
 
 def tune_classifier(spark: SparkSession, data_dir: str, trials: int = tuning.TRIALS) -> DataFrame:
@@ -62,6 +65,20 @@ def train_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(load(spark, data_dir, "title_sheet"), f"{folder}/model", folder)
 
 
+def train_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retraining job with its defaults and with given settings; each model's choices."""
+    sheet, runs = load(spark, data_dir, "title_sheet"), []
+    for name, settings in [("default", model.RETRAINING_DEFAULTS), ("given", EXAMPLE_SETTINGS)]:
+        folder = scratch_folder(spark, "retraining")
+        predictions = model.retrain(sheet, f"{folder}/model", folder, settings)
+        if find_bundle(spark, f"{folder}/model"):
+            settings = load_bundle(spark, f"{folder}/model").settings
+        saved = F.lit(settings.epochs).alias("epochs"), F.lit(settings.max_len).alias("max_len")
+        run = F.lit(name).alias("run")
+        runs.append(predictions.select(run, "id", "label", "split", *saved, "predicted"))
+    return union_all(runs)
+
+
 def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a classifier, then run the prediction job on the submitted synopses."""
     synopses, output = load(spark, data_dir, "synopses"), scratch_folder(spark, "predictions")
@@ -103,7 +120,7 @@ def _training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
     model_dir = scratch_folder(spark, "model")
-    save_bundle(spark, fit(prepare_training_examples(spark, data_dir)), model_dir)
+    save_bundle(spark, fit(prepare_training_examples(spark, data_dir), REQUEST_SETTINGS), model_dir)
     return model_dir
 
 

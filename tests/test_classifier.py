@@ -8,15 +8,15 @@ import pytest
 from tokenizers import Tokenizer
 
 from cinelake.jobs import model
-from cinelake.ml import metrics
+from cinelake.ml import classifier, metrics
 from cinelake.ml.bundle import find_bundle, load_bundle, save_bundle
-from cinelake.ml.classifier import NoExamples, Settings, fit, training_set
+from cinelake.ml.classifier import ModelTooLarge, NoExamples, Settings, fit, training_set
 from cinelake.ml.examples import hold_out, with_split
 from cinelake.ml.tokens import encode_examples
 from cinelake.ml.tuning import Trial, best_trial
 from cinelake.operators.genres import GenreLookup
 from cinelake.plans import classifier as plans
-from cinelake.schemas import SYNOPSES
+from cinelake.schemas import GENRE_NAMES, MEDIA, SYNOPSES
 from cinelake.sources.dataset import load
 from cinelake.sources.parquet import stream_parquet
 from cinelake.streaming.scoring import score_synopses
@@ -127,7 +127,7 @@ def test_the_loss_falls_with_every_pass(spark, sample_dir, examples):
 
 
 def test_each_epoch_goes_on_from_the_last(examples):
-    with training_set(examples, 256) as training:
+    with training_set(examples) as training:
         first, second, third = training.fit_by_epoch(Settings())
     assert third.losses[: len(second.losses)] == second.losses
     assert first.losses[-1] > second.losses[-1] > third.losses[-1]
@@ -182,7 +182,12 @@ def test_a_bundle_without_any_one_of_its_files_is_not_loaded(spark, tiny_model,
 
 def test_a_complete_bundle_is_neither_retrained_nor_rewritten(spark, odd_dir, tmp_path):
     tables = load(spark, odd_dir, "media"), load(spark, odd_dir, "genre_names")
-    assert model.ensure_model(*tables, tmp_path).was_trained
+    assert model.ensure_model(*tables, tmp_path, trials=2).was_trained
+    saved = load_bundle(spark, tmp_path)
+    assert saved.settings != Settings() and saved.settings.max_len is None
+    losses, report = (spark.read.parquet(f"{tmp_path}/training/{n}/*") for n in ("losses", "report"))
+    assert_rows(losses, enumerate(saved.losses, start=1))
+    assert report.where("kind = 'class'").count() > 0
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     assert not model.ensure_model(*tables, tmp_path).was_trained
     assert files == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
@@ -205,16 +210,55 @@ def test_one_label_or_no_words_still_give_a_model(spark, rows):
     assert {row.predicted for row in fit(examples).predict(examples).collect()} == {"Drama"}
 
 
-def test_labels_beyond_the_commonest_are_learned_but_never_predicted(spark, tmp_path):
-    common = [("a", "ghost", "Horror"), ("b", "joke", "Comedy")] * 3
-    examples = frame(spark, common + [("c", "noise", f"junk {n}") for n in range(30)], EXAMPLES)
-    with training_set(examples, 256, max_labels=2) as training:
-        assert training.vectors.count() == 36
-        save_bundle(spark, training.fit(Settings()), tmp_path)
-    scored = load_bundle(spark, tmp_path).predict(examples)
-    predicted = dict(scored.select("text", "predicted").collect())
-    assert (predicted["ghost"], predicted["joke"]) == ("Horror", "Comedy")
-    assert predicted["noise"] in ("Horror", "Comedy")
+def test_a_class_of_thirty_in_twenty_thousand_is_predicted(spark):
+    rows = [("a", f"love story {n % 50}", "Drama") for n in range(12_000)]
+    rows += [("b", f"joke story {n % 50}", "Comedy") for n in range(7_970)]
+    rows += [("c", "saddle sheriff", "Western")] * 30
+    examples = frame(spark, rows, EXAMPLES)
+    assert fit(examples).predict(examples).where("label != predicted").count() == 0
+
+
+def test_each_of_three_hundred_labels_can_be_predicted(spark):
+    examples = frame(spark, [("a", f"x{n} y{n}", f"label {n}") for n in range(300)] * 2, EXAMPLES)
+    assert fit(examples).predict(examples).where("label != predicted").count() == 0
+
+
+def test_the_three_hundredth_word_can_decide_a_proposal(spark, tmp_path):
+    def title(n, last_word, genres):
+        return f"tvmaze_{n}", "", "tvshow", "", genres, 0.0, "the " * 299 + last_word, 0, "tvmaze"
+
+    rows = [title(n, *[("ghost", ["Horror"]), ("joke", ["Comedy"])][n % 2]) for n in range(40)]
+    media = frame(spark, [*rows, title(40, "ghost", []), title(41, "joke", [])], MEDIA)
+    filled = model.fill_genres(media, GenreLookup(frame(spark, [], GENRE_NAMES)), tmp_path)
+    proposals = filled.where("split = 'fill'").select("id", "predicted")
+    assert_rows(proposals, [("tvmaze_40", "Horror"), ("tvmaze_41", "Comedy")])
+
+
+def test_a_model_that_is_too_large_is_refused_and_not_cut_down(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_WEIGHTS", 5)
+    with pytest.raises(ModelTooLarge, match="2 labels and 3 features"):
+        fit(frame(spark, [("a", "ghost", "Horror"), ("b", "joke", "Comedy")], EXAMPLES))
+
+
+def test_retraining_uses_the_default_and_the_given_settings(spark, sample_dir, examples):
+    rows = plans.train_with_settings(spark, sample_dir).collect()
+    runs = Counter((row.run, row.epochs, row.max_len) for row in rows)
+    assert runs == dict.fromkeys([("default", 3, 256), ("given", 5, 512)], examples.count())
+    for run in ("default", "given"):
+        tested = [row for row in rows if (row.run, row.split) == (run, "test")]
+        assert_beats_the_commonest_label([(row.label, row.predicted) for row in tested])
+
+
+@pytest.mark.parametrize("query", [plans.train_genre_classifier, plans.train_with_settings])
+def test_training_on_an_empty_sheet_gives_no_rows(spark, empty_dir, query):
+    result = query(spark, empty_dir)
+    assert result.collect() == [] and result.dtypes[-1] == ("predicted", "string")
+
+
+def test_a_missing_vocabulary_folder_is_a_clear_error(examples, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        encode_examples(examples)
 
 
 def test_no_examples_is_a_clear_error(spark):
