@@ -14,7 +14,7 @@ import numpy as np
 
 from cinelake.llm.support.arrays import changes, packed_bytes
 
-MAX_SYMBOL_BYTES = 8
+MAX_SYMBOL_BYTES = 10
 
 
 class Transform(NamedTuple):
@@ -32,9 +32,7 @@ def merged_suffixes(shards: Sequence[bytes], depth: int) -> tuple[np.ndarray, np
     whole symbols. It is ``depth`` exactly if they agree that far.
     """
     width = max(size for size in range(1, MAX_SYMBOL_BYTES + 1) if depth % size == 0)
-    rings = [packed_bytes(text + (text[:width] * width)[: width - 1], width) for text in shards]
-    alphabet, symbols = np.unique(np.concatenate(rings), return_inverse=True)
-    symbols = symbols.astype(np.min_scalar_type(len(alphabet)))
+    symbols = _symbols(shards, width)
     offsets = np.cumsum([0, *map(len, shards)])
     transforms = [transform(shard, width, depth) for shard in np.split(symbols, offsets[1:-1])]
     interleave, common = merge([shard.preceding for shard in transforms], depth // width)
@@ -45,13 +43,14 @@ def merged_suffixes(shards: Sequence[bytes], depth: int) -> tuple[np.ndarray, np
 def transform(symbols: np.ndarray, width: int, depth: int) -> Transform:
     """Sort one shard by prefix doubling. ``symbols`` ranks the ``width`` bytes at each offset."""
     ranks, order, known = symbols, _stable_order(symbols), width
+    offsets = np.arange(len(symbols))
     while known < depth:
-        by_second_half = (order - known) % len(order)
-        order = by_second_half[_stable_order(ranks[by_second_half])]
-        differs = changes(ranks[order]) | changes(np.roll(ranks, -known)[order])
-        ranks = np.empty(len(order), np.min_scalar_type(len(order)))
-        ranks[order] = np.cumsum(differs)
-        known *= 2
+        by_second_half = np.roll(offsets, known).take(order)
+        order = by_second_half.take(_stable_order(ranks.take(by_second_half)))
+        differs = changes(ranks.take(order)) | changes(np.roll(ranks, -known).take(order))
+        if differs.all():
+            break
+        ranks, known = _ranks(order, differs), 2 * known
     return Transform(order, np.roll(symbols, width)[order])
 
 
@@ -64,16 +63,37 @@ def merge(transforms: Sequence[np.ndarray], passes: int) -> tuple[np.ndarray, np
     symbols = np.concatenate(transforms)
     interleave = np.repeat(np.arange(len(transforms), dtype=np.uint8), list(map(len, transforms)))
     blocks, common = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.int32)
-    for _ in range(passes):
+    for done in range(passes):
         merged = _interleaved(symbols, interleave)
         order = _stable_order(merged)
         interleave = interleave.take(order)
         borders = changes(merged.take(order)) | changes(blocks.take(order))
+        if np.count_nonzero(borders) == blocks[-1]:
+            # A pass that splits no block is followed by none that does.
+            return interleave, common + (passes - done) * ~borders
         blocks = np.cumsum(borders, dtype=np.int32)
         common += ~borders
     return interleave, common
 
 
+def _symbols(shards: Sequence[bytes], width: int) -> np.ndarray:
+    """The ``width`` bytes at each offset of each ring, as a rank in the alphabet of all shards."""
+    size = min(width, 2)
+    rings = [packed_bytes(text + (text[:width] * width)[:width], size) for text in shards]
+    digits = [
+        np.concatenate([ring[at : at + len(text)] for ring, text in zip(rings, shards)], dtype="u2")
+        for at in [*range(0, width - size, size), width - size]
+    ]
+    order = np.lexsort(digits[::-1])
+    return _ranks(order, np.any([changes(digit.take(order)) for digit in digits], axis=0))
+
+
+def _ranks(order: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.min_scalar_type(len(order)))
+    ranks[order] = np.cumsum(differs, dtype=ranks.dtype)
+    return ranks
+
+
 def _interleaved(values: np.ndarray, interleave: np.ndarray) -> np.ndarray:
     """Deal out the shards' ``values``, which lie end to end, in the order of ``interleave``."""
     merged = np.empty_like(values)

@@ -41,6 +41,7 @@ from cinelake.operators.frames import union_all
 
 PIECES = "array<struct<anchor bigint, piece binary, start int>>"
 PLACE = [*DOCUMENT, "start"]
+MAX_FIRST_SEED_BYTES = 32
 WINDOWS_AT_ONCE = 2**18
 MERGE_BYTES = 48 * 2**10
 SHARDS_PER_MERGE = 4
@@ -65,7 +66,8 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte")
     rows = keyed(docs)
-    seed, *longer_seeds = sorted({max(1, min_bytes // 3), max(1, min_bytes - 8), min_bytes})
+    seed = min(MAX_FIRST_SEED_BYTES, -(-min_bytes // 3))
+    longer_seeds = [length for length in (min_bytes - 8, min_bytes) if length > seed]
     anchors = document_udf(partial(_anchors, min_bytes, seed), "array<bigint>")
     candidates = document_udf(
         partial(_candidates, min_bytes, seed), f"struct<pieces {PIECES}, bounds array<int>>"
@@ -175,11 +177,15 @@ def _all_pieces(window: int, seed: int, text: bytes) -> list:
 
 def _merge_groups(window: int, batches: Batches) -> Iterator[Columns]:
     for rows in whole_groups(batches, ["anchor"]):
-        starts = group_starts(rows, ["anchor"])
-        sizes = np.add.reduceat(pc.binary_length(rows["piece"]).to_numpy(), starts)
-        bounds = [*starts.tolist(), rows.num_rows]
-        for groups in arrays.portions(sizes, MERGE_BYTES):
-            yield _first_windows(window, rows[bounds[groups.start] : bounds[groups.stop]])
+        members = np.diff(group_starts(rows, ["anchor"]), append=rows.num_rows)
+        # Pieces that are alone in their group share no long prefixes, so their merges end early.
+        is_alone = np.repeat(members == 1, members)
+        for alike in rows.filter(is_alone), rows.filter(~is_alone):
+            starts = group_starts(alike, ["anchor"])
+            sizes = np.add.reduceat(pc.binary_length(alike["piece"]).to_numpy(), starts)
+            bounds = [*starts.tolist(), alike.num_rows]
+            for groups in arrays.portions(sizes, MERGE_BYTES):
+                yield _first_windows(window, alike[bounds[groups.start] : bounds[groups.stop]])
 
 
 def _first_windows(window: int, rows: pa.RecordBatch) -> Columns:
