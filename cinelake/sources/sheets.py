@@ -1,12 +1,17 @@
 """Title sheets as CSV: the export that training reads, and files exported by other tools."""
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.feeds import STORE_ID
 from cinelake.functions.text import to_integer, to_number
-from cinelake.operators.frames import compute_once
+from cinelake.operators.frames import compute_once, union_all
+from cinelake.sources.parquet import no_rows
 from cinelake.sources.tables import Table
 
 HEADER = [STORE_ID, *schemas.MEDIA_FIELDS]
@@ -20,6 +25,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, the last option makes the parser swallow a NUL beside a quote.
+READING = {**DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A file with line breaks in its cells is read by one task, so files are kept small.
 RECORDS_PER_FILE = 250_000
 
@@ -35,9 +42,7 @@ class SheetExport(Table):
 
     def _load(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(f"{STORE_ID} string, {schemas.TITLE_SHEET}")
-        # Left at its default, the last option makes the parser swallow a NUL beside a quote.
-        rows = reader.options(**DIALECT, multiLine=True, charToEscapeQuoteEscaping='"').csv(folder)
-        return rows.withColumnRenamed(STORE_ID, "store_id")
+        return reader.options(**READING).csv(folder).withColumnRenamed(STORE_ID, "store_id")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.withColumnRenamed("store_id", STORE_ID).select(*HEADER).write.format("csv")
@@ -45,16 +50,30 @@ class SheetExport(Table):
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose headers may differ; ``file_id`` is each file's path."""
-    files = spark.read.text(str(path), wholetext=True).select("_metadata.file_path", "value")
-    return parse_sheet_files(files.toDF("file_id", "csv_text"))
+    """Read CSV files whose headers may differ; ``file_id`` is each file's path.
+
+    The files of each header go through Spark's CSV reader, record by record. A folder that
+    ``SheetExport`` wrote stands for its newest export.
+    """
+    lines = spark.read.text(SheetExport(spark, path).folder() or str(path), lineSep="\n")
+    layouts = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "number").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path"))
+    )
+    parts = [_read_alike(spark, header, files) for header, files in layouts.collect()]
+    no_cells = no_rows(spark, ", ".join(f"{name} string" for name in ["file_id", *HEADER]))
+    return _typed(union_all([no_cells, *parts]))
 
 
 def parse_sheet_files(files: DataFrame) -> DataFrame:
     """Turn ``file_id`` and ``csv_text``, one whole file per row, into typed records.
 
-    Columns are found by each file's own header, which Spark's CSV reader cannot do. An empty
-    or missing cell is null, as is a number that cannot be read; the record stays.
+    Columns are found by each file's own header. An empty or missing cell is null, as is a number
+    that cannot be read; the record stays.
     """
     lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
     split = compute_once(files, "lines", lines)
@@ -68,8 +87,25 @@ def parse_sheet_files(files: DataFrame) -> DataFrame:
         "file_id",
         *[F.get("cells", F.col("places")[i]).alias(name) for i, name in enumerate(HEADER)],
     )
+    return _typed(named.withColumns({name: _unquote(F.col(name)) for name in HEADER}))
+
+
+def _read_alike(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """``file_id`` and the cells of ``HEADER`` as text, from files that begin with one line."""
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [""])
+    places = {name: f"cell{names.index(name)}" for name in names}
+    reader = spark.read.schema(", ".join(f"cell{place} string" for place in range(len(names))))
+    reader.options(**READING).option("lineSep", "\r\n" if header.endswith("\r") else "\n")
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in files]
+    return reader.csv(paths).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        *[F.col(places[name]).alias(name) for name in HEADER if name in places],
+    )
+
+
+def _typed(cells: DataFrame) -> DataFrame:
     return (
-        named.withColumns({name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in HEADER})
+        cells.withColumns({name: F.nullif(name, F.lit("")) for name in HEADER})
         .withColumn("rating", to_number(F.col("rating")))
         .withColumn("runtime", to_integer(F.col("runtime")).try_cast("int"))
         .withColumnRenamed(STORE_ID, "store_id")

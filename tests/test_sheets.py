@@ -67,6 +67,7 @@ def test_an_export_replaces_the_last_one_and_an_empty_one_writes_nothing(spark,
     export(["old", "older"])
     export(["new"])
     assert_rows(SheetExport(spark, tmp_path / "csv").read().select("title"), [("new",)])
+    assert_rows(read_sheet_files(spark, tmp_path / "csv").select("title"), [("new",)])
 
 
 def test_sample_files_parse_as_with_pythons_csv_module(spark, sample_dir):
@@ -111,6 +112,16 @@ def test_files_on_disk_with_a_byte_order_mark_a_stray_quote_or_a_huge_cell(spark
     )
 
 
+def test_sample_files_on_disk_read_as_with_pythons_csv_module(spark, sample_dir, tmp_path):
+    files = load(spark, sample_dir, "sheet_files").collect()
+    for file_id, text in files:
+        (tmp_path / f"sheet [{file_id}] 100%.csv").write_bytes(text.encode())
+    assert_rows(
+        read_sheet_files(spark, tmp_path).drop("file_id"),
+        [row[1:] for file in files for row in read_with_python(*file)],
+    )
+
+
 def test_a_dump_reads_back_unchanged_and_a_missing_one_is_empty(spark, odd_dir, tmp_path):
     media = load(spark, odd_dir, "media")
     missing = read_media_dump(spark, tmp_path / "dump")
