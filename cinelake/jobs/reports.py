@@ -22,17 +22,18 @@ from cinelake.sources.tables import save
 REPORT_BINS = 20
 
 
-def panels(shown: DataFrame) -> DataFrame:
-    """The dashboard's charts as one long table of ``panel``, ``item``, count and mean rating."""
-    best = catalog.top_titles(shown.select("id", "rating"))
-    genres = catalog.genre_panels(catalog.genre_totals(shown))
+def panels(cells: DataFrame, genres: DataFrame, best: DataFrame) -> DataFrame:
+    """The dashboard's charts as one long table of ``panel``, ``item``, count and mean rating.
+
+    ``cells`` counts the shown ``titles`` by year, type and rating.
+    """
     parts = [
-        _items(catalog.kpis(shown), "total", F.lit("all")),
-        _items(catalog.totals_by(shown, "release_year"), "year", F.col("release_year")),
-        _items(catalog.totals_by(shown, "type"), "type", F.col("type")),
-        _items(rating_histogram(rating_tally(shown)), "rating_bin", F.col("bin")),
+        _items(_pooled(cells), "total", F.lit("all")),
+        _items(_pooled(cells, "release_year"), "year", F.col("release_year")),
+        _items(_pooled(cells, "type"), "type", F.col("type")),
+        _items(rating_histogram(_tally(cells)), "rating_bin", F.col("bin")),
         _items(catalog.totals_by(best, "id"), "top_title", F.col("id")),
-        _items(genres, F.concat(F.lit("top_genre_"), "panel"), F.col("genre")),
+        _items(catalog.genre_panels(genres), F.concat(F.lit("top_genre_"), "panel"), F.col("genre")),
     ]
     return union_all(parts).withColumnRenamed("part", "panel")
 
@@ -42,25 +43,38 @@ def write_dashboard(
 ) -> dict[str, DataFrame]:
     """Store all that the dashboard shows, each table in a folder of its name below ``output``.
 
-    The slider ranges and the genres on offer ignore the filters. Dates and genre names are
-    resolved once; each table then reads only its two or three columns.
+    The slider ranges and the genres on offer ignore the filters. The titles are scanned three
+    times: for their counts by year, type and rating, for their genres, and for the best of them.
+    All else comes from those small results.
     """
-    view = catalog.analysis_view(media, lookup)
-    titles = materialize(view.drop("source", "release_date", "runtime"))
-    shown = filters.apply(titles)
+    spark, shown = media.sparkSession, filters.test().alias("shown")
+    titles = catalog.analysis_view(media, lookup)
+    entries = titles.select(shown, "rating", F.explode_outer("genres").alias("genre"))
+    leading = filters.apply(catalog.analysis_view(filters.narrow(media), lookup))
+    by_cell = titles.groupBy(shown, "release_year", "type", "rating")
+    scans = [
+        partial(materialize, by_cell.agg(F.count("*").alias("titles"))),
+        partial(materialize, entries.groupBy("shown", "genre").agg(*catalog.count_and_mean())),
+        partial(
+            save,
+            catalog.top_titles(leading.select("id", "title", "type", "rating")),
+            f"{output}/top_titles",
+        ),
+    ]
+    all_cells, genres, best = concurrently(spark, scans)
+    cells, genres = all_cells.where("shown"), genres.where(F.col("genre").isNotNull())
     builders = {
-        "panels": lambda: panels(shown),
-        "kpis": lambda: catalog.kpis(shown),
-        "top_titles": lambda: catalog.top_titles(shown.select("id", "title", "type", "rating")),
-        "rating_density": lambda: rating_density(rating_tally(shown)).drop("titles"),
-        "slider_ranges": lambda: catalog.slider_ranges(titles),
-        "genre_options": lambda: catalog.genre_options(titles),
+        "panels": lambda: panels(cells, genres.where("shown").drop("shown"), best),
+        "kpis": lambda: _pooled(cells),
+        "rating_density": lambda: rating_density(_tally(cells)).drop("titles"),
+        "slider_ranges": lambda: catalog.slider_ranges(all_cells),
+        "genre_options": lambda: catalog.genre_options(genres),
     }
 
     def write(name: str) -> tuple[str, DataFrame]:
         return name, save(builders[name](), f"{output}/{name}")
 
-    return dict(concurrently(media.sparkSession, [partial(write, name) for name in builders]))
+    return dict(concurrently(spark, [partial(write, name) for name in builders]), top_titles=best)
 
 
 def story(sheet: DataFrame) -> DataFrame:
@@ -93,6 +107,18 @@ def write_cube(media: DataFrame, lookup: GenreLookup, output: str) -> DataFrame:
     return save(catalog.cube(Filters().apply(catalog.analysis_view(media, lookup))), output)
 
 
+def _pooled(cells: DataFrame, *by: str) -> DataFrame:
+    """The headline figures of ``cells``, in all or for each non-null value of a column."""
+    rating, titles = F.col("rating"), F.col("titles")
+    mean = F.sum(rating * titles) / F.sum(F.when(rating.isNotNull(), titles))
+    figures = F.zeroifnull(F.sum(titles)).alias("titles"), F.zeroifnull(mean).alias("avg_rating")
+    return cells.dropna(subset=list(by)).groupBy(*by).agg(*figures, *catalog.year_span())
+
+
+def _tally(cells: DataFrame) -> DataFrame:
+    return _pooled(cells, "rating").select("rating", "titles")
+
+
 def _items(figures: DataFrame, part: Column | str, item: Column) -> DataFrame:
     labels = F.lit(part).alias("part"), item.cast("string").alias("item")
     return figures.select(*labels, "titles", "avg_rating")

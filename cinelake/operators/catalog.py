@@ -34,13 +34,25 @@ class Filters:
     years: tuple[int, int] | None = ALL_YEARS
 
     def apply(self, titles: DataFrame) -> DataFrame:
+        return titles.where(self.test())
+
+    def test(self) -> Column:
+        """True for the titles that are shown; false or null for the others."""
+        shown = F.lit(True)
         if self.min_rating is not None:
-            titles = titles.where(F.col("rating") >= self.min_rating)
+            shown &= F.col("rating") >= self.min_rating
         if self.years is not None:
-            titles = titles.where(F.col("release_year").between(*self.years))
+            shown &= F.col("release_year").between(*self.years)
         if self.genres:
-            titles = titles.where(F.arrays_overlap("genres", F.lit(list(self.genres))))
-        return titles
+            shown &= F.arrays_overlap("genres", F.lit(list(self.genres)))
+        return shown
+
+    def narrow(self, media: DataFrame) -> DataFrame:
+        """Drop media rows whose date, still as text, is outside the years. This reaches the scan."""
+        if self.years is None:
+            return media
+        first, last = (min(max(year, 0), 9999) for year in self.years)
+        return media.where(F.col("release_date").between(f"{first:04d}", f"{last:04d}-12-31"))
 
 
 def with_release_year(media: DataFrame) -> DataFrame:
@@ -88,9 +100,9 @@ def genre_totals(titles: DataFrame) -> DataFrame:
     return totals_by(titles.select(F.explode_outer("genres").alias("genre"), "rating"), "genre")
 
 
-def genre_options(titles: DataFrame) -> DataFrame:
+def genre_options(totals: DataFrame) -> DataFrame:
     """The distinct genre names, numbered from 0 in code point order."""
-    return with_positions(genre_totals(titles).select("genre"), {"pos": [F.asc("genre")]}, start=0)
+    return with_positions(totals.select("genre").distinct(), {"pos": [F.asc("genre")]}, start=0)
 
 
 def genre_ranks(totals: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def filter_titles(
     spark: SparkSession, data_dir: str, filters: Filters = EXAMPLE_FILTERS
 ) -> DataFrame:
     """The titles with a minimum rating, any of some genres, and a year in a range."""
-    shown = filters.apply(_titles(spark, data_dir))
+    media = filters.narrow(load(spark, data_dir, "media"))
+    shown = filters.apply(catalog.analysis_view(media, _lookup(spark, data_dir)))
     return shown.select("id", "title", "type", "release_year", "rating")
 
 
@@ -52,7 +53,7 @@ def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that the filter offers, in order."""
-    return catalog.genre_options(_titles(spark, data_dir))
+    return catalog.genre_options(catalog.genre_totals(_titles(spark, data_dir)))
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,18 @@ def test_filters_narrow_the_panels_but_not_the_choices_on_offer(spark, lookup, t
     assert_rows(tables["genre_options"].select("genre"), zip(["5", "Drama", "War", "drama"]))
 
 
+def test_the_dashboard_scans_the_titles_three_times(spark, lookup, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    media = frame(spark, TITLES, MEDIA).coalesce(1).mapInArrow(counted, MEDIA)
+    reports.write_dashboard(media, lookup, tmp_path)
+    assert scans.value == 3
+
+
 def test_the_dashboard_of_a_missing_table_shows_only_the_total(spark, lookup, tmp_path):
     missing = read_table(spark, tmp_path / "media", MEDIA, ["id"])
     assert_rows(
