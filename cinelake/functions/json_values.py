@@ -5,11 +5,15 @@ that a job needs. ``record[key]`` is SQL null for an absent key and a VARIANT nu
 value, so the two can be told apart.
 """
 
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinelake.functions.binding import bind
+
+_END_MARKER = secrets.token_hex(16)
 _JSON_TYPES = "VOID:null,BOOLEAN:boolean,STRING:string,ARRAY:array,OBJECT:object"
 
 
@@ -30,16 +34,6 @@ def parse_records(text: Column, keys: Sequence[str] | None, under: str | None =
     return _parse(text, f".{under}" if under else "", f"array<{record_type(keys)}>")
 
 
-def edit_record(record: Column, put: Mapping[str, Column], drop: Sequence[str] = ()) -> Column:
-    """A whole record as JSON text, with the keys of ``put`` set and those of ``drop`` removed."""
-    kept = F.map_filter(record, lambda key, _: ~key.isin(*put, *drop))
-    if not put:
-        return F.to_json(kept)
-    pairs = [part for key, value in put.items() for part in (F.lit(key), value.cast("variant"))]
-    added = F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
-    return F.to_json(F.map_concat(kept, added))
-
-
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -71,6 +65,10 @@ def member_count(value: Column) -> Column:
 
 
 def _parse(text: Column, path: str, data_type: str) -> Column:
-    # Spark ignores what follows a complete value. Nested in another, trailing text is an error.
-    nested = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(nested, f"$[0].value{path}", data_type)
+    # Spark ignores what follows a complete value. So the text is parsed as the first element of
+    # a list, and is one whole value only if the second is a marker that no input can know.
+    def value(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
+        return F.when(is_whole, F.try_variant_get(pair, f"$[0]{path}", data_type))
+
+    return bind(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))), value)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.feeds import FEEDS, TIME_STAMP, per_feed
 from cinelake.functions.dates import parse_instant
 from cinelake.functions.json_values import as_text, json_type
-from cinelake.functions.text import to_integer, to_number
+from cinelake.functions.text import is_integer, to_integer, to_number
 
 TITLE_KEYS = [feed.title_key for feed in FEEDS]
 DATE_KEYS = [feed.date_key for feed in FEEDS]
@@ -43,5 +43,10 @@ def runtime_of(record: Column) -> Column:
     return whole.otherwise(to_integer(as_text(value))).try_cast("int")
 
 
+def has_numeric_runtime(record: Column) -> Column:
+    """Whether the runtime is a number or integer text, of any size."""
+    return (json_type(record["runtime"]) == "number") | is_integer(as_text(record["runtime"]))
+
+
 def extracted_at_of(record: Column) -> Column:
     return parse_instant(as_text(record[TIME_STAMP]))

@@ -27,6 +27,10 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"\A[0-9]++\z")
 
 
+def is_integer(text: Column) -> Column:
+    return text.rlike(_INTEGER)
+
+
 def to_number(text: Column) -> Column:
     """A decimal number as a double, else null. A bare cast would also take 'NaN' and '7f'."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
@@ -34,7 +38,7 @@ def to_number(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """An integer of at most 64 bits, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(is_integer(text), text.try_cast("bigint"))
 
 
 def media_id(source: Column, raw_id: Column) -> Column:

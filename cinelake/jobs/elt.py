@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cinelake.feeds import FEEDS, SOURCES
 from cinelake.operators.lake import replay_messages
 from cinelake.operators.normalize import (
     compare,
@@ -15,9 +17,11 @@ from cinelake.operators.normalize import (
     upsert_counts,
     verdicts,
 )
-from cinelake.operators.pages import page_messages, pages_due
+from cinelake.operators.pages import page_messages, pages_due, stamped_pages
 from cinelake.schemas import MESSAGE_KEY, PAGE_KEY
 from cinelake.session import cached, concurrently, materialize
+from cinelake.sources.appends import AppendTable
+from cinelake.sources.parquet import near
 from cinelake.sources.topic import Topic
 from cinelake.streaming.consumers import ingest
 from cinelake.streaming.producer import published_pages
@@ -25,6 +29,8 @@ from cinelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PAGE_OUTCOMES = "crawl_id bigint, source string, page int, problem string"
+
 
 @dataclass(frozen=True)
 class UpsertCounts:
@@ -37,13 +43,27 @@ class UpsertCounts:
 
 
 def publish(pages: DataFrame, topic: Topic) -> None:
-    """Publish each crawl's pages up to its stop. A page already on the topic is passed over."""
-    published = published_pages(topic, pages)
-    if topic.folder.exists():
-        # Stored, the new keys have a known size. If they are few, no old page is shuffled.
-        new = materialize(pages.select(*PAGE_KEY).distinct().join(published, PAGE_KEY, "left_anti"))
-        pages = pages.join(new, PAGE_KEY, "left_semi")
-    topic.send(page_messages(pages_due(pages, published)))
+    """Publish each crawl's pages up to its stop. A page already on the topic is passed over.
+
+    A table beside the topic remembers how each page turned out. So a run reads the bodies of new
+    pages only, and of those that a late page has released from behind a stop.
+    """
+    judged = AppendTable(topic.spark, f"{topic.folder.path}-pages", PAGE_OUTCOMES, PAGE_KEY)
+    landed = fresh = pages.where(F.col("source").isin(SOURCES))
+    is_first_run = not judged.folder.exists()
+    if not is_first_run:
+        unjudged = landed.select(*PAGE_KEY).distinct().join(judged.read(), PAGE_KEY, "left_anti")
+        fresh = _pages_with_keys(landed, unjudged)
+    stamped = materialize(stamped_pages(fresh))
+    new = stamped.select(*PAGE_KEY, "problem").distinct()
+    outcomes = new.unionByName(judged.read_near(new.select("crawl_id")))
+    due = pages_due(outcomes).join(published_pages(topic, new), PAGE_KEY, "left_anti")
+    if not is_first_run:
+        due = materialize(due)
+        released = _pages_with_keys(landed, due.join(new, PAGE_KEY, "left_anti"))
+        stamped = stamped.unionByName(stamped_pages(released))
+    topic.send(page_messages(stamped.join(due, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)))
+    judged.append(new)
 
 
 def quarantine_records(normalized: DataFrame, warehouse: Warehouse) -> None:
@@ -54,7 +74,8 @@ def quarantine_records(normalized: DataFrame, warehouse: Warehouse) -> None:
 def refresh(warehouse: Warehouse) -> UpsertCounts:
     """Normalize the whole lake and upsert the rows that are new or differ into the media table.
 
-    Nothing is deleted: a title whose document is rejected keeps its stored row.
+    Nothing is deleted: a title whose document is rejected keeps its stored row. This job has no
+    time budget, so it also compacts the tables that the consumers have added changes to.
     """
     lake = warehouse.lake.read()
     compared = compare(normalize(lake), warehouse.media.read())
@@ -68,6 +89,8 @@ def refresh(warehouse: Warehouse) -> UpsertCounts:
                 partial(warehouse.media.upsert, affected.where(is_changed())),
             ],
         )
+    for table in warehouse.lake, warehouse.media, warehouse.rejected_messages:
+        table.compact_if_due()
     counts = UpsertCounts(rejected, inserted, documents - rejected - inserted, modified)
     log.info("Refreshed the media table: %s", counts)
     return counts
@@ -81,5 +104,27 @@ def run_daily(pages: DataFrame, warehouse: Warehouse) -> UpsertCounts:
 
 
 def replay(lake: DataFrame, topic: Topic) -> None:
-    """Publish every document of the lake to a topic of its own, to fill a new consumer."""
-    topic.send(replay_messages(lake).join(topic.read(), MESSAGE_KEY, "left_anti"))
+    """Publish every document of the lake to a topic of its own, to fill a new consumer.
+
+    Each run has its own partitions, higher than those before, so that its messages win. A call
+    completes the last run instead if no document has changed since that run sent it.
+    """
+    messages, partition = replay_messages(lake), F.col("msg_partition")
+    last_partition = topic.read().agg(F.max(partition)).first()[0]
+    if last_partition is not None:
+        last_run = last_partition - last_partition % len(FEEDS)
+        sent = topic.read().where(partition >= last_run)
+        digests = sent.select(*MESSAGE_KEY, F.sha2("msg_value", 256).alias("sent"))
+        messages = materialize(messages.withColumn("msg_partition", partition + last_run))
+        current = messages.select(*MESSAGE_KEY, F.sha2("msg_value", 256).alias("current"))
+        if current.join(digests, MESSAGE_KEY).where("sent != current").isEmpty():
+            messages = messages.join(sent, MESSAGE_KEY, "left_anti")
+        else:
+            messages = messages.withColumn("msg_partition", partition + len(FEEDS))
+    topic.send(messages)
+
+
+def _pages_with_keys(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The crawls of ``keys`` reach the scan. Stored, the keys have a size for Spark to go by."""
+    keys = materialize(keys)
+    return pages.where(near(keys.select("crawl_id", "page"))).join(keys, PAGE_KEY, "left_semi")

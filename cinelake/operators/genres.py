@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from cinelake.feeds import MOVIES
 from cinelake.functions import genre_text
 from cinelake.functions.genre_text import UNKNOWN, join_genres, no_genres
-from cinelake.functions.json_values import (
-    as_integer,
-    as_text,
-    edit_record,
-    parse_record,
-    record_type,
-)
+from cinelake.functions.json_text import edit_object
+from cinelake.functions.json_values import as_integer, as_text, parse_record, record_type
 from cinelake.functions.text import is_digits, strip, to_integer
 from cinelake.operators.frames import compute_once, last_per_key
 
 INLINE_GENRES = 1_000
+SALTS = 256
 _NAMES = "_names"
 
 
@@ -63,13 +59,14 @@ class GenreLookup:
     def enrich_movies(self, movies: DataFrame) -> DataFrame:
         """Add ``genres`` to each raw movie's ``doc``: a name, or 'Unknown', for every genre id.
 
-        The result also has the ``title`` and the ``genres`` as columns.
+        A null name stays null. The result also has the ``title`` and the ``genres`` as columns.
         """
         record = F.col("record")
         ids = F.transform(record[MOVIES.genres_key].try_cast("array<variant>"), as_integer)
-        names = F.transform(ids, lambda genre_id: F.coalesce(_name_of(genre_id), F.lit(UNKNOWN)))
-        enriched = edit_record(record, {"genres": F.col("genres")})
-        parsed = compute_once(movies, "record", parse_record(F.col("doc")))
+        names = F.transform(ids, _name_or_unknown)
+        enriched = F.when(record.isNotNull(), edit_object(F.col("doc"), {"genres": F.col("genres")}))
+        keys = [MOVIES.genres_key, MOVIES.title_key]
+        parsed = compute_once(movies, "record", parse_record(F.col("doc"), keys))
         return (
             self._with_names(parsed, ids)
             .withColumn("genres", F.coalesce(names, no_genres()))
@@ -93,16 +90,18 @@ class GenreLookup:
         """Add a map from id to name that covers each row's ``ids``."""
         if self._constant is not None:
             return rows.withColumn(_NAMES, self._constant)
-        keyed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
+        # A few lists are very common, as is having none, so each is spread over many tasks.
+        salt = F.pmod(F.hash("id"), F.lit(SALTS))
+        keyed = rows.withColumns({"_ids": F.sort_array(F.array_distinct(ids)), "_salt": salt})
         maps = (
-            keyed.select("_ids")
+            keyed.select("_ids", "_salt")
             .distinct()
             .withColumn("genre_id", F.explode("_ids"))
             .join(self.table, "genre_id")
-            .groupBy("_ids")
+            .groupBy("_ids", "_salt")
             .agg(F.map_from_entries(F.collect_list(F.struct("genre_id", "genre"))).alias(_NAMES))
         )
-        return keyed.join(maps, "_ids", "left").drop("_ids")
+        return keyed.join(maps, ["_ids", "_salt"], "left").drop("_ids", "_salt")
 
 
 def genre_lists(payloads: DataFrame) -> DataFrame:
@@ -111,25 +110,24 @@ def genre_lists(payloads: DataFrame) -> DataFrame:
     Kind 'api' is ``{"genres": [{"id": 1, "name": "x"}]}`` and kind 'file' is ``{"1": "x"}``. One
     broken entry voids its payload, and the last entry of an id wins.
     """
-    record = F.col("record")
-    listed = F.transform(
-        record["genres"].try_cast(f"array<{record_type(['id', 'name'])}>"),
-        lambda entry: _entry(as_integer(entry["id"]), entry["name"]),
-    )
-    mapped = F.transform(
-        F.json_object_keys("body"), lambda key: _entry(to_integer(key), record[key])
-    )
-    entries = F.when(F.col("kind") == "api", listed).when(F.col("kind") == "file", mapped)
     pairs = (
-        compute_once(payloads, "record", parse_record(F.col("body")))
-        .withColumn("entries", entries)
-        .where(F.forall("entries", lambda e: e["genre_id"].isNotNull() & e["name"].isNotNull()))
+        _with_entries(payloads)
         .select("payload_id", F.posexplode("entries").alias("pos", "entry"))
         .select("payload_id", "entry.genre_id", as_text(F.col("entry.name")).alias("genre"), "pos")
     )
     return last_per_key(pairs, ["payload_id", "genre_id"], F.col("pos")).drop("pos")
 
 
+def current_genres(payloads: DataFrame) -> DataFrame:
+    """One lookup from all saved ones. For each id, the highest ``payload_id`` that has it wins."""
+    return last_per_key(genre_lists(payloads), ["genre_id"], F.col("payload_id")).drop("payload_id")
+
+
+def broken_lists(payloads: DataFrame) -> DataFrame:
+    """The payloads that ``genre_lists`` cannot use. An empty list is not broken."""
+    return _with_entries(payloads).where(F.col("entries").isNull()).select(*payloads.columns)
+
+
 def unmapped_ids(media: DataFrame, genre_names: DataFrame) -> DataFrame:
     """The movie genre ids that ``genre_names`` lacks, and how many titles show them as digits."""
     codes = F.array_distinct(F.filter("genres", is_digits))
@@ -163,6 +161,25 @@ def text_readings(sheet: DataFrame) -> DataFrame:
     )
 
 
+def _with_entries(payloads: DataFrame) -> DataFrame:
+    """Add each payload's ``entries``, which are null if anything in it is broken."""
+    record = F.col("record")
+    listed = F.transform(
+        record["genres"].try_cast(f"array<{record_type(['id', 'name'])}>"),
+        lambda entry: _entry(as_integer(entry["id"]), entry["name"]),
+    )
+    mapped = F.transform(
+        F.json_object_keys("body"), lambda key: _entry(to_integer(key), record[key])
+    )
+    entries = F.when(F.col("kind") == "api", listed).when(F.col("kind") == "file", mapped)
+    is_whole = F.forall("entries", lambda e: e["genre_id"].isNotNull() & e["name"].isNotNull())
+    return (
+        compute_once(payloads, "record", parse_record(F.col("body")))
+        .withColumn("entries", entries)
+        .withColumn("entries", F.when(record.isNotNull() & is_whole, F.col("entries")))
+    )
+
+
 def _entry(genre_id: Column, name: Column) -> Column:
     return F.struct(genre_id.alias("genre_id"), name.alias("name"))
 
@@ -173,3 +190,7 @@ def _as_id(code: Column) -> Column:
 
 def _name_of(genre_id: Column) -> Column:
     return F.try_element_at(_NAMES, genre_id)
+
+
+def _name_or_unknown(genre_id: Column) -> Column:
+    return F.when(F.map_contains_key(_NAMES, genre_id), _name_of(genre_id)).otherwise(UNKNOWN)

@@ -9,14 +9,9 @@ rows can be merged in any order, in any batches and any number of times, with th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.feeds import FEEDS, SOURCE_STAMP, STORE_ID, Feed, per_feed
-from cinelake.functions.json_values import (
-    as_text,
-    edit_record,
-    json_type,
-    member_count,
-    parse_record,
-)
+from cinelake.feeds import FEEDS, SOURCE_STAMP, STORE_ID, TIME_STAMP, Feed, per_feed
+from cinelake.functions.json_text import edit_object, items, key_of, object_of
+from cinelake.functions.json_values import as_text, json_type, member_count, parse_record
 from cinelake.functions.records import extracted_at_of, rating_of, title_of
 from cinelake.operators.frames import compute_once, last_per_key
 from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, message_key, version
@@ -37,6 +32,11 @@ def stored_docs(docs: DataFrame) -> DataFrame:
     return _lake_rows(docs.withColumn("version", before_all_messages))
 
 
+def is_from_message() -> Column:
+    """Whether a message has contributed to a lake row."""
+    return F.col("version.msg_offset").isNotNull()
+
+
 def condense(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
     """Decode messages, and keep the rejected ones and those that can still supply a field.
 
@@ -48,7 +48,8 @@ def condense(messages: DataFrame, fallback: Feed | None = None) -> DataFrame:
     record = F.col("record")
     shape = F.when(is_accepted(), F.to_json(F.map_keys(record)))
     without_store_id = F.when(
-        is_accepted() & record[STORE_ID].isNotNull(), edit_record(record, {}, [STORE_ID])
+        is_accepted() & record[STORE_ID].isNotNull(),
+        edit_object(F.col("msg_value").cast("string"), {}, [STORE_ID]),
     )
     shaped = decode(messages, None, fallback).withColumns(
         {
@@ -67,26 +68,35 @@ def message_docs(condensed: DataFrame) -> DataFrame:
 
 
 def merge_docs(rows: DataFrame) -> DataFrame:
-    """Reduce lake rows to one per title. A title's only row passes without being parsed."""
+    """Reduce lake rows to one per title. Every value stays as its message wrote it."""
     contested = rows.withColumn("contested", F.count("*").over(Window.partitionBy(*_BY_TITLE)) > 1)
+    # Messages have been checked already; only a document from another store may be unreadable.
+    readable = is_from_message() | parse_record(F.col("doc"), ["id"]).isNotNull()
+    members = F.when(F.col("contested") & readable, items(F.col("doc")))
     is_field = F.col("field").isNotNull()
-    parts = _fields(contested, F.when(F.col("contested"), F.col("doc"))).select(
-        *TITLE_KEY,
-        "field",
-        "value",
-        "version",
-        F.when(~is_field, F.struct("doc", "older_fields")).alias("whole"),
+    parts = (
+        contested.select("*", F.posexplode_outer(members).alias("pos", "member"))
+        .withColumn("field", key_of(F.col("member")))
+        .select(
+            *TITLE_KEY,
+            "field",
+            "member",
+            "pos",
+            _supplied_by().alias("version"),
+            F.when(~is_field, F.struct("doc", "older_fields")).alias("whole"),
+        )
     )
     older = F.filter("fields", lambda field: field["version"] < F.col("version"))
     rebuilt = F.struct(
-        F.to_json(F.map_from_arrays("fields.field", "fields.value")).alias("doc"),
+        object_of(F.col("fields.member")).alias("doc"),
         F.map_from_arrays(older["field"], older["version"]).alias("older_fields"),
     )
+    field = F.when(is_field, F.struct("field", "member", "version"))
     return (
-        last_per_key(parts, [*_BY_TITLE, "field"], F.col("version"))
+        last_per_key(parts, [*_BY_TITLE, "field"], F.struct("version", "pos"))
         .groupBy(*_BY_TITLE)
         .agg(
-            F.collect_list(F.when(is_field, F.struct("field", "value", "version"))).alias("fields"),
+            F.collect_list(field).alias("fields"),
             F.first("whole", ignorenulls=True).alias("whole"),
             F.max("version").alias("version"),
         )
@@ -103,7 +113,8 @@ def field_lineage(messages: DataFrame) -> DataFrame:
         for name in MESSAGE_KEY
     ]
     docs = message_docs(condense(messages)).repartition(*_BY_TITLE)
-    fields = _fields(docs, F.col("doc")).select(*TITLE_KEY, "field", "value", "version")
+    exploded = docs.select("*", F.explode_outer(parse_record(F.col("doc"))).alias("field", "value"))
+    fields = exploded.select(*TITLE_KEY, "field", "value", _supplied_by().alias("version"))
     return (
         last_per_key(fields, [*_BY_TITLE, "field"], F.col("version"))
         .withColumn("json_type", json_type(value))
@@ -130,6 +141,12 @@ def describe_docs(lake: DataFrame) -> DataFrame:
     )
 
 
+def with_extraction_time(lake: DataFrame) -> DataFrame:
+    """Add ``extracted_at`` as each document states it; null unless it is readable."""
+    parsed = compute_once(lake, "record", parse_record(F.col("doc"), [TIME_STAMP]))
+    return parsed.withColumn("extracted_at", extracted_at_of(F.col("record"))).drop("record")
+
+
 def field_names(record: Column) -> Column:
     """A record's keys in code point order, without the store's own id."""
     return F.coalesce(F.sort_array(F.array_remove(F.map_keys(record), STORE_ID)), F.array())
@@ -139,13 +156,13 @@ def replay_messages(lake: DataFrame) -> DataFrame:
     """Each readable document as a message. Its partition is the feed and its offset the id."""
     put = {"id": F.col("id"), SOURCE_STAMP: F.col("source")}
     return (
-        compute_once(lake, "record", parse_record(F.col("doc")))
+        compute_once(lake, "record", parse_record(F.col("doc"), ["id"]))
         .where(F.col("record").isNotNull())
         .select(
             per_feed(FEEDS.index).alias("msg_partition"),
             F.col("id").alias("msg_offset"),
             message_key(F.col("source"), F.col("id")).alias("msg_key"),
-            edit_record(F.col("record"), put, [STORE_ID]).alias("msg_value"),
+            edit_object(F.col("doc"), put, [STORE_ID]).cast("binary").alias("msg_value"),
         )
     )
 
@@ -155,11 +172,5 @@ def _lake_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*TITLE_KEY, "doc", "version", no_older_fields)
 
 
-def _fields(rows: DataFrame, doc: Column) -> DataFrame:
-    """One row per ``field`` and ``value`` of ``doc``, at the version that supplied it.
-
-    A row without a readable ``doc`` stays one row, with a null field.
-    """
-    supplied_by = F.coalesce(F.try_element_at("older_fields", F.col("field")), "version")
-    exploded = rows.select("*", F.explode_outer(parse_record(doc)).alias("field", "value"))
-    return exploded.withColumn("version", supplied_by)
+def _supplied_by() -> Column:
+    return F.coalesce(F.try_element_at("older_fields", F.col("field")), "version")

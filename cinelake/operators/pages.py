@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from cinelake.feeds import FEEDS, MOVIES, SHOWS, SOURCE_STAMP, SOURCES, TIME_STAMP, Feed, per_feed
 from cinelake.functions.dates import format_instant
-from cinelake.functions.json_values import as_integer, as_text, edit_record, parse_records
+from cinelake.functions.json_text import edit_object, items, value_text
+from cinelake.functions.json_values import as_integer, as_text, parse_records
 from cinelake.functions.text import to_number
 from cinelake.operators.frames import compute_once, with_summary
 from cinelake.operators.messages import message_key
 from cinelake.schemas import PAGE_KEY
 
 CRAWL_KEY = ["crawl_id", "source"]
-REQUIRED_KEYS = [key for feed in FEEDS for key in feed.required_keys]
+_CHECKED_KEYS = ["id", *(key for feed in FEEDS for key in feed.required_keys)]
 
 # A message's partition is its crawl. From the top, its offset holds the page number, one bit
 # for the feed and the place among the page's kept records, so offsets follow the crawl's order.
@@ -66,20 +67,8 @@ def show_listings(pages: DataFrame) -> DataFrame:
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Per page, the number of ``kept`` records and, if that is 0, the ``problem``."""
-    problem = (
-        F.when(~_succeeded(), "failed")
-        .when(F.col("kept").isNull(), "unreadable")
-        .when(F.size("kept") == 0, "empty")
-    )
-    return (
-        _with_kept(pages, REQUIRED_KEYS)
-        .select(
-            *PAGE_KEY,
-            problem.alias("problem"),
-            F.coalesce(F.array_size("kept"), F.lit(0)).alias("kept"),
-        )
-        .distinct()
-    )
+    kept = F.coalesce(F.array_size("kept"), F.lit(0))
+    return _with_kept(pages).select(*PAGE_KEY, "problem", kept.alias("kept")).distinct()
 
 
 def with_stop(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -130,42 +119,40 @@ def crawl_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def pages_due(pending: DataFrame, published: DataFrame) -> DataFrame:
-    """Those ``pending`` pages that lie before their crawl's stop, each once.
+def pages_due(outcomes: DataFrame) -> DataFrame:
+    """The keys of the pages that lie before their crawl's stop, given all of its ``outcomes``."""
+    return with_stop(outcomes, outcomes).where(_before_stop()).select(*PAGE_KEY)
+
 
-    ``published`` has the keys of the crawls' other pages, which are known to be good.
+def stamped_pages(pages: DataFrame) -> DataFrame:
+    """Each page's key, its ``problem`` and its kept records as ``messages``, from one parse.
+
+    A record is passed on as it was written, with stamps for its source and time of fetching.
     """
-    outcomes = page_outcomes(pending).unionByName(published, allowMissingColumns=True)
-    due = with_stop(pending.select(*PAGE_KEY).distinct(), outcomes).where(_before_stop())
-    return pending.dropDuplicates(PAGE_KEY).join(due, PAGE_KEY, "left_semi")
+    stamps = {SOURCE_STAMP: F.col("source"), TIME_STAMP: F.col("stamp")}
 
+    def message(kept: Column) -> Column:
+        key = message_key(F.col("source"), kept["id"])
+        value = edit_object(F.col("texts")[kept["pos"]], stamps)
+        return F.struct(key.alias("msg_key"), value.alias("msg_value"))
 
-def page_messages(pages: DataFrame) -> DataFrame:
-    """Each kept record of distinct ``pages``, whole and stamped with source and fetch time."""
-    records = _with_kept(pages).select(
-        *PAGE_KEY,
-        format_instant(F.col("fetched_at")).alias("stamp"),
-        F.posexplode("kept").alias("pos", "record"),
+    texts = F.when(F.col("problem").isNull(), items(per_feed(_records_text)))
+    timed = compute_once(_with_kept(pages), "stamp", format_instant(F.col("fetched_at")))
+    return compute_once(timed, "texts", texts).select(
+        *PAGE_KEY, "problem", F.transform("kept", message).alias("messages")
     )
-    raw_id = F.col("record")["id"]
-    # VARIANT prints the decimal 7.0 as 7, which would make a valid id out of an invalid one.
-    is_decimal = F.schema_of_variant(raw_id).startswith("DECIMAL")
-    is_fraction = is_decimal & raw_id.try_cast("bigint").isNotNull()
-    put = {
-        "id": F.when(is_fraction, raw_id.try_cast("double").cast("variant")).otherwise(raw_id),
-        SOURCE_STAMP: F.col("source"),
-        TIME_STAMP: F.col("stamp"),
-    }
+
+
+def page_messages(stamped: DataFrame) -> DataFrame:
+    """The messages of distinct ``stamped_pages``, each at the address that its place gives it."""
+    records = stamped.select(*PAGE_KEY, F.posexplode_outer("messages").alias("pos", "message"))
     offset = (
         F.shiftleft(F.col("page").cast("bigint"), _PAGE_SHIFT)
         + F.shiftleft(per_feed(FEEDS.index).cast("bigint"), _FEED_SHIFT)
         + F.col("pos")
     )
-    return records.select(
-        F.col("crawl_id").alias("msg_partition"),
-        offset.alias("msg_offset"),
-        message_key(F.col("source"), as_integer(raw_id)).alias("msg_key"),
-        edit_record(F.col("record"), put).alias("msg_value"),
+    return records.where(F.col("pos").isNotNull()).select(
+        F.col("crawl_id").alias("msg_partition"), offset.alias("msg_offset"), "message.*"
     )
 
 
@@ -188,6 +175,10 @@ def _records(feed: Feed, keys: Sequence[str] | None) -> Column:
     return parse_records(F.col("body"), keys, feed.records_key)
 
 
+def _records_text(feed: Feed) -> Column:
+    return value_text(F.col("body"), feed.records_key) if feed.records_key else F.col("body")
+
+
 def _is_readable() -> Column:
     return _succeeded() & F.forall("records", lambda record: record.isNotNull())
 
@@ -199,12 +190,22 @@ def _is_kept(feed: Feed, record: Column) -> Column:
     return kept
 
 
-def _with_kept(pages: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Add the ``kept`` records of the known feeds' pages; null where a page is not readable."""
+def _with_kept(pages: DataFrame) -> DataFrame:
+    """Add to the known feeds' pages the ``pos`` and ``id`` of ``kept`` records, and ``problem``."""
+
+    def if_kept(record: Column, pos: Column) -> Column:
+        entry = F.struct(pos.alias("pos"), as_integer(record["id"]).alias("id"))
+        return F.when(per_feed(lambda feed: _is_kept(feed, record)), entry)
+
     known = pages.where(F.col("source").isin(SOURCES))
-    parsed = compute_once(known, "records", per_feed(lambda feed: _records(feed, keys)))
-    kept = F.filter("records", lambda record: per_feed(lambda feed: _is_kept(feed, record)))
-    return compute_once(parsed, "kept", F.when(_is_readable(), kept))
+    parsed = compute_once(known, "records", per_feed(lambda feed: _records(feed, _CHECKED_KEYS)))
+    kept = F.when(_is_readable(), F.array_compact(F.transform("records", if_kept)))
+    problem = (
+        F.when(~_succeeded(), "failed")
+        .when(F.col("kept").isNull(), "unreadable")
+        .when(F.size("kept") == 0, "empty")
+    )
+    return compute_once(parsed, "kept", kept).withColumn("problem", problem)
 
 
 def _before_stop() -> Column:

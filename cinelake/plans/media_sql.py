@@ -1,5 +1,6 @@
 """The results of the ``media`` queries in DuckDB's SQL."""
 
+from cinelake.plans import feeds_sql
 from cinelake.plans.shared_sql import (
     LAKE,
     LOOKUP,
@@ -67,7 +68,8 @@ versions AS (
 LAKE_TO_TOP_GENRES = f"""WITH {_NORMALIZED}, {LOOKUP},
 dated AS (
     SELECT {genre_names("genres")} AS names, rating FROM normalized, lookup
-    WHERE reason IS NULL AND {date("release_date")} IS NOT NULL)
+    WHERE (reason IS NULL OR reason = 'bad_runtime' AND numeric_runtime)
+        AND {date("release_date")} IS NOT NULL)
 {best_rated_genres("dated")}
 """
 
@@ -78,6 +80,17 @@ SELECT id, rec ->> '$.title' AS title,
 FROM lake, lookup WHERE source = 'tmdb'
 """
 
+ENRICH_FROM_GENRE_LISTS = f"""WITH {LAKE},
+lookup AS (
+    SELECT map(list(genre_id), list(genre)) AS names
+    FROM (FROM ({feeds_sql.LOAD_GENRE_LISTS})
+          QUALIFY payload_id = max(payload_id) OVER (PARTITION BY genre_id)))
+SELECT id, coalesce(list_transform(json_extract(rec, '$.genre_ids[*]'),
+    lambda e: if(map_contains(lookup.names, {integer("e")}), lookup.names[{integer("e")}], 'Unknown')),
+    []) AS genres
+FROM lake, lookup WHERE source = 'tmdb'
+"""
+
 REPLAY_LAKE_TO_TOPIC = f"""WITH {LAKE}
 SELECT source, id, list_sort(own_keys || ['id', '_source']) AS fields,
     list_sort(list_filter(own_keys, lambda k: json_type(rec, '$."' || k || '"') = 'NULL'))

@@ -1,7 +1,8 @@
 """DuckDB fragments that the ``*_sql`` modules share.
 
-The SQL states each result in the most direct way, with no thought for scale, and shares no
-logic with the Spark code that it checks. Upper-case fragments are lists of named subqueries.
+The SQL states each result in the most direct way, with no thought for scale. It follows the same
+rules as the Spark code, so it finds slips in carrying them out; tests with hand-written rows pin
+the rules themselves. Upper-case fragments are lists of named subqueries.
 """
 
 _SPACE = r"[\s\pZ\x0b\x1c-\x1f\x85]+"
@@ -176,7 +177,9 @@ def normalized(records: str) -> str:
             WHEN source = 'tmdb' AND json_type(rec, '$.vote_average') <> 'NULL' AND score IS NULL
                 THEN 'bad_rating'
             WHEN json_type(rec, '$.runtime') <> 'NULL' AND minutes IS NULL THEN 'bad_runtime'
-        END AS reason
+        END AS reason,
+        {json_kind("rec -> '$.runtime'")} = 'number'
+            OR regexp_full_match(rec ->> '$.runtime', '\s*[+-]?\d+\s*') AS numeric_runtime
     FROM (SELECT *, {RATING} AS score,
               CASE WHEN {json_kind("rec -> '$.runtime'")} = 'number'
                       OR regexp_full_match(rec ->> '$.runtime', '\s*[+-]?\d+\s*')

@@ -8,6 +8,7 @@ from cinelake.operators.genres import GenreLookup
 from cinelake.operators.lake import describe_docs
 from cinelake.plans.scratch import scratch_warehouse
 from cinelake.sources.dataset import load, load_lake, stream
+from cinelake.sources.tables import KeyedTable
 from cinelake.streaming import consumers, monitors
 
 
@@ -60,8 +61,10 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles on the topic that the media table does not have yet."""
-    media = load(spark, data_dir, "media")
-    return monitors.new_titles(_messages(spark, data_dir), media, scratch_warehouse(spark))
+    warehouse, ids = scratch_warehouse(spark), load(spark, data_dir, "media").select("id")
+    known = KeyedTable(spark, warehouse.path("known_titles"), "id string", ["id"])
+    known.replace(ids)
+    return monitors.new_titles(_messages(spark, data_dir), known, warehouse)
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,24 +16,20 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-SETTINGS = {
-    # A JSON object that repeats a key is still a record; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# The one setting that results depend on: a JSON object that repeats a key is still a record.
+SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# These change how all queries are planned, so only the command line applies them.
+TUNING = {
     # Split a hot join key even where an aggregation on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached result have few partitions, so that it is written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Stream state grows with the topic, so it is kept on disk and saved incrementally.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SETTINGS`` that the session has not set itself."""
-    for key, value in SETTINGS.items():
+def configure(spark: SparkSession, values: Mapping[str, str] = SETTINGS) -> SparkSession:
+    """Apply those of ``values`` that the session has not set itself."""
+    for key, value in values.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

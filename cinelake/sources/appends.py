@@ -2,16 +2,11 @@
 
 import secrets
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake.sources.files import Location
-from cinelake.sources.parquet import read_if_exists
-
-MAX_RANGES = 32
+from cinelake.sources.parquet import near, read_if_exists
 
 
 class AppendTable:
@@ -40,21 +35,8 @@ class AppendTable:
         return read_if_exists(self.spark, self.folder.path, self.schema)
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
-        """At least the rows that match ``wanted``, whose columns are the first or all keys.
-
-        ``wanted`` is summed up as a few ranges. These reach the scan, which then skips the older
-        part of a long table.
-        """
-        if not self.folder.exists():
-            return self.read()
-        ranges = wanted.groupBy(F.pmod(self.keys[0], F.lit(MAX_RANGES))).agg(
-            *[F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
-        )
-        tests = [
-            reduce(and_, [F.col(name).between(*bounds[name]) for name in wanted.columns])
-            for bounds in ranges.collect()
-        ]
-        return self.read().where(reduce(or_, tests, F.lit(False)))
+        """At least the rows that match ``wanted``, skipping the older part of a long table."""
+        return self.read().where(near(wanted)) if self.folder.exists() else self.read()
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored yet."""

@@ -1,8 +1,13 @@
-"""JSON-lines dumps of the media collection, as a document store writes them."""
+"""JSON files of other systems: a document store's JSON-lines dumps, and saved genre lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.feeds import Feed
+from cinelake.functions.json_values import as_integer, parse_record
+from cinelake.functions.text import strip
+from cinelake.operators.frames import compute_once
 from cinelake.sources.files import Location
 from cinelake.sources.parquet import no_rows
 
@@ -12,3 +17,31 @@ def read_media_dump(spark: SparkSession, path: str) -> DataFrame:
     if not Location(spark, path).exists():
         return no_rows(spark, schemas.MEDIA)
     return spark.read.schema(schemas.MEDIA).json(str(path))
+
+
+def read_raw_dump(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """``source``, ``id``, ``doc`` and ``reason`` for each line of a feed's dump that is not blank.
+
+    ``reason`` is null if the line is one JSON object with an integer ``id``. A missing dump has
+    no lines.
+    """
+    exists = Location(spark, path).exists()
+    lines = spark.read.text(str(path)) if exists else no_rows(spark, "value string")
+    record, raw_id = F.col("record"), as_integer(F.col("record")["id"])
+    parsed = parse_record(F.try_validate_utf8("value"), ["id"])
+    return compute_once(lines.where(strip(F.col("value")) != ""), "record", parsed).select(
+        F.lit(feed.source).alias("source"),
+        raw_id.alias("id"),
+        F.make_valid_utf8("value").alias("doc"),
+        F.when(record.isNull(), "unreadable").when(raw_id.isNull(), "no_id").alias("reason"),
+    )
+
+
+def read_genre_files(spark: SparkSession, path: str) -> DataFrame:
+    """Genre lists, one in each file, as payloads. A file's path is its ``payload_id``."""
+    is_response = parse_record(F.col("value"), ["genres"])["genres"].isNotNull()
+    return spark.read.text(str(path), wholetext=True).select(
+        F.col("_metadata.file_path").alias("payload_id"),
+        F.when(is_response, "api").otherwise("file").alias("kind"),
+        F.col("value").alias("body"),
+    )

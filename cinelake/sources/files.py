@@ -14,9 +14,14 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with the scheme and host of the file system."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, with the scheme and host of the file system."""
+        """Like ``qualified``, with special characters escaped."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def child(self, name: str) -> Location:

@@ -1,8 +1,11 @@
 """Plain Parquet input, as a batch or as a stream."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.sources.files import Location
@@ -10,6 +13,7 @@ from cinelake.sources.files import Location
 # About a quarter of the compressed input that one core can merge into the lake in a second.
 BYTES_PER_CORE_SECOND = 128 * 2**10
 UNHURRIED_SECONDS = 3_600
+MAX_RANGES = 32
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -28,6 +32,22 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
+def near(wanted: DataFrame) -> Column:
+    """A test that every row passes whose columns equal those of a row of ``wanted``.
+
+    It is made of at most ``MAX_RANGES`` ranges, so it reaches the scan, which then skips the row
+    groups and pages that lie outside them.
+    """
+    ranges = wanted.groupBy(F.pmod(F.hash(wanted.columns[0]), F.lit(MAX_RANGES))).agg(
+        *[F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
+    )
+    tests = [
+        reduce(and_, [F.col(name).between(*bounds[name]) for name in wanted.columns])
+        for bounds in ranges.collect()
+    ]
+    return reduce(or_, tests, F.lit(False))
+
+
 def batch_limit(spark: SparkSession, budget: float | None, per_core_second: int) -> int:
     """How much input a micro-batch may take, so that several fit into ``budget`` seconds.
 

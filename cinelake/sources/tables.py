@@ -2,31 +2,34 @@
 
 Every write goes to a new numbered folder, and counts once Spark has marked it ``_SUCCESS``::
 
-    media/00000004-full/       all rows at that time
-    media/00000021-folded/     the upserts of folders 5 to 20, merged
-    media/00000022-changes/    one upsert
+    media/00000004-64-full/       all rows at that time, in 64 buckets of their key
+    media/00000005-64-changes/    one upsert, in the same buckets
 
 A job that dies leaves an unmarked folder, which readers pass over. A table has one writer at a
 time. Folders of earlier runs are never removed here; ``superseded`` lists those that may go.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import last_per_key
+from cinelake.sources.buckets import read_buckets, save_in_buckets
 from cinelake.sources.files import Location
-from cinelake.sources.parquet import no_rows, read_if_exists, read_parquet
+from cinelake.sources.parquet import near, no_rows, read_if_exists, read_parquet
 
-FULL, CHANGES, FOLDED = "full", "changes", "folded"
+FULL, CHANGES = "full", "changes"
 VERSION, DELETED = "_version", "_deleted"
 DIGITS = 8
+BUCKET_BYTES = 256 * 2**20
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def version_names(root: Location) -> list[str]:
     """The numbered folders under ``root``, finished or not, oldest first."""
-    return root.names("[0-9]" * DIGITS + f"-{{{FULL},{CHANGES},{FOLDED}}}")
+    return root.names("[0-9]" * DIGITS + f"-*{{{FULL},{CHANGES}}}")
 
 
 def next_version(root: Location) -> str:
@@ -38,13 +41,10 @@ def next_version(root: Location) -> str:
 class Table:
     """A table that each write replaces as a whole. It reads as empty until it is written."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
-        self.partition_by = list(partition_by)
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
@@ -55,12 +55,17 @@ class Table:
         current = self._current()
         return self.root.child(current[0]).path if current else None
 
+    def version(self) -> int:
+        """The number of the last write that was completed; 0 before the first."""
+        return max((int(name[:DIGITS]) for name in self._current()), default=0)
+
     def read(self) -> DataFrame:
         folder = self.folder()
         return self._load(folder) if folder else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(self._writer(rows), FULL)
+        writer = self._writer(rows).options(**MARK_SUCCESS)
+        self._commit(FULL, lambda folder: writer.save(folder.path))
 
     def superseded(self) -> list[str]:
         """The names of the folders that no new reader needs."""
@@ -71,26 +76,23 @@ class Table:
         return read_parquet(self.spark, folder, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+        return rows.write.format("parquet")
 
     def _current(self) -> list[str]:
         """The newest full version, followed by the changes that apply to it."""
-        current, folded = [], False
+        current = []
         for name in reversed(version_names(self.root)):
-            is_full = name.endswith(FULL)
-            if (is_full or not folded) and self.root.child(f"{name}/_SUCCESS").exists():
+            if self.root.child(f"{name}/_SUCCESS").exists():
                 current.insert(0, name)
-                if is_full:
+                if name.endswith(FULL):
                     return current
-                folded = name.endswith(FOLDED)
         return []
 
-    def _commit(self, writer: DataFrameWriter, kind: str) -> None:
+    def _commit(self, kind: str, write: Callable[[Location], None]) -> None:
         # What this write supersedes stays until the next one, for readers that are under way.
         expired = self._written_here.intersection(self.superseded())
         name = f"{next_version(self.root)}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self.root.child(name).path)
+        write(self.root.child(name))
         for own in expired:
             self.root.child(own).remove()
         self._written_here = (self._written_here - expired) | {name}
@@ -101,14 +103,15 @@ class KeyedTable(Table):
 
     ``merge`` reduces rows to one per key, and must not mind how they are grouped into calls or
     whether one comes twice. Without it, the row that was upserted last wins. ``initial`` holds
-    the rows that the table starts with; the first write stores them.
+    the rows that the table starts with; the first write stores them. With ``folder_by``, the
+    files lie in a subfolder for each value of that column.
 
-    Changes are merged into a new full version once they have grown to ``compact_share`` of it,
-    so the cost of rewriting the table is spread over a like amount of new data.
+    The full version and its changes have the same buckets, so each task merges its own bucket and
+    no stored row is shuffled. An upsert never rewrites the table; only ``compact`` does.
     """
 
     compact_share = 0.25
-    max_change_sets = 16
+    max_change_sets = 32
 
     def __init__(
         self,
@@ -118,70 +121,90 @@ class KeyedTable(Table):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
         initial: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        folder_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._custom_merge = merge
         self._empty = no_rows(spark, schema)
         self._initial = self._empty if initial is None else initial
+        self._subfolders = {"collection": F.col(folder_by)} if folder_by else {}
 
     def read(self) -> DataFrame:
         base, changes = self._parts()
-        return self._visible(base if changes is None else self._overlay(base, changes))
+        if changes is None:
+            return self._visible(base)
+        changed = changes.select(*self.keys).hint("shuffle_hash")
+        if self._custom_merge:
+            changes = changes.unionByName(base.join(changed, self.keys, "left_semi"))
+        untouched = base.join(changed, self.keys, "left_anti")
+        return self._visible(untouched.unionByName(self._merge(changes)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``; no other key is merged."""
-        base, changes = self._parts()
-        stored = base if changes is None else base.unionByName(changes)
-        found = stored.join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._visible(found if changes is None else self._merge(found))
+        """The current rows of the keys in ``wanted``. The scan skips what is far from them."""
+        keys = wanted.select(*self.keys).dropna()
+        current = self._current()
+        stored = self._scan(current) if current else self._versioned(self._initial, 0)
+        found = stored.where(near(keys)).join(keys, self.keys, "left_semi")
+        return self._visible(self._merge(found) if len(current) > 1 else found)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Merge ``rows`` into the table; those that meet ``delete_where`` remove their key."""
         if delete_where is not None and self._custom_merge:
             raise ValueError("A table with a merge of its own takes no deletes")
         changes = self._versioned(rows, int(next_version(self.root)), delete_where)
-        if not self.exists():
-            self._rewrite(self._versioned(self._initial, 0), changes)
-            return
-        self._commit(changes.write.format("parquet"), CHANGES)
-        full_size, *change_sizes = [self.root.child(name).size() for name in self._current()]
-        if sum(change_sizes) > self.compact_share * full_size:
-            self.compact()
-        elif len(change_sizes) > self.max_change_sets:
-            _, pending = self._parts()
-            self._commit(self._merge(pending).write.format("parquet"), FOLDED)
+        if buckets := _buckets_of(self._current()):
+            self._store(changes, CHANGES, buckets)
+        else:
+            first_rows = self._versioned(self.read(), 0).unionByName(changes)
+            self.replace(self._visible(self._merge(first_rows)))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows``, which are unique on the keys, in enough buckets for the table's size."""
+        by_size = math.ceil(sum(self._sizes()) / BUCKET_BYTES)
+        buckets = max(by_size, self.spark.sparkContext.defaultParallelism)
+        limit = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self._store(rows.select(*self._empty.columns), FULL, min(buckets, limit))
 
     def compact(self) -> None:
         """Store the current rows as one full version."""
-        base, changes = self._parts()
-        if changes is not None:
-            self._rewrite(base, changes)
-        elif not self.exists():
-            self.replace(self._visible(base))
+        if len(self._current()) != 1:
+            self.replace(self.read())
+
+    def compact_if_due(self) -> None:
+        """Compact once the changes are many, or have reached ``compact_share`` of the table."""
+        full_size, *change_sizes = self._sizes() or [0]
+        are_many = len(change_sizes) > self.max_change_sets
+        if are_many or sum(change_sizes) > self.compact_share * max(full_size, BUCKET_BYTES):
+            self.compact()
+
+    def _sizes(self) -> list[int]:
+        return [self.root.child(name).size() for name in self._current()]
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the full version, and those upserted since, if any."""
-        folders = [f"{self.root.path}/{name}" for name in self._current()]
-        base = self._versioned(self._load(folders[0]) if folders else self._initial, 0)
-        if len(folders) < 2:
-            return base, None
-        return base, self.spark.read.schema(base.schema).parquet(*folders[1:])
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply ``changes``. While Spark can broadcast their keys, ``base`` is not shuffled."""
-        changed = changes.select(*self.keys)
-        if self._custom_merge:
-            changes = changes.unionByName(base.join(changed, self.keys, "left_semi"))
-        return base.join(changed, self.keys, "left_anti").unionByName(self._merge(changes))
-
-    def _rewrite(self, base: DataFrame, changes: DataFrame) -> None:
-        if self._custom_merge:
-            # With this many changes, one shuffle of everything is cheaper than the joins.
-            self.replace(self._visible(self._merge(base.unionByName(changes))))
+        current = self._current()
+        base = self._scan(current[:1]) if current else self._versioned(self._initial, 0)
+        return base, self._scan(current[1:]) if current[1:] else None
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        pattern = f"{self.root.qualified}/{{{','.join(names)}}}"
+        schema = f"{self.schema}, {VERSION} int, {DELETED} boolean"
+        if buckets := _buckets_of(names):
+            rows = read_buckets(self.spark, pattern, schema, self.keys, buckets)
         else:
-            self.replace(self._visible(self._overlay(base, changes)))
+            rows = read_parquet(self.spark, pattern, schema)
+        return rows.fillna({VERSION: 0, DELETED: False})
+
+    def _store(self, rows: DataFrame, kind: str, buckets: int) -> None:
+        dealt = rows.repartition(buckets, *self.keys).withColumns(self._subfolders)
+        writer = self._writer(dealt).partitionBy(*self._subfolders).options(**MARK_SUCCESS)
+        self._commit(
+            f"{buckets}-{kind}",
+            lambda folder: save_in_buckets(
+                rows.sparkSession, writer, folder.qualified, self.keys, buckets
+            ),
+        )
 
     def _versioned(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         return rows.select(
@@ -211,3 +234,9 @@ def read_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str])
     if version_names(Location(spark, path)):
         return KeyedTable(spark, path, schema, keys).read()
     return read_if_exists(spark, path, schema)
+
+
+def _buckets_of(names: Sequence[str]) -> int | None:
+    """The number of buckets that these folders share; None for plain Parquet."""
+    parts = names[0].split("-") if names else []
+    return int(parts[1]) if len(parts) == 3 else None

@@ -3,9 +3,12 @@
 Each takes a stream of messages and returns whether it caught up within its time budget. All
 their writes are keyed, so a redelivered message or a replayed batch changes nothing, and the
 state that lets a late message count is in the tables and not in the stream. Give the stream's
-source the same budget, so that its batches are small enough to stop in time.
+source the same budget, so that its batches are small enough to stop in time. No batch under a
+budget rewrites a table; ``refresh`` and ``compact`` merge the changes that pile up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ def ingest(
         with cached(condense(batch)) as condensed:
             _load(condensed, warehouse)
 
-    return drain(messages, handle, warehouse.checkpoint("ingest"), budget)
+    return _feed_lake(messages, handle, warehouse, "ingest", budget)
 
 
 def ingest_and_acknowledge(
@@ -45,7 +48,7 @@ def ingest_and_acknowledge(
         sent = warehouse.acks.read_near(batch.select(*MESSAGE_KEY))
         warehouse.acks.send(acks.join(sent, MESSAGE_KEY, "left_anti"))
 
-    return drain(messages, handle, warehouse.checkpoint("ingest_and_acknowledge"), budget)
+    return _feed_lake(messages, handle, warehouse, "ingest_and_acknowledge", budget)
 
 
 def ingest_and_refresh(
@@ -64,7 +67,7 @@ def ingest_and_refresh(
                 warehouse.media.upsert(titles, delete_where=is_rejected())
                 warehouse.rejected_records.upsert(verdicts(titles), delete_where=~is_rejected())
 
-    return drain(messages, handle, warehouse.checkpoint("ingest_and_refresh"), budget)
+    return _feed_lake(messages, handle, warehouse, "ingest_and_refresh", budget)
 
 
 def route(
@@ -80,6 +83,19 @@ def route(
     return drain(messages, handle, warehouse.checkpoint("route"), budget)
 
 
+def _feed_lake(
+    messages: DataFrame,
+    handle: Callable[[DataFrame], None],
+    warehouse: Warehouse,
+    job: str,
+    budget: float | None,
+) -> bool:
+    if budget is not None and not warehouse.lake.exists():
+        # Otherwise the first batch would have to store the documents that the lake starts with.
+        warehouse.lake.compact()
+    return drain(messages, handle, warehouse.checkpoint(job), budget)
+
+
 def _load(condensed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.lake.upsert(message_docs(condensed))
     warehouse.rejected_messages.upsert(condensed.where(~is_accepted()))

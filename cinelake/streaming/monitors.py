@@ -1,7 +1,8 @@
 """Live figures on the raw topic.
 
 Each monitor takes a stream of messages, keeps a table in the warehouse current batch by batch,
-and returns that table as it stands when the run ends.
+and returns that table as it stands when the run ends. None keeps state in the stream, drops a
+late message, or does work in a batch that grows with all that it has seen before.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,18 +12,23 @@ from cinelake.feeds import per_feed
 from cinelake.functions import records
 from cinelake.functions.text import media_id
 from cinelake.operators.bursts import BURST_SCHEMA, MAX_PAUSE, extend_bursts
-from cinelake.operators.catalog import genre_totals
 from cinelake.operators.frames import first_per_key
 from cinelake.operators.genres import GenreLookup
 from cinelake.operators.messages import VERSION_TYPE, decode, is_accepted, sending_order, version
 from cinelake.schemas import MESSAGE_KEY, TITLE_KEY
+from cinelake.session import cached
 from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable, Table
 from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 
-BLOCK_BITS = 10
+BLOCK_BITS = 16
+HOUR_MICROS = 3_600 * 10**6
 
+MESSAGE_SIZES = (
+    "msg_partition bigint, msg_offset bigint, block bigint, hour_start timestamp, route string, "
+    "bytes int"
+)
 BLOCK_TRAFFIC = (
     "hour_start timestamp, route string, msg_partition bigint, block bigint, "
     "messages bigint, bytes bigint"
@@ -30,6 +36,7 @@ BLOCK_TRAFFIC = (
 NEW_TITLES = "id string, title string, sent_at timestamp, msg_partition bigint, msg_offset bigint"
 SIGHTINGS = "msg_partition bigint, msg_offset bigint, source string, id bigint, sent_micros bigint"
 GENRE_RATINGS = "genre string, titles bigint, avg_rating double"
+GENRE_TALLY = "source string, element string, rating double, titles bigint, ahead_of int"
 TITLE_RATINGS = (
     f"source string, id bigint, rating struct<version:{VERSION_TYPE},value:double>, "
     f"genres struct<version:{VERSION_TYPE},value:array<string>>"
@@ -37,49 +44,52 @@ TITLE_RATINGS = (
 
 
 def hourly_traffic(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    budget: float | None = None,
-    max_lateness: str | None = None,
+    messages: DataFrame, warehouse: Warehouse, budget: float | None = None
 ) -> DataFrame:
     """Messages and bytes per route and hour of sending.
 
-    The stream's state is the set of messages in each small block of offsets. Sets ignore copies,
-    and unlike ``dropDuplicates`` they do so before the shuffle. By default an hour stays open for
-    good. With ``max_lateness``, such as '30 days', older hours are closed and leave the state.
+    Each message's size is logged once. A batch counts afresh the blocks of offsets that it
+    touches, so neither a late copy nor a replayed batch counts twice.
     """
-    sized = decode(messages).withColumn("bytes", F.zeroifnull(F.octet_length("msg_value")))
-    if max_lateness:
-        sized = sized.withWatermark("sent_at", max_lateness)
-    block = F.shiftright("msg_offset", BLOCK_BITS).alias("block")
-    blocks = (
-        sized.groupBy(F.window("sent_at", "1 hour"), "route", "msg_partition", block)
-        .agg(F.collect_set(F.struct("msg_offset", "bytes")).alias("seen"))
-        .withColumns(
-            {
-                "hour_start": F.col("window.start"),
-                "messages": F.size("seen"),
-                "bytes": F.aggregate("seen.bytes", F.lit(0).cast("bigint"), lambda a, b: a + b),
-            }
-        )
+    spark, block = warehouse.spark, ["msg_partition", "block"]
+    log = AppendTable(spark, warehouse.path("message_sizes"), MESSAGE_SIZES, MESSAGE_KEY)
+    keys = [*block, "hour_start", "route"]
+    table = KeyedTable(spark, warehouse.path("hourly_traffic"), BLOCK_TRAFFIC, keys)
+
+    def update(batch: DataFrame) -> None:
+        with cached(batch):
+            log.append(log.unseen(batch))
+            touched = batch.select(*block).distinct()
+            logged = log.read_near(touched).join(touched, block, "left_semi")
+            totals = F.count("*").alias("messages"), F.sum("bytes").alias("bytes")
+            table.upsert(logged.groupBy(*keys).agg(*totals))
+
+    sent = F.unix_micros("sent_at")
+    sizes = decode(messages).select(
+        F.col("msg_partition").cast("bigint"),
+        "msg_offset",
+        F.shiftright("msg_offset", BLOCK_BITS).alias("block"),
+        F.timestamp_micros(sent - F.pmod(sent, F.lit(HOUR_MICROS))).alias("hour_start"),
+        "route",
+        F.zeroifnull(F.octet_length("msg_value")).alias("bytes"),
     )
-    keys = ["hour_start", "route", "msg_partition", "block"]
-    table = KeyedTable(warehouse.spark, warehouse.path("hourly_traffic"), BLOCK_TRAFFIC, keys)
-    drain(blocks, table.upsert, warehouse.checkpoint("hourly_traffic"), budget)
+    drain(sizes, update, warehouse.checkpoint("message_sizes"), budget)
+    table.compact_if_due()
     totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
     return table.read().groupBy("hour_start", "route").agg(*totals)
 
 
 def new_titles(
-    messages: DataFrame, media: DataFrame, warehouse: Warehouse, budget: float | None = None
+    messages: DataFrame, known: KeyedTable, warehouse: Warehouse, budget: float | None = None
 ) -> DataFrame:
-    """The titles on the topic that ``media`` lacks, each with the first message sent for it."""
+    """The titles on the topic whose ``id`` is not ``known``, each with its first message."""
 
     def first_sent(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["id"], sending_order())
 
     def record(batch: DataFrame) -> None:
-        table.upsert(first_sent(batch).join(media.select("id"), "id", "left_anti"))
+        with cached(first_sent(batch)) as titles:
+            table.upsert(titles.join(known.lookup(titles).select("id"), "id", "left_anti"))
 
     path = warehouse.path("new_titles")
     table = KeyedTable(warehouse.spark, path, NEW_TITLES, ["id"], first_sent)
@@ -94,6 +104,7 @@ def new_titles(
         )
     )
     drain(sightings, record, warehouse.checkpoint("new_titles"), budget)
+    table.compact_if_due()
     return table.read().select("id", F.col("sent_at").alias("first_sent_at"), "title")
 
 
@@ -102,20 +113,25 @@ def genre_ratings(
 ) -> DataFrame:
     """Titles and mean rating per genre, as titles are re-rated and change genres.
 
-    Only each title's latest rating and genre list are kept, not its document.
+    Only each title's latest rating and genre list are kept, not its document. A batch takes its
+    titles out of a tally of whole numbers as they were, and puts them in as they are now.
     """
     spark = warehouse.spark
     titles = KeyedTable(spark, warehouse.path("title_ratings"), TITLE_RATINGS, TITLE_KEY, _latest)
+    tally = Table(spark, warehouse.path("genre_tally"), GENRE_TALLY)
     figures = Table(spark, warehouse.path("genre_ratings"), GENRE_RATINGS)
 
     def update(batch: DataFrame) -> None:
-        titles.upsert(_latest(batch))
-        current = titles.read().select(
-            "source",
-            F.zeroifnull("rating.value").alias("rating"),
-            F.col("genres.value").alias("genres"),
-        )
-        figures.replace(genre_totals(lookup.for_analysis(current)).where(F.col("genre") != ""))
+        # The tally is written first, and names the version of the titles that it is ahead of. A
+        # batch that is tried again finds either that name or titles that no longer change.
+        stored = titles.version()
+        with cached(_latest(batch)) as touched, cached(titles.lookup(touched)) as before:
+            if tally.read().where(F.col("ahead_of") == stored).isEmpty():
+                after = _latest(before.unionByName(touched))
+                moved = _moved(tally.read().drop("ahead_of"), before, after)
+                tally.replace(moved.withColumn("ahead_of", F.lit(stored)))
+            titles.upsert(touched)
+        figures.replace(_named_totals(tally.read(), lookup))
 
     record = F.col("record")
     has_rating = per_feed(lambda feed: record[feed.rating_key].isNotNull())
@@ -130,6 +146,7 @@ def genre_ratings(
         )
     )
     drain(changes, update, warehouse.checkpoint("genre_ratings"), budget)
+    titles.compact_if_due()
     return figures.read()
 
 
@@ -160,6 +177,29 @@ def producer_runs(
     return runs.read()
 
 
+def _moved(tally: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    for rows, sign in (before, -1), (after, 1):
+        entries = rows.select(
+            "source",
+            F.explode("genres.value").alias("element"),
+            F.zeroifnull("rating.value").alias("rating"),
+            F.lit(sign).alias("titles"),
+        )
+        tally = tally.unionByName(entries)
+    return tally.groupBy("source", "element", "rating").agg(F.sum("titles").alias("titles"))
+
+
+def _named_totals(tally: DataFrame, lookup: GenreLookup) -> DataFrame:
+    listed = tally.withColumns({"genres": F.array("element"), "id": F.col("rating")})
+    mean = F.sum(F.col("rating") * F.col("titles")) / F.sum("titles")
+    return (
+        lookup.for_analysis(listed.where(F.col("titles") > 0))
+        .groupBy(F.get("genres", 0).alias("genre"))
+        .agg(F.sum("titles").alias("titles"), mean.alias("avg_rating"))
+        .where(F.col("genre") != "")
+    )
+
+
 def _versioned(value: Column) -> Column:
     return F.struct(version().alias("version"), value.alias("value"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.frames import union_all
-from cinelake.operators.pages import page_messages, pages_of
+from cinelake.operators.pages import page_messages, pages_of, stamped_pages
 from cinelake.schemas import PAGE_KEY
 from cinelake.sources.topic import Topic
 from cinelake.streaming.runner import drain
@@ -30,6 +30,6 @@ def follow_feeds(
     def publish(pages: DataFrame) -> None:
         published = published_pages(topic, pages)
         fresh = pages.dropDuplicates(PAGE_KEY).join(published, PAGE_KEY, "left_anti")
-        topic.send(page_messages(fresh))
+        topic.send(page_messages(stamped_pages(fresh)))
 
     return drain(union_all(feeds), publish, warehouse.checkpoint("follow_feeds"), budget)

@@ -8,7 +8,7 @@ from cinelake.operators.lake import LAKE_SCHEMA, merge_docs, stored_docs
 from cinelake.schemas import MEDIA, MESSAGE_KEY, TITLE_KEY
 from cinelake.session import configure
 from cinelake.sources.appends import AppendTable
-from cinelake.sources.tables import KeyedTable
+from cinelake.sources.tables import KeyedTable, Table
 from cinelake.sources.topic import TOPIC_SCHEMA, Topic
 
 
@@ -58,7 +58,7 @@ class Warehouse:
         """One raw document per title, with a folder for each feed."""
         initial = None if self._initial_lake is None else stored_docs(self._initial_lake)
         return KeyedTable(
-            self.spark, self.path("lake"), LAKE_SCHEMA, TITLE_KEY, merge_docs, initial, ["source"]
+            self.spark, self.path("lake"), LAKE_SCHEMA, TITLE_KEY, merge_docs, initial, "source"
         )
 
     @cached_property
@@ -78,3 +78,9 @@ class Warehouse:
         """The lake's documents that cannot be normalized at present, with a reason."""
         schema = "source string, id bigint, reason string, doc string"
         return KeyedTable(self.spark, self.path("quarantine/records"), schema, TITLE_KEY)
+
+    @cached_property
+    def rejected_lines(self) -> Table:
+        """The lines of the last imported dumps that hold no usable document, with a reason."""
+        schema = "source string, doc string, reason string"
+        return Table(self.spark, self.path("quarantine/dump_lines"), schema)

@@ -2,16 +2,18 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.jobs import elt
 from cinelake.jobs.elt import UpsertCounts
-from cinelake.operators.pages import page_messages
+from cinelake.operators.pages import page_messages, stamped_pages
 from cinelake.schemas import FEED_PAGES, MEDIA
+from cinelake.sources.parquet import read_parquet
 from cinelake.sources.tables import KeyedTable
 from cinelake.sources.topic import Topic, from_kafka_records, to_kafka_records
 from cinelake.streaming.consumers import ingest
 from cinelake.warehouse import Warehouse
-from tests.support import assert_rows, at, frame, page, rows_of
+from tests.support import assert_rows, at, frame, land, page, rows_of
 
 LAKE = "source string, id bigint, doc string"
 SHOW = {"id": 1, "name": "Show", "premiered": None, "rating": {"average": 8}}
@@ -42,10 +44,20 @@ def test_a_late_page_releases_those_behind_it_and_none_is_published_twice(spark,
         assert [value["id"] for value in values_on(topic)] == expected
 
 
+def test_a_later_run_reads_no_body_of_an_earlier_crawl(spark, tmp_path):
+    topic, folder = Topic(spark, tmp_path / "topic"), tmp_path / "pages"
+    land(folder, [page(1, [{"id": 1}]), page(2, "cut off"), page(3, [{"id": 3}])], FEED_PAGES)
+    elt.publish(read_parquet(spark, folder, FEED_PAGES), topic)
+    land(folder, [page(1, [{"id": 4}], crawl=2)], FEED_PAGES)
+    body = F.when(F.col("crawl_id") == 1, F.raise_error("an old body")).otherwise(F.col("body"))
+    elt.publish(read_parquet(spark, folder, FEED_PAGES).withColumn("body", body), topic)
+    assert [value["id"] for value in values_on(topic)] == [1, 4]
+
+
 def test_a_retry_completes_a_publish_of_which_only_some_files_arrived(spark, tmp_path):
     pages = frame(spark, [page(number, [{"id": number}] * 2) for number in range(1, 5)], FEED_PAGES)
     topic = Topic(spark, tmp_path / "topic")
-    topic.send(page_messages(pages.where("page = 3")))
+    topic.send(page_messages(stamped_pages(pages.where("page = 3"))))
     elt.publish(pages, topic)
     assert [value["id"] for value in values_on(topic)] == [1, 1, 2, 2, 3, 3, 4, 4]
 
@@ -125,6 +137,15 @@ def test_a_replayed_lake_fills_a_new_consumer_without_loss(spark, tmp_path):
     assert json.loads(warehouse.lake.read().first().doc) == doc
 
 
+def test_a_later_replay_brings_a_consumer_up_to_date(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for title in ("old", "new", "new"):
+        elt.replay(frame(spark, [("tmdb", 5, json.dumps({"title": title}))], LAKE), warehouse.topic)
+    assert [value["title"] for value in values_on(warehouse.topic)] == ["old", "new"]
+    ingest(warehouse.topic.subscribe(), warehouse, budget=None)
+    assert json.loads(warehouse.lake.read().first().doc)["title"] == "new"
+
+
 def test_kafka_records_keep_their_key_and_value(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

@@ -9,9 +9,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cinelake.functions import dates, genre_text, json_values, text
+from cinelake.functions import dates, genre_text, json_text, json_values, text
 from tests.support import frame
 
+JSON_TEXT = st.text('a,:"\\[]{} \u00e9', max_size=4)
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | JSON_TEXT,
+    lambda values: st.lists(values, max_size=3) | st.dictionaries(JSON_TEXT, values, max_size=3),
+    max_leaves=6,
+)
+JSON_OBJECTS = st.lists(st.dictionaries(JSON_TEXT, JSON_VALUES, max_size=4), min_size=12)
+
 
 def apply(spark, function, values, data_type="string"):
     rows = frame(spark, enumerate(values), f"n int, value {data_type}")
@@ -81,6 +89,37 @@ def test_absent_null_and_typed_json_values(spark):
     check(spark, lambda doc: json_values.json_type(json_values.parse_record(doc)["a"]), kinds)
 
 
+@given(JSON_OBJECTS)
+def test_cut_and_spliced_texts_are_records_only_if_python_reads_them(spark, objects):
+    def is_object(candidate: str) -> bool:
+        try:
+            return isinstance(json.loads(candidate), dict)
+        except ValueError:
+            return False
+
+    whole = list(map(json.dumps, objects))
+    texts = [a[:n] + b[n:] for a, b in zip(whole, whole[1:]) for n in range(len(a) + 1)]
+    texts += [a[:n] for a in whole for n in range(len(a) + 1)]
+    texts += [a + tail for a in whole for tail in (" ", ",", "]", "}]", ',"x":1', ',"x"]', ',"')]
+    texts += [head + a for a in whole for head in (" ", "[", "0,", '0,"value":')]
+    check(spark, lambda doc: json_values.parse_record(doc).isNotNull(), {t: is_object(t) for t in texts})
+
+
+@given(JSON_OBJECTS, st.sampled_from([None, 1]))
+def test_members_are_found_as_they_were_written_at_any_depth(spark, objects, indent):
+    deep = json.loads("[" * 40 + '1, {"a,": "]"}' + "]" * 40)
+    objects += [{**members, "deep": deep, "after": 1} for members in objects]
+
+    def keyed_members(doc):
+        return F.transform(json_text.items(doc), lambda item: F.array(json_text.key_of(item), item))
+
+    texts = [json.dumps(members, indent=indent) for members in objects]
+    for members, written, found in zip(objects, texts, apply(spark, keyed_members, texts)):
+        assert [key for key, _ in found] == list(members)
+        for key, member in found:
+            assert member in written and json.loads(f"{{{member}}}") == {key: members[key]}
+
+
 def test_editing_a_record_keeps_everything_else(spark):
     kept = {
         "n": None,
@@ -90,7 +129,7 @@ def test_editing_a_record_keeps_everything_else(spark):
     }
 
     def edit(doc):
-        return json_values.edit_record(json_values.parse_record(doc), {"id": F.lit(5)}, ["_id"])
+        return json_text.edit_object(doc, {"id": F.lit(5)}, ["_id"])
 
     [edited] = apply(spark, edit, [json.dumps({"_id": "x", "id": "old", **kept})])
     assert json.loads(edited) == {"id": 5, **kept}

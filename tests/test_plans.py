@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from cinelake.feeds import FEEDS
+from cinelake.operators.pages import page_messages, stamped_pages
 from cinelake.plans import classifier, dashboard, feeds, media, sheets, topic
+from cinelake.session import settings
+from cinelake.sources.dataset import load
 
 
 def plan_of(result) -> str:
@@ -68,12 +72,20 @@ def test_json_is_parsed_once_per_row(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
 
 
-def test_the_rating_filter_and_the_column_choice_reach_the_scan(spark, sample_dir):
-    plan = plan_of(dashboard.filter_titles(spark, sample_dir))
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(rating,6.5\)", plan)
+def test_the_rating_the_years_and_the_column_choice_reach_the_scan(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(dashboard.filter_titles(spark, sample_dir))
+    [pushed] = re.findall(r"PushedFilters: \[[^]]*", plan)
+    assert "GreaterThanOrEqual(rating,6.5)" in pushed
+    assert "GreaterThanOrEqual(release_date,2000), LessThanOrEqual(release_date,2020-12-31)" in pushed
     assert "summary" not in plan
 
 
+def test_publishing_parses_a_body_once_in_the_branch_of_its_feed(spark, sample_dir):
+    plan = plan_of(page_messages(stamped_pages(load(spark, sample_dir, "feed_pages"))))
+    assert plan.count("parseJson") == len(FEEDS) and plan.count("FileScan") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(dashboard.top_titles(spark, sample_dir))
     per_choice = plan_of(dashboard.top_titles_per_filter_choice(spark, sample_dir))

@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from cinelake.operators.genres import GenreLookup
 from cinelake.plans import feeds, feeds_sql, streams, streams_sql
-from cinelake.schemas import MESSAGES
+from cinelake.schemas import GENRE_NAMES, MESSAGES
 from cinelake.sources.dataset import TABLES, table_path
 from cinelake.sources.parquet import stream_parquet
 from cinelake.sources.tables import KeyedTable
@@ -17,7 +18,7 @@ from cinelake.streaming import consumers, monitors
 from cinelake.streaming.runner import drain
 from cinelake.warehouse import Warehouse
 from tests.odd_dataset import odd_tables, write_dataset
-from tests.support import assert_rows, at, land, message, record, sql_rows
+from tests.support import assert_rows, at, frame, land, message, record, sql_rows
 
 TOPIC_STREAMS = [
     "ingest_topic",
@@ -105,7 +106,7 @@ def test_a_consumer_that_always_runs_out_of_time_still_catches_up(spark, tmp_pat
     assert json.loads(doc) == record(1, f0=0, f1=1, f2=2, last=0)
 
 
-def test_a_stream_with_state_loses_nothing_when_its_budget_ends(spark, tmp_path):
+def test_a_monitor_loses_nothing_when_its_budget_ends(spark, tmp_path):
     for n in range(2):
         land(tmp_path / "topic", [message(n, b"abc")], MESSAGES)
     for seen in (1, 2):
@@ -142,13 +143,43 @@ def test_each_route_has_a_folder_and_the_quarantine_keeps_the_bytes(spark, tmp_p
     assert (tmp_path / "routed" / "route=tv_shows").is_dir()
 
 
-def test_a_limit_on_lateness_closes_only_the_hours_beyond_it(spark, tmp_path):
+def test_traffic_counts_late_rows_once_without_state_in_the_stream(spark, tmp_path):
     day = 86_400
-    for days in ([9], [8, 1]):
+    for days in ([900, 1], [8, 1]):
         land(tmp_path / "topic", [message(n, b"abc", sent=n * day) for n in days], MESSAGES)
         stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
-        hours = monitors.hourly_traffic(stream, Warehouse(spark, tmp_path), max_lateness="2 days")
-    assert_rows(hours, [(at(n * day), "quarantine", 1, 3) for n in (8, 9)])
+        hours = monitors.hourly_traffic(stream, Warehouse(spark, tmp_path))
+    assert_rows(hours, [(at(n * day), "quarantine", 1, 3) for n in (1, 8, 900)])
+    assert not list(tmp_path.glob("checkpoints/*/state"))
+
+
+def test_no_batch_under_a_budget_rewrites_the_lake(spark, tmp_path):
+    initial = frame(spark, [("tmdb", 0, "{}")], "source string, id bigint, doc string")
+    land(tmp_path / "topic", [message(n, record(n)) for n in range(500)], MESSAGES)
+    warehouse = Warehouse(spark, tmp_path, initial)
+    warehouse.lake.compact_share = 0
+    consumers.ingest(stream_parquet(spark, tmp_path / "topic", MESSAGES), warehouse)
+    assert spark.read.parquet(warehouse.lake.folder()).count() == 1
+    warehouse.lake.compact_if_due()
+    assert spark.read.parquet(warehouse.lake.folder()).count() == 500
+
+
+def test_genre_ratings_survive_a_failure_between_their_two_writes(spark, tmp_path, monkeypatch):
+    lookup = GenreLookup(frame(spark, [(21, "Drama")], GENRE_NAMES))
+
+    def run(*messages):
+        land(tmp_path / "topic", messages, MESSAGES)
+        stream = stream_parquet(spark, tmp_path / "topic", MESSAGES)
+        return monitors.genre_ratings(stream, lookup, Warehouse(spark, tmp_path))
+
+    def broken(*_):
+        raise OSError("the disk is full")
+
+    run(*[message(n, record(n, genre_ids=[21, 9], vote_average=4)) for n in (0, 1)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the disk is full"):
+        patch.setattr(KeyedTable, "upsert", broken)
+        run(message(2, record(1, stamp=5, genre_ids=[21], vote_average=8)))
+    assert_rows(run(), [("Drama", 2, 6.0), ("9", 1, 4.0)])
 
 
 def test_a_late_message_unites_two_producer_runs_and_leaves_older_ones(spark, tmp_path):

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinelake.session import settings
 from cinelake.sources.appends import AppendTable
 from cinelake.sources.tables import KeyedTable, Table, read_table
 from tests.support import assert_rows, frame, land
@@ -52,6 +55,7 @@ def test_upserts_and_deletes_equal_a_dictionary(spark, tmp_path, rows, compact_s
         )
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert_rows(read_table(spark, tmp_path, SCHEMA, ["id"]), expected.items())
+        table.compact_if_due()
     assert_rows(table.lookup(rows((1, ""), (2, ""), (7, ""))), [(2, "b")])
     table.compact()
     assert_rows(spark.read.parquet(table.folder()), expected.items())
@@ -68,6 +72,24 @@ def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path, rows):
     )
 
 
+def test_stored_rows_are_not_shuffled_to_read_or_to_look_up(spark, tmp_path, rows):
+    def plan_of(result) -> str:
+        return result._jdf.queryExecution().executedPlan().toString()
+
+    table = KeyedTable(spark, tmp_path / "it's a table", SCHEMA, ["id"])
+    table.upsert(spark.range(1_000).withColumn("value", F.lit("stored")))
+    for value in ("changed", "changed again"):
+        table.upsert(rows((5, value)))
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts | {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "Exchange" not in plan_of(table.read())
+        found = table.lookup(rows((5, ""), (7, "")))
+        before, *exchanges = plan_of(found).split("Exchange")
+        assert len(exchanges) == 1 and "FileScan" not in exchanges[0]
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,5\).*LessThanOrEqual\(id,7", before)
+        assert_rows(found, [(5, "changed again"), (7, "stored")])
+
+
 def test_only_unseen_keys_are_appended_and_each_once(spark, tmp_path, rows):
     table = AppendTable(spark, tmp_path / "table", SCHEMA, ["id"])
     for ids in ([1, 1, -(2**63)], [], [33, 1, 2**63 - 1], [-(2**63), 65, 33]):
