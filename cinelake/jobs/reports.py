@@ -27,13 +27,14 @@ def panels(cells: DataFrame, genres: DataFrame, best: DataFrame) -> DataFrame:
 
     ``cells`` counts the shown ``titles`` by year, type and rating.
     """
+    top_genres = catalog.genre_panels(genres)
     parts = [
         _items(_pooled(cells), "total", F.lit("all")),
         _items(_pooled(cells, "release_year"), "year", F.col("release_year")),
         _items(_pooled(cells, "type"), "type", F.col("type")),
         _items(rating_histogram(_tally(cells)), "rating_bin", F.col("bin")),
         _items(catalog.totals_by(best, "id"), "top_title", F.col("id")),
-        _items(catalog.genre_panels(genres), F.concat(F.lit("top_genre_"), "panel"), F.col("genre")),
+        _items(top_genres, F.concat(F.lit("top_genre_"), "panel"), F.col("genre")),
     ]
     return union_all(parts).withColumnRenamed("part", "panel")
 

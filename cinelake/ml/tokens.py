@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.ml.examples import label_index
+from cinelake.operators.dimensions import join_dimension
 from cinelake.sources.vocabulary import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -28,8 +29,9 @@ def encode_examples(
     after_text = F.array_repeat(marker, max_len - used + 1)
     mask = F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), max_len - used))
     tokens = _subword_ids(examples.sparkSession, F.col("text"), ranks, max_len - 2)
+    numbers = label_index(examples).select(F.col("label").alias("name"), "label_id")
     return (
-        examples.join(label_index(examples), "label")
+        join_dimension(examples, numbers, [F.col("label") == F.col("name")], ["id"])
         .withColumn("tokens", tokens)
         .select(
             "id",

@@ -13,6 +13,7 @@ BURST_SCHEMA = (
     "source string, started_at timestamp, ended_at timestamp, messages bigint, titles bigint"
 )
 _MICROS = 1_000_000
+_PARTS_PER_SLOT = 256
 
 
 def find_bursts(sightings: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
@@ -22,17 +23,21 @@ def find_bursts(sightings: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """
     limit = max_pause * _MICROS
     sent = F.col("sent_micros")
-    slotted = sightings.withColumn("slot", sent - F.pmod(sent, F.lit(limit)))
+    # One slot may hold most of a run, so its messages learn their burst in many parts.
+    part = F.pmod("msg_offset", F.lit(_PARTS_PER_SLOT))
+    slotted = sightings.withColumns({"slot": sent - F.pmod(sent, F.lit(limit)), "part": part})
     in_order = Window.partitionBy("source").orderBy("slot")
+    span = F.min(sent).alias("first"), F.max(sent).alias("last")
     slots = (
         slotted.groupBy("source", "slot")
-        .agg(F.min(sent).alias("first"), F.max(sent).alias("last"))
+        .agg(*span, F.collect_set("part").alias("parts"))
         .withColumn("after_pause", F.col("first") - F.lag("last").over(in_order) > limit)
-        .select("source", "slot", F.count_if("after_pause").over(in_order).alias("burst"))
+        .withColumn("burst", F.count_if("after_pause").over(in_order))
+        .select("source", "slot", "burst", F.explode("parts").alias("part"))
     )
     return (
         slotted.distinct()
-        .join(slots, ["source", "slot"])
+        .join(slots, ["source", "slot", "part"])
         .groupBy("source", "burst")
         .agg(
             F.timestamp_micros(F.min(sent)).alias("started_at"),

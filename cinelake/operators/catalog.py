@@ -48,7 +48,7 @@ class Filters:
         return shown
 
     def narrow(self, media: DataFrame) -> DataFrame:
-        """Drop media rows whose date, still as text, is outside the years. This reaches the scan."""
+        """Drop media rows whose date text is outside the years. This test reaches the scan."""
         if self.years is None:
             return media
         first, last = (min(max(year, 0), 9999) for year in self.years)

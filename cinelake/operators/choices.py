@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.feeds import MOVIES, SHOWS
 from cinelake.operators import catalog
+from cinelake.operators.dimensions import join_dimension
 from cinelake.operators.distributions import RATING_BINS, rating_histogram
 
 MAX_RATING_BANDS = 10_000
@@ -114,7 +115,8 @@ def match(cells: DataFrame, choices: DataFrame) -> DataFrame:
         # A row with several selected genres is matched under the first of them only.
         ~F.arrays_overlap("before", "genres"),
     ]
-    return offered.join(wanted, passes).select("choice_id", *cells.columns)
+    matched = join_dimension(offered, wanted, passes, ["genres", "release_year", "rating"])
+    return matched.select("choice_id", *cells.columns)
 
 
 def _with_rating_band(titles: DataFrame, choices: DataFrame, max_bands: int) -> DataFrame:

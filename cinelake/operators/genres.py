@@ -64,7 +64,7 @@ class GenreLookup:
         record = F.col("record")
         ids = F.transform(record[MOVIES.genres_key].try_cast("array<variant>"), as_integer)
         names = F.transform(ids, _name_or_unknown)
-        enriched = F.when(record.isNotNull(), edit_object(F.col("doc"), {"genres": F.col("genres")}))
+        enriched = edit_object(F.col("doc"), {"genres": F.col("genres")})
         keys = [MOVIES.genres_key, MOVIES.title_key]
         parsed = compute_once(movies, "record", parse_record(F.col("doc"), keys))
         return (
@@ -74,7 +74,7 @@ class GenreLookup:
                 "id",
                 as_text(record[MOVIES.title_key]).alias("title"),
                 "genres",
-                F.coalesce(enriched, "doc").alias("doc"),
+                F.nvl2(record, enriched, "doc").alias("doc"),
             )
         )
 

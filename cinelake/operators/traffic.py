@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import utc_day
 from cinelake.operators.messages import accepted_once, message_key
 
+SKETCHES_PER_MERGE = 256
+
 
 def distinct_titles(messages: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """How many different titles each feed sent per day, and up to that day.
@@ -32,17 +34,22 @@ def distinct_titles(messages: DataFrame, log2_buckets: int = 14) -> DataFrame:
 def hot_titles(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Every title with ``share`` of all accepted messages, and none with less than half of that.
 
-    The sketch is sized so that a count is off by less than a twentieth of ``share``.
+    The sketch is sized so that a count is off by less than a twentieth of ``share``. The tasks'
+    sketches are merged in two steps, so that no task has to take in all of them.
     """
+
+    def top_k(step: str, value: Column | str, size: Column) -> Column:
+        return F.call_function(f"approx_top_k_{step}", value, size)
+
     candidates, counters = F.lit(int(2 / share)), F.lit(int(100 / share))
     title = message_key(F.col("source"), F.col("id"))
     return (
         accepted_once(messages)
-        .agg(
-            F.count("*").alias("total"),
-            F.call_function("approx_top_k", title, candidates, counters).alias("top"),
-        )
-        .select("total", F.inline("top"))
+        .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("total"), top_k("accumulate", title, counters).alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("total").alias("total"), top_k("combine", "sketch", counters).alias("sketch"))
+        .select("total", F.inline(top_k("estimate", "sketch", candidates)))
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(
             F.substring_index("item", ":", 1).alias("source"),

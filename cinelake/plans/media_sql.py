@@ -85,9 +85,9 @@ lookup AS (
     SELECT map(list(genre_id), list(genre)) AS names
     FROM (FROM ({feeds_sql.LOAD_GENRE_LISTS})
           QUALIFY payload_id = max(payload_id) OVER (PARTITION BY genre_id)))
-SELECT id, coalesce(list_transform(json_extract(rec, '$.genre_ids[*]'),
-    lambda e: if(map_contains(lookup.names, {integer("e")}), lookup.names[{integer("e")}], 'Unknown')),
-    []) AS genres
+SELECT id, coalesce(list_transform(
+    list_transform(json_extract(rec, '$.genre_ids[*]'), lambda e: {integer("e")}),
+    lambda n: if(map_contains(lookup.names, n), lookup.names[n], 'Unknown')), []) AS genres
 FROM lake, lookup WHERE source = 'tmdb'
 """
 

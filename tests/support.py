@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinelake.sources.dataset import TABLES, table_path
-
 START = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
 
@@ -65,10 +63,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of a dataset."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = table_path(data_dir, name)
-        files = f"{path}/*.parquet" if Path(path).is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

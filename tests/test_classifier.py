@@ -185,9 +185,8 @@ def test_a_complete_bundle_is_neither_retrained_nor_rewritten(spark, odd_dir, tm
     assert model.ensure_model(*tables, tmp_path, trials=2).was_trained
     saved = load_bundle(spark, tmp_path)
     assert saved.settings != Settings() and saved.settings.max_len is None
-    losses, report = (spark.read.parquet(f"{tmp_path}/training/{n}/*") for n in ("losses", "report"))
-    assert_rows(losses, enumerate(saved.losses, start=1))
-    assert report.where("kind = 'class'").count() > 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/training/losses/*"), enumerate(saved.losses, 1))
+    assert spark.read.parquet(f"{tmp_path}/training/report/*").where("kind = 'class'").count()
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     assert not model.ensure_model(*tables, tmp_path).was_trained
     assert files == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}

@@ -102,7 +102,8 @@ def test_cut_and_spliced_texts_are_records_only_if_python_reads_them(spark, obje
     texts += [a[:n] for a in whole for n in range(len(a) + 1)]
     texts += [a + tail for a in whole for tail in (" ", ",", "]", "}]", ',"x":1', ',"x"]', ',"')]
     texts += [head + a for a in whole for head in (" ", "[", "0,", '0,"value":')]
-    check(spark, lambda doc: json_values.parse_record(doc).isNotNull(), {t: is_object(t) for t in texts})
+    expected = {candidate: is_object(candidate) for candidate in texts}
+    check(spark, lambda doc: json_values.parse_record(doc).isNotNull(), expected)
 
 
 @given(JSON_OBJECTS, st.sampled_from([None, 1]))

@@ -77,7 +77,8 @@ def test_the_rating_the_years_and_the_column_choice_reach_the_scan(spark, sample
         plan = plan_of(dashboard.filter_titles(spark, sample_dir))
     [pushed] = re.findall(r"PushedFilters: \[[^]]*", plan)
     assert "GreaterThanOrEqual(rating,6.5)" in pushed
-    assert "GreaterThanOrEqual(release_date,2000), LessThanOrEqual(release_date,2020-12-31)" in pushed
+    assert "GreaterThanOrEqual(release_date,2000)" in pushed
+    assert "LessThanOrEqual(release_date,2020-12-31)" in pushed
     assert "summary" not in plan
 
 

@@ -20,11 +20,11 @@ NOT_JSON = [
     '0,"value":{"id":3,"_source":"tmdb"}',
     '{"id":4,"_source":"tmdb"}]',
 ]
-FRAGILE = ['"big": 1e400', r'"half": "\ud83d"', '"genre_ids": [21.0]', '"exact": 0.10000000000000000001']
+FRAGILE = ['"big": 1e400', r'"half": "\ud83d"', '"genre_ids": [21.0]', '"zero": -0.0']
 
 
 def test_text_around_a_record_makes_it_unreadable(spark):
-    messages = frame(spark, [message(n, text.encode()) for n, text in enumerate(NOT_JSON)], MESSAGES)
+    messages = frame(spark, [message(0, text.encode()) for text in NOT_JSON], MESSAGES)
     assert_rows(decode(messages).select("reason"), [("undecodable",)] * 4)
     lake = frame(spark, [("tmdb", n, text) for n, text in enumerate(NOT_JSON)], LAKE)
     assert_rows(normalize(lake).select("reason"), [("unreadable",)] * 4)
@@ -32,7 +32,8 @@ def test_text_around_a_record_makes_it_unreadable(spark):
         page(0, '[{"id":1,"name":"a","premiered":null}],"total":9', "tvmaze"),
         page(1, '{"results":[{"id":1}]}}] junk'),
     ]
-    assert_rows(page_outcomes(frame(spark, pages, FEED_PAGES)).select("problem"), [("unreadable",)] * 2)
+    outcomes = page_outcomes(frame(spark, pages, FEED_PAGES))
+    assert_rows(outcomes.select("problem"), [("unreadable",)] * 2)
 
 
 def test_values_are_passed_on_as_they_were_written(spark):
@@ -55,7 +56,8 @@ def test_values_are_passed_on_as_they_were_written(spark):
 def test_the_last_of_a_repeated_key_wins_a_merge_however_it_is_spelled(spark):
     twice = rb'{"id": 1, "_source": "tmdb", "a": 1, "\u0061": 2}'
     messages = frame(spark, [message(0, twice), message(1, record(1, b=3))], MESSAGES)
-    assert json.loads(merge_docs(message_docs(condense(messages))).first().doc) == record(1, a=2, b=3)
+    merged = merge_docs(message_docs(condense(messages)))
+    assert json.loads(merged.first().doc) == record(1, a=2, b=3)
 
 
 def test_a_huge_runtime_keeps_a_title_from_the_media_table_but_not_from_the_top(spark, tmp_path):

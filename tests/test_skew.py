@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cinelake.operators import catalog, choices, history, ordering, pages
+from cinelake.operators import catalog, choices, dimensions, history, ordering, pages
 from cinelake.operators.genres import GenreLookup
-from cinelake.plans import dashboard_sql, topic_sql
+from cinelake.plans import dashboard, dashboard_sql, topic_sql
 from cinelake.sources.dataset import load
 from tests.support import assert_rows, rows_of, sql_rows
 
@@ -76,6 +76,13 @@ def test_more_minimum_ratings_than_bands(spark, odd_dir):
     assert_rows(found, sql_rows(odd_dir, dashboard_sql.KPIS_PER_FILTER_CHOICE))
 
 
+def test_choices_too_many_to_broadcast_are_salted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_BYTES", 0)
+    found = dashboard.kpis_per_filter_choice(spark, odd_dir)
+    assert "_salt" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(found, sql_rows(odd_dir, dashboard_sql.KPIS_PER_FILTER_CHOICE))
+
+
 def test_a_crawl_that_spans_several_blocks_of_pages(spark):
     landed = spark.range(1, 140_000).where("id <> 70000").select(
         F.lit(1).alias("crawl_id"),

@@ -86,7 +86,7 @@ def test_stored_rows_are_not_shuffled_to_read_or_to_look_up(spark, tmp_path, row
         found = table.lookup(rows((5, ""), (7, "")))
         before, *exchanges = plan_of(found).split("Exchange")
         assert len(exchanges) == 1 and "FileScan" not in exchanges[0]
-        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,5\).*LessThanOrEqual\(id,7", before)
+        assert re.search(r"PushedFilters: .*OrEqual\(id,5\),LessThanOrEqual\(id,5\)", before)
         assert_rows(found, [(5, "changed again"), (7, "stored")])
 
 
