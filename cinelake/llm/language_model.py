@@ -210,10 +210,11 @@ def _baum_welch(
     model, history = _first_guess(stretches, weights, states, seed), []
     schema = "row int, counts array<double>, likelihood double"
     sums = F.array(*[F.sum(F.col("counts")[state]) for state in range(states)]).alias("counts")
+    likelihood = F.sum("likelihood").alias("likelihood")
     for _ in range(iterations):
         shared = stretches.sparkSession.sparkContext.broadcast(model)
         expected = map_batches(stretches, partial(_expected_counts, shared), schema)
-        totals = expected.groupBy("row").agg(sums, F.sum("likelihood").alias("likelihood")).toArrow()
+        totals = expected.groupBy("row").agg(sums, likelihood).toArrow()
         shared.destroy()
         counts = prior.copy()
         values = totals["counts"].combine_chunks().flatten().to_numpy()
@@ -227,8 +228,8 @@ def _first_guess(
     stretches: DataFrame, weights: np.ndarray, states: int, seed: int
 ) -> HiddenMarkovModel:
     """Each state starts halfway between the unigram model and the words of one stretch."""
-    random = np.random.default_rng(seed)
-    emissions = (weights / weights.sum())[:, None] * random.uniform(0.5, 1.5, (len(weights), states))
+    random, unigram = np.random.default_rng(seed), weights / weights.sum()
+    emissions = unigram[:, None] * random.uniform(0.5, 1.5, (len(weights), states))
     is_short = F.length("symbols") < SYMBOL.itemsize * STRETCH_TOKENS // 8
     examples = stretches.orderBy(is_short, F.xxhash64(F.lit(seed), "symbols")).take(states)
     for state, example in enumerate(examples):

@@ -35,7 +35,7 @@ def mix_sources(
     the same draw. ``support.documents`` covers the other odd rows.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in [epochs, *(weights or {}).values()]):
-        raise ValueError("Weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError("Weights and epochs must be 0 or more, and the temperature above 0")
     rows = keyed(docs, source=F.xxhash64(F.col(source).cast("string")))
     rates = _repeat_rates(rows, weights, temperature, epochs)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT), 11) / float(2**53)
@@ -73,7 +73,8 @@ def poisson_quantile(share: Column, mean: Column) -> Column:
 def _repeat_rates(
     rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float
 ) -> DataFrame:
-    sizes = staged(rows.groupBy("source").agg(F.sum(F.octet_length(whole_text()) + 1).alias("size")))
+    size = F.sum(F.octet_length(whole_text()) + 1).alias("size")
+    sizes = staged(rows.groupBy("source").agg(size))
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.bm25 import CorpusStatistics, InvertedIndex
 from cinelake.llm.support import arrays
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text
+from cinelake.llm.support.skew import deal_by_number
 from cinelake.llm.support.tasks import (
     Batches,
     Columns,
@@ -80,13 +81,12 @@ def pack_by_retrieval(
 
     route = batch_udf(partial(_routes, corpus), "struct<term int, ways bigint>")
     way = F.pmod(F.xxhash64(*DOCUMENT), "route.ways")
-    sharded = (
+    routed = (
         rows.withColumn("route", route("text"))
-        .withColumn("shard", F.pmod(F.xxhash64("route.term", way), F.lit(shards)).cast("int"))
+        .withColumn("shard", F.pmod(F.xxhash64("route.term", way), F.lit(shards)))
         .drop("route")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", *DOCUMENT)
     )
+    sharded = deal_by_number(routed, "shard", shards).sortWithinPartitions("shard", *DOCUMENT)
     encode = partial(Vocabulary(spark, vocabulary).encode_documents, end_id=end_id)
 
     def pack(batches: Batches) -> Iterator[Columns]:
@@ -144,7 +144,7 @@ def _with_copy_numbers(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _bounded(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
-    """A shard's rows together, or in parts of about ``limit`` bytes if it came out far too large."""
+    """A shard's rows together, or in parts of about ``limit`` bytes if it is far too large."""
     held, size = [], 0
     for rows in batches:
         sizes = pc.binary_length(rows["text"]).to_numpy() + DOCUMENT_BYTES

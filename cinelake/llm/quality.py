@@ -3,11 +3,10 @@
 Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.functions.binding import bind
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text, with_results
 from cinelake.llm.support.skew import lookup
 from cinelake.llm.support.staging import staged, staging_area
@@ -80,12 +79,12 @@ def text_measures(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _bind(lines, _surplus),
+            "n_dup_lines": bind(lines, _surplus),
             "n_repeat_words": _repeat_words(words),
         }
         return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
 
-    return _bind(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
+    return bind(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
 
 
 def _boilerplate(rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
@@ -125,7 +124,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.concat_ws("\n", F.transform(staying, lambda at: lines[at]))
 
-    return F.when(numbers.isNull(), text).otherwise(_bind(F.split(text, "\n"), others))
+    return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), others))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -143,12 +142,12 @@ def _repeat_words(words: Column) -> Column:
 
     def in_repeats(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        starts = _bind(F.sort_array(placed), with_twin)
-        return F.when(_surplus(windows) > 0, _bind(starts, words_covered)).otherwise(0)
+        starts = bind(F.sort_array(placed), with_twin)
+        return F.when(_surplus(windows) > 0, bind(starts, words_covered)).otherwise(0)
 
     firsts = F.sequence(F.lit(1), F.size(words) - size + 1)
     windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, size)))
-    return F.when(F.size(words) > size, _bind(windows, in_repeats)).otherwise(0)
+    return F.when(F.size(words) > size, bind(windows, in_repeats)).otherwise(0)
 
 
 def _surplus(values: Column) -> Column:
@@ -157,8 +156,3 @@ def _surplus(values: Column) -> Column:
 
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Named inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -5,7 +5,7 @@ one, its *home*. If two strings differ in at most ``t`` bits, each is within rad
 the other's home. So a string is sent to all anchors that near, and compared there with those
 that are at home.
 
-Over all 64 bits that would take 100,000 copies of a fingerprint and more. So fingerprints are
+A Hamming code over all 64 bits would need some 130,000 copies of each. So fingerprints are
 cut into segments with a code each, and the threshold is shared out so that two close
 fingerprints must be within it on some segment. No link is lost.
 """
@@ -134,7 +134,7 @@ class CoveringCode:
         segment = F.shiftrightunsigned(fingerprints, self.shift).bitwiseAND(2**self.width - 1)
         syndrome = F.lit(0)
         for parity in range(self.parity_bits):
-            checked = sum(1 << bit for bit in range(self.width) if self._syndrome(bit) >> parity & 1)
+            checked = sum((self._syndrome(at) >> parity & 1) << at for at in range(self.width))
             syndrome += F.bit_count(segment.bitwiseAND(checked)) % 2 * 2**parity
         flips = F.from_json(F.lit(json.dumps(self._flips())), "array<array<bigint>>")
         return F.transform(flips[syndrome], lambda flip: segment.bitwiseXOR(flip))

@@ -24,6 +24,7 @@ from cinelake.llm.support.staging import Stage, staged, staging_area
 from cinelake.llm.support.tasks import document_udf
 
 WINDOWS = "struct<start array<int>, name array<bigint>, check array<int>>"
+REMAINDER = "struct<words bigint, removed bigint, kept binary>"
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -48,7 +49,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
             .groupBy(*DOCUMENT)
             .agg(F.collect_list("start").alias("starts"))
         )
-    cut = document_udf(partial(_cut, min_words), "struct<words bigint, removed bigint, kept binary>")
+    cut = document_udf(partial(_cut, min_words), REMAINDER)
     return with_results(
         keyed(docs).join(repeats, DOCUMENT, "left").withColumn("cut", cut(text_bytes(), "starts")),
         docs,
@@ -130,5 +131,6 @@ def _joined(starts: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
 def _cut(window: int, text: bytes, starts: np.ndarray) -> tuple[int, int, bytes]:
     words = kept = text.split()
     if len(starts):
-        kept = list(compress(words, (~arrays.covered(len(words), starts, starts + window)).tolist()))
+        stays = ~arrays.covered(len(words), starts, starts + window)
+        kept = list(compress(words, stays.tolist()))
     return len(words), len(words) - len(kept), b" ".join(kept)

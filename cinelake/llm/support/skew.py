@@ -9,6 +9,7 @@ from cinelake.llm.support.staging import staged
 
 SALTS = 256
 MAX_BROADCAST_ROWS = 200_000
+MAX_PARTITIONS = 2**17
 TILE = ["low_block", "high_block"]
 
 
@@ -64,5 +65,13 @@ def in_tiles(rows: DataFrame, group: Sequence[str], member: str, block_rows: int
     )
 
 
+def deal_by_number(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of ``count`` consecutive numbers its own partition, or else take turns.
+
+    Hashing would leave a third of the partitions empty and give others several numbers.
+    """
+    return rows.repartitionById(min(count, MAX_PARTITIONS), F.col(number).cast("int"))
+
+
 def _salt(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")

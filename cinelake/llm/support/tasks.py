@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on Arrow batches."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -121,7 +122,7 @@ def _ship_package(spark: SparkSession) -> None:
                     folders.append((f"{path}/{entry.name}", entry))
                 elif entry.name.endswith(".py"):
                     archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    target = Location(spark, scratch_folder(spark, "code")).child(f"{PACKAGE}-tasks.zip")
+    target = Location(spark, f"{scratch_folder(spark, 'code')}/{PACKAGE}-{uuid.uuid4().hex}.zip")
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.uri)
     _contexts_with_package.add(spark.sparkContext)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.support import arrays
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text
+from cinelake.llm.support.skew import deal_by_number
 from cinelake.llm.support.staging import RELEASE_SHUFFLES, staging_area
 from cinelake.llm.support.tasks import (
     Batches,
@@ -108,12 +109,9 @@ def write_training_shards(
     rows = keyed(docs).select(*DOCUMENT, F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     blocks = min(math.ceil(size / block_bytes), MAX_BLOCKS)
-    dealt = (
-        rows.withColumn("lot", F.xxhash64(F.lit(key), *DOCUMENT))
-        .withColumn("block", F.pmod("lot", F.lit(blocks)).cast("int"))
-        .repartitionById(blocks, "block")
-        .sortWithinPartitions("block", "lot", *DOCUMENT)
-    )
+    lot = F.xxhash64(F.lit(key), *DOCUMENT)
+    drawn = rows.withColumn("block", F.pmod(lot, F.lit(blocks)))
+    dealt = deal_by_number(drawn, "block", blocks).sortWithinPartitions("block", lot, *DOCUMENT)
     cut = partial(_cut_sequences, encode, sequence_length, id_type)
     with staging_area(spark) as stage:
         schema = "block int, number bigint, doc_ids array<bigint>, ids binary"
@@ -220,11 +218,8 @@ def _write_waves(placed: DataFrame, root: Location, layout: Layout, waves: int)
         index = Table(root.spark, root.child(f"index/{first}-{last}").path, INDEX)
         if not index.exists():
             # Slots are dense, so their ranges are known and need not be found by sampling.
-            ranged = (
-                sharded.where(F.col("shard").between(first, last))
-                .repartitionById(per_wave, (F.col("shard") - first).cast("int"))
-                .sortWithinPartitions("slot")
-            )
+            wave = sharded.where(F.col("shard").between(first, last))
+            ranged = deal_by_number(wave, "shard", per_wave).sortWithinPartitions("slot")
             with settings(root.spark, RELEASE_SHUFFLES):
                 index.replace(map_batches(ranged, partial(_write_shards, root.uri, layout), INDEX))
         indexes.append(index.read())

@@ -85,7 +85,8 @@ def tally(rows: DataFrame, *columns: str) -> Counter:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|InArrow", plan))
 
 
 @cache

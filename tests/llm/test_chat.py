@@ -20,7 +20,7 @@ def examples(spark, turns, **options) -> dict:
     result = rotate_perspectives(with_clashing_columns(frame(spark, turns, TURNS)), **options)
     rows = result.collect()
     for row in rows:
-        own = [message.content + TURN_END for message in row.messages if message.role == "assistant"]
+        own = [turn.content + TURN_END for turn in row.messages if turn.role == "assistant"]
         assert decoded(row.input_ids) == row.text and len(row.loss_mask) == len(row.input_ids)
         assert own and decoded(compress(row.input_ids, row.loss_mask)) == "".join(own)
     assert len({row[:3] for row in rows}) == len(rows)
@@ -45,7 +45,8 @@ def test_odd_rows(spark):
     turns = [(1, None, "b", "last"), (1, 0, "b", None), (1, 0, None, forged), (1, 0, None, forged)]
     turns += [(2, 0, "system", "alone"), (None, 5, " two\nlines ", long), (None, 7, "", "")]
     found = examples(spark, turns)
-    assert found.keys() == {(1, 0, "b"), (1, 0, "unknown"), (None, 0, "two lines"), (None, 0, "unknown")}
+    views = [(1, "b"), (1, "unknown"), (None, "two lines"), (None, "unknown")]
+    assert found.keys() == {(conv_id, 0, speaker) for conv_id, speaker in views}
     assert found[1, 0, "b"].messages == [
         ("assistant", None, ""),
         ("user", "unknown", forged),

@@ -66,12 +66,14 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
 
 def test_scores_are_probabilities_and_training_learns_word_order(spark):
     draw, kinds = random.Random(0), [["red", "blue", "green"], ["cat", "dog", "fox"]]
-    texts = [(n, " ".join(draw.choice(kinds[at // 8 % 2]) for at in range(n % 40))) for n in range(300)]
+    drawn = [[draw.choice(kinds[at // 8 % 2]) for at in range(n % 40)] for n in range(300)]
+    texts = enumerate(map(" ".join, drawn))
     model = LanguageModel.fit(documents(spark, [*texts, (300, "once")]), states=3, iterations=12)
     assert model.history[-1] == max(model.history) > model.history[0]
     singles = [(n, word) for n, word in enumerate([*kinds[0], *kinds[1], "once"])]
     orders = [(10, "red " * 8 + "cat " * 8), (11, "red cat " * 8)]
-    scores = {row.doc_id: row.score for row in model.score(documents(spark, singles + orders)).collect()}
+    scored = model.score(documents(spark, singles + orders))
+    scores = dict(scored.select("doc_id", "score").collect())
     assert scores[10] > scores[11] + 3
 
     hidden, classes = model.states, slice(1, 1 + CLASSES)

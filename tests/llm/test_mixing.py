@@ -23,7 +23,7 @@ def test_the_quantile_inverts_the_poisson_distribution(spark):
 
 def test_sources_reach_their_target_shares_in_a_repeatable_shuffle(spark):
     sources = ["big"] * 5000 + ["small"] * 300 + [None] * 700 + ["unwanted"] * 100
-    texts = [(n, "x" * (19 if source == "small" else 9), source) for n, source in enumerate(sources)]
+    texts = [(n, "x" * (19 if name == "small" else 9), name) for n, name in enumerate(sources)]
     weights = {"big": 1, "small": 2, None: 1, "absent": 5}
     one, two, reseeded = (
         mix_sources(documents(spark, texts, partitions), weights, epochs=2, seed=seed).collect()

@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean = [(100 + n, prose(100 + n, 80), "clean") for n in range(20)]
     planted = [(200 + n, f"{prose(200 + n, 80)}\nAll rights reserved", "site") for n in range(8)]
     planted += [(300, prose(51, 3000), "a"), (301, f"{prose(51, 3000)} more", "b")]
-    planted += [(400, f"{prose(52, 200)}.{passage}", "a"), (401, f"{prose(53, 200)}!{passage}", "b")]
+    planted += [(400, f"{prose(52, 200)}.{passage}", "a")]
+    planted += [(401, f"{prose(53, 200)}!{passage}", "b")]
     docs = given = with_clashing_columns(documents(spark, odd_texts() + clean + planted))
     texts = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -52,7 +52,8 @@ def test_boilerplate_goes_only_on_the_host_that_repeats_it(spark):
     rows = {row.doc_id: row for row in apply_quality_rules(documents(spark, texts)).collect()}
     for doc_id, text, _ in texts:
         if doc_id < 6:
-            assert (rows[doc_id].text, rows[doc_id].n_removed_words) == (f"{prose(doc_id, 30)}\n", 5)
+            assert rows[doc_id].text == f"{prose(doc_id, 30)}\n"
+            assert rows[doc_id].n_removed_words == 5
         elif doc_id != 11:
             assert rows[doc_id].text == text
     assert [doc_id for doc_id, row in rows.items() if not row.kept] == [11]

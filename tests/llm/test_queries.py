@@ -1,9 +1,8 @@
 import pytest
 
 from cinelake.llm import queries, queries_sql
-from cinelake.sources.dataset import table_path
 from tests.llm.corpus import DOCUMENTS
-from tests.support import assert_rows, duck, land
+from tests.support import assert_rows, land, sql_rows
 
 QUERIES = [
     queries.retrieval_packing,
@@ -21,9 +20,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", [queries.repeated_words, queries.quality_report])
 def test_query_matches_its_sql(spark, sample_dir, query):
-    with duck(sample_dir) as connection:
-        connection.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
-        expected = connection.sql(getattr(queries_sql, query.__name__.upper())).fetchall()
+    expected = sql_rows(sample_dir, getattr(queries_sql, query.__name__.upper()))
     assert_rows(query(spark, sample_dir), expected)
 
 
@@ -31,5 +28,5 @@ def test_query_matches_its_sql(spark, sample_dir, query):
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
     land(tmp_path / "embeddings.parquet", [], "vec_id bigint, embedding array<float>, label int")
-    land(tmp_path / "conversations.parquet", [], "conv_id bigint, turn int, role string, text string")
+    land(tmp_path / "conversations.parquet", [], "conv_id long, turn int, role string, text string")
     assert query(spark, str(tmp_path)).collect() == []

@@ -64,7 +64,9 @@ def test_a_code_gives_exactly_the_anchors_within_radius_plus_threshold(spark):
         assert sorted(anchors) == sorted(w for w in code_words if (value ^ w).bit_count() <= 2)
 
 
-@pytest.mark.parametrize("distance, segments, block_rows", [(4, 3, 2048), (4, 2, 3), (0, 3, 9), (6, 4, 5)])
+@pytest.mark.parametrize(
+    "distance, segments, block_rows", [(4, 3, 2048), (4, 2, 3), (0, 3, 9), (6, 4, 5)]
+)
 def test_no_link_is_lost_and_none_is_made_up(spark, distance, segments, block_rows):
     draw, nodes = random.Random(distance), set()
     for _ in range(150):
@@ -74,7 +76,8 @@ def test_no_link_is_lost_and_none_is_made_up(spark, distance, segments, block_ro
             bits ^= sum(1 << bit for bit in draw.sample(range(64), distance + draw.randrange(2)))
     table = frame(spark, [(node,) for node in nodes], "node bigint")
     links = fingerprint_links(table, distance, segments, block_rows).collect()
-    assert smallest_reachable(nodes, links) == smallest_reachable(nodes, close_pairs(nodes, distance))
+    expected = smallest_reachable(nodes, close_pairs(nodes, distance))
+    assert smallest_reachable(nodes, links) == expected
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
@@ -83,4 +86,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*texts, (None, three), (8, None), (9, "")]))
     result = drop_simhash_duplicates(docs)
     assert result.columns == docs.columns
-    assert tally(result, "doc_id", "text") == Counter([(3, one), (3, two), (None, three), (8, None)])
+    staying = [(3, one), (3, two), (None, three), (8, None)]
+    assert tally(result, "doc_id", "text") == Counter(staying)

@@ -11,7 +11,7 @@ COLUMNS = ["doc_id", "n_words", "n_removed", "kept_words"]
 
 
 def brute_force(texts: list[tuple], size: int) -> Counter:
-    rows = [(math.inf if doc_id is None else doc_id, doc_id, words_of(text)) for doc_id, text in texts]
+    rows = [(math.inf if n is None else n, n, words_of(text)) for n, text in texts]
     firsts, results = {}, Counter()
     for rank, doc_id, words in sorted(rows, key=lambda row: row[0]):
         removed = set()

@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cinelake.llm.burrows_wheeler import merged_suffixes
+from cinelake.llm.burrows_wheeler import MAX_SYMBOL_BYTES, merged_suffixes
 from cinelake.llm.queries import load
 from cinelake.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 
+SHARDS = st.text("ab\x00", min_size=1, max_size=30)
+
 
 def brute_force(texts: list[tuple], window: int) -> Counter:
     seen, results = set(), {}
@@ -35,7 +37,7 @@ def found(result) -> Counter:
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text("ab\x00", min_size=1, max_size=30), min_size=1, max_size=4), st.integers(1, 22))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22))
 def test_merged_shards_are_sorted_and_know_their_common_prefixes(texts, depth):
     shards = [text.encode() for text in texts]
     rotations = [(s * (depth + 1))[at : at + depth] for s in shards for at in range(len(s))]
@@ -43,7 +45,7 @@ def test_merged_shards_are_sorted_and_know_their_common_prefixes(texts, depth):
     in_order = [rotations[suffix] for suffix in suffixes]
     assert sorted(suffixes) == list(range(len(rotations))) and in_order == sorted(rotations)
     for before, after, length in zip(in_order, in_order[1:], common[1:]):
-        assert 0 <= len(os.path.commonprefix([before, after])) - length < 8
+        assert 0 <= len(os.path.commonprefix([before, after])) - length < MAX_SYMBOL_BYTES
         assert (length == depth) == (before == after)
 
 

@@ -34,7 +34,8 @@ def plain_ids(encoder: Tokenizer, texts: list[str]) -> list[list[int]]:
 @settings(max_examples=300)
 @given(st.lists(TEXTS, max_size=8))
 def test_ids_are_those_of_the_tokenizers_library(vocabulary, texts):
-    assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == plain_ids(tokenizer(), texts)
+    found = vocabulary.encode(pa.array(texts, pa.string())).to_pylist()
+    assert found == plain_ids(tokenizer(), texts)
 
 
 def test_ids_of_the_sample_corpus_and_of_every_latin_character(spark, sample_dir, vocabulary):
