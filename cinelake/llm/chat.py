@@ -50,7 +50,7 @@ def rotate_perspectives(
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
     rows = turns.select(
         "conv_id",
-        order_id("conv_id").alias("conversation"),
+        F.xxhash64("conv_id").alias("conversation"),
         order_id("turn").alias("turn"),
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         whole_text().alias("text"),

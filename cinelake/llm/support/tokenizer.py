@@ -20,6 +20,8 @@ IDS = pa.list_(pa.int32())
 
 # One space or line break and then Latin characters: all regex engines split these alike.
 PLAIN_WORD = r"\A[ \n][!-~\x{A1}-\x{24F}]+\z"
+# The time that ``tiktoken`` takes grows with the square of a word's length.
+MAX_PLAIN_BYTES = 128
 # The split pattern of byte-level BPE, less the rule for runs of white space.
 PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
@@ -89,6 +91,7 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= pc.binary_length(words).to_numpy() <= MAX_PLAIN_BYTES
         for special in self._specials:
             plain &= ~pc.match_substring(words, special).to_numpy(zero_copy_only=False)
         data, offsets = raw_bytes(words.filter(plain))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -134,7 +135,7 @@ def write_training_shards(
 
 def read_training_shards(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The padded sequences from ``first_slot`` on, for the process that trains; no Spark needed."""
-    files, root = FileSystem.from_uri(uri)
+    files, root = _file_system(uri)
     if files.get_file_info(f"{root}/_SUCCESS").type == FileType.NotFound:
         raise FileNotFoundError(f"There are no complete training shards at {uri}")
     with files.open_input_stream(f"{root}/layout.json") as stream:
@@ -230,7 +231,7 @@ def _write_waves(placed: DataFrame, root: Location, layout: Layout, waves: int)
 
 def _write_shards(uri: str, layout: Layout, batches: Batches) -> Iterator[Columns]:
     """Write each shard under a name of its own first, so that a lost task leaves no half shard."""
-    files, root = FileSystem.from_uri(uri)
+    files, root = _file_system(uri)
     padding = np.full(layout.sequence_length, layout.pad_id, layout.id_type).tobytes()
     for shard, parts in groupby(each_group(batches, ["shard"]), lambda p: p["shard"][0].as_py()):
         attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
@@ -248,5 +249,10 @@ def _write_shards(uri: str, layout: Layout, batches: Batches) -> Iterator[Column
         files.move(attempt, _shard_path(root, shard))
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    # What Hadoop calls s3a, Arrow calls s3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:06d}.bin"

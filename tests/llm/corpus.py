@@ -19,6 +19,7 @@ CLASHING_NAMES = (
     "order_id text_hash rest host salt count node root owner unique start end cut pos col kept"
     " copy row shard block route measures n_words n_bytes given before a.b"
 ).split()
+TO_LETTERS = str.maketrans("0123456789", "ghijklmnop")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,7 +40,7 @@ def prose(seed: int, words: int, topic: str = "") -> str:
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
-    """Nulls, blanks, a very long text, periodic ones, copies, and repeated rows and ids."""
+    """Nulls, blanks, a very long text and word, periodic texts, copies, and repeated rows and ids."""
     passage, plain = prose(1, 70), prose(2, 120)
     return [
         (-5, plain),
@@ -58,6 +59,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (10, f"{prose(8, 60_000)} {passage} {prose(8, 80)}"),
         (11, "日本語 🙂 x  y\x00z  it's   <|endoftext|> 12\n\n İ ẞ \x1c\x85 end "),
         (12, plain.replace(" ", "\n", 3) + " tail"),
+        (13, f"one {random.Random(13).randbytes(100_000).hex().translate(TO_LETTERS)} word"),
         (2**62, passage),
         (None, f"{plain} {prose(9, 20)}"),
         (None, None),
