@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.feeds import FEEDS, SOURCES
+from cinelake.operators.frames import union_all
 from cinelake.operators.lake import replay_messages
 from cinelake.operators.normalize import (
     compare,
@@ -56,8 +57,9 @@ def publish(pages: DataFrame, topic: Topic) -> None:
         fresh = _pages_with_keys(landed, unjudged)
     stamped = materialize(stamped_pages(fresh))
     new = stamped.select(*PAGE_KEY, "problem").distinct()
-    outcomes = new.unionByName(judged.read_near(new.select("crawl_id")))
-    due = pages_due(outcomes).join(published_pages(topic, new), PAGE_KEY, "left_anti")
+    published = published_pages(topic, new)
+    outcomes = union_all([new, judged.read_near(new.select("crawl_id")), published])
+    due = pages_due(outcomes).join(published, PAGE_KEY, "left_anti")
     if not is_first_run:
         due = materialize(due)
         released = _pages_with_keys(landed, due.join(new, PAGE_KEY, "left_anti"))

@@ -32,13 +32,15 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
-def near(wanted: DataFrame) -> Column:
+def near(wanted: DataFrame, scattered: bool = False) -> Column:
     """A test that every row passes whose columns equal those of a row of ``wanted``.
 
     It is made of at most ``MAX_RANGES`` ranges, so it reaches the scan, which then skips the row
-    groups and pages that lie outside them.
+    groups and pages that lie outside them. Rows with the same first column share a range, unless
+    they are ``scattered``; then a few rows get one each.
     """
-    ranges = wanted.groupBy(F.pmod(F.hash(wanted.columns[0]), F.lit(MAX_RANGES))).agg(
+    group = F.hash(*(wanted.columns if scattered else wanted.columns[:1]))
+    ranges = wanted.groupBy(F.pmod(group, F.lit(MAX_RANGES))).agg(
         *[F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
     )
     tests = [

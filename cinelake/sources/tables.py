@@ -145,7 +145,7 @@ class KeyedTable(Table):
         keys = wanted.select(*self.keys).dropna()
         current = self._current()
         stored = self._scan(current) if current else self._versioned(self._initial, 0)
-        found = stored.where(near(keys)).join(keys, self.keys, "left_semi")
+        found = stored.where(near(keys, scattered=True)).join(keys, self.keys, "left_semi")
         return self._visible(self._merge(found) if len(current) > 1 else found)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
