@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every 100 bytes that came earlier; drop a document only if that takes all of it."""
     cut = remove_repeated_bytes(_bundled(docs), min_bytes=100)
-    return _restored(cut.where((F.length("kept_bytes") > 0) | (F.col("n_bytes") == 0)), docs)
+    return _restored(cut.where((F.length("text") > 0) | (F.col("n_bytes") == 0)), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
