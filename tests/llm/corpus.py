@@ -40,7 +40,7 @@ def prose(seed: int, words: int, topic: str = "") -> str:
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
-    """Nulls, blanks, a very long text and word, periodic texts, copies, and repeated rows and ids."""
+    """Nulls, blanks, a very long text and word, periodic texts, copies, repeated rows and ids."""
     passage, plain = prose(1, 70), prose(2, 120)
     return [
         (-5, plain),

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cinelake.session import materialize
 from tests.llm.corpus import (
@@ -8,6 +10,7 @@ from tests.llm.corpus import (
     documents,
     odd_texts,
     prose,
+    tally,
     with_clashing_columns,
 )
 from tests.support import land
@@ -44,6 +47,28 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert packed == expected
 
 
+@pytest.mark.parametrize(
+    "stage, gone",
+    [
+        (corpus_pipeline.filter_by_quality, [0, 1, 2, 3, 8, 9, 11, 13, None]),
+        (corpus_pipeline.drop_near_duplicates, [1, 2, 6, 6, 12, None, None]),
+        (corpus_pipeline.remove_repeated_passages, [6, 6, 2**62]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_directly(spark, stage, gone):
+    docs = with_clashing_columns(documents(spark, odd_texts()))
+    result = stage(spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    assert tally(result, "doc_id") + Counter(zip(gone)) == tally(docs, "doc_id")
+
+
+def test_mixing_and_packing_take_odd_rows_directly(spark):
+    docs = with_clashing_columns(documents(spark, odd_texts()))
+    assert set() < tally(corpus_pipeline.mix(spark, docs, "")).keys() <= tally(docs).keys()
+    openings = corpus_pipeline.pack(spark, docs, "").where("start = 0")
+    assert tally(openings, "doc_id") == tally(docs, "doc_id")
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
