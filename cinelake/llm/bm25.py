@@ -91,12 +91,18 @@ class InvertedIndex:
     def search(self, seed: int, query_terms: int, allowed: np.ndarray) -> np.ndarray:
         """All ``allowed`` texts that match the seed's query, from the highest BM25 score down.
 
-        The query is made of the seed's weightiest terms that another text of the shard has.
+        The query is made of the seed's weightiest terms that another text of the shard has. If
+        those find nothing, it is made of all its terms.
         """
         own = slice(self._bounds[seed], self._bounds[seed + 1])
         lists = self._own_lists[own]
         if len(lists) > query_terms:
-            lists = lists[self._own_weights[own].argpartition(-query_terms)[-query_terms:]]
+            weightiest = self._own_weights[own].argpartition(-query_terms)[-query_terms:]
+            if len(hits := self._ranked(lists[weightiest], allowed)):
+                return hits
+        return self._ranked(lists, allowed)
+
+    def _ranked(self, lists: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         postings = arrays.ranges(self._list_starts[lists], self._list_lengths[lists])
         scores = np.bincount(self._texts[postings], self._weights[postings], len(allowed))
         hits = np.flatnonzero((scores > 0) & allowed)

@@ -74,3 +74,11 @@ def test_the_index_ranks_as_bm25_over_the_whole_corpus_does(spark):
     hits = InvertedIndex(pa.array(texts[:40]), corpus).search(5, 100, unused)
     matching = [n for n in np.flatnonzero(unused) if score(bags[n])]
     assert hits.tolist() == sorted(matching, key=lambda n: -score(bags[n]))
+
+
+def test_a_neighbour_that_shares_only_a_light_term_is_still_found(spark):
+    texts = ["rare rare common", "rare", "common", "common", "other"]
+    corpus = CorpusStatistics.of(documents(spark, list(enumerate(texts))).select("text"), 16)
+    index = InvertedIndex(pa.array(texts), corpus)
+    assert index.search(0, 1, np.arange(5) > 0).tolist() == [1]
+    assert index.search(0, 1, np.arange(5) > 1).tolist() == [2, 3]
