@@ -11,10 +11,9 @@ A window is known by 96 bits of hashes, which keeps chance matches away up to so
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.support import arrays
@@ -22,37 +21,40 @@ from cinelake.llm.support.documents import DOCUMENT, keyed, text_bytes, with_res
 from cinelake.llm.support.minimizers import is_repeated, minimizer_runs, with_unique_hashes
 from cinelake.llm.support.staging import Stage, staged, staging_area
 from cinelake.llm.support.tasks import document_udf
+from cinelake.sources.parquet import no_rows
 
-WINDOWS = "struct<start array<int>, name array<bigint>, check array<int>>"
-REMAINDER = "struct<words bigint, removed bigint, kept binary>"
+WINDOWS = "start array<int>, name array<bigint>, check array<int>"
+REMAINDER = "words bigint, removed bigint, kept binary, text binary"
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Every document without the words that lie in a window which an earlier document has.
 
     Words are divided by ASCII white space, a window is ``min_words`` of them in a row, and
-    windows are judged on the input. Adds ``n_words``, ``n_removed`` and ``kept_words``, the
-    remaining words with one space between them.
+    windows are judged on the input. ``text`` loses those words with the white space after them.
+    Adds ``n_words``, ``n_removed`` and ``kept_words``, the rest with one space between them.
 
     Earlier means a smaller id, so neither a document's own repeats nor those between rows with
-    the same id are removed. ``support.documents`` covers the other odd rows.
+    the same id are removed. A null text stays null. ``support.documents`` covers the other odd
+    rows.
     """
     with staging_area(docs.sparkSession) as stage:
         # Whatever a longer repeat covers, its windows of ``min_words`` cover too.
-        for length, candidates in doubling_levels(docs, min_words, stage):
-            if length == min_words:
-                break
+        levels = doubling_levels(docs, min_words, stage)
+        none_survive = no_rows(docs.sparkSession, f"order_id bigint, text_hash bigint, {WINDOWS}")
+        candidates = next((level for length, level in levels if length == min_words), none_survive)
         windows = candidates.select(*DOCUMENT, F.inline(F.arrays_zip("start", "name", "check")))
         firsts = stage(windows.groupBy("name", "check").agg(F.min("order_id").alias("order_id")))
         repeats = staged(
             windows.join(firsts, ["name", "check", "order_id"], "left_anti")
             .groupBy(*DOCUMENT)
-            .agg(F.collect_list("start").alias("starts"))
+            .agg(F.collect_set("start").alias("starts"))
         )
     cut = document_udf(partial(_cut, min_words), REMAINDER)
     return with_results(
         keyed(docs).join(repeats, DOCUMENT, "left").withColumn("cut", cut(text_bytes(), "starts")),
         docs,
+        text=F.coalesce(F.col("cut.text").cast("string"), "text"),
         n_words=F.col("cut.words"),
         n_removed=F.col("cut.removed"),
         kept_words=F.col("cut.kept").cast("string"),
@@ -66,7 +68,7 @@ def doubling_levels(
 
     The lengths lead up to ``min_words`` and go on from there: for 50, windows of 13 words are
     extended to 25, 50, 100 and so on. A level has one row per document, with ``DOCUMENT`` and
-    the lists of ``WINDOWS``. It is computed when it is asked for, and the last one is empty.
+    the lists ``start`` and ``name``. It is computed when it is asked for; the last one is empty.
     """
     if min_words < 1:
         raise ValueError("A window needs at least one word")
@@ -75,20 +77,20 @@ def doubling_levels(
     seeds = document_udf(partial(_seeds, min_words, seed), "array<bigint>")
     counted = with_unique_hashes(rows, rows.select(*DOCUMENT, seeds(text_bytes()).alias("hashes")))
     extend = document_udf(partial(_extend_seeds, min_words, seed, length), WINDOWS)
-    level = _level(counted, extend(text_bytes(), "unique"), stage).dropDuplicates(DOCUMENT)
-    yield length, level
-    while not level.isEmpty():
+    windows = extend(text_bytes(), "unique")
+    while True:
+        level = counted.withColumn("windows", windows).select(*DOCUMENT, "windows.*")
+        # A chance match at another length only keeps a candidate alive, so its name is enough.
+        level = stage(level if length == min_words else level.drop("check"))
+        level = level.where(F.size("start") > 0)
+        yield length, level
+        if level.isEmpty():
+            return
         longer = min(2 * length, min_words) if length < min_words else 2 * length
         names = level.select(*DOCUMENT, F.array_distinct("name").alias("hashes"))
         double = document_udf(partial(_double, longer - length), WINDOWS)
-        level = _level(with_unique_hashes(level, names), double("start", "name", "unique"), stage)
+        counted, windows = with_unique_hashes(level, names), double("start", "name", "unique")
         length = longer
-        yield length, level
-
-
-def _level(rows: DataFrame, windows: Column, stage: Stage) -> DataFrame:
-    level = stage(rows.withColumn("windows", windows).select(*DOCUMENT, "windows.*"))
-    return level.where(F.size("start") > 0)
 
 
 def _seed_runs(window: int, seed: int, text: bytes) -> tuple[np.ndarray, ...]:
@@ -128,9 +130,13 @@ def _joined(starts: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
     return starts.astype(np.int32), name.view(np.int64), check.astype(np.int32)
 
 
-def _cut(window: int, text: bytes, starts: np.ndarray) -> tuple[int, int, bytes]:
-    words = kept = text.split()
-    if len(starts):
-        stays = ~arrays.covered(len(words), starts, starts + window)
-        kept = list(compress(words, stays.tolist()))
-    return len(words), len(words) - len(kept), b" ".join(kept)
+def _cut(window: int, text: bytes, starts: np.ndarray) -> tuple[int, int, bytes, bytes | None]:
+    if not len(starts):
+        words = text.split()
+        return len(words), 0, b" ".join(words), None
+    offsets = np.append(arrays.word_bounds(text)[0], len(text))
+    count = len(offsets) - 1
+    firsts, ends = arrays.runs(arrays.covered(count, starts, starts + window))
+    left = b"".join(arrays.outside(text, offsets[firsts], offsets[ends]))
+    words = left.split()
+    return count, count - len(words), b" ".join(words), left

@@ -223,5 +223,5 @@ def _spans(window: int, bounds: np.ndarray, first_bounds: np.ndarray) -> tuple[n
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, str] | None:
     if not len(starts):
         return None
-    parts = [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
+    parts = arrays.outside(text, starts, ends)
     return b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)

@@ -38,6 +38,11 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
+def outside(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The parts of ``text`` before, between and after some ordered ranges."""
+    return [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices of about ``budget`` in all; a larger item is never divided."""
     starts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // budget)).tolist()
@@ -70,12 +75,17 @@ def packed_bytes(text: bytes, width: int) -> np.ndarray:
     return octets >> np.uint64(64 - 8 * width)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends. Words are divided by ASCII white space."""
+    data = np.frombuffer(text, np.uint8)
+    return runs((data != 0x20) & (data - np.uint8(0x09) > 4))
+
+
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the offset of each word. Words are divided by ASCII white space."""
-    data = np.frombuffer(text + b" " * 8, np.uint8)
-    starts, ends = runs((data != 0x20) & (data - np.uint8(0x09) > 4))
+    """The hash and the offset of each word."""
+    starts, ends = word_bounds(text)
     lengths = ends - starts
-    octets = np.ndarray(len(text), "<u8", data, strides=(1,))
+    octets = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
     hashes, unfinished = lengths.astype(np.uint64), slice(None)
     for done in range(0, LONG_WORD_BYTES, 8):
         surplus_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)

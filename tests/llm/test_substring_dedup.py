@@ -39,9 +39,10 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, size):
 
 
 def test_forty_nine_shared_words_stay_and_fifty_go(spark):
-    texts = [(1, prose(1, 60)), (2, f"{prose(1, 49)} x y"), (3, f"x {prose(1, 50)} y")]
+    texts = [(1, prose(1, 60)), (2, f"{prose(1, 49)} x y"), (3, f"\tx\n{prose(1, 50)} y\n")]
     result = remove_repeated_words(documents(spark, texts))
     assert dict(result.select("doc_id", "n_removed").collect()) == {1: 0, 2: 0, 3: 50}
+    assert dict(result.select("doc_id", "text").collect()) == {**dict(texts), 3: "\tx\ny\n"}
 
 
 def test_lengths_double_until_no_candidate_survives(spark):
