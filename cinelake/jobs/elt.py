@@ -54,17 +54,20 @@ def publish(pages: DataFrame, topic: Topic) -> None:
     is_first_run = not judged.folder.exists()
     if not is_first_run:
         unjudged = landed.select(*PAGE_KEY).distinct().join(judged.read(), PAGE_KEY, "left_anti")
-        fresh = _pages_with_keys(landed, unjudged)
-    stamped = materialize(stamped_pages(fresh))
+        fresh = _pages_with_keys(landed, materialize(unjudged))
+    stamped = materialize(stamped_pages(fresh).withColumn("row", F.monotonically_increasing_id()))
     new = stamped.select(*PAGE_KEY, "problem").distinct()
     published = published_pages(topic, new)
     outcomes = union_all([new, judged.read_near(new.select("crawl_id")), published])
     due = pages_due(outcomes).join(published, PAGE_KEY, "left_anti")
+    # Of a page that landed twice, one row is chosen by its number, so no message is sorted.
+    rows = stamped.groupBy(*PAGE_KEY).agg(F.min("row").alias("row"))
+    due = materialize(due.join(rows, PAGE_KEY, "left"))
+    outgoing = stamped.join(due, "row", "left_semi").drop("row")
     if not is_first_run:
-        due = materialize(due)
-        released = _pages_with_keys(landed, due.join(new, PAGE_KEY, "left_anti"))
-        stamped = stamped.unionByName(stamped_pages(released))
-    topic.send(page_messages(stamped.join(due, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)))
+        released = _pages_with_keys(landed, due.where(F.col("row").isNull()))
+        outgoing = outgoing.unionByName(stamped_pages(released.dropDuplicates(PAGE_KEY)))
+    topic.send(page_messages(outgoing))
     judged.append(new)
 
 
@@ -127,6 +130,5 @@ def replay(lake: DataFrame, topic: Topic) -> None:
 
 
 def _pages_with_keys(pages: DataFrame, keys: DataFrame) -> DataFrame:
-    """The crawls of ``keys`` reach the scan. Stored, the keys have a size for Spark to go by."""
-    keys = materialize(keys)
+    """The ranges of the stored ``keys`` reach the scan, which skips the other crawls' bodies."""
     return pages.where(near(keys.select("crawl_id", "page"))).join(keys, PAGE_KEY, "left_semi")

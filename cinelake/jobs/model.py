@@ -23,6 +23,7 @@ from cinelake.ml.examples import TEST, TRAIN, example_text, hold_out, sheet_exam
 from cinelake.operators.frames import from_values, union_all
 from cinelake.operators.genres import GenreLookup
 from cinelake.session import materialize
+from cinelake.sources.parquet import spread
 from cinelake.sources.tables import save
 
 log = logging.getLogger(__name__)
@@ -176,7 +177,8 @@ def fill_genres(
 
 
 def _test(classifier: Classifier, examples: DataFrame, output: str) -> DataFrame:
-    predictions = save(classifier.predict(examples).drop("text"), f"{output}/predictions")
+    scored = classifier.predict(spread(examples, ["id"]))
+    predictions = save(scored.drop("text"), f"{output}/predictions")
     tested = metrics.confusion_counts(predictions.where(F.col("split") == TEST))
     save(metrics.classification_report(tested), f"{output}/report")
     return predictions

@@ -130,20 +130,20 @@ def training_set(examples: DataFrame, hash_bits: int = HASH_BITS) -> Iterator[Tr
     """Learn the labels and the features of ``text`` and ``label``, for a ``with`` block."""
     texts = spread(examples.select("text", "label"), ["text"])
     with cached(with_words(texts, "text", hash_bits).drop("text")) as worded:
-        names = worded.select("label").distinct()
-        classes = names.count()
-        if not classes:
-            raise NoExamples("A classifier needs at least one example")
         vocabulary = CountVectorizer(
             inputCol=_WORDS, outputCol=_FEATURES, binary=True, vocabSize=2**hash_bits + 1
         ).fit(worded)
-        features = vocabulary.transform(worded).schema[_FEATURES].metadata["ml_attr"]["num_attrs"]
-        if classes * features > MAX_WEIGHTS:
+        # The Python property would copy all the features from the JVM.
+        features = len(vocabulary._java_obj.vocabulary())
+        if not features:
+            raise NoExamples("A classifier needs at least one example")
+        names = worded.select("label").distinct().head(MAX_WEIGHTS // features + 1)
+        if len(names) * features > MAX_WEIGHTS:
             raise ModelTooLarge(
-                f"{classes} labels and {features} features need more than {MAX_WEIGHTS} weights;"
-                " clean the labels or lower hash_bits"
+                f"{len(names)} labels and {features} features need more than {MAX_WEIGHTS}"
+                " weights; clean the labels or lower hash_bits"
             )
-        labels = sorted(row.label for row in names.collect())
+        labels = sorted(row.label for row in names)
         numbered = StringIndexerModel.from_labels(labels, "label", _CLASS).transform(worded)
         yield TrainingSet(numbered, vocabulary, labels, hash_bits)
 

@@ -154,17 +154,16 @@ class KeyedTable(Table):
             raise ValueError("A table with a merge of its own takes no deletes")
         changes = self._versioned(rows, int(next_version(self.root)), delete_where)
         if buckets := _buckets_of(self._current()):
-            self._store(changes, CHANGES, buckets)
+            self._store(changes.repartition(buckets, *self.keys), CHANGES, buckets)
         else:
-            first_rows = self._versioned(self.read(), 0).unionByName(changes)
-            self.replace(self._visible(self._merge(first_rows)))
+            buckets, first_rows = self._buckets_for_size(), self._parts()[0].unionByName(changes)
+            merged = self._merge(first_rows.repartition(buckets, *self.keys))
+            self._store(self._visible(merged), FULL, buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which are unique on the keys, in enough buckets for the table's size."""
-        by_size = math.ceil(sum(self._sizes()) / BUCKET_BYTES)
-        buckets = max(by_size, self.spark.sparkContext.defaultParallelism)
-        limit = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        self._store(rows.select(*self._empty.columns), FULL, min(buckets, limit))
+        buckets, own_columns = self._buckets_for_size(), rows.select(*self._empty.columns)
+        self._store(own_columns.repartition(buckets, *self.keys), FULL, buckets)
 
     def compact(self) -> None:
         """Store the current rows as one full version."""
@@ -181,6 +180,11 @@ class KeyedTable(Table):
     def _sizes(self) -> list[int]:
         return [self.root.child(name).size() for name in self._current()]
 
+    def _buckets_for_size(self) -> int:
+        by_size = math.ceil(sum(self._sizes()) / BUCKET_BYTES)
+        limit = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(by_size, self.spark.sparkContext.defaultParallelism), limit)
+
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the full version, and those upserted since, if any."""
         current = self._current()
@@ -196,15 +200,15 @@ class KeyedTable(Table):
             rows = read_parquet(self.spark, pattern, schema)
         return rows.fillna({VERSION: 0, DELETED: False})
 
-    def _store(self, rows: DataFrame, kind: str, buckets: int) -> None:
-        dealt = rows.repartition(buckets, *self.keys).withColumns(self._subfolders)
-        writer = self._writer(dealt).partitionBy(*self._subfolders).options(**MARK_SUCCESS)
-        self._commit(
-            f"{buckets}-{kind}",
-            lambda folder: save_in_buckets(
-                rows.sparkSession, writer, folder.qualified, self.keys, buckets
-            ),
-        )
+    def _store(self, dealt: DataFrame, kind: str, buckets: int) -> None:
+        """Write rows whose partitions are the buckets already, so that each makes one file."""
+        writer = self._writer(dealt.withColumns(self._subfolders)).partitionBy(*self._subfolders)
+        writer.options(**MARK_SUCCESS)
+
+        def write(folder: Location) -> None:
+            save_in_buckets(dealt.sparkSession, writer, folder.qualified, self.keys, buckets)
+
+        self._commit(f"{buckets}-{kind}", write)
 
     def _versioned(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         return rows.select(
