@@ -1,4 +1,4 @@
-"""Quality rules: drop the lines that a host repeats across its documents, and judge the rest.
+"""Quality rules: drop the lines that a host repeats across its documents, and rate the rest.
 
 Everything here is built from Spark's own functions.
 """
@@ -132,7 +132,7 @@ def _repeat_words(words: Column) -> Column:
 
     def with_twin(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin([F.get(ordered, at + step)["words"] for step in (-1, 1)])
+            return window["hash"].isin([F.get(ordered, at + step)["hash"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -141,13 +141,25 @@ def _repeat_words(words: Column) -> Column:
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(size))))
 
     def in_repeats(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
+        placed = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
         starts = bind(F.sort_array(placed), with_twin)
         return F.when(_surplus(windows) > 0, bind(starts, words_covered)).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - size + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, size)))
-    return F.when(F.size(words) > size, bind(windows, in_repeats)).otherwise(0)
+    return F.when(F.size(words) > size, bind(_window_hashes(words, size), in_repeats)).otherwise(0)
+
+
+def _window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of every ``size`` words in a row, made from those of its two halves."""
+    if size == 1:
+        return words
+    half = (size + 1) // 2
+
+    def joined(halves: Column) -> Column:
+        count = F.size(words) - size + 1
+        left, right = F.slice(halves, 1, count), F.slice(halves, 1 + size - half, count)
+        return F.zip_with(left, right, lambda one, two: F.xxhash64(one, two))
+
+    return bind(_window_hashes(words, half), joined)
 
 
 def _surplus(values: Column) -> Column:
