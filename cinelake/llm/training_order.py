@@ -17,8 +17,8 @@ import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -36,12 +36,13 @@ from cinelake.llm.support.tasks import (
     Batches,
     Columns,
     batch_udf,
+    document_udf,
     each_group,
     list_array,
     map_batches,
 )
 from cinelake.llm.support.tokenizer import Vocabulary
-from cinelake.operators.frames import union_all
+from cinelake.operators.frames import compute_once, union_all
 from cinelake.session import settings
 from cinelake.sources.files import Location
 from cinelake.sources.tables import Table
@@ -49,6 +50,7 @@ from cinelake.sources.tables import Table
 FEISTEL_STEPS = 8
 # Sequences are numbered within blocks, and the size of every block is broadcast.
 MAX_BLOCKS = 2**23
+RECORDS = "block bigint, number bigint, doc_ids array<bigint>, ids binary"
 INDEX = (
     "slot bigint, shard bigint, byte_offset bigint, sequence_id bigint, n_tokens bigint,"
     " ids_crc32 bigint, doc_ids array<bigint>"
@@ -59,13 +61,23 @@ INDEX = (
 class Layout:
     """All that a reader needs to find a slot. ``checksum`` tells one corpus from another."""
 
-    sequences: int
     sequence_length: int
     shard_sequences: int
     id_type: str
     pad_id: int
     key: int
-    checksum: int
+    sequences: int = 0
+    checksum: int = 0
+
+    @classmethod
+    def fitting(
+        cls, highest_id: int, sequence_length: int, shard_sequences: int, pad_id: int, key: int
+    ) -> Layout:
+        """A layout without sequences yet, with the narrowest ids that will do."""
+        if min(sequence_length, shard_sequences) < 1 or pad_id < 0:
+            raise ValueError("Sizes must be positive, and ids must not be negative")
+        id_type = "<u2" if max(highest_id, pad_id) < 2**16 else "<u4"
+        return cls(sequence_length, shard_sequences, id_type, pad_id, key)
 
     @property
     def stride(self) -> int:
@@ -101,36 +113,45 @@ def write_training_shards(
     sequences. A null id is null in ``doc_ids``. Other columns are ignored, and an empty table
     gives a layout without shards.
     """
-    if min(sequence_length, shard_sequences, block_bytes, waves) < 1 or min(end_id, pad_id) < 0:
-        raise ValueError("Sizes must be positive, and ids must not be negative")
-    spark = docs.sparkSession
-    tokens = Vocabulary(spark, vocabulary)
-    id_type = "<u2" if max(tokens.size - 1, end_id, pad_id) < 2**16 else "<u4"
-    encode = partial(tokens.encode_documents, end_id=end_id)
+    tokens = Vocabulary(docs.sparkSession, vocabulary)
+    highest_id = max(tokens.size - 1, end_id)
+    layout = Layout.fitting(highest_id, sequence_length, shard_sequences, pad_id, key)
     rows = keyed(docs).select(*DOCUMENT, F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     blocks = min(math.ceil(size / block_bytes), MAX_BLOCKS)
     lot = F.xxhash64(F.lit(key), *DOCUMENT)
     drawn = rows.withColumn("block", F.pmod(lot, F.lit(blocks)))
     dealt = deal_by_number(drawn, "block", blocks).sortWithinPartitions("block", lot, *DOCUMENT)
-    cut = partial(_cut_sequences, encode, sequence_length, id_type)
-    with staging_area(spark) as stage:
-        schema = "block int, number bigint, doc_ids array<bigint>, ids binary"
-        sequences = stage(map_batches(dealt.select("block", "doc_id", "text"), cut, schema))
-        firsts, checksum = _block_starts(sequences, blocks)
-        layout = Layout(
-            int(firsts[-1]), sequence_length, shard_sequences, id_type, pad_id, key, checksum
-        )
-        starts = spark.sparkContext.broadcast(firsts)
+    cut = partial(_cut_sequences, partial(tokens.encode_documents, end_id=end_id), layout)
+    records = map_batches(dealt.select("block", "doc_id", "text"), cut, RECORDS)
+    return _write_records(records, path, layout, waves)
 
-        def number(block: pa.Array, within: pa.Array) -> pa.StructArray:
-            ids = starts.value[block.to_numpy()] + within.to_numpy()
-            slots = feistel_slots(ids, layout.sequences, key)
-            return pa.StructArray.from_arrays([ids, slots], ["sequence_id", "slot"])
 
-        place = batch_udf(number, "struct<sequence_id bigint, slot bigint>")("block", "number")
-        placed = sequences.withColumn("place", place).select("place.*", "doc_ids", "ids")
-        return _write_waves(placed, Location(spark, path), layout, waves)
+def write_packed_shards(
+    sequences: DataFrame,
+    path: str,
+    sequence_length: int = 2048,
+    key: int = 0,
+    shard_sequences: int = 4096,
+    highest_id: int = 2**16 - 1,
+    pad_id: int = 0,
+    waves: int = 4,
+) -> DataFrame:
+    """Like ``write_training_shards``, for all the rows that ``packed_sequences`` gave."""
+    layout = Layout.fitting(highest_id, sequence_length, shard_sequences, pad_id, key)
+
+    def as_record(ids: np.ndarray) -> bytes:
+        if len(ids) > sequence_length or (ids > highest_id).any():
+            raise ValueError(f"A sequence does not fit {sequence_length} ids up to {highest_id}")
+        return ids.astype(layout.id_type).tobytes()
+
+    records = sequences.select(
+        F.shiftright("sequence_id", 32).alias("block"),
+        F.col("sequence_id").bitwiseAND(2**32 - 1).alias("number"),
+        "doc_ids",
+        document_udf(as_record, "binary")("ids").alias("ids"),
+    )
+    return _write_records(records, path, layout, waves)
 
 
 def read_training_shards(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -168,8 +189,9 @@ def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.view(np.int64)
 
 
-def _cut_sequences(encode, length: int, id_type: str, batches: Batches) -> Iterator[Columns]:
+def _cut_sequences(encode: Callable, layout: Layout, batches: Batches) -> Iterator[Columns]:
     """Cut each block's ids into sequences; what does not fill one waits for the next batch."""
+    length, id_type = layout.sequence_length, layout.id_type
     for block, parts in groupby(each_group(batches, ["block"]), lambda p: p["block"][0].as_py()):
         ids, owners, ends = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, np.int64)
         done, rows = 0, next(parts)
@@ -194,13 +216,36 @@ def _cut_sequences(encode, length: int, id_type: str, batches: Batches) -> Itera
             done += len(starts)
 
 
-def _block_starts(sequences: DataFrame, blocks: int) -> tuple[np.ndarray, int]:
+def _write_records(records: DataFrame, path: str, layout: Layout, waves: int) -> DataFrame:
+    """Number the ``RECORDS`` of all blocks through, permute those numbers, and write the slots."""
+    spark = records.sparkSession
+    with staging_area(spark) as stage:
+        records = stage(records)
+        firsts, checksum = _block_starts(records)
+        layout = replace(layout, sequences=int(firsts[-1]), checksum=checksum)
+        starts = spark.sparkContext.broadcast(firsts)
+
+        def number(block: pa.Array, within: pa.Array) -> pa.StructArray:
+            ids = starts.value[block.to_numpy()] + within.to_numpy()
+            slots = feistel_slots(ids, layout.sequences, layout.key)
+            return pa.StructArray.from_arrays([ids, slots], ["sequence_id", "slot"])
+
+        place = batch_udf(number, "sequence_id bigint, slot bigint")("block", "number")
+        placed = compute_once(records, "place", place).select("place.*", "doc_ids", "ids")
+        return _write_waves(placed, Location(spark, path), layout, waves)
+
+
+def _block_starts(records: DataFrame) -> tuple[np.ndarray, int]:
     """How many sequences precede each block and the end, and a checksum of them all."""
-    checksum = F.bit_xor(F.xxhash64("block", "number", "ids")).alias("checksum")
-    totals = sequences.groupBy("block").agg(F.count("*").alias("count"), checksum).toArrow()
-    counts = np.zeros(blocks + 1, np.int64)
-    counts[totals["block"].to_numpy() + 1] = totals["count"].to_numpy()
-    return np.cumsum(counts), int(np.bitwise_xor.reduce(totals["checksum"].to_numpy()))
+    totals = records.groupBy(F.least("block", F.lit(MAX_BLOCKS))).agg(
+        F.count("*"), F.max("number"), F.bit_xor(F.xxhash64("block", "number", "ids"))
+    )
+    blocks, counts, lasts, checksums = (column.to_numpy() for column in totals.toArrow())
+    if (blocks == MAX_BLOCKS).any() or (counts != lasts + 1).any():
+        raise ValueError(f"Sequences must be numbered without gaps in at most {MAX_BLOCKS} blocks")
+    sizes = np.zeros(blocks.max(initial=0) + 2, np.int64)
+    sizes[blocks + 1] = counts
+    return np.cumsum(sizes), int(np.bitwise_xor.reduce(checksums))
 
 
 def _write_waves(placed: DataFrame, root: Location, layout: Layout, waves: int) -> DataFrame:

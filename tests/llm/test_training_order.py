@@ -4,8 +4,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cinelake.llm.training_order import feistel_slots, read_training_shards, write_training_shards
-from cinelake.session import settings
+from cinelake.llm.packing import pack_by_retrieval, packed_sequences
+from cinelake.llm.training_order import (
+    feistel_slots,
+    read_training_shards,
+    write_packed_shards,
+    write_training_shards,
+)
+from cinelake.session import materialize, settings
 from cinelake.sources.tables import Table
 from tests.llm.corpus import document_ids, documents, odd_texts, prose, with_clashing_columns
 
@@ -47,6 +53,17 @@ def test_odd_rows_come_back_from_the_shards(spark, tmp_path):
         assert np.array_equal(list(read_training_shards(str(tmp_path), slot)), records[slot:])
 
 
+def test_packed_windows_are_stored_as_they_were_packed(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(40)])
+    packed = materialize(packed_sequences(pack_by_retrieval(docs, 64, shard_bytes=9000)))
+    write_packed_shards(packed, str(tmp_path / "all"), 64, pad_id=2**20, waves=1)
+    assert Counter(map(tuple, read_training_shards(str(tmp_path / "all")))) == Counter(
+        (*row.ids, *[2**20] * (64 - len(row.ids))) for row in packed.collect()
+    )
+    with pytest.raises(ValueError, match="without gaps"):
+        write_packed_shards(packed.where("sequence_id != 1"), str(tmp_path / "some"), 64)
+
+
 def test_a_failed_write_resumes_and_gives_the_same_files(spark, tmp_path, monkeypatch):
     texts = [(n, prose(n, 30)) for n in range(40)]
     whole, resumed, replace = tmp_path / "whole", tmp_path / "resumed", Table.replace
