@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosines within each cell.
 
 This follows SemDeDup (Abbas et al. 2023). A vector is put into several of its nearest cells, so
-that a pair on either side of a cell's border is still compared.
+that a pair on either side of a cell's border is still compared. That is not enough where k-means
+cuts a crowd of near copies into many cells, so those cells are joined again.
 """
 
 import math
@@ -33,6 +34,8 @@ VECTOR_HASH = ["hash_one", "hash_two"]
 # Centroids are broadcast, so they hold this many numbers at most. Beyond that, cells grow.
 MAX_CENTROID_VALUES = 2**24
 SCORES_AT_ONCE = 2**22
+# A cell is tight if its members are less than this many times as unlike as linked vectors may be.
+TIGHT_SPREAD = 5
 
 
 def embedding_groups(
@@ -75,7 +78,7 @@ def embedding_groups(
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
             .select("*", *_hashes(), F.monotonically_increasing_id().alias("node"))
         )
-        fitted = _fit_centroids(nodes, cell_rows, sample_per_cell, iterations, stage)
+        fitted = _fit_centroids(nodes, threshold, cell_rows, sample_per_cell, iterations, stage)
         centroids = vectors.sparkSession.sparkContext.broadcast(fitted)
         nearest = batch_udf(partial(_nearest_cells, centroids, probes), "array<int>")
         members = stage(
@@ -114,7 +117,12 @@ def _hashes() -> list[Column]:
 
 
 def _fit_centroids(
-    nodes: DataFrame, cell_rows: int, sample_per_cell: int, iterations: int, stage: Stage
+    nodes: DataFrame,
+    threshold: float,
+    cell_rows: int,
+    sample_per_cell: int,
+    iterations: int,
+    stage: Stage,
 ) -> np.ndarray:
     """Spherical k-means. Tasks assign and add up their vectors; only centroids are collected."""
     count, dimension = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
@@ -128,6 +136,7 @@ def _fit_centroids(
     sample = stage(nodes.where(sampled(k * sample_per_cell + 100)).select("hash_one", "vector"))
     seeds = sample.where(sampled(2 * k + 100)).orderBy("hash_one").limit(k).toArrow()
     centroids = _unit_rows(seeds["vector"].combine_chunks(), dimension).astype(np.float32)
+    spreads = np.full(len(centroids), np.inf)
     for _ in range(iterations if k > 1 else 0):
         shared = nodes.sparkSession.sparkContext.broadcast(centroids)
         sums = (
@@ -137,18 +146,31 @@ def _fit_centroids(
             .toArrow()
         )
         shared.destroy()
-        totals = np.zeros(centroids.shape)
+        totals = np.zeros((len(centroids), dimension + 1))
         totals.flat[sums["entry"].to_numpy()] = sums["value"].to_numpy()
-        moved = totals.any(axis=1)
-        centroids[moved] = _normalized(totals[moved])
-    return centroids
+        moved = totals[:, :-1].any(axis=1)
+        means = totals[moved, :-1] / totals[moved, -1:]
+        centroids[moved], spreads[moved] = _normalized(means), 1 - (means**2).sum(axis=1)
+    is_tight = spreads < TIGHT_SPREAD * (1 - threshold)
+    return np.vstack([centroids[~is_tight], _thinned(centroids[is_tight], threshold)])
+
+
+def _thinned(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """The centroids that would not link with any before them."""
+    stays, step = np.ones(len(centroids), bool), 1 + SCORES_AT_ONCE // (1 + len(centroids))
+    for start in range(0, len(centroids), step):
+        close = centroids[start : start + step] @ centroids[: start + step].T >= threshold
+        stays[start : start + step] = ~np.tril(close, start - 1).any(axis=1)
+    return centroids[stays]
 
 
 def _cell_sums(centroids: Broadcast, batches: Batches) -> Iterator[Columns]:
-    totals = np.zeros(centroids.value.shape)
+    """The entries of a matrix with a row per cell: the sum of its vectors, then their number."""
+    k, dimension = centroids.value.shape
+    totals = np.zeros((k, dimension + 1))
     for rows in batches:
         cells = _nearest_cells(centroids, 1, rows["vector"]).values.to_numpy()
-        np.add.at(totals, cells, _unit_rows(rows["vector"], totals.shape[1]))
+        np.add.at(totals, cells, np.c_[_unit_rows(rows["vector"], dimension), np.ones(len(cells))])
     entries = np.flatnonzero(totals)
     yield {"entry": entries, "value": totals.flat[entries]}
 

@@ -38,6 +38,17 @@ def test_recall_of_pairs_that_only_just_reach_the_threshold(spark):
     assert len(dropped) / pairs >= 0.99
 
 
+def test_recall_within_crowds_of_near_copies_that_fill_many_cells(spark):
+    random = np.random.default_rng(3)
+    noises = [0.1, 0.24, 0.3]
+    crowds = [random.normal(size=64) + noise * random.normal(size=(800, 64)) for noise in noises]
+    matrix = np.vstack([*crowds, random.normal(size=(800, 64))])
+    result = embedding_groups(frame(spark, enumerate(matrix.tolist()), VECTORS), cell_rows=16)
+    found = np.array([row.n_links for row in sorted(result.collect())]).reshape(4, -1).sum(axis=1)
+    exact = ((unit(matrix) @ unit(matrix).T >= 0.95).sum(axis=1) - 1).reshape(4, -1).sum(axis=1)
+    assert exact[:3].all() and (found <= exact).all() and (found >= 0.99 * exact).all()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
