@@ -53,6 +53,9 @@ def _manifest(bundle: Location) -> dict:
 def _is_complete(bundle: Location) -> bool:
     found = bundle.file_sizes()
     try:
-        return MANIFEST in found and _manifest(bundle)["pieces"].items() <= found.items()
+        manifest = _manifest(bundle) if MANIFEST in found else None
     except json.JSONDecodeError:
         return False
+    # A bundle with other settings than today's encodes its words in another way.
+    is_current = manifest is not None and manifest["settings"].keys() == asdict(Settings()).keys()
+    return is_current and manifest["pieces"].items() <= found.items()

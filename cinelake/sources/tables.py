@@ -29,7 +29,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 def version_names(root: Location) -> list[str]:
     """The numbered folders under ``root``, finished or not, oldest first."""
-    return root.names("[0-9]" * DIGITS + f"-*{{{FULL},{CHANGES}}}")
+    return root.names("[0-9]" * DIGITS + "-*")
 
 
 def next_version(root: Location) -> str:
