@@ -35,6 +35,7 @@ def map_batches(
     def run(batches):
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -45,7 +46,9 @@ def batch_udf(function: Callable[..., object], result: str) -> Callable[..., Col
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def run(*columns: pa.Array) -> pa.Array:
-        return pa.array(function(*columns), kind)
+        values = pa.array(function(*columns), kind)
+        release_memory()
+        return values
 
     return F.arrow_udf(run, result)
 
@@ -59,6 +62,11 @@ def document_udf(function: Callable[..., object], result: str) -> Callable[...,
     return batch_udf(lambda *columns: list(map(function, *map(cells, columns))), result)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker would keep it, even while it idles between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def cells(column: pa.Array) -> Iterator:
     """The values of a column; a list of numbers comes as a NumPy view."""
     if not pa.types.is_list(column.type):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from cinelake.llm.support.arrays import portions
-from cinelake.llm.support.tasks import batch_udf, list_array, raw_bytes
+from cinelake.llm.support.tasks import batch_udf, list_array, raw_bytes, release_memory
 from cinelake.sources.vocabulary import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -57,7 +57,10 @@ class Vocabulary:
         """The ids of all texts in a row, each closed by ``end_id``, and how many each has."""
         encoded = self.encode(texts)
         lengths = encoded.value_lengths().to_numpy().astype(np.int64)
-        return np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id), lengths + 1
+        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
+        del encoded
+        release_memory()
+        return ids, lengths + 1
 
 
 class _Encoder:
