@@ -46,12 +46,13 @@ class Settings:
     """How a classifier is trained, and how it reads texts from then on.
 
     With ``max_len``, only that many words of a text count; by default all do. Words are hashed
-    into ``2 ** hash_bits`` features.
+    into ``2 ** hash_bits`` features. ``regularization`` weighs the squared weights against the
+    loss summed over all examples, so a word is trusted by its count and not by its share.
     """
 
     max_len: int | None = None
     epochs: int = 3
-    regularization: float = 0.03
+    regularization: float = 1.0
     hash_bits: int = HASH_BITS
 
     def __post_init__(self):
@@ -85,6 +86,7 @@ class TrainingSet:
     worded: DataFrame
     vocabulary: CountVectorizerModel
     labels: list[str]
+    examples: int
     hash_bits: int
 
     def fit(self, settings: Settings) -> Classifier:
@@ -107,7 +109,9 @@ class TrainingSet:
             family="multinomial",
             maxIter=passes,
             tol=0.0,
-            regParam=settings.regularization,
+            regParam=settings.regularization / self.examples,
+            # A penalty on standardized weights is weakest for the rarest words, which then overfit.
+            standardization=False,
             featuresCol=_FEATURES,
             labelCol=_CLASS,
             predictionCol=_CHOICE,
@@ -137,15 +141,15 @@ def training_set(examples: DataFrame, hash_bits: int = HASH_BITS) -> Iterator[Tr
         features = len(vocabulary._java_obj.vocabulary())
         if not features:
             raise NoExamples("A classifier needs at least one example")
-        names = worded.select("label").distinct().head(MAX_WEIGHTS // features + 1)
-        if len(names) * features > MAX_WEIGHTS:
+        sizes = dict(worded.groupBy("label").count().head(MAX_WEIGHTS // features + 1))
+        if len(sizes) * features > MAX_WEIGHTS:
             raise ModelTooLarge(
-                f"{len(names)} labels and {features} features need more than {MAX_WEIGHTS}"
+                f"{len(sizes)} labels and {features} features need more than {MAX_WEIGHTS}"
                 " weights; clean the labels or lower hash_bits"
             )
-        labels = sorted(row.label for row in names)
+        labels = sorted(sizes)
         numbered = StringIndexerModel.from_labels(labels, "label", _CLASS).transform(worded)
-        yield TrainingSet(numbered, vocabulary, labels, hash_bits)
+        yield TrainingSet(numbered, vocabulary, labels, sum(sizes.values()), hash_bits)
 
 
 def fit(examples: DataFrame, settings: Settings = Settings()) -> Classifier:

@@ -21,7 +21,7 @@ PARALLEL_TRIALS = 4
 MAX_LENS = (128, 256, 512)
 WHOLE_TEXTS = (None,)
 EPOCHS = (2, 3, 4, 5)
-LOG10_REGULARIZATION = (-3.0, -0.5)
+LOG10_REGULARIZATION = (-0.5, 0.7)
 
 
 @dataclass(frozen=True)

@@ -217,6 +217,14 @@ def test_a_class_of_thirty_in_twenty_thousand_is_predicted(spark):
     assert fit(examples).predict(examples).where("label != predicted").count() == 0
 
 
+def test_a_word_seen_once_does_not_outweigh_a_well_known_one(spark):
+    rows = [("a", "ghost", "Horror"), ("b", "joke", "Comedy")] * 160
+    rows += [("c", "ghost", "Comedy"), ("d", "joke", "Horror")] * 40
+    examples = frame(spark, [*rows, ("e", "ghost teapot", "Comedy")], EXAMPLES)
+    unseen = frame(spark, [("the teapot of a ghost",)], "text string")
+    assert fit(examples).predict(unseen).first().predicted == "Horror"
+
+
 def test_each_of_three_hundred_labels_can_be_predicted(spark):
     examples = frame(spark, [("a", f"x{n} y{n}", f"label {n}") for n in range(300)] * 2, EXAMPLES)
     assert fit(examples).predict(examples).where("label != predicted").count() == 0
