@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text, with_results
-from cinelake.llm.support.skew import lookup
+from cinelake.llm.support.skew import lookup, with_twin_numbers
 from cinelake.llm.support.staging import staged
 from cinelake.operators.frames import from_values, with_summary
 
@@ -31,22 +31,24 @@ def mix_sources(
     ``repeat_rate``. The draw is a hash of ``seed``, id and text, so neither partitioning nor a
     retry changes it. ``copy`` numbers the repeats from 0, and rows are sorted by ``shuffle_key``.
 
-    A null source is a source like any other, named ``None`` in ``weights``. Repeated rows get
-    the same draw. ``support.documents`` covers the other odd rows.
+    A null source is a source like any other, named ``None`` in ``weights``. Rows that agree in
+    id and text are numbered and draw one by one, so a flood of them neither upsets the shares nor
+    stays together. ``support.documents`` covers the other odd rows.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in [epochs, *(weights or {}).values()]):
         raise ValueError("Weights and epochs must be 0 or more, and the temperature above 0")
     rows = keyed(docs, source=F.xxhash64(F.col(source).cast("string")))
     rates = _repeat_rates(rows, weights, temperature, epochs)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT), 11) / float(2**53)
+    lot = [F.lit(seed), *DOCUMENT, "twin"]
+    draw = F.shiftrightunsigned(F.xxhash64(*lot), 11) / float(2**53)
     repeats = F.array_repeat(F.lit(True), poisson_quantile(draw, F.col("repeat_rate")))
-    copies = lookup(rows, rates, ["source"], DOCUMENT).select("*", F.posexplode(repeats))
+    rated = lookup(with_twin_numbers(rows), rates, ["source"], [*DOCUMENT, "twin"])
     return with_results(
-        copies,
+        rated.select("*", F.posexplode(repeats)),
         docs,
         repeat_rate=F.col("repeat_rate"),
         copy=F.col("pos"),
-        shuffle_key=F.xxhash64(F.lit(seed), *DOCUMENT, "pos"),
+        shuffle_key=F.xxhash64(*lot, "pos"),
     ).orderBy("shuffle_key")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.bm25 import CorpusStatistics, InvertedIndex
 from cinelake.llm.support import arrays
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text
-from cinelake.llm.support.skew import deal_by_number
+from cinelake.llm.support.skew import deal_by_number, with_twin_numbers
 from cinelake.llm.support.tasks import (
     Batches,
     Columns,
@@ -39,8 +39,9 @@ PIECES = (
 )
 # What a document weighs in a shard besides its text, so that tiny ones do not crowd it.
 DOCUMENT_BYTES = 512
-# The documents of a term that is commoner than this are dealt to several shards.
+# The documents of a term that is commoner than this are dealt to several shards, repeats included.
 DOCUMENTS_PER_ROUTE = 128
+ROW = [*DOCUMENT, "twin"]
 
 
 def pack_by_retrieval(
@@ -80,13 +81,14 @@ def pack_by_retrieval(
     shards = max(1, math.ceil(size / shard_bytes))
 
     route = batch_udf(partial(_routes, corpus), "struct<term int, ways bigint>")
-    way = F.pmod(F.xxhash64(*DOCUMENT), "route.ways")
+    way = F.pmod(F.xxhash64(*ROW), "route.ways")
     routed = (
-        rows.withColumn("route", route("text"))
+        with_twin_numbers(rows, above=DOCUMENTS_PER_ROUTE)
+        .withColumn("route", route("text"))
         .withColumn("shard", F.pmod(F.xxhash64("route.term", way), F.lit(shards)))
         .drop("route")
     )
-    sharded = deal_by_number(routed, "shard", shards).sortWithinPartitions("shard", *DOCUMENT)
+    sharded = deal_by_number(routed, "shard", shards).sortWithinPartitions("shard", *ROW)
     encode = partial(Vocabulary(spark, vocabulary).encode_documents, end_id=end_id)
 
     def pack(batches: Batches) -> Iterator[Columns]:
@@ -134,13 +136,14 @@ def _routes(corpus: Broadcast, texts: pa.Array) -> pa.StructArray:
 
 
 def _with_copy_numbers(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A document's rows either have their ``twin`` numbers, or all lie here in a run."""
     last, copy = None, 0
     for rows in batches:
         copies = []
-        for document in zip(*(rows[name].to_pylist() for name in DOCUMENT)):
+        for document in zip(*(rows[name].to_pylist() for name in ROW)):
             last, copy = document, copy + 1 if document == last else 0
             copies.append(copy)
-        yield rows.append_column("copy", pa.array(copies, pa.int64()))
+        yield rows.append_column("copy", pc.add(rows["twin"], pa.array(copies, pa.int64())))
 
 
 def _bounded(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:

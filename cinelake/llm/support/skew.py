@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.support.documents import DOCUMENT
 from cinelake.llm.support.staging import staged
 
 SALTS = 256
 MAX_BROADCAST_ROWS = 200_000
 MAX_PARTITIONS = 2**17
+SLICE_BITS = 12
 TILE = ["low_block", "high_block"]
 
 
@@ -40,6 +42,30 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     return salted.join(minima, [key, "salt"]).drop("salt")
 
 
+def with_twin_numbers(rows: DataFrame, above: int = 1) -> DataFrame:
+    """Add ``twin``, which numbers the rows of each ``DOCUMENT`` from 0, so that they can be spread.
+
+    Only the rows of ids that occur more than ``above`` times are numbered; all others get 0.
+    They are stored first, so a retry numbers them alike, and counted in slices of bounded size.
+    """
+    ids = rows.groupBy("order_id").count().where(F.col("count") > above)
+    repeated, unnumbered = staged(ids.drop("count")), F.lit(0).cast("bigint")
+    if repeated.isEmpty():
+        return rows.withColumn("twin", unnumbered)
+    twins = staged(
+        rows.join(repeated, "order_id", "semi").withColumn("row", F.monotonically_increasing_id())
+    ).withColumn("slice", F.shiftright("row", SLICE_BITS))
+    sliced = [*DOCUMENT, "slice"]
+    ends = F.sum("count").over(Window.partitionBy(*DOCUMENT).orderBy("slice"))
+    slices = twins.groupBy(*sliced).count().select(*sliced, ends.alias("end"))
+    twin = F.col("end") - F.row_number().over(Window.partitionBy(*sliced).orderBy("row"))
+    return (
+        rows.join(repeated, "order_id", "anti")
+        .withColumn("twin", unnumbered)
+        .unionByName(twins.join(slices, sliced).select(*rows.columns, twin.alias("twin")))
+    )
+
+
 def in_tiles(rows: DataFrame, group: Sequence[str], member: str, block_rows: int) -> DataFrame:
     """Lay out each group in tiles of bounded size, sorted by ``group`` and ``TILE``.
 

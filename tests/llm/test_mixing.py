@@ -45,6 +45,17 @@ def test_odd_rows_are_repeated_unchanged(spark):
     assert {row.pos for row in rows} == {"extra"} and not runs_python(result)
 
 
+def test_a_flood_of_one_row_meets_its_share_and_is_shuffled_in(spark):
+    texts = [(n, "page", "web") for n in range(4000)] + [(None, "spam", "flood")] * 2000
+    one, two = (
+        mix_sources(documents(spark, texts, partitions), {"web": 1, "flood": 1}).collect()
+        for partitions in (1, 7)
+    )
+    assert one == two and len({row.shuffle_key for row in one}) == len(one)
+    assert sum(row.source == "flood" for row in one) == pytest.approx(3000, rel=0.06)
+    assert 30 < sum(row.source == "flood" for row in one[:100]) < 70
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError):
         mix_sources(documents(spark, []), {"a": -1})

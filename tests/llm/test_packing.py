@@ -58,6 +58,14 @@ def test_copies_seldom_share_a_window_and_partitioning_does_not_matter(spark):
     assert sum(len({p.doc_id for p in pieces}) < len(pieces) for pieces in sequences) <= 2
 
 
+def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
+    texts = [(n, prose(n, 8)) for n in range(4000)] + [(-1, "the same row")] * 2000
+    pieces = pack_by_retrieval(documents(spark, texts), shard_bytes=2**17, term_bits=16)
+    flood = pieces.where("doc_id = -1 AND start = 0").collect()
+    assert sorted(piece.copy for piece in flood) == list(range(2000))
+    assert max(Counter(piece.sequence_id >> 32 for piece in flood).values()) < 600
+
+
 def test_the_index_ranks_as_bm25_over_the_whole_corpus_does(spark):
     texts = [prose(n, 10 + n) for n in range(60)]
     corpus = CorpusStatistics.of(documents(spark, list(enumerate(texts))).select("text"), 24)

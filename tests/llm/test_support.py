@@ -13,6 +13,7 @@ from cinelake.llm.queries import load
 from cinelake.llm.support import skew
 from cinelake.llm.support.arrays import word_hashes
 from cinelake.llm.support.components import with_components
+from cinelake.llm.support.documents import keyed
 from cinelake.llm.support.tokenizer import Vocabulary
 from tests.llm.corpus import tally, tokenizer
 from tests.llm.graphs import smallest_reachable
@@ -82,3 +83,13 @@ def test_a_crowded_group_is_dealt_into_small_tiles_in_which_all_pairs_meet(spark
     tiles = [row[-1] for row in tiled.groupBy(*skew.TILE).agg(F.collect_list("id")).collect()]
     assert max(map(len, tiles)) < 80
     assert len({(a, b) for tile in tiles for a in tile for b in tile}) == 200**2
+
+
+def test_twins_are_numbered_without_gaps_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_BITS", 3)
+    sizes = {(1, "a"): 90, (1, "b"): 1, (None, "a"): 5}
+    texts = [*Counter(sizes).elements(), (2, "a"), (2, "a")]
+    rows = keyed(frame(spark, texts, "doc_id bigint, text string").repartition(3))
+    expected = Counter((*text, twin) for text, size in sizes.items() for twin in range(size))
+    numbered = skew.with_twin_numbers(rows, above=2)
+    assert tally(numbered, "doc_id", "text", "twin") == expected + Counter({(2, "a", 0): 2})
