@@ -11,6 +11,7 @@ fingerprints must be within it on some segment. No link is lost.
 """
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 from cinelake.llm.support.arrays import portions, ranges
 from cinelake.llm.support.components import Forest, with_components
 from cinelake.llm.support.documents import DOCUMENT, keyed, text_bytes, with_results
-from cinelake.llm.support.skew import TILE, in_tiles, lookup
+from cinelake.llm.support.skew import lookup
 from cinelake.llm.support.staging import staged, staging_area
 from cinelake.llm.support.tasks import (
     Batches,
@@ -41,14 +42,17 @@ SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 2**15
 PAIRS_AT_ONCE = 2**20
 COVERING_RADIUS = 1
+# About this many comparisons cost as much as shuffling one more copy of a fingerprint.
+COMPARISONS_PER_COPY = 100
 ANCHOR = ["segment", "anchor"]
+TILE = ["home_block", "guest_block"]
 
 
 def simhash_groups(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     block_rows: int = 2048,
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (64 bits) and ``component_id`` for every row of ``docs``.
@@ -56,8 +60,8 @@ def simhash_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that links lead to. Neither ``segments`` nor ``block_rows`` changes the result.
     Fewer segments mean more copies of a fingerprint but fewer comparisons: at distance 4, three
-    give about 32 copies and two about 190. An anchor with more than ``block_rows`` fingerprints
-    is compared by several tasks.
+    give about 32 copies and two about 190. By default the number of distinct fingerprints decides
+    which is cheaper. An anchor with more than ``block_rows`` of them is compared by several tasks.
 
     Null and wordless texts have fingerprint 0 and link like any other. ``component_id`` is null
     only if all ids of the component are. Other columns are ignored.
@@ -70,7 +74,7 @@ def drop_simhash_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     block_rows: int = 2048,
 ) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``: the one with the smallest id.
@@ -129,6 +133,12 @@ class CoveringCode:
     def parity_bits(self) -> int:
         return (self.width + 1).bit_length() - 1
 
+    def cost(self, fingerprints: int) -> float:
+        """The work for each of so many evenly spread fingerprints, counted in comparisons."""
+        reach = range(COVERING_RADIUS + self.threshold + 1)
+        copies = sum(math.comb(self.width, bits) for bits in reach) / 2**self.parity_bits
+        return copies * (COMPARISONS_PER_COPY + fingerprints / 2 ** (self.width - self.parity_bits))
+
     def anchors(self, fingerprints: Column) -> Column:
         """The code words within covering radius plus threshold of the segment, nearest first."""
         segment = F.shiftrightunsigned(fingerprints, self.shift).bitwiseAND(2**self.width - 1)
@@ -151,6 +161,16 @@ class CoveringCode:
         return bit + 1 if bit + 1 < 2**self.parity_bits else 0
 
 
+def cheapest_segments(fingerprints: int, max_distance: int) -> int:
+    """The number of segments that makes the least work of so many distinct fingerprints."""
+
+    def cost(segments: int) -> float:
+        codes = CoveringCode.for_segments(segments, max_distance)
+        return sum(code.cost(fingerprints) for code in codes)
+
+    return min(range(2, max(3, max_distance // 2 + 2)), key=cost)
+
+
 def fingerprint_links(
     nodes: DataFrame, max_distance: int, segments: int, block_rows: int
 ) -> DataFrame:
@@ -162,12 +182,37 @@ def fingerprint_links(
         .select("node", "segment", F.posexplode("anchors").alias("nearness", "anchor"))
         .select("node", *ANCHOR, (F.col("nearness") == 0).alias("at_home"))
     )
-    tiles = in_tiles(copies, ANCHOR, "node", block_rows)
+    tiles = anchor_tiles(copies, block_rows)
     return map_batches(tiles, partial(_compare, max_distance), "node bigint, other bigint")
 
 
+def anchor_tiles(copies: DataFrame, block_rows: int) -> DataFrame:
+    """Lay out each anchor as a grid of bounded tiles, sorted by ``ANCHOR`` and ``TILE``.
+
+    The fingerprints that are ``at_home`` are dealt into the rows of the grid, and all of them
+    into its columns. Most are only guests, and those are copied no further while one row is enough.
+    """
+    counts = {"guest_blocks": F.count("*"), "home_blocks": F.count_if("at_home")}
+    blocks = [F.ceil(count / block_rows).cast("int").alias(name) for name, count in counts.items()]
+    crowded = copies.groupBy(*ANCHOR).agg(*blocks).where(F.col("guest_blocks") > 1)
+    columns, rows = (F.greatest(name, F.lit(1)) for name in counts)
+    column, row = F.pmod(F.hash("node"), columns), F.pmod(F.xxhash64("node"), rows).cast("int")
+    # The steps from 0 on go down a fingerprint's column, and those below 0 along its row.
+    steps = F.sequence(F.when(F.col("at_home"), 1 - columns).otherwise(0), rows - 1)
+    return (
+        lookup(copies, crowded, ANCHOR, ["node"])
+        .withColumn("step", F.explode(steps))
+        .withColumn("home_block", F.when(F.col("step") < 0, row).otherwise(F.col("step")))
+        .withColumn("guest_block", F.pmod(column + F.least("step", F.lit(0)), columns))
+        .withColumn("at_home", F.col("at_home") & (F.col("home_block") == row))
+        .select("node", "at_home", *ANCHOR, *TILE)
+        .repartition(*ANCHOR, *TILE)
+        .sortWithinPartitions(*ANCHOR, *TILE)
+    )
+
+
 def _grouped(
-    rows: DataFrame, shingle_words: int, max_distance: int, segments: int, block_rows: int
+    rows: DataFrame, shingle_words: int, max_distance: int, segments: int | None, block_rows: int
 ) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -177,6 +222,8 @@ def _grouped(
         nodes = stage(
             prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         )
+        if segments is None:
+            segments = cheapest_segments(nodes.count(), max_distance)
         links = fingerprint_links(nodes, max_distance, segments, block_rows)
         components = with_components(nodes, links)
     alone = (F.col("n") == 1) & (F.col("root") == F.col("node"))

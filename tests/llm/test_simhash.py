@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cinelake.llm.simhash import (
+    TILE,
     CoveringCode,
+    anchor_tiles,
+    cheapest_segments,
     drop_simhash_duplicates,
     fingerprint_links,
     simhash_groups,
@@ -80,6 +83,23 @@ def test_no_link_is_lost_and_none_is_made_up(spark, distance, segments, block_ro
     assert smallest_reachable(nodes, links) == expected
 
 
+@pytest.mark.parametrize("homes", [10, 100])
+def test_at_a_crowded_anchor_each_home_meets_all_in_small_tiles(spark, homes):
+    rows = [(node, 0, 7, node < homes) for node in range(400)]
+    copies = frame(spark, rows, "node bigint, segment int, anchor bigint, at_home boolean")
+    tiled = anchor_tiles(copies, block_rows=25)
+    members = F.collect_list(F.struct("node", "at_home"))
+    tiles = [row[-1] for row in tiled.groupBy(*TILE).agg(members).collect()]
+    met = {(one.node, two.node) for tile in tiles for one in tile if one.at_home for two in tile}
+    assert len(met) == homes * 400 and max(map(len, tiles)) < 80
+    assert tiled.where(F.col("node") >= homes).count() == (400 - homes) * -(-homes // 25)
+
+
+def test_a_huge_corpus_gets_longer_codes_and_so_more_anchors():
+    assert [cheapest_segments(count, 4) for count in (0, 10**7, 10**9, 10**11)] == [3, 3, 2, 2]
+    assert cheapest_segments(10**6, 0) == 2
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = prose(1, 900), prose(2, 50), prose(3, 50)
     texts = [(3, one), (4, one.upper().lower()), (None, one), (3, two), (3, two), (None, three)]
