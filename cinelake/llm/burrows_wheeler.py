@@ -37,73 +37,89 @@ def merged_suffixes(shards: Sequence[bytes], depth: int) -> tuple[np.ndarray, np
     transforms = [transform(shard, width, depth) for shard in np.split(symbols, offsets[1:-1])]
     interleave, common = merge([shard.preceding for shard in transforms], depth // width)
     suffixes = [shard.suffixes + offset for shard, offset in zip(transforms, offsets)]
-    return _interleaved(np.concatenate(suffixes), interleave), common * width
+    return _interleaved(suffixes, interleave), common * width
 
 
 def transform(symbols: np.ndarray, width: int, depth: int) -> Transform:
     """Sort one shard by prefix doubling. ``symbols`` ranks the ``width`` bytes at each offset."""
-    ranks, order, known = symbols, _stable_order(symbols), width
-    offsets = np.arange(len(symbols))
+    offsets = np.arange(len(symbols), dtype=np.uint32)
+    ranks, (_, order), known = symbols, _sorted_pairs(symbols, offsets), width
     while known < depth:
-        by_second_half = np.roll(offsets, known).take(order)
-        order = by_second_half.take(_stable_order(ranks.take(by_second_half)))
-        differs = changes(ranks.take(order)) | changes(np.roll(ranks, -known).take(order))
+        by_second_half = _rotated(offsets, known).take(order)
+        first_halves, places = _sorted_pairs(ranks.take(by_second_half), offsets)
+        differs = changes(first_halves) | changes(ranks.take(order).take(places))
+        order = by_second_half.take(places)
         if differs.all():
             break
         ranks, known = _ranks(order, differs), 2 * known
-    return Transform(order, np.roll(symbols, width)[order])
+    return Transform(order, _rotated(symbols, width).take(order))
 
 
 def merge(transforms: Sequence[np.ndarray], passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The interleave after ``passes`` refinements, and each row's symbols in common with the last.
 
     Rows that no pass has told apart yet form a block. A border that first appears in some pass
-    lies between two rows that agree in as many symbols as there were passes before it.
+    lies between two rows that agree in as many symbols as there were passes before it. A block
+    lists its shards in order, so sorting by symbol, block and shard is the stable sort by symbol.
     """
-    symbols = np.concatenate(transforms)
-    interleave = np.repeat(np.arange(len(transforms), dtype=np.uint8), list(map(len, transforms)))
-    blocks, common = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.int32)
+    shards, shard_bits = np.arange(len(transforms)), (len(transforms) - 1).bit_length()
+    interleave = np.repeat(shards.astype(np.uint8), list(map(len, transforms)))
+    blocks, common = np.zeros(len(interleave), np.uint32), np.zeros(len(interleave), np.int32)
     for done in range(passes):
-        merged = _interleaved(symbols, interleave)
-        order = _stable_order(merged)
-        interleave = interleave.take(order)
-        borders = changes(merged.take(order)) | changes(blocks.take(order))
+        merged = _interleaved(transforms, interleave)
+        symbols, places = _sorted_pairs(merged, blocks << shard_bits | interleave)
+        interleave = places.astype(np.uint8) & 2**shard_bits - 1
+        borders = changes(symbols) | changes(places >> shard_bits)
         if np.count_nonzero(borders) == blocks[-1]:
             # A pass that splits no block is followed by none that does.
             return interleave, common + (passes - done) * ~borders
-        blocks = np.cumsum(borders, dtype=np.int32)
+        blocks = np.cumsum(borders, dtype=np.uint32)
         common += ~borders
     return interleave, common
 
 
 def _symbols(shards: Sequence[bytes], width: int) -> np.ndarray:
     """The ``width`` bytes at each offset of each ring, as a rank in the alphabet of all shards."""
-    size = min(width, 2)
+    offsets = np.arange(sum(map(len, shards)), dtype=np.uint32)
+    # A radix sort, whose digits are as many bytes as fit into 64 bits beside an offset.
+    size = min(width, (64 - len(offsets).bit_length()) // 8)
     rings = [packed_bytes(text + (text[:width] * width)[:width], size) for text in shards]
-    digits = [
-        np.concatenate([ring[at : at + len(text)] for ring, text in zip(rings, shards)], dtype="u2")
-        for at in [*range(0, width - size, size), width - size]
-    ]
-    order = np.lexsort(digits[::-1])
-    return _ranks(order, np.any([changes(digit.take(order)) for digit in digits], axis=0))
+    order, differs = offsets, np.zeros(len(offsets), bool)
+    for at in [*range(width - size, 0, -size), 0]:
+        digits = np.concatenate([ring[at : at + len(text)] for ring, text in zip(rings, shards)])
+        digits, places = _sorted_pairs(digits.take(order), offsets)
+        differs = changes(digits) | changes(np.cumsum(differs, dtype=np.uint32).take(places))
+        order = order.take(places)
+    return _ranks(order, differs)
 
 
 def _ranks(order: np.ndarray, differs: np.ndarray) -> np.ndarray:
-    ranks = np.empty(len(order), np.min_scalar_type(len(order)))
-    ranks[order] = np.cumsum(differs, dtype=ranks.dtype)
+    ranks = np.empty(len(order), np.uint32)
+    ranks[order.astype(np.intp)] = np.cumsum(differs, dtype=np.uint32)
     return ranks
 
 
-def _interleaved(values: np.ndarray, interleave: np.ndarray) -> np.ndarray:
-    """Deal out the shards' ``values``, which lie end to end, in the order of ``interleave``."""
-    merged = np.empty_like(values)
-    merged[_stable_order(interleave)] = values
+def _rotated(values: np.ndarray, steps: int) -> np.ndarray:
+    cut = -steps % len(values)
+    return np.concatenate([values[cut:], values[:cut]])
+
+
+def _interleaved(shards: Sequence[np.ndarray], interleave: np.ndarray) -> np.ndarray:
+    """Deal out the values of the shards in the order of ``interleave``."""
+    merged = np.empty(len(interleave), shards[0].dtype)
+    for shard, values in enumerate(shards):
+        merged[(interleave == shard).nonzero()] = values
     return merged
 
 
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable radix sort of up to 32 bits; NumPy's own takes 16."""
-    if values.itemsize <= 2:
-        return np.argsort(values, kind="stable")
-    order = _stable_order(values.astype(np.uint16))
-    return order[_stable_order((values >> 16).astype(np.uint16)[order])]
+def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort pairs of unsigned numbers that fit into 64 bits together, and return both columns.
+
+    NumPy sorts plain numbers with vector instructions, several times as fast as it sorts indices.
+    """
+    low_bits = int(low.max()).bit_length()
+    keys = high.astype(np.uint32 if int(high.max()).bit_length() + low_bits <= 32 else np.uint64)
+    keys <<= low_bits
+    keys |= low
+    keys.sort()
+    return keys >> low_bits, (keys & 2**low_bits - 1).astype(np.uint32, copy=False)

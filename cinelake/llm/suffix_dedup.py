@@ -43,7 +43,8 @@ PIECES = "array<struct<anchor bigint, piece binary, start int>>"
 PLACE = [*DOCUMENT, "start"]
 MAX_FIRST_SEED_BYTES = 32
 WINDOWS_AT_ONCE = 2**18
-MERGE_BYTES = 48 * 2**10
+# Merges of this size sort by keys of 32 bits. A larger group is still merged whole.
+MERGE_BYTES = 24 * 2**10
 SHARDS_PER_MERGE = 4
 
 
