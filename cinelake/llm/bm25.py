@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cinelake.llm.support import arrays
-from cinelake.llm.support.tasks import Batches, Columns, cells, list_array, map_batches
+from cinelake.llm.support.tasks import (
+    Batches,
+    Columns,
+    cells,
+    list_array,
+    map_batches,
+    release_memory,
+)
 
 # The usual BM25 constants: how fast a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
@@ -76,9 +83,9 @@ class InvertedIndex:
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
         owners, terms, weights = map(np.concatenate, zip(*corpus.weigh(texts)))
-        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        order = by_term.astype(np.int32)
-        starts = np.flatnonzero(arrays.changes(by_term >> 32)).astype(np.int32)
+        release_memory()
+        order, starts = _by_term(terms)
+        del terms
         lengths = np.diff(starts, append=np.int32(len(order)))
         self._texts, self._weights = owners[order], weights[order]
         self._list_starts, self._list_lengths = starts, lengths
@@ -86,7 +93,7 @@ class InvertedIndex:
         self._bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
         self._own_lists = np.empty_like(order)
         self._own_lists[order] = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
-        self._own_weights = np.where(lengths[self._own_lists] > 1, weights, 0)
+        self._own_weights = np.multiply(weights, (lengths > 1)[self._own_lists], out=weights)
 
     def search(self, seed: int, query_terms: int, allowed: np.ndarray) -> np.ndarray:
         """All ``allowed`` texts that match the seed's query, from the highest BM25 score down.
@@ -122,6 +129,17 @@ def term_counts(texts: pa.Array, term_bits: int) -> Iterator[Postings]:
         yield Postings((pairs >> 32).astype(np.int32), pairs.astype(np.int32), counts.astype("f4"))
 
 
+def _by_term(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of postings by term, and where each term starts; sorted in place."""
+    keys = terms.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(terms), dtype=np.int32)
+    keys.sort()
+    order = keys.astype(np.int32)
+    keys >>= 32
+    return order, np.flatnonzero(arrays.changes(keys)).astype(np.int32)
+
+
 def _count_terms(term_bits: int, size: int, batches: Batches) -> Iterator[Columns]:
     counters = np.zeros(size, np.int64)
     for rows in batches:

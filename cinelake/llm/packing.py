@@ -99,7 +99,9 @@ def pack_by_retrieval(
                 ids, lengths = encode(members["text"])
                 index = InvertedIndex(members["text"], corpus.value)
                 order = _fill(index, lengths, members["text_hash"].to_pylist(), window, query_terms)
+                del index
                 pieces = _pieces(members, ids, lengths, order, window, sequence_id, with_ids)
+                del ids
                 sequence_id = pieces["sequence_id"][-1] + 1
                 yield pieces
 

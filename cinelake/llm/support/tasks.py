@@ -1,9 +1,12 @@
 """Running NumPy code inside Spark tasks, on Arrow batches."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from importlib import resources
 from weakref import WeakSet
 
@@ -63,8 +66,10 @@ def document_udf(function: Callable[..., object], result: str) -> Callable[...,
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. A worker would keep it, even while it idles between tasks."""
+    """Hand back what Arrow and NumPy have freed. A worker would keep it, even while it idles."""
     pa.default_memory_pool().release_unused()
+    if trim := _heap_trimmer():
+        trim(0)
 
 
 def cells(column: pa.Array) -> Iterator:
@@ -117,6 +122,12 @@ def each_group(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch
             yield batch.slice(start, length)
 
 
+@cache
+def _heap_trimmer() -> Callable[[int], int] | None:
+    """The call with which glibc returns free pages; other C libraries have none."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _contexts_with_package:

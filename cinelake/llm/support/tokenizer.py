@@ -16,6 +16,8 @@ from cinelake.sources.vocabulary import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PORTION_BYTES = 24 * 2**20
+SCAN_BYTES = 2**18
+WORDS_AT_ONCE = 2**15
 IDS = pa.list_(pa.int32())
 
 # One space or line break and then Latin characters: all regex engines split these alike.
@@ -50,12 +52,14 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids that ``tokenizers`` gives each non-null text, without added special tokens."""
         encoder = _encoder(self._content.value, self._literal_specials)
+        release_memory()
         parts = portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
         return pa.concat_arrays([pa.array([], IDS), *(encoder.encode(texts[at]) for at in parts)])
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and how many each has."""
         encoded = self.encode(texts)
+        release_memory()
         lengths = encoded.value_lengths().to_numpy().astype(np.int64)
         ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
         del encoded
@@ -89,7 +93,12 @@ class _Encoder:
             return self._encode_each(texts)
         words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        release_memory()
+        starts = range(0, len(words.dictionary), WORDS_AT_ONCE)
+        parts = (self._encode_words(words.dictionary.slice(at, WORDS_AT_ONCE)) for at in starts)
+        encoded = pa.concat_arrays([pa.array([], IDS), *parts]).take(words.indices)
+        del words
+        release_memory()
         return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -117,12 +126,18 @@ _encoder = lru_cache(maxsize=2)(_Encoder)
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before white space that follows a visible character; also say where texts begin."""
     data, offsets = raw_bytes(texts)
-    gaps = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)).astype(np.int32) + 2
-    last, lead = data[gaps - 1], data[gaps - 2]
-    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[after_visible]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    found = []
+    for start in range(0, len(data) + 1, SCAN_BYTES):
+        part = data[start : start + SCAN_BYTES]
+        gaps = np.flatnonzero((part == 0x20) | (part == 0x0A)) + start
+        gaps = gaps[gaps >= 2]
+        last, lead = data[gaps - 1], data[gaps - 2]
+        after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+        begins = offsets[slice(*np.searchsorted(offsets, [start, start + SCAN_BYTES]))]
+        is_cut = np.zeros(len(part) + 1, bool)
+        is_cut[gaps[after_visible] - start] = is_cut[begins - start] = True
+        found.append(np.flatnonzero(is_cut).astype(np.int32) + start)
+    cuts = np.concatenate(found)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, offsets)
 

@@ -45,6 +45,13 @@ def test_ids_of_the_sample_corpus_and_of_every_latin_character(spark, sample_dir
     assert vocabulary.encode(pa.array(texts)).to_pylist() == plain_ids(tokenizer(), texts)
 
 
+def test_ids_do_not_depend_on_where_the_encoder_pauses(vocabulary, monkeypatch):
+    monkeypatch.setattr("cinelake.llm.support.tokenizer.SCAN_BYTES", 3)
+    monkeypatch.setattr("cinelake.llm.support.tokenizer.WORDS_AT_ONCE", 2)
+    texts = ["".join(random.Random(n).choices(FRAGMENTS, k=n % 25)) for n in range(200)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == plain_ids(tokenizer(), texts)
+
+
 def test_another_kind_of_tokenizer_is_used_as_it_is(spark):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["Two  Words", ""]
     found = Vocabulary(spark, path).encode(pa.array(texts)).to_pylist()
