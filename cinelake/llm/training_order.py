@@ -87,6 +87,10 @@ class Layout:
     def shards(self) -> int:
         return -(-self.sequences // self.shard_sequences)
 
+    def shard_bytes(self, shard: int) -> int:
+        left = self.sequences - shard * self.shard_sequences
+        return min(left, self.shard_sequences) * self.stride
+
 
 def write_training_shards(
     docs: DataFrame,
@@ -113,6 +117,8 @@ def write_training_shards(
     sequences. A null id is null in ``doc_ids``. Other columns are ignored, and an empty table
     gives a layout without shards.
     """
+    if end_id < 0:
+        raise ValueError("The end id must not be negative")
     tokens = Vocabulary(docs.sparkSession, vocabulary)
     highest_id = max(tokens.size - 1, end_id)
     layout = Layout.fitting(highest_id, sequence_length, shard_sequences, pad_id, key)
@@ -141,8 +147,8 @@ def write_packed_shards(
     layout = Layout.fitting(highest_id, sequence_length, shard_sequences, pad_id, key)
 
     def as_record(ids: np.ndarray) -> bytes:
-        if len(ids) > sequence_length or (ids > highest_id).any():
-            raise ValueError(f"A sequence does not fit {sequence_length} ids up to {highest_id}")
+        if len(ids) > sequence_length or ((ids < 0) | (ids > highest_id)).any():
+            raise ValueError(f"A sequence does not fit {sequence_length} ids of 0 to {highest_id}")
         return ids.astype(layout.id_type).tobytes()
 
     records = sequences.select(
@@ -155,7 +161,12 @@ def write_packed_shards(
 
 
 def read_training_shards(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The padded sequences from ``first_slot`` on, for the process that trains; no Spark needed."""
+    """The padded sequences from ``first_slot`` on, for the process that trains; no Spark needed.
+
+    A shard of the wrong size is an error, since reading on would shift every later slot.
+    """
+    if first_slot < 0:
+        raise ValueError("Slots count from 0")
     files, root = _file_system(uri)
     if files.get_file_info(f"{root}/_SUCCESS").type == FileType.NotFound:
         raise FileNotFoundError(f"There are no complete training shards at {uri}")
@@ -163,6 +174,8 @@ def read_training_shards(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         layout = Layout(**json.loads(stream.read()))
     for shard in range(first_slot // layout.shard_sequences, layout.shards):
         with files.open_input_file(_shard_path(root, shard)) as stream:
+            if stream.size() != (size := layout.shard_bytes(shard)):
+                raise OSError(f"Shard {shard} at {uri} has {stream.size()} bytes, not {size}")
             done = max(0, first_slot - shard * layout.shard_sequences)
             stream.seek(min(done * layout.stride, stream.size()))
             while record := stream.read(layout.stride):
@@ -218,6 +231,8 @@ def _cut_sequences(encode: Callable, layout: Layout, batches: Batches) -> Iterat
 
 def _write_records(records: DataFrame, path: str, layout: Layout, waves: int) -> DataFrame:
     """Number the ``RECORDS`` of all blocks through, permute those numbers, and write the slots."""
+    if waves < 1:
+        raise ValueError("Shards are written in at least one wave")
     spark = records.sparkSession
     with staging_area(spark) as stage:
         records = stage(records)

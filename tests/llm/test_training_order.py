@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from cinelake.llm.packing import pack_by_retrieval, packed_sequences
 from cinelake.llm.training_order import (
@@ -14,6 +15,7 @@ from cinelake.llm.training_order import (
 from cinelake.session import materialize, settings
 from cinelake.sources.tables import Table
 from tests.llm.corpus import document_ids, documents, odd_texts, prose, with_clashing_columns
+from tests.support import frame
 
 SMALL = {"sequence_length": 64, "shard_sequences": 10, "block_bytes": 3000, "waves": 2}
 
@@ -64,6 +66,29 @@ def test_packed_windows_are_stored_as_they_were_packed(spark, tmp_path):
         write_packed_shards(packed.where("sequence_id != 1"), str(tmp_path / "some"), 64)
 
 
+def test_a_shard_that_was_cut_short_is_not_read(spark, tmp_path):
+    write_training_shards(documents(spark, [(1, prose(1, 100))]), str(tmp_path), **SMALL)
+    # The damage is made up for the test: the shard loses exactly one record.
+    shard = tmp_path / "shard-000000.bin"
+    shard.write_bytes(shard.read_bytes()[: -2 * SMALL["sequence_length"]])
+    with pytest.raises(OSError, match="Shard 0"):
+        next(read_training_shards(str(tmp_path)))
+
+
+def test_arguments_out_of_range_are_refused_before_any_shard_is_written(spark, tmp_path):
+    docs, path = documents(spark, [(1, "One")]), str(tmp_path)
+    packed = frame(spark, [(0, [1], [-1])], "sequence_id long, doc_ids array<long>, ids array<int>")
+    with pytest.raises(ValueError, match="one wave"):
+        write_training_shards(docs, path, waves=0)
+    with pytest.raises(ValueError, match="end id"):
+        write_training_shards(docs, path, end_id=-1)
+    with pytest.raises(PythonException, match="does not fit"):
+        write_packed_shards(packed, path)
+    with pytest.raises(ValueError, match="count from 0"):
+        next(read_training_shards(path, first_slot=-1))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_failed_write_resumes_and_gives_the_same_files(spark, tmp_path, monkeypatch):
     texts = [(n, prose(n, 30)) for n in range(40)]
     whole, resumed, replace = tmp_path / "whole", tmp_path / "resumed", Table.replace
