@@ -23,16 +23,17 @@ def apply_quality_rules(
     docs: DataFrame,
     host: str | Column = "source",
     max_line_documents: int = 5,
-    max_line_share: float = 0.001,
+    max_line_share: float = 0.0,
     min_share_left: float = 0.3,
 ) -> DataFrame:
     """Every document with its boilerplate lines taken out of ``text``, its measures and ``kept``.
 
     Lines are compared in lower case, with numbers and white space evened out. A line is
-    boilerplate on a ``host`` if it is in more than ``max_line_documents`` of the host's documents
-    and in more than ``max_line_share`` of them. Exact copies count as one document, which leaves
-    them to deduplication. A document is ``depleted`` if it loses lines and is left with fewer
-    than ``MIN_WORDS`` words or less than ``min_share_left`` of its words.
+    boilerplate on a ``host`` if it is in more than ``max_line_documents`` of the host's documents,
+    however large the host is. A ``max_line_share`` above 0 spares the lines that are in no more
+    than that share of them. Exact copies count as one document, which leaves them to
+    deduplication. A document is ``depleted`` if it loses lines and is left with fewer than
+    ``MIN_WORDS`` words or less than ``min_share_left`` of its words.
 
     The columns of ``text_measures`` describe the text as it came. It has ``base_failed`` if it
     is too short or repeats itself too much, and is ``kept`` unless it has failed or is depleted.
@@ -100,11 +101,13 @@ def _boilerplate(rows: DataFrame, max_documents: int, max_share: float) -> DataF
             .where(line != "")
             .select("host", *DOCUMENT, "at", F.xxhash64(line).alias("line"), words.alias("words"))
         )
-        hosts = rows.groupBy("host").agg(documents.alias("host_documents"))
         common = lines.groupBy("host", "line").agg(documents.alias("documents"))
-        frequent = lookup(
-            common.where(F.col("documents") > max_documents), hosts, ["host"], ["line"]
-        ).where(F.col("documents") > max_share * F.col("host_documents"))
+        frequent = common.where(F.col("documents") > max_documents)
+        if max_share > 0:
+            hosts = rows.groupBy("host").agg(documents.alias("host_documents"))
+            frequent = lookup(frequent, hosts, ["host"], ["line"]).where(
+                F.col("documents") > max_share * F.col("host_documents")
+            )
         return staged(
             lookup(lines, frequent, ["host", "line"], DOCUMENT)
             .where(F.col("documents").isNotNull())

@@ -30,8 +30,7 @@ WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         list_filter(string_split(body, chr(10)),
-            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines,
-        count(DISTINCT coalesce(text, '')) OVER (PARTITION BY source) AS host_texts
+            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -46,15 +45,14 @@ WITH texts AS (
         unnest(range(place, place + 8)) AS places(covered)
     GROUP BY doc_id
 ), lines AS (
-    SELECT doc_id, source, md5(body) AS digest, host_texts, regexp_extract_all(
+    SELECT doc_id, source, md5(body) AS digest, regexp_extract_all(
         regexp_replace(lower(unnest(lines)), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS line
     FROM texts
 ), boilerplate AS (
     SELECT doc_id, count(*) AS lost_lines, sum(len(line))::BIGINT AS lost_words
     FROM (
         FROM lines
-        QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, line)
-            > greatest(5, 0.001 * host_texts)
+        QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, line) > 5
     )
     GROUP BY doc_id
 )

@@ -65,3 +65,15 @@ def test_a_line_must_also_be_in_a_share_of_the_hosts_documents(spark):
     for share, losses in [(0.2, 10), (0.25, 0)]:
         result = apply_quality_rules(documents(spark, texts), max_line_share=share)
         assert result.where("n_removed_lines > 0").count() == losses
+
+
+def test_a_repeated_line_still_goes_when_its_host_grows(spark):
+    footer = prose(99, 25)
+    texts = [(n, f"{prose(n, 30 if n else 5)}\n{footer}", "a") for n in range(50)]
+    small = documents(spark, texts).select("doc_id", "text", "source")
+    in_letters = F.translate(F.col("id").cast("string"), "0123456789", "ghijklmnop")
+    unrelated = spark.range(50, 100_050).select("id", in_letters, F.lit("a"))
+    expected = Counter((n, prose(n, 30 if n else 5), n > 0) for n in range(50))
+    for docs in (small, small.union(unrelated)):
+        edited = apply_quality_rules(docs).where("n_removed_lines > 0")
+        assert tally(edited, "doc_id", "text", "kept") == expected
