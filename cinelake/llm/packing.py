@@ -2,8 +2,9 @@
 
 This follows structured packing (Staniszewski et al. 2023). Which documents are still unused is
 state that one task must own, so the index is sharded by document. Shards are not random: a
-document goes to the shard of its weightiest term that any other document has. All shards score
-with the statistics of the whole corpus.
+document goes to the shard of its route, the weightiest term that any other document has. A route
+is divided only if the texts that take it would crowd a shard. All shards score with the
+statistics of the whole corpus.
 """
 
 import math
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from cinelake.llm.bm25 import CorpusStatistics, InvertedIndex
 from cinelake.llm.support import arrays
 from cinelake.llm.support.documents import DOCUMENT, keyed, whole_text
-from cinelake.llm.support.skew import deal_by_number, with_twin_numbers
+from cinelake.llm.support.skew import deal_by_number, lookup, with_twin_numbers
+from cinelake.llm.support.staging import staged
 from cinelake.llm.support.tasks import (
     Batches,
     Columns,
@@ -39,8 +41,8 @@ PIECES = (
 )
 # What a document weighs in a shard besides its text, so that tiny ones do not crowd it.
 DOCUMENT_BYTES = 512
-# The documents of a term that is commoner than this are dealt to several shards, repeats included.
-DOCUMENTS_PER_ROUTE = 128
+# More copies of one text than this are dealt to several shards, so they need not share windows.
+COPIES_PER_SHARD = 128
 ROW = [*DOCUMENT, "twin"]
 
 
@@ -80,15 +82,16 @@ def pack_by_retrieval(
     size = statistics.text_bytes + statistics.documents * DOCUMENT_BYTES
     shards = max(1, math.ceil(size / shard_bytes))
 
-    route = batch_udf(partial(_routes, corpus), "struct<term int, ways bigint>")
-    way = F.pmod(F.xxhash64(*ROW), "route.ways")
-    routed = (
-        with_twin_numbers(rows, above=DOCUMENTS_PER_ROUTE)
-        .withColumn("route", route("text"))
-        .withColumn("shard", F.pmod(F.xxhash64("route.term", way), F.lit(shards)))
-        .drop("route")
+    route = batch_udf(partial(_routes, corpus), "int")
+    routed = staged(
+        with_twin_numbers(rows, above=COPIES_PER_SHARD).withColumns(
+            {"route": route("text"), "bytes": F.octet_length("text") + DOCUMENT_BYTES}
+        )
     )
-    sharded = deal_by_number(routed, "shard", shards).sortWithinPartitions("shard", *ROW)
+    # A shard may be half as large again as planned. That is the room for one route; a shard that
+    # is still too large is cut in the order of its routes.
+    placed = _with_shards(routed, shards, route_bytes=shard_bytes / 2)
+    sharded = deal_by_number(placed, "shard", shards).sortWithinPartitions("shard", "route", *ROW)
     encode = partial(Vocabulary(spark, vocabulary).encode_documents, end_id=end_id)
 
     def pack(batches: Batches) -> Iterator[Columns]:
@@ -122,10 +125,10 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _routes(corpus: Broadcast, texts: pa.Array) -> pa.StructArray:
-    """Each text's weightiest shared term, and how many ways that term's documents are dealt."""
+def _routes(corpus: Broadcast, texts: pa.Array) -> np.ndarray:
+    """Each text's weightiest shared term, or -1 if it shares none."""
     statistics = corpus.value
-    routes, ways = np.full(len(texts), -1, np.int32), np.full(len(texts), statistics.documents + 1)
+    routes = np.full(len(texts), -1, np.int32)
     for owners, terms, weights in statistics.weigh(texts):
         shared = np.flatnonzero(statistics.frequencies(terms) > 1)
         starts = np.flatnonzero(arrays.changes(owners[shared]))
@@ -133,8 +136,29 @@ def _routes(corpus: Broadcast, texts: pa.Array) -> pa.StructArray:
         ranked = weights[shared].view(np.int32).astype(np.int64) << 32 | terms[shared]
         best, routed = np.maximum.reduceat(ranked, starts).astype(np.int32), owners[shared[starts]]
         routes[routed] = best
-        ways[routed] = np.ceil(statistics.frequencies(best) / DOCUMENTS_PER_ROUTE)
-    return pa.StructArray.from_arrays([routes, ways], ["term", "ways"])
+    return routes
+
+
+def _with_shards(routed: DataFrame, shards: int, route_bytes: float) -> DataFrame:
+    """Add ``shard``. A route takes one shard for every ``route_bytes`` that are routed by it.
+
+    The surplus copies of a text go to further shards, and so do not count against its route.
+    """
+    texts = routed.groupBy("route", "text_hash", "bytes").count()
+    load = F.sum(F.least("count", F.lit(COPIES_PER_SHARD)) * F.col("bytes"))
+    crowded = texts.groupBy("route").agg(F.ceil(load / route_bytes).alias("ways")).where("ways > 1")
+    floods = (
+        routed.groupBy("text_hash")
+        .agg(F.ceil(F.count("*") / COPIES_PER_SHARD).alias("lots"))
+        .where("lots > 1")
+    )
+    ways, lots = (F.coalesce(name, F.lit(1)) for name in ("ways", "lots"))
+    way = F.pmod("text_hash", ways) + ways * F.pmod(F.xxhash64(*ROW), lots)
+    return (
+        lookup(lookup(routed, crowded, ["route"], ROW), floods, ["text_hash"], ROW)
+        .withColumn("shard", F.pmod(F.hash("route") + way, F.lit(shards)))
+        .drop("bytes", "ways", "lots")
+    )
 
 
 def _with_copy_numbers(batches: Batches) -> Iterator[pa.RecordBatch]:

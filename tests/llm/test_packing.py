@@ -66,6 +66,25 @@ def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in flood).values()) < 600
 
 
+def shards_of(spark, texts: list[tuple], shard_bytes: int) -> dict[int, int]:
+    pieces = pack_by_retrieval(documents(spark, texts), shard_bytes=shard_bytes)
+    return {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+
+
+def test_the_few_documents_routed_by_a_common_term_stay_together(spark):
+    terms = [f"term{n}" for n in range(20)]
+    pairs = [(n, f"{terms[n // 2]} only{n}") for n in range(40)]
+    others = [(n, f"{' '.join(terms)} rare{n // 2}") for n in range(40, 2040)]
+    shards = shards_of(spark, pairs + others, 2**17)
+    assert len(set(shards.values())) > 5
+    assert [shards[n] for n in range(0, 40, 2)] == [shards[n] for n in range(1, 40, 2)]
+
+
+def test_a_route_that_would_crowd_a_shard_is_divided(spark):
+    shards = shards_of(spark, [(n, f"shared only{n}") for n in range(2000)], 2**17)
+    assert len(shards) == 2000 and max(Counter(shards.values()).values()) < 375
+
+
 def test_the_index_ranks_as_bm25_over_the_whole_corpus_does(spark):
     texts = [prose(n, 10 + n) for n in range(60)]
     corpus = CorpusStatistics.of(documents(spark, list(enumerate(texts))).select("text"), 24)
