@@ -9,7 +9,7 @@ In the token ids the two markers are the first two ids after the vocabulary. No
 those, so a turn that spells out a marker cannot pose as another speaker.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.support.documents import order_id, whole_text
@@ -28,6 +28,7 @@ def rotate_perspectives(
     system_speaker: str = "system",
     vocabulary: str | None = None,
     max_turns: int = 256,
+    context_turns: int = 64,
 ) -> DataFrame:
     """One example for each participant of each conversation, with that one as the assistant.
 
@@ -36,8 +37,11 @@ def rotate_perspectives(
 
     An example has ``conv_id``, ``part``, ``assistant``, ``messages`` (``role``, ``name``,
     ``content``), the rendered ``text``, its ``input_ids``, and a ``loss_mask`` that is 1 on what
-    the assistant says and on the marker that ends it. A conversation of more than ``max_turns``
-    turns goes on in further parts, each rendered for those who speak in it.
+    the assistant says and on the marker that ends it.
+
+    A conversation of more than ``max_turns`` turns goes on in further parts, each rendered for
+    those who speak in it. Such a part begins with ``n_context`` messages under mask 0: the earlier
+    system turns (the first ``max_turns`` of them), and the ``context_turns`` turns just before it.
 
     Turns are ordered by ``turn`` with nulls last, then by speaker and text. A repeated row counts
     once. A null text is empty, a null or blank speaker is ``UNKNOWN_SPEAKER``, and rows with a
@@ -46,6 +50,8 @@ def rotate_perspectives(
     """
     if max_turns < 1:
         raise ValueError("A part needs at least one turn")
+    if context_turns < 0:
+        raise ValueError("The number of context turns must not be negative")
     tokens = Vocabulary(turns.sparkSession, vocabulary, literal_specials=True)
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
     rows = turns.select(
@@ -57,34 +63,55 @@ def rotate_perspectives(
     )
     is_system = F.col("speaker") == system_speaker
     named = F.concat(F.lit("user name="), "speaker", F.lit("\n"))
-    # Each turn is tokenized once, however many points of view there are.
+    # Each turn is tokenized once for a part, however many points of view there are.
     encoded = (
-        _in_parts(rows, max_turns)
+        _in_parts(rows, is_system, max_turns, context_turns)
         .withColumn("role", F.when(is_system, "system").otherwise("user"))
         .withColumn("header", F.when(is_system, "system\n").otherwise(named))
         .withColumns({"header_ids": tokens.ids("header"), "text_ids": tokens.ids("text")})
     )
-    turn = F.struct(*TURN, "role", "header", "header_ids", "text_ids")
-    participants = F.array_remove(F.array_distinct("turns.speaker"), system_speaker)
+    turn = F.struct(*TURN, "role", "header", "header_ids", "text_ids", "is_context")
+    new_turns = F.filter("turns", lambda turn: ~turn["is_context"])
+    participants = F.array_remove(F.array_distinct(new_turns["speaker"]), system_speaker)
     views = (
         encoded.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .withColumn("n_context", F.size("turns") - F.size(new_turns))
         .withColumn("assistant", F.explode(participants))
     )
-    return views.select("conv_id", "part", "assistant", *_rendering(tokens))
+    return views.select("conv_id", "part", "assistant", *_rendering(tokens), "n_context")
+
 
+def _in_parts(rows: DataFrame, is_system: Column, max_turns: int, context_turns: int) -> DataFrame:
+    """Each turn in its own ``part``, and with ``is_context`` in the later ones that repeat it.
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only long conversations are numbered, and no task holds a whole one."""
+    Only long conversations are numbered, and no task holds a whole one.
+    """
     long_ones = rows.groupBy("conversation").count().where(F.col("count") > max_turns)
     sized = lookup(rows, long_ones, ["conversation"], TURN)
     long_rows = sized.where(F.col("count").isNotNull()).withColumn("content", F.xxhash64(*TURN))
-    numbered = with_run_number(long_rows, ["conversation"], TURN, "content", "number")
-    part = F.floor((F.col("number") - 1) / max_turns)
+    numbered = with_run_number(long_rows, ["conversation"], TURN, "content", "number").distinct()
+    in_order = Window.partitionBy("conversation").orderBy("number")
+    prompts = (
+        numbered.where(is_system)
+        .withColumn("nth", F.row_number().over(in_order))
+        .where(F.col("nth") <= max_turns)
+        .groupBy("conversation")
+        .agg(F.max("number").alias("prompt_end"))
+    )
+    in_prompt = is_system & (F.col("number") <= F.col("prompt_end"))
+    reach = F.when(in_prompt, F.col("count")).otherwise(F.col("number") + context_turns)
+    own_part, last_part = (F.floor((n - 1) / max_turns) for n in (F.col("number"), reach))
+    in_parts = (
+        lookup(numbered, prompts, ["conversation"], ["number"])
+        .withColumn("part", F.explode(F.sequence(own_part, last_part)))
+        .select("conv_id", *TURN, "part", (F.col("part") > own_part).alias("is_context"))
+    )
     return (
         sized.where(F.col("count").isNull())
         .select("conv_id", *TURN, F.lit(0).cast("bigint").alias("part"))
-        .unionByName(numbered.select("conv_id", *TURN, part.alias("part")))
+        .withColumn("is_context", F.lit(False))
+        .unionByName(in_parts)
     )
 
 
@@ -113,9 +140,10 @@ def _rendering(tokens: Vocabulary) -> list[Column]:
         return F.concat(opening(turn), turn["text_ids"], end, line_break)
 
     def mask(turn: Column) -> Column:
+        target = F.when(turn["is_context"], 0).otherwise(if_own(turn, 1, 0))
         return F.concat(
             F.array_repeat(F.lit(0), F.size(opening(turn))),
-            F.array_repeat(if_own(turn, 1, 0), F.size(turn["text_ids"]) + 1),
+            F.array_repeat(target, F.size(turn["text_ids"]) + 1),
             F.array_repeat(F.lit(0), F.size(line_break)),
         )
 

@@ -16,11 +16,15 @@ def decoded(ids) -> str:
     )
 
 
+def new_messages(row) -> list:
+    return row.messages[row.n_context :]
+
+
 def examples(spark, turns, **options) -> dict:
     result = rotate_perspectives(with_clashing_columns(frame(spark, turns, TURNS)), **options)
     rows = result.collect()
     for row in rows:
-        own = [turn.content + TURN_END for turn in row.messages if turn.role == "assistant"]
+        own = [turn.content + TURN_END for turn in new_messages(row) if turn.role == "assistant"]
         assert decoded(row.input_ids) == row.text and len(row.loss_mask) == len(row.input_ids)
         assert own and decoded(compress(row.input_ids, row.loss_mask)) == "".join(own)
     assert len({row[:3] for row in rows}) == len(rows)
@@ -58,6 +62,28 @@ def test_odd_rows(spark):
 def test_a_long_conversation_goes_on_in_parts(spark):
     turns = [(1, 1000 * (n // 2), "ab"[n % 2], f"turn {n}") for n in range(25)]
     found = examples(spark, turns + turns[:3] + [(2, 0, "a", "short")], max_turns=10)
-    parts = [[message.content for message in found[1, part, "a"].messages] for part in range(3)]
+    parts = [[turn.content for turn in new_messages(found[1, part, "a"])] for part in range(3)]
     assert sum(parts, []) == [turn[-1] for turn in turns] and list(map(len, parts)) == [10, 10, 5]
     assert len(found) == 7
+
+
+def test_the_first_reply_of_a_later_part_has_its_prompt(spark):
+    turns = [(1, 0, "system", "Be kind.")]
+    turns += [(1, n, "ab"[n % 2], f"turn {n}") for n in range(1, 257)]
+    (row,) = rotate_perspectives(frame(spark, turns, TURNS)).where("part > 0").collect()
+    assert [turn.content for turn in row.messages] == [turn[-1] for turn in turns[:1] + turns[192:]]
+    assert decoded(compress(row.input_ids, row.loss_mask)) == f"turn 256{TURN_END}"
+
+
+def test_system_turns_are_carried_on_even_from_a_part_without_participants(spark):
+    speakers = ["system"] * 3 + ["a", "b", "a", "b", "a", "b", "c"]
+    turns = [(None, n, speaker, str(n)) for n, speaker in enumerate(speakers)]
+    turns += [(1, n, "system" if n == 4 else "a", str(n)) for n in range(10)]
+    found = examples(spark, turns + turns[:2] * 5, max_turns=3, context_turns=1)
+    said = {key: "".join(turn.content for turn in row.messages) for key, row in found.items()}
+    assert said == {
+        **{(None, 1, speaker): "012345" for speaker in "ab"},
+        **{(None, 2, speaker): "0125678" for speaker in "ab"},
+        (None, 3, "c"): "01289",
+        **{(1, part, "a"): text for part, text in enumerate(["012", "2345", "45678", "489"])},
+    }
