@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a window of 2,048; one row for each piece."""
-    return pack_by_retrieval(docs, window=2048, with_ids=False)
+    """Place every token of every row in a window of 2,048; a row is a piece with its ``ids``."""
+    return pack_by_retrieval(docs, window=2048)
 
 
 STAGES = [

@@ -3,10 +3,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from cinelake.llm.packing import packed_sequences
 from cinelake.session import materialize
 from tests.llm.corpus import (
     DOCUMENTS,
     document_ids,
+    document_rows,
     documents,
     odd_texts,
     prose,
@@ -69,6 +71,19 @@ def test_mixing_and_packing_take_odd_rows_directly(spark):
     assert tally(openings, "doc_id") == tally(docs, "doc_id")
 
 
+def test_the_result_holds_the_tokens_of_the_edited_texts(spark, tmp_path):
+    bodies = [prose(n, 300) for n in range(8)]
+    texts = [(n, f"{body}\nfooter", "site") for n, body in enumerate(bodies)]
+    land(tmp_path / "documents.parquet", document_rows(texts), DOCUMENTS)
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    openings = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
+    windows = packed_sequences(pieces).orderBy("sequence_id").collect()
+    assert len(windows) > 1 and all(len(window.ids) == 2048 for window in windows[:-1])
+    assert [token for window in windows for token in window.ids] == [
+        token for piece in openings for token in document_ids(bodies[piece.doc_id])
+    ]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
