@@ -1,4 +1,4 @@
-"""A softmax classifier over the words of a text, fitted and applied with MLlib.
+"""A softmax classifier over the words of a text, as an MLlib model.
 
 Every word and every label is learned, however rare. Words are hashed, which bounds the model:
 it has one weight for each label and each hash value that occurs.
@@ -20,6 +20,7 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.ml.softmax import fit_sharded
 from cinelake.session import cached
 from cinelake.sources.parquet import spread
 
@@ -27,11 +28,16 @@ PASSES_PER_EPOCH = 2
 HASH_BITS = 17
 # The weights go to every task in every pass. A model with more is refused, never cut down.
 MAX_WEIGHTS = 2**24
+# MLlib collects a number per weight in every pass. A model with more is fitted in shards.
+MAX_COLLECTED_WEIGHTS = 2**19
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 _START = "<s>"
 _TEXT, _WORDS, _FEATURES, _CLASS, _CHOICE = "_text", "_words", "_features", "_class", "_choice"
 
+# A fitted regression, and its loss after each pass.
+_Fit = tuple[LogisticRegressionModel, list[float]]
+
 
 class NoExamples(ValueError):
     """There is nothing to learn from."""
@@ -86,6 +92,7 @@ class TrainingSet:
     worded: DataFrame
     vocabulary: CountVectorizerModel
     labels: list[str]
+    features: int
     examples: int
     hash_bits: int
 
@@ -97,12 +104,12 @@ class TrainingSet:
         """The classifier after each epoch. An epoch goes on from the last one's weights."""
         epochs = [self._descend(settings, PASSES_PER_EPOCH)]
         while len(epochs) < settings.epochs:
-            epochs.append(self._descend(settings, PASSES_PER_EPOCH, start=epochs[-1]))
+            epochs.append(self._descend(settings, PASSES_PER_EPOCH, start=epochs[-1][0]))
         return [self._classifier(settings, epochs[: done + 1]) for done in range(len(epochs))]
 
     def _descend(
         self, settings: Settings, passes: int, start: LogisticRegressionModel | None = None
-    ) -> LogisticRegressionModel:
+    ) -> _Fit:
         if settings.hash_bits != self.hash_bits:
             raise ValueError(f"This training set was hashed to {self.hash_bits} bits")
         regression = LogisticRegression(
@@ -118,15 +125,19 @@ class TrainingSet:
             rawPredictionCol="",
             probabilityCol="",
         )
+        rows = self.vocabulary.transform(_cut(self.worded, settings.max_len))
+        if len(self.labels) * self.features > MAX_COLLECTED_WEIGHTS:
+            return fit_sharded(regression, rows, (len(self.labels), self.features), start)
         if start is not None:
             # Only the JVM side of the estimator offers a warm start.
             regression._java_obj.setInitialModel(start._java_obj)
-        return regression.fit(self.vocabulary.transform(_cut(self.worded, settings.max_len)))
+        fitted = regression.fit(rows)
+        return fitted, fitted.summary.objectiveHistory[1:]
 
-    def _classifier(self, settings: Settings, fits: list[LogisticRegressionModel]) -> Classifier:
+    def _classifier(self, settings: Settings, fits: list[_Fit]) -> Classifier:
         names = IndexToString(inputCol=_CHOICE, outputCol="predicted", labels=self.labels)
-        losses = [loss for fitted in fits for loss in fitted.summary.objectiveHistory[1:]]
-        return Classifier(PipelineModel([self.vocabulary, fits[-1], names]), settings, losses)
+        losses = [loss for _, of_fit in fits for loss in of_fit]
+        return Classifier(PipelineModel([self.vocabulary, fits[-1][0], names]), settings, losses)
 
 
 @contextmanager
@@ -149,7 +160,7 @@ def training_set(examples: DataFrame, hash_bits: int = HASH_BITS) -> Iterator[Tr
             )
         labels = sorted(sizes)
         numbered = StringIndexerModel.from_labels(labels, "label", _CLASS).transform(worded)
-        yield TrainingSet(numbered, vocabulary, labels, sum(sizes.values()), hash_bits)
+        yield TrainingSet(numbered, vocabulary, labels, features, sum(sizes.values()), hash_bits)
 
 
 def fit(examples: DataFrame, settings: Settings = Settings()) -> Classifier:
